@@ -47,7 +47,7 @@ def is_randomised(value: Column, batch_size: Column) -> Column:
 
 def is_random_string(text: Column) -> Column:
     """Whether the text is exactly 50 ASCII letters."""
-    return text.rlike(rf"\A[a-zA-Z]{{{LETTER_COUNT}}}\z")
+    return text.rlike(rf"\A\p{{Alpha}}{{{LETTER_COUNT}}}\z")
 
 
 def is_small_vc(text: Column, row_id: Column) -> Column:

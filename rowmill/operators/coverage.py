@@ -20,6 +20,15 @@ PIECE = [*BLOCK, "first_id", "last_id"]
 # An upper bound for what a piece takes in a broadcast.
 PIECE_BYTES = 128
 
+# A block cut at both ends of all its pieces, each segment with the first run that covers it.
+SEGMENTS = """
+    transform(slice(cuts, 2, size(cuts)), (end_id, i) -> struct(
+        cuts[i] AS first_id,
+        end_id AS end_id,
+        get(filter(pieces, p -> p.first_id < end_id AND end_id <= p.end_id), 0).run AS run
+    ))
+"""
+
 
 def claimed_ranges(runs: DataFrame) -> DataFrame:
     """The runs that claimed any ids, with their range and whether they ``stopped`` midway."""
@@ -47,17 +56,21 @@ class RunCoverage:
         """
         # Runs that cut the same piece out of a block are merged first, so a block's list is bounded
         # by the number of ranges within 1,024 ids, not by the number of runs.
-        blocks = (
+        segments = (
             self._pieces.groupBy(PIECE)
             .agg(F.min(F.struct(*fields)).alias("run"))
             .groupBy(BLOCK)
-            .agg(F.expr("sort_array(collect_list(struct(run, first_id, last_id))) AS pieces"))
-        )
-        located = rows.withColumn("block", block_of("id"))
-        return lookup_join(located, blocks, BLOCK, lookup_bytes=self._bytes).selectExpr(
-            *rows.columns,
-            "get(filter(pieces, p -> p.first_id <= id AND id <= p.last_id), 0).run AS run",
+            .agg(F.expr("sort_array(collect_list((run, first_id, last_id + 1 end_id))) pieces"))
+            .selectExpr("*", "sort_array(array_union(pieces.first_id, pieces.end_id)) AS cuts")
+            .selectExpr(*BLOCK, f"inline({SEGMENTS})")
         )
+        return lookup_join(
+            rows.withColumn("block", block_of("id")),
+            segments,
+            BLOCK,
+            condition=F.expr("first_id <= id AND id < end_id"),
+            lookup_bytes=self._bytes,
+        ).select(*rows.columns, "run")
 
     def partial_totals(
         self, rows: DataFrame, aggregates: Sequence[Column], by: Sequence[Column] = ()
@@ -79,4 +92,4 @@ class RunCoverage:
         owners = self._pieces.select(*PIECE, "run_id", "num_rows")
         if small:
             return totals.join(F.broadcast(owners), PIECE)
-        return lookup_join(owners, totals, PIECE, "inner", self._bytes)
+        return lookup_join(owners, totals, PIECE, "inner", lookup_bytes=self._bytes)

@@ -44,8 +44,9 @@ def letter_frequencies(rows: DataFrame) -> DataFrame:
             "binary(random_string) AS codes",
             f"explode(sequence(1, {LETTER_COUNT})) AS letter_pos",
         )
-        .groupBy("letter_pos", F.expr("string(substring(codes, letter_pos, 1)) AS letter"))
+        .groupBy("letter_pos", F.expr("ascii(substring(codes, letter_pos, 1)) AS letter"))
         .agg(F.sum("weight").alias("observed"))
+        .withColumn("letter", F.char("letter"))
         .withColumn("z_score", F.try_divide(len(LETTERS) * F.col("observed") - strings_seen, spread))
     )
 

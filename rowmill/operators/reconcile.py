@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rowmill.operators.coverage import RunCoverage
 from rowmill.scale.id_sets import with_id_stored
 from rowmill.scale.joins import lookup_join
-from rowmill.scale.running import totals_before
+from rowmill.scale.running import with_rank
 from rowmill.schema import VALUE_COLUMNS
 
 # The keys on which two rows are equal in all nine columns.
@@ -53,10 +53,10 @@ def unlogged_ranges(rows: DataFrame, runs: DataFrame) -> DataFrame:
         .with_first_run(rows.select("op_time", "id"), ["run_id"])
         .where("run IS NULL")
         .groupBy("op_time", "id")
-        .agg(F.count("*").alias("copies"), F.lit(1).alias("one"))
+        .agg(F.count("*").alias("copies"))
     )
     # Along a stretch, an id and its rank rise together.
-    ranked = totals_before(unlogged, by=["op_time"], order=["id"], sums={"rank": "one"})
+    ranked = with_rank(unlogged, by=["op_time"], order=["id"])
     return (
         ranked.groupBy("op_time", F.expr("id - rank AS stretch"))
         .agg(

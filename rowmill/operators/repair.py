@@ -14,7 +14,7 @@ from rowmill.operators.state import FIRST_ID
 from rowmill.scale.id_sets import unstored_ids, with_id_stored
 from rowmill.scale.joins import lookup_join
 from rowmill.scale.ranges import block_of, range_volume
-from rowmill.scale.running import totals_before
+from rowmill.scale.running import with_rank
 from rowmill.scale.sizing import fits_broadcast, task_count
 from rowmill.schema import ROW_COLUMNS, VALUE_COLUMNS
 from rowmill.sources.scratch import materialize_measured
@@ -96,12 +96,8 @@ def first_row_per_id(rows: DataFrame, repeated: DataFrame) -> DataFrame:
 def id_moves(rows: DataFrame, next_id: int) -> DataFrame:
     """New ids from ``next_id`` for all claims on an id but the first, by op_time and then id."""
     claims = late_claims(rows).groupBy("id", "op_time").agg(F.count("*").alias("row_count"))
-    ranked = totals_before(
-        claims.withColumn("one", F.lit(1)), order=["op_time", "id"], sums={"rank": "one"}
-    )
-    return ranked.select(
-        F.col("id").alias("old_id"), "op_time", (ranked.rank + next_id).alias("new_id"), "row_count"
-    )
+    ranked = with_rank(claims, order=["op_time", "id"])
+    return ranked.selectExpr("id AS old_id", "op_time", f"rank + {next_id} AS new_id", "row_count")
 
 
 def apply_id_moves(rows: DataFrame, moves: DataFrame) -> DataFrame:
@@ -115,9 +111,7 @@ def number_rows_without_id(rows: DataFrame) -> DataFrame:
     """The rows that have no id, given the next free ids of their target in ``ROW_ORDER``."""
     next_ids = rows.groupBy("target_id").agg(F.expr(f"coalesce(max(id) + 1, {FIRST_ID}) next_id"))
     waiting = lookup_join(rows.where("id IS NULL"), next_ids, ["target_id"])
-    ranked = totals_before(
-        waiting.withColumn("one", F.lit(1)), by=["target_id"], order=ROW_ORDER, sums={"rank": "one"}
-    )
+    ranked = with_rank(waiting, by=["target_id"], order=ROW_ORDER)
     return ranked.withColumn("id", F.expr("next_id + rank")).select(rows.columns)
 
 

@@ -27,12 +27,12 @@ def broken_rows(rows: DataFrame, runs: DataFrame) -> DataFrame:
         "small_vc": synthetic.is_small_vc(F.col("small_vc"), row_id),
         "padding": F.col("padding") == synthetic.padding(),
     }
-    broken = (F.when(holds, None).otherwise(name) for name, holds in rules.items())
+    broken = [F.when(holds, None).otherwise(name) for name, holds in rules.items()]
     return (
         RunCoverage(runs)
         .with_first_run(rows)
+        .where(F.coalesce(*broken).isNotNull())
         .withColumns({"batch_size": size, "broken_columns": F.array_compact(F.array(*broken))})
-        .where("size(broken_columns) > 0")
         .drop("run")
     )
 

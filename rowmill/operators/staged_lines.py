@@ -1,9 +1,7 @@
 """Typing the lines of untyped batch files under the declared seven-column schema."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from rowmill.functions.numbers import is_finite
 from rowmill.schema import FLOAT_COLUMNS, TEXT_COLUMNS
 
 FIELD_TYPES = {
@@ -14,7 +12,20 @@ FIELD_TYPES = {
 
 # Spark's casts forgive spaces, suffixes and words such as NaN, so the form is checked first.
 WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
-DECIMAL_NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+DECIMAL_NUMBER = r"\A[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
+
+ANY_BAD_FLOAT = " OR ".join(
+    f"{name} NOT RLIKE r'{DECIMAL_NUMBER}' OR abs(try_cast({name} AS float)) = float('inf')"
+    for name in FLOAT_COLUMNS
+)
+VERDICT = f"""
+    CASE WHEN fields IS DISTINCT FROM {len(FIELD_TYPES)} THEN 'field_count'
+         WHEN id IS NULL THEN 'id_missing'
+         WHEN id NOT RLIKE r'{WHOLE_NUMBER}' THEN 'id_malformed'
+         WHEN try_cast(id AS int) IS NULL THEN 'id_overflow'
+         WHEN {ANY_BAD_FLOAT} THEN 'float_malformed'
+         ELSE 'ok' END
+"""
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -22,24 +33,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     A line is split at every comma, without quoting or trimming, and an empty field is null.
     """
-    parts = F.col("_parts")
-    fields = {name: F.nullif(F.get(parts, place), F.lit("")) for place, name in enumerate(FIELD_TYPES)}
-    typed = {name: fields[name].try_cast(kind) for name, kind in FIELD_TYPES.items()}
-
-    verdict = (
-        F.when(~F.array_size(parts).eqNullSafe(len(FIELD_TYPES)), "field_count")
-        .when(fields["id"].isNull(), "id_missing")
-        .when(~fields["id"].rlike(WHOLE_NUMBER), "id_malformed")
-        .when(typed["id"].isNull(), "id_overflow")
+    texts = (f"nullif(get(parts, {place}), '') AS {name}" for place, name in enumerate(FIELD_TYPES))
+    typed = (
+        f"if(verdict = 'ok', try_cast({name} AS {kind}), NULL) AS {name}"
+        for name, kind in FIELD_TYPES.items()
     )
-    for name in FLOAT_COLUMNS:
-        fits = fields[name].rlike(DECIMAL_NUMBER) & is_finite(typed[name])
-        verdict = verdict.when(~fits, "float_malformed")
-
     # Exploding a one-element array keeps a later filter on the verdict from being pushed below the
     # split, where it would split the line again for every field.
-    judged = lines.withColumn("_parts", F.explode(F.array(F.split("raw_line", ",")))).withColumn(
-        "verdict", verdict.otherwise("ok")
+    return (
+        lines.selectExpr("*", "explode(array(split(raw_line, ','))) AS parts")
+        .selectExpr(*lines.columns, "array_size(parts) AS fields", *texts)
+        .selectExpr("*", f"{VERDICT} AS verdict")
+        .selectExpr(*lines.columns, "verdict", *typed)
     )
-    is_ok = F.col("verdict") == "ok"
-    return judged.withColumns({name: F.when(is_ok, typed[name]) for name in typed}).drop("_parts")

@@ -6,6 +6,7 @@ tallies show and ``plans.maintenance`` repairs.
 
 import logging
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -64,13 +65,21 @@ def create_target(target: Table) -> None:
     target.write(from_records(target.spark, [], ROW_SCHEMA), "errorifexists")
 
 
-def run_load(target: Table, batch_size: int, op_type: str, randomness: str = "seeded") -> LoadReport:
+def run_load(
+    target: Table,
+    batch_size: int | Callable[[int], int],
+    op_type: str,
+    randomness: str = "seeded",
+) -> LoadReport:
     """Append rows for the ``batch_size`` ids after the target's highest, and tally the counts.
 
-    The batch is generated once and never shuffled, and the target's id column is scanned twice.
+    The size can be a function of the stored row count. The batch is generated once and never
+    shuffled, and the target's state is read once before and once after.
     """
     started_at, clock = utc_now(), time.perf_counter()
-    tally = _append_next(target, table_state(target.read()), batch_size, op_type, randomness)
+    before = table_state(target.read())
+    size = batch_size(before.row_count) if callable(batch_size) else batch_size
+    tally = _append_next(target, before, size, op_type, randomness)
     preview = [row[0] for row in target.read().select("id").take(PREVIEW_SIZE)]
     log.info("%s: stored ids include %s", target, preview)
     return LoadReport(tally, preview, started_at, utc_now(), time.perf_counter() - clock)

@@ -136,7 +136,5 @@ def _batch_size_for(row_count: int) -> int:
 
 
 def _load_report(target: Table, batch_size: int | None, op_type: str) -> DataFrame:
-    if batch_size is None:
-        batch_size = _batch_size_for(target.read().count())
-    report = load.run_load(target, batch_size, op_type)
+    report = load.run_load(target, _batch_size_for if batch_size is None else batch_size, op_type)
     return from_records(target.spark, [report.as_record()], load.REPORT_SCHEMA)

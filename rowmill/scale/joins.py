@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowmill.scale.sizing import fits_broadcast
+from rowmill.scale.sizing import fits_broadcast, shuffle_partitions
 
 # A key counts as hot from about 5,000 rows. Any key past the hundred hottest has under 1% of the
 # rows, which is left to Spark's adaptive skew handling.
@@ -19,21 +19,25 @@ def lookup_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "left",
+    *,
+    condition: Column | None = None,
     lookup_bytes: int | None = None,
     probe: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows, in which a key may repeat without bound, to a lookup with few rows per key.
 
     A lookup within the session's broadcast limit is broadcast. A larger one is joined by shuffle,
-    with the rows of hot keys dealt out over all tasks. The result is the same either way. ``how`` is
-    inner, left, left_semi or left_anti, and the keys must have the same types on both sides.
+    with the rows of hot keys dealt out over all tasks. The result is the same either way.
 
-    Give ``lookup_bytes`` for a lookup made by an explode, whose size Spark underestimates. Give
-    ``probe``, a plain scan with the same keys as the rows, if those are costly to compute twice.
+    Args:
+        keys: Columns that both sides have, with the same types.
+        how: inner, left, left_semi or left_anti.
+        condition: What a pair must meet beyond equal keys.
+        lookup_bytes: The size of a lookup made by an explode, which Spark underestimates.
+        probe: A plain scan with the same keys as the rows, if those are costly to compute twice.
     """
-    keys = list(keys)
     if fits_broadcast(lookup, lookup_bytes):
-        return rows.join(F.broadcast(lookup), keys, how)
+        return _join(rows, F.broadcast(lookup), keys, how, condition)
     if lookup_bytes is not None:
         lookup = lookup.hint("merge")
 
@@ -41,22 +45,29 @@ def lookup_join(
     probe = rows if probe is None else probe
     hot_hashes = [] if fits_broadcast(probe) else _hot_values(probe, key_hash)
     if not hot_hashes:
-        return rows.join(lookup, keys, how)
+        return _join(rows, lookup, keys, how, condition)
 
     # A row's input partition is a salt that tells exact copies apart and is the same on a retry.
-    is_hot = key_hash.isin(hot_hashes)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    is_hot, salts = key_hash.isin(hot_hashes), shuffle_partitions(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return (
-        rows.withColumn("_salt", salt)
-        .join(lookup.withColumn("_salt", every_salt), [*keys, "_salt"], how)
-        .drop("_salt")
-    )
+    replicated = lookup.withColumn("_salt", every_salt)
+    return _join(salted, replicated, [*keys, "_salt"], how, condition).drop("_salt")
+
+
+def _join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, condition: Column | None
+) -> DataFrame:
+    if condition is None:
+        return rows.join(lookup, list(keys), how)
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    equal_keys = [F.col(key) == F.col(other) for key, other in renamed.items()]
+    joined = rows.join(lookup.withColumnsRenamed(renamed), [*equal_keys, condition], how)
+    return joined.drop(*renamed.values())
 
 
 def _hot_values(rows: DataFrame, value: Column) -> list[int]:
     """The most frequent values in a probe. They decide where rows are joined, never which are."""
-    counts = rows.select(value.alias("value")).sample(PROBE_FRACTION, seed=0).groupBy("value").count()
-    hottest = counts.where(F.col("count") >= HOT_PROBE_ROWS).orderBy(F.desc("count"))
-    return [row.value for row in hottest.take(MOST_HOT_KEYS)]
+    probed = rows.select(value.alias("value")).sample(PROBE_FRACTION, seed=0)
+    hot = probed.groupBy("value").count().where(F.col("count") >= HOT_PROBE_ROWS)
+    return [row.value for row in hot.orderBy(F.desc("count")).take(MOST_HOT_KEYS)]

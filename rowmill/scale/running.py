@@ -32,7 +32,8 @@ def totals_before(
     sums, maxima = sums or {}, maxima or {}
     if not by:
         one_group = rows.withColumn("_all", F.lit(True))
-        return totals_before(one_group, by=["_all"], order=order, sums=sums, maxima=maxima).drop("_all")
+        result = totals_before(one_group, by=["_all"], order=order, sums=sums, maxima=maxima)
+        return result.drop("_all")
 
     totals = {name: (F.sum, source) for name, source in sums.items()}
     totals |= {name: (F.max, source) for name, source in maxima.items()}
@@ -60,6 +61,12 @@ def totals_before(
     )
 
 
+def with_rank(rows: DataFrame, *, by: Sequence[str] = (), order: Sequence[str]) -> DataFrame:
+    """Add ``rank``: the number of earlier rows in the row's group."""
+    counted = rows.withColumn("_one", F.lit(1))
+    return totals_before(counted, by=by, order=order, sums={"rank": "_one"}).drop("_one")
+
+
 def _sorted_slices(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
     """The rows with the number of their ``_slice``, and how many slices there are."""
     # The input partition is the last sort key, so that even a mass of tied rows can be cut.

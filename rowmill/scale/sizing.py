@@ -31,13 +31,18 @@ def task_count(
     return max(1, -(-rows // most), min(spark.sparkContext.defaultParallelism, rows // fewest))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return _sql_conf(spark).numShufflePartitions()
+
+
 def partitions_for(rows: DataFrame) -> int:
     """The session's shuffle partitions, or fewer for a small table.
 
     This is for streams with state, whose partitions Spark does not merge as it does a batch job's.
     """
-    most = _sql_conf(rows.sparkSession).defaultNumShufflePartitions()
-    return min(most, max(FEWEST_PARTITIONS, estimated_bytes(rows) // BYTES_PER_PARTITION))
+    needed = max(FEWEST_PARTITIONS, estimated_bytes(rows) // BYTES_PER_PARTITION)
+    return min(needed, shuffle_partitions(rows.sparkSession))
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
