@@ -5,8 +5,8 @@ class RowmillError(Exception):
     """Base of every error raised here."""
 
 
-class SettingsError(RowmillError):
-    """A setting is missing or has a value that cannot be used."""
+class SettingsError(RowmillError, ValueError):
+    """A setting or argument is missing or has a value that cannot be used."""
 
 
 class MissingTableError(RowmillError):

@@ -1,16 +1,19 @@
-"""Capacity planning: how long loads take and how fast targets grow."""
+"""Capacity planning: how long loads take, how many run at once and how fast targets grow."""
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowmill.functions.clock import utc_date
 from rowmill.functions.numbers import is_finite
+from rowmill.operators.run_log import with_wall_clock
+from rowmill.scale.running import totals_before
 
 FORECAST_DAYS = 30
 # Every fifth run is held out to measure the model on.
@@ -18,60 +21,58 @@ HOLD_OUT_EVERY = 5
 
 # Beyond a fixed start-up, a load pays for each executor it starts and for each executor's share of
 # the rows. The root lets the cost per row fall as that share grows.
-TIME_TERMS = {
-    "workers": "double(executors)",
-    "share": "num_rows / executors",
-    "root_share": "sqrt(num_rows / executors)",
-}
+TIME_TERMS = ("double(executors)", "num_rows / executors", "sqrt(num_rows / executors)")
+# A run whose time is missed by this much, as a logarithm, keeps half of its weight.
+USUAL_LOG_ERROR = 0.25
+# Times further than this factor from a fast run's are drawn in, to keep the arithmetic finite.
+WIDEST_RATIO = 1e9
 
 
 @dataclass(frozen=True)
 class LoadTimeModel:
     """The seconds that a load takes, from its num_rows and executors."""
 
+    unit: float
     start_up: float
     coefficients: tuple[float, ...]
-    fastest: float
 
     @classmethod
     def fit(cls, runs: DataFrame) -> LoadTimeModel | None:
-        """Fit on timed runs, or return None if there are none.
+        """Fit on usable runs, or return None if there are none.
 
-        Errors are weighed relative to the measured time, so no straggler can count for more than
-        one badly predicted run. Times below the fastest twentieth get no more weight than it does.
+        Times are measured in a ``unit``: that of a fast run, which a twentieth of them beat. The
+        first fit minimises relative errors. The second does the same, but discounts the runs that
+        the first one missed by far, such as stragglers.
         """
-        fastest = runs.agg(F.percentile_approx("elapsed_seconds", 0.05)).first()[0]
-        if fastest is None:
+        unit = runs.agg(F.percentile_approx("elapsed_seconds", 0.05)).first()[0]
+        if unit is None:
             return None
-        weight = F.pow(fastest / F.greatest("elapsed_seconds", F.lit(fastest)), 2)
-        terms = {name: F.expr(term) for name, term in TIME_TERMS.items()}
-        assembler = VectorAssembler(inputCols=list(TIME_TERMS), outputCol="features")
-        # The slight penalty keeps the fit defined when a term is constant or runs are few.
-        regression = LinearRegression(
-            labelCol="elapsed_seconds", weightCol="weight", solver="normal", regParam=1e-6
-        )
-        fitted = regression.fit(assembler.transform(runs.withColumns({**terms, "weight": weight})))
-        return cls(fitted.intercept, tuple(map(float, fitted.coefficients)), fastest)
+        time = _clamp(F.col("elapsed_seconds") / unit, 1 / WIDEST_RATIO, WIDEST_RATIO)
+        relative = F.pow(F.greatest(time, F.lit(1.0)), -2)
+
+        first = cls(unit, *_least_squares(runs, time, relative))
+        miss = F.log(time / (first.seconds() / unit)) / USUAL_LOG_ERROR
+        return cls(unit, *_least_squares(runs, time, relative / (1 + miss * miss)))
 
     def seconds(self) -> Column:
-        """The prediction, which is never below the times of the fastest runs."""
-        terms = zip(self.coefficients, TIME_TERMS.values(), strict=True)
-        estimate = sum((factor * F.expr(term) for factor, term in terms), F.lit(self.start_up))
-        return F.greatest(estimate, F.lit(self.fastest))
+        """The prediction, kept positive and finite even far from the runs it was fitted on."""
+        terms = zip(self.coefficients, TIME_TERMS, strict=True)
+        units = sum((factor * F.expr(term) for factor, term in terms), F.lit(self.start_up))
+        return _clamp(units * self.unit, self.unit / 2, sys.float_info.max)
 
 
-def timed_runs(runs: DataFrame) -> DataFrame:
+def usable_runs(runs: DataFrame) -> DataFrame:
     """The runs with a usable batch size, number of executors and time."""
-    usable = runs.where("num_rows >= 0 AND executors > 0 AND elapsed_seconds > 0")
-    return usable.where(is_finite(F.col("elapsed_seconds")))
+    measured = runs.where("num_rows >= 0 AND executors > 0 AND elapsed_seconds > 0")
+    return measured.where(is_finite(F.col("elapsed_seconds")))
 
 
 def held_out_predictions(runs: DataFrame) -> DataFrame:
-    """Train on four fifths of the timed runs, and predict the others beside their real times."""
-    timed = timed_runs(runs)
+    """Train on four fifths of the usable runs, and predict the others beside their real times."""
+    usable = usable_runs(runs)
     held_out = F.col("run_id") % HOLD_OUT_EVERY == 0
-    model = LoadTimeModel.fit(timed.where(~held_out))
-    return timed.where(held_out).select(
+    model = LoadTimeModel.fit(usable.where(~held_out))
+    return usable.where(held_out).select(
         "run_id",
         F.col("elapsed_seconds").alias("actual_seconds"),
         (model.seconds() if model else F.lit(None).cast("double")).alias("predicted_seconds"),
@@ -101,3 +102,46 @@ def growth_forecast(rows: DataFrame, days_ahead: int = FORECAST_DAYS) -> DataFra
         )
         .where("load_days > 1")
     )
+
+
+def peak_demand(runs: DataFrame) -> DataFrame:
+    """Per UTC day on which runs started, the most runs and executors busy at one of those starts.
+
+    Only runs that lasted a while by valid clock texts count. Runs that overlap in time are those
+    that can race for ids, and the peak of executors is the size that the cluster needed.
+    """
+    changes = (
+        with_wall_clock(runs)
+        .where("seconds > 0")
+        .selectExpr(
+            "greatest(executors, 0) AS executors", "stack(2, started, 1, finished, -1) AS (at, step)"
+        )
+        .groupBy("at")
+        .agg(
+            F.expr("count_if(step > 0) AS starts"),
+            F.expr("sum(step) AS runs"),
+            F.expr("sum(step * executors) AS executors"),
+        )
+    )
+    busy = totals_before(changes, order=["at"], sums={"runs_on": "runs", "executors_on": "executors"})
+    return (
+        busy.where("starts > 0")
+        .groupBy(utc_date(F.col("at")).alias("run_day"))
+        .agg(
+            F.expr("sum(starts) AS runs_started"),
+            F.expr("max(runs_on + runs) AS peak_runs"),
+            F.expr("max(executors_on + executors) AS peak_executors"),
+        )
+    )
+
+
+def _least_squares(runs: DataFrame, time: Column, weight: Column) -> tuple[float, tuple[float, ...]]:
+    features = array_to_vector(F.array(*map(F.expr, TIME_TERMS)))
+    examples = runs.withColumns({"label": time, "weight": weight, "features": features})
+    # The slight penalty keeps the fit defined when a term is constant or runs are few.
+    fitted = LinearRegression(weightCol="weight", solver="normal", regParam=1e-6).fit(examples)
+    return fitted.intercept, tuple(map(float, fitted.coefficients))
+
+
+def _clamp(value: Column, lowest: float, highest: float) -> Column:
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))

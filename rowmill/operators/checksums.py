@@ -28,3 +28,24 @@ def block_checksums(rows: DataFrame, ids_per_block: int = IDS_PER_BLOCK) -> Data
         count_ids().alias("id_count"),
         F.expr("md5(concat(sum(rows), ':', sum(hash))) AS checksum"),
     )
+
+
+def differing_blocks(ours: DataFrame, theirs: DataFrame) -> DataFrame:
+    """Compare two results of ``block_checksums``, and say how each block that differs does so.
+
+    Each side can be computed where its table is kept; only the checksums have to meet.
+    """
+    ours, theirs = ours.alias("ours"), theirs.alias("theirs")
+    return (
+        ours.join(theirs, "block_no", "full")
+        .where("ours.checksum IS DISTINCT FROM theirs.checksum")
+        .selectExpr(
+            "block_no",
+            """CASE WHEN ours.checksum IS NULL OR theirs.checksum IS NULL THEN 'one_sided'
+                    WHEN ours.id_count != theirs.id_count THEN 'id_count'
+                    WHEN ours.row_count != theirs.row_count THEN 'row_count'
+                    ELSE 'contents' END AS difference""",
+            "coalesce(ours.row_count, 0) AS our_rows",
+            "coalesce(theirs.row_count, 0) AS their_rows",
+        )
+    )

@@ -115,11 +115,22 @@ def number_rows_without_id(rows: DataFrame) -> DataFrame:
     return ranked.withColumn("id", F.expr("next_id + rank")).select(rows.columns)
 
 
-def with_leftover_flag(rows: DataFrame, runs: DataFrame) -> DataFrame:
-    """Add ``leftover``: whether a stopped run covers the row and no finished run does."""
+def leftovers(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """The pairs of id and op_time that a stopped run covers and no finished run does."""
     # False sorts first, so a finished run is chosen wherever there is one.
-    covered = RunCoverage(runs).with_first_run(rows, ["stopped"])
-    return covered.selectExpr(*rows.columns, "run.stopped IS TRUE AS leftover")
+    return (
+        RunCoverage(runs)
+        .with_first_run(rows.select("id", "op_time"), ["stopped"])
+        .where("run.stopped")
+        .groupBy("id", "op_time")
+        .agg(F.count("*").alias("rows_removed"))
+    )
+
+
+def without_claims(rows: DataFrame, claims: DataFrame) -> DataFrame:
+    """The rows whose pair of id and op_time is not among the distinct ``claims``."""
+    keys = ["id", "op_time"]
+    return lookup_join(rows, claims.select(keys), keys, "left_anti").select(rows.columns)
 
 
 def _first_rows(rows: DataFrame) -> DataFrame:

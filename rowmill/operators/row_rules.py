@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from rowmill.functions import synthetic
 from rowmill.operators.coverage import RunCoverage
-from rowmill.schema import ROW_SCHEMA
+from rowmill.operators.generate import with_synthetic_values
+from rowmill.schema import ROW_SCHEMA, VALUE_COLUMNS
 
 RELATIVE_TOLERANCE = 1e-6
 BROKEN_ROW_SCHEMA = f"{ROW_SCHEMA}, batch_size int, broken_columns array<string>"
@@ -46,5 +47,18 @@ def count_violations(broken: DataFrame) -> DataFrame:
     )
 
 
+def regenerate(broken: DataFrame) -> DataFrame:
+    """Make the broken values of rows again by their rules, and leave their other values alone.
+
+    Only rows with a batch size can be mended, so only those are returned.
+    """
+    sized = broken.where("batch_size IS NOT NULL").withColumn("old", F.struct(*VALUE_COLUMNS))
+    mended = {
+        name: F.expr(f"if(array_contains(broken_columns, '{name}'), {name}, old.{name})")
+        for name in VALUE_COLUMNS
+    }
+    return with_synthetic_values(sized, F.col("batch_size")).withColumns(mended).drop("old")
+
+
 def _is_near(name: str, expected: Column) -> Column:
     return F.abs(F.col(name) - expected) <= F.abs(expected) * RELATIVE_TOLERANCE

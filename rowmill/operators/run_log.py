@@ -22,20 +22,24 @@ def tally_runs(runs: DataFrame) -> DataFrame:
     )
 
 
+def with_wall_clock(runs: DataFrame) -> DataFrame:
+    """Add ``started`` and ``finished`` from the clock texts, and the ``seconds`` of a timed run.
+
+    A run is timed if both of its texts are valid and it did not finish before it started.
+    """
+    ends = {end: parse_clock_text(F.col(f"{end}_text")) for end in ("started", "finished")}
+    seconds = "if(finished >= started, unix_seconds(finished) - unix_seconds(started), NULL)"
+    return runs.withColumns(ends).withColumn("seconds", F.expr(seconds))
+
+
 def daily_report(runs: DataFrame) -> DataFrame:
-    """Runs, stops, wall time and throughput per UTC day of the start.
+    """Runs and stops per UTC day of the start, with the wall time and throughput of timed runs.
 
-    A run is timed if both of its clock texts are valid and it did not finish before it started.
     Runs with an invalid start share a row with a null day.
     """
-    clocked = runs.withColumns(
-        {end: parse_clock_text(F.col(f"{end}_text")) for end in ("started", "finished")}
-    ).withColumn(
-        "seconds",
-        F.expr("if(finished >= started, unix_seconds(finished) - unix_seconds(started), NULL)"),
-    )
     return (
-        clocked.groupBy(utc_date(F.col("started")).alias("run_day"))
+        with_wall_clock(runs)
+        .groupBy(utc_date(F.col("started")).alias("run_day"))
         .agg(
             F.expr("count(*) AS runs"),
             F.expr("count_if(finished_text IS NULL) AS stopped_runs"),

@@ -12,7 +12,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from rowmill.errors import IdOverflowError
+from rowmill.errors import IdOverflowError, SettingsError
 from rowmill.functions.clock import format_clock, utc_now
 from rowmill.operators.generate import generate_batch
 from rowmill.operators.state import PREVIEW_SIZE, TableState, table_state
@@ -94,7 +94,7 @@ def fill_to_goal(
     did not make the target grow, since the goal would then never be reached.
     """
     if batch_size <= 0:
-        raise ValueError(f"the batch size must be positive, not {batch_size}")
+        raise SettingsError(f"the batch size must be positive, not {batch_size}")
     tallies = []
     state = table_state(target.read())
     while state.row_count < goal:

@@ -6,7 +6,7 @@ of the old ones, so a failure leaves the old target readable.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowmill.operators import repair
@@ -73,13 +73,9 @@ def assign_missing_ids(targets: Table) -> Outcome:
     return Outcome(rewrite_and_tally(targets, repaired), numbered)
 
 
-def roll_back_stopped_runs(target: Table, runs: DataFrame) -> Tally:
-    """Remove the rows that only stopped runs account for."""
-    removed = Observation()
-    remaining = (
-        repair.with_leftover_flag(target.read(), runs)
-        .observe(removed, F.count_if("leftover").alias("rows"))
-        .where("NOT leftover")
-        .drop("leftover")
-    )
-    return rewrite_and_tally(target, remaining, lambda: -removed.get["rows"])
+def roll_back_stopped_runs(target: Table, runs: DataFrame) -> Outcome:
+    """Remove what only stopped runs account for. The changes are id, op_time and rows_removed."""
+    stored = target.read()
+    leftovers, removed = materialize_measured(repair.leftovers(stored, runs), F.sum("rows_removed"))
+    remaining = repair.without_claims(stored, leftovers)
+    return Outcome(rewrite_and_tally(target, remaining, -removed), leftovers)

@@ -12,13 +12,13 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowmill.errors import ClaimConflictError
+from rowmill.errors import ClaimConflictError, SettingsError
 from rowmill.functions.clock import utc_now
 from rowmill.operators.generate import generate_batch, with_audit_columns, with_synthetic_values
 from rowmill.operators.state import table_state
 from rowmill.plans.load import check_ids_fit
 from rowmill.plans.tally import Tally, conform
-from rowmill.scale.id_sets import unstored_ids
+from rowmill.scale.id_sets import count_ids, pack_ids, unstored_ids
 from rowmill.scale.ranges import RangeVolume, block_of
 from rowmill.scale.sizing import task_count
 from rowmill.sources.records import from_records
@@ -64,7 +64,7 @@ class ResumableLoader:
     def claim(self, token: str, batch_size: int, op_type: str, randomness: str = "seeded") -> Claim:
         """The token's claim, entered now if it has none. Ids claimed by other tokens are skipped."""
         if batch_size <= 0:
-            raise ValueError(f"the batch size must be positive, not {batch_size}")
+            raise SettingsError(f"the batch size must be positive, not {batch_size}")
         claim, first_unclaimed = self._look_up(token)
         if claim is None:
             stored = self.target.read()
@@ -82,10 +82,11 @@ class ResumableLoader:
         """Append those rows of a claim that the target lacks, and return their number."""
         stored = self.target.read()
         in_range = stored.where(F.col("id").between(claim.start_id, claim.last_id))
-        landed, foreign = in_range.agg(F.count("*"), F.count_if(stored["op_time"] != claim.op_time)).first()
+        words = pack_ids(in_range, [], F.bool_or(F.col("op_time") != claim.op_time).alias("foreign"))
+        landed, foreign = words.agg(count_ids(), F.bool_or("foreign")).first()
         if foreign:
-            raise ClaimConflictError(f"another load has stored {foreign} rows in the ids of {claim}")
-        if landed >= claim.batch_size:
+            raise ClaimConflictError(f"another load has stored ids of {claim}")
+        if landed == claim.batch_size:
             return 0
         batch = self._remaining_rows(claim, in_range) if landed else self._all_rows(claim)
         return self.target.write(conform(batch, stored.schema)).rows_written

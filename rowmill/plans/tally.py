@@ -1,13 +1,12 @@
 """Writing to a target and checking the row counts afterwards."""
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from rowmill.errors import SchemaMismatchError, TallyError
+from rowmill.errors import SchemaMismatchError
 from rowmill.operators.state import TableState, table_state
 from rowmill.sources.table import Table
 
@@ -59,25 +58,15 @@ def append_and_tally(
 
 
 def rewrite_and_tally(
-    target: Table,
-    rows: DataFrame,
-    growth: int | Callable[[], int] = 0,
-    before: TableState | None = None,
+    target: Table, rows: DataFrame, growth: int = 0, before: TableState | None = None
 ) -> Tally:
-    """Replace the target's rows, but only if their number changes by ``growth``.
+    """Replace the target's rows, but only if their number changes by exactly ``growth``.
 
-    ``growth`` is a function where it is measured by the write itself. If the write fails or the
-    numbers disagree, the target keeps its old rows.
+    If the write fails or the numbers disagree, the target keeps its old rows.
     """
     before = before or table_state(target.read())
-
-    def check(written: int) -> None:
-        expected = before.row_count + (growth() if callable(growth) else growth)
-        if written != expected:
-            raise TallyError(f"rewriting {target} gave {written} rows instead of {expected}")
-
-    written = target.replace(rows, check)
-    return _read_back(target, before, written - before.row_count, written)
+    written = target.replace(rows, expected_rows=before.row_count + growth)
+    return _read_back(target, before, growth, written)
 
 
 def conform(batch: DataFrame, schema: StructType) -> DataFrame:

@@ -66,3 +66,10 @@ def row_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def block_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint the target in blocks of 1,000 ids."""
     return checksums.block_checksums(DataFolder(spark, data_dir).read("loaded_rows"))
+
+
+def differing_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find by checksum the id blocks in which the target (ours) differs from the sent rows."""
+    data = DataFolder(spark, data_dir)
+    stored, sent = (checksums.block_checksums(data.read(t)) for t in ("loaded_rows", "sent_rows"))
+    return checksums.differing_blocks(stored, sent)

@@ -1,7 +1,9 @@
 """Merges and repairs, run on a working copy of a data folder's targets."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rowmill.operators import row_rules
 from rowmill.plans import maintenance
 from rowmill.scale.joins import lookup_join
 from rowmill.sources.inputs import DataFolder
@@ -55,3 +57,12 @@ def assign_missing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give rows without an id the next free ids of their target, and return those rows."""
     targets = DataFolder(spark, data_dir).working_copy("target_rows")
     return maintenance.assign_missing_ids(targets).changes
+
+
+def regenerate_broken_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a mended version of every logged row that breaks a rule of the synthetic columns."""
+    data = DataFolder(spark, data_dir)
+    broken = row_rules.broken_rows(data.read("loaded_rows"), data.read("load_runs"))
+    return row_rules.regenerate(broken).withColumn(
+        "broken_columns", F.array_join("broken_columns", ",")
+    )

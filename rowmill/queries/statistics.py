@@ -50,3 +50,8 @@ def randomised_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn how long a load takes from its batch size and executors, and predict held-out runs."""
     return capacity.held_out_predictions(DataFolder(spark, data_dir).read("load_runs"))
+
+
+def peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most runs and executors that were busy at once each day, for sizing the cluster."""
+    return capacity.peak_demand(DataFolder(spark, data_dir).read("load_runs"))

@@ -7,28 +7,32 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rowmill.errors import SettingsError
 from rowmill.functions.clock import utc_now
 from rowmill.sources.location import Location
 from rowmill.sources.scratch import scratch_path
-from rowmill.sources.table import CountCheck, Counted, Table
+from rowmill.sources.table import Counted, Table
 
 # A name is one folder: no separators, no glob characters, and no dots, which mark side folders.
 TABLE_NAME = re.compile(r"[^/\\:.*?\[\]{}]+")
 
-# Spark's defaults for the text formats cut microseconds, trim spaces and split at line breaks.
-TIMESTAMP_OPTIONS = {
+# By default the text formats cut microseconds, trim spaces, split rows at line breaks, drop NUL
+# characters beside quotes, and read a damaged row as nulls.
+TEXT_FORMAT_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timeZone": "UTC",
+    "mode": "FAILFAST",
 }
 LOSSLESS_OPTIONS = {
-    "json": TIMESTAMP_OPTIONS,
+    "json": TEXT_FORMAT_OPTIONS,
     "csv": {
-        **TIMESTAMP_OPTIONS,
+        **TEXT_FORMAT_OPTIONS,
         "header": "true",
         "multiLine": "true",
         "lineSep": "\n",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     },
@@ -57,7 +61,7 @@ class FileTable(Table):
     ):
         for part in (dataset, name):
             if not TABLE_NAME.fullmatch(part):
-                raise ValueError(f"{part!r} cannot name a dataset or table")
+                raise SettingsError(f"{part!r} cannot name a dataset or table")
         super().__init__(spark, dataset, name)
         self.storage_format = storage_format
         self.schema = schema
@@ -77,14 +81,13 @@ class FileTable(Table):
     def exists(self) -> bool:
         return self.folder.exists()
 
-    def replace(self, rows: DataFrame, check: CountCheck | None = None) -> int:
+    def replace(self, rows: DataFrame, expected_rows: int | None = None) -> int:
         """Write the new contents beside the table, check their number, then swap the folders."""
         written = Counted(rows)
         with self._writing():
             incoming = self._dataset_folder.temporary_folder(f"{self.name}.incoming")
             self._save_to(incoming, written.rows, "append")
-            if check:
-                check(written.count)
+            self._check_count(written.count, expected_rows)
             if self._home.exists():
                 self._retire_outgoing()
                 self._home.rename_to(self._outgoing)
@@ -104,8 +107,8 @@ class FileTable(Table):
         self._save_to(self.folder, rows, mode)
 
     def _save_to(self, folder: Location, rows: DataFrame, mode: str) -> None:
-        partition_by = self.partition_by or None
-        rows.write.save(folder.path, self.storage_format, mode, partition_by, **self.options)
+        writer = rows.write.options(**self.options)
+        writer.save(folder.path, self.storage_format, mode, self.partition_by or None)
 
     def _retire_outgoing(self) -> None:
         if self._outgoing.exists():

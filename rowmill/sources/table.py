@@ -1,7 +1,7 @@
 """What the jobs need from a table, wherever it is stored."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -10,15 +10,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from rowmill.errors import MissingTableError, TableExistsError, WriteFailedError
+from rowmill.errors import MissingTableError, TableExistsError, TallyError, WriteFailedError
 from rowmill.sources.location import Location
 from rowmill.sources.scratch import materialize, shared_folder
 
 SAVE_MODES = ("append", "overwrite", "ignore", "errorifexists")
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
-CountCheck = Callable[[int], None]
-
 
 @dataclass(frozen=True)
 class WriteResult:
@@ -62,7 +60,7 @@ class Table(ABC):
 
     @abstractmethod
     def _save(self, rows: DataFrame, mode: str) -> None:
-        """Have Spark write the rows to the table under a save mode."""
+        """Write in mode 'append' or 'overwrite', the two that every data source supports."""
 
     def read(self) -> DataFrame:
         """The rows stored now. Read again after a write to see its rows."""
@@ -82,25 +80,27 @@ class Table(ABC):
             return WriteResult(self.replace(rows))
         written = Counted(rows)
         with self._writing():
-            self._save(written.rows, mode)
+            self._save(written.rows, "append")
         return WriteResult(written.count)
 
-    def replace(self, rows: DataFrame, check: CountCheck | None = None) -> int:
+    def replace(self, rows: DataFrame, expected_rows: int | None = None) -> int:
         """Replace the contents by rows that may be derived from them, and return their number.
 
-        The new rows are staged first. ``check`` then gets their number and can raise to call the
-        replacement off. The table is not touched until both steps have succeeded, and the staged
-        rows are kept until it holds them.
+        The table is not touched until the new rows are staged and found to be as many as expected.
+        The staged rows are kept until it holds them.
         """
         written = Counted(rows)
         shared = Location(self.spark, shared_folder(self.spark))
         with self._writing(), shared.staging_folder("rowmill-replacement") as folder:
             staged = materialize(written.rows, folder.path)
-            if check:
-                check(written.count)
+            self._check_count(written.count, expected_rows)
             self._save(staged, "overwrite")
         return written.count
 
+    def _check_count(self, written: int, expected: int | None) -> None:
+        if expected not in (None, written):
+            raise TallyError(f"rewriting {self} gave {written} rows instead of {expected}")
+
     @contextmanager
     def _writing(self) -> Iterator[None]:
         try:

@@ -87,7 +87,21 @@ def write_file(folder: Path, name: str, rows: list[tuple]) -> None:
     table = pa.Table.from_pylist([dict(zip(schema.names, r, strict=True)) for r in rows], schema)
     home = folder / f"{name}.parquet"
     home.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, home / f"part-{len(list(home.iterdir()))}.parquet")
+    name = f"part-{len(list(home.iterdir()))}.parquet"
+    # A running stream must not see the file before it is complete.
+    pq.write_table(table, home / f"_{name}")
+    (home / f"_{name}").rename(home / name)
+
+
+def first_free_ids(tables: dict[str, list[tuple]]) -> dict[int, int]:
+    """Where each target that can be loaded goes on."""
+    next_ids = {}
+    for target_id, *_ in tables["target_tables"]:
+        ids = [row_id for owner, row_id, *_ in tables["target_rows"] if owner == target_id]
+        known = [row_id for row_id in ids if row_id is not None]
+        if known or not ids:
+            next_ids[target_id] = max(known, default=0) + 1
+    return next_ids
 
 
 def _edited(chance: random.Random, stored, share: float = 0.25):
