@@ -7,6 +7,7 @@ from rowmill.plans.load import LoadReport, create_target, fill_to_goal, run_load
 from rowmill.plans.resumable import ResumableLoader
 from rowmill.plans.tally import Tally, append_and_tally
 from rowmill.sources.files import FileTable, WorkingCopy
+from rowmill.sources.run_log import RunLog
 from rowmill.sources.table import Table
 from rowmill.sources.warehouse import CatalogTable, StagedTable, WarehouseTable
 
@@ -16,6 +17,7 @@ __all__ = [
     "LoadReport",
     "ResumableLoader",
     "RowmillError",
+    "RunLog",
     "StagedTable",
     "Table",
     "TableState",

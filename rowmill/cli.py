@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from rowmill.errors import RowmillError
 from rowmill.functions.clock import format_clock
+from rowmill.operators.audit import audit_summary
 from rowmill.operators.state import table_state
 from rowmill.plans import maintenance
 from rowmill.plans.ingest import IngestReport, ingest_lines
@@ -20,12 +21,13 @@ from rowmill.schema import ROW_SCHEMA
 from rowmill.session import build_session
 from rowmill.settings import Settings
 from rowmill.sources.files import WorkingCopy, scratch_table
+from rowmill.sources.run_log import RUN_LOG_SCHEMA, RunLog
 from rowmill.sources.staging import read_staged_lines
 from rowmill.sources.table import Table
 
 EXIT_OK = 0
 EXIT_FAILED = 1
-EXIT_NOT_TALLIED = 3
+EXIT_FINDINGS = 3
 
 
 class _Job:
@@ -36,6 +38,7 @@ class _Job:
         self.spark = build_session(conf=self.settings.spark)
         self._dry_run = arguments.dry_run
         self.target = self.table()
+        self.run_log = RunLog(self.table("_runs", RUN_LOG_SCHEMA))
 
     def table(self, suffix: str = "", schema: str | None = ROW_SCHEMA) -> Table:
         table = self.settings.target.open(self.spark, suffix, schema)
@@ -47,7 +50,7 @@ class _Job:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 after an error, and 3 if row counts do not tally."""
+    """Run a command. The exit status is 1 after an error, and 3 if a tally or an audit fails."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rowmill").setLevel(logging.INFO if arguments.verbose else logging.WARNING)
@@ -81,12 +84,12 @@ def _load(arguments: Namespace) -> int:
     size = defaults.rows if arguments.rows is None else arguments.rows
     batch = (size, str(arguments.op_type or defaults.op_type), defaults.randomness)
     if arguments.goal is not None:
-        return _report(*fill_to_goal(job.target, arguments.goal, *batch))
+        return _report(*fill_to_goal(job.target, arguments.goal, *batch, job.run_log))
     if arguments.token is not None:
-        loader = ResumableLoader(job.target, job.table("_journal", JOURNAL_SCHEMA))
+        loader = ResumableLoader(job.target, job.table("_journal", JOURNAL_SCHEMA), job.run_log)
         return _report(loader.load(arguments.token, *batch))
 
-    report = run_load(job.target, *batch)
+    report = run_load(job.target, *batch, job.run_log)
     print(f"started {format_clock(report.started_at)} at id {report.tally.before.next_id}")
     print(f"finished {format_clock(report.finished_at)} after {report.elapsed_seconds:.1f} seconds")
     print("stored ids include", *report.preview_ids)
@@ -101,6 +104,32 @@ def _ingest(arguments: Namespace) -> int:
     return _report(ingest_lines(lines, job.target, quarantine, str(job.settings.load.op_type)))
 
 
+def _audit(arguments: Namespace) -> int:
+    """Check the target's ids and values, and its rows against the log of its loads."""
+    job = _Job(arguments)
+    checks = audit_summary(job.target.read(), job.run_log.runs()).collect()
+    for name, findings, rows_affected in checks:
+        print(f"{name:16}{findings} found, affecting {rows_affected} rows")
+    return EXIT_FINDINGS if any(check.findings for check in checks) else EXIT_OK
+
+
+def _resume(arguments: Namespace) -> int:
+    """Append the rows that stopped loads still owe."""
+    job = _Job(arguments)
+    randomness = job.settings.load.randomness
+    outcome = maintenance.resume_stopped_runs(job.target, job.run_log.runs(), randomness)
+    job.run_log.finish_stopped()
+    return _report(outcome.tally)
+
+
+def _rollback(arguments: Namespace) -> int:
+    """Remove the rows that stopped loads left behind."""
+    job = _Job(arguments)
+    outcome = maintenance.roll_back_stopped_runs(job.target, job.run_log.runs())
+    job.run_log.withdraw_stopped()
+    return _report(outcome.tally)
+
+
 def _dedupe(arguments: Namespace) -> int:
     """Rewrite the target with one row per id."""
     return _report(maintenance.deduplicate(_Job(arguments).target).tally)
@@ -131,7 +160,7 @@ def _query(arguments: Namespace) -> int:
 def _report(*tallies: Tally | IngestReport) -> int:
     for tally in tallies:
         print(tally)
-    return EXIT_OK if all(tally.tallied for tally in tallies) else EXIT_NOT_TALLIED
+    return EXIT_OK if all(tally.tallied for tally in tallies) else EXIT_FINDINGS
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -159,6 +188,9 @@ def _parser() -> argparse.ArgumentParser:
     manner.add_argument("--token", help="land the batch once, however often this is run")
 
     command("ingest", _ingest, on_target).add_argument("folder", help="where the batch files are")
+    command("audit", _audit, on_target)
+    command("resume", _resume, on_target)
+    command("rollback", _rollback, on_target)
     command("dedupe", _dedupe, on_target)
     command("reassign", _reassign, on_target)
     command("list", _list)

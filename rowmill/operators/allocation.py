@@ -32,8 +32,8 @@ IS_ALLOCATED = "verdict = 'allocated'"
 def allocate_ranges(requests: DataFrame, states: DataFrame) -> DataFrame:
     """Each distinct request with its ``verdict`` and, if 'allocated', ``start_id`` and ``end_id``.
 
-    A target serves its requests by requested_at, nulls last, then by request_id. Their ranges follow
-    its highest id and each other without overlap or gap; ``end_id`` is exclusive.
+    A target serves its requests by requested_at, nulls last, then by request_id. Their ranges
+    follow its highest id and each other without overlap or gap; ``end_id`` is exclusive.
     """
     judged = (
         lookup_join(requests, states.select("target_id", "readiness", "next_id"), ["target_id"])
@@ -66,15 +66,15 @@ def allocated_rows(
     if landed is None:
         ids = expand_ranges(ranges, volume)
     else:
-        tasks = task_count(ranges.sparkSession, volume.ids)
-        ids = unstored_ids(ranges, volume, landed, ["target_id"]).repartition(tasks, "target_id", "id")
+        missing = unstored_ids(ranges, volume, landed, ["target_id"])
+        ids = missing.repartition(task_count(ranges.sparkSession, volume.ids), "target_id", "id")
     rows = with_synthetic_values(ids, F.col("num_rows"))
     return rows.select("target_id", "request_id", *ROW_COLUMNS)
 
 
 def id_headroom(requests: DataFrame, states: DataFrame) -> DataFrame:
     """How far each loadable target will be from the 32-bit limits once its queue has run."""
-    queue = requests.select("request_id", "target_id", "num_rows", "requested_at").where("num_rows > 0")
+    queue = requests.drop("op_type").where("num_rows > 0")
     demand = queue.distinct().groupBy("target_id").agg(F.sum("num_rows").alias("queued_rows"))
     targets = materialize(
         states.where("readiness != 'no_ids'")

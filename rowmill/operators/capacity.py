@@ -114,7 +114,8 @@ def peak_demand(runs: DataFrame) -> DataFrame:
         with_wall_clock(runs)
         .where("seconds > 0")
         .selectExpr(
-            "greatest(executors, 0) AS executors", "stack(2, started, 1, finished, -1) AS (at, step)"
+            "greatest(executors, 0) AS executors",
+            "stack(2, started, 1, finished, -1) AS (at, step)",
         )
         .groupBy("at")
         .agg(
@@ -123,9 +124,9 @@ def peak_demand(runs: DataFrame) -> DataFrame:
             F.expr("sum(step * executors) AS executors"),
         )
     )
-    busy = totals_before(changes, order=["at"], sums={"runs_on": "runs", "executors_on": "executors"})
     return (
-        busy.where("starts > 0")
+        totals_before(changes, order=["at"], sums={"runs_on": "runs", "executors_on": "executors"})
+        .where("starts > 0")
         .groupBy(utc_date(F.col("at")).alias("run_day"))
         .agg(
             F.expr("sum(starts) AS runs_started"),
@@ -135,7 +136,9 @@ def peak_demand(runs: DataFrame) -> DataFrame:
     )
 
 
-def _least_squares(runs: DataFrame, time: Column, weight: Column) -> tuple[float, tuple[float, ...]]:
+def _least_squares(
+    runs: DataFrame, time: Column, weight: Column
+) -> tuple[float, tuple[float, ...]]:
     features = array_to_vector(F.array(*map(F.expr, TIME_TERMS)))
     examples = runs.withColumns({"label": time, "weight": weight, "features": features})
     # The slight penalty keeps the fit defined when a term is constant or runs are few.

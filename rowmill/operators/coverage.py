@@ -2,8 +2,8 @@
 
 A run covers a row if they have the same op_time and the row's id lies in the range that the run
 claimed. Very many rows and runs can share an op_time, so a join on it alone would compare them all
-with each other. Runs are cut at every block of 1,024 ids instead, and a row meets only the pieces in
-its own block.
+with each other. Runs are cut at every block of 1,024 ids instead, and a row meets only the pieces
+in its own block.
 """
 
 from collections.abc import Sequence
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rowmill.scale.joins import lookup_join
 from rowmill.scale.ranges import block_of, range_volume, split_ranges, with_range
 from rowmill.scale.sizing import fits_broadcast
+from rowmill.sources.scratch import materialize
 
 BLOCK = ["op_time", "block"]
 PIECE = [*BLOCK, "first_id", "last_id"]
@@ -54,28 +55,20 @@ class RunCoverage:
 
         Every row comes out once, however many runs cover it.
         """
-        # Runs that cut the same piece out of a block are merged first, so a block's list is bounded
-        # by the number of ranges within 1,024 ids, not by the number of runs.
-        segments = (
-            self._pieces.groupBy(PIECE)
-            .agg(F.min(F.struct(*fields)).alias("run"))
-            .groupBy(BLOCK)
-            .agg(F.expr("sort_array(collect_list((run, first_id, last_id + 1 end_id))) pieces"))
-            .selectExpr("*", "sort_array(array_union(pieces.first_id, pieces.end_id)) AS cuts")
-            .selectExpr(*BLOCK, f"inline({SEGMENTS})")
-        )
-        return lookup_join(
-            rows.withColumn("block", block_of("id")),
-            segments,
-            BLOCK,
-            condition=F.expr("first_id <= id AND id < end_id"),
-            lookup_bytes=self._bytes,
-        ).select(*rows.columns, "run")
+        joined = _join_segments(rows, self._segments(fields), "left", self._bytes)
+        return joined.select(*rows.columns, "run")
+
+    def left_by_stopped_runs(self, rows: DataFrame) -> DataFrame:
+        """The rows that a stopped run covers and no finished run does."""
+        # False sorts first, so a finished run is chosen wherever there is one. Stops are rare, and
+        # once their segments are stored, their size shows whether the rows need a shuffle at all.
+        abandoned = materialize(self._segments(["stopped"]).where("run.stopped"))
+        return _join_segments(rows, abandoned, "left_semi").select(rows.columns)
 
     def partial_totals(
         self, rows: DataFrame, aggregates: Sequence[Column], by: Sequence[Column] = ()
     ) -> DataFrame:
-        """Aggregate the rows that each piece covers, with the ``run_id`` and ``num_rows`` of its run.
+        """Aggregate the rows that each piece covers, with its run's ``run_id`` and ``num_rows``.
 
         ``rows`` must have each pair of op_time and id at most once. A row counts for every run that
         covers it, but a piece that many runs share is aggregated only once.
@@ -93,3 +86,28 @@ class RunCoverage:
         if small:
             return totals.join(F.broadcast(owners), PIECE)
         return lookup_join(owners, totals, PIECE, "inner", lookup_bytes=self._bytes)
+
+    def _segments(self, fields: Sequence[str]) -> DataFrame:
+        # Runs that cut the same piece out of a block are merged first, so a block's list is bounded
+        # by the number of ranges within 1,024 ids, not by the number of runs.
+        return (
+            self._pieces.groupBy(PIECE)
+            .agg(F.min(F.struct(*fields)).alias("run"))
+            .groupBy(BLOCK)
+            .agg(F.expr("sort_array(collect_list((run, first_id, last_id + 1 end_id))) pieces"))
+            .selectExpr("*", "sort_array(array_union(pieces.first_id, pieces.end_id)) AS cuts")
+            .selectExpr(*BLOCK, f"inline({SEGMENTS})")
+        )
+
+
+def _join_segments(
+    rows: DataFrame, segments: DataFrame, how: str, segment_bytes: int | None = None
+) -> DataFrame:
+    return lookup_join(
+        rows.withColumn("block", block_of("id")),
+        segments,
+        BLOCK,
+        how,
+        condition=F.expr("first_id <= id AND id < end_id"),
+        lookup_bytes=segment_bytes,
+    )

@@ -28,11 +28,12 @@ def with_synthetic_values(
     row_id, size = F.col(key).cast("bigint"), F.lit(batch_size)
     draws = RANDOM_SOURCES[randomness](F.zeroifnull(row_id), F.greatest(size, F.lit(1)))
     drawn = row_id.isNotNull() & size.isNotNull()
+    number, letters = (F.when(drawn, F.col("_draws")[part]) for part in ("number", "letters"))
     values = {
         "clustered": synthetic.clustered(row_id, size).cast("float"),
         "scattered": synthetic.scattered(row_id, size).cast("float"),
-        "randomised": synthetic.randomised(F.when(drawn, F.col("_draws.number")), size).cast("float"),
-        "random_string": F.when(drawn, F.col("_draws.letters")),
+        "randomised": synthetic.randomised(number, size).cast("float"),
+        "random_string": letters,
         "small_vc": synthetic.small_vc(row_id),
         "padding": synthetic.padding(),
     }
@@ -42,7 +43,7 @@ def with_synthetic_values(
 def with_audit_columns(rows: DataFrame, op_type: str, op_time: datetime | None = None) -> DataFrame:
     """Stamp the rows with a label and one time, by default that of this call.
 
-    The time is fixed in the plan, so every action on the result, and every retry, sees the same one.
+    The time is fixed in the plan, so every action on the result and every retry sees the same one.
     """
     return rows.withColumns(
         {"op_type": F.lit(op_type).cast("string"), "op_time": F.lit(op_time or utc_now())}

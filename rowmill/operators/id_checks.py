@@ -7,13 +7,14 @@ from rowmill.operators.state import FIRST_ID
 from rowmill.scale.components import connected_components
 from rowmill.scale.id_sets import count_ids, gaps_between, pack_ids
 from rowmill.scale.joins import lookup_join
+from rowmill.scale.sieve import sieve, sieved_join
 from rowmill.schema import VALUE_COLUMNS
 from rowmill.sources.scratch import materialize
 
 
 def repeated_ids(rows: DataFrame) -> DataFrame:
     """The ids that have two or more rows, with their ``row_count``. Reads only the id column."""
-    return rows.groupBy("id").agg(F.count("*").alias("row_count")).where("row_count > 1")
+    return rows.groupBy("id").agg(F.count("id").alias("row_count")).where("row_count > 1")
 
 
 def duplicate_ids(rows: DataFrame) -> DataFrame:
@@ -21,9 +22,9 @@ def duplicate_ids(rows: DataFrame) -> DataFrame:
 
     Copies under one op_time come from a retried write; several op_times, from loads that raced.
     """
+    suspects = sieve(rows, materialize(repeated_ids(rows))).near
     return (
-        lookup_join(rows, repeated_ids(rows).select("id"), ["id"], "left_semi")
-        .groupBy("id")
+        suspects.groupBy("id")
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("op_time").alias("load_count"),
@@ -31,19 +32,20 @@ def duplicate_ids(rows: DataFrame) -> DataFrame:
             F.min("op_time").alias("first_op_time"),
             F.max("op_time").alias("last_op_time"),
         )
+        .where("row_count > 1")
         .withColumn("cause", F.expr("if(load_count = 1, 'retry', 'race')"))
     )
 
 
 def late_claims(rows: DataFrame) -> DataFrame:
     """The id and op_time of every row whose id an earlier load, at ``first_op_time``, stored too."""
-    contested = (
+    contested = materialize(
         rows.groupBy("id")
         .agg(F.min("op_time").alias("first_op_time"), F.max("op_time").alias("last_op_time"))
         .where("first_op_time < last_op_time")
         .drop("last_op_time")
     )
-    claims = lookup_join(rows.select("id", "op_time"), contested, ["id"], "inner")
+    claims = sieved_join(rows.select("id", "op_time"), contested, ["id"], "inner")
     return claims.where("op_time > first_op_time")
 
 
@@ -73,7 +75,9 @@ def id_gaps(rows: DataFrame) -> DataFrame:
 
 def target_id_health(catalog: DataFrame, rows: DataFrame) -> DataFrame:
     """For each target that has rows, how far its ids are from running 1, 2, 3 and so on."""
-    words = materialize(pack_ids(rows, ["target_id"], F.expr("count(*) rows"), F.expr("min(id) min_id")))
+    words = materialize(
+        pack_ids(rows, ["target_id"], F.count("*").alias("rows"), F.min("id").alias("min_id"))
+    )
     counts = words.groupBy("target_id").agg(
         F.sum("rows").alias("row_count"),
         F.expr("sum(if(word IS NULL, rows, 0)) AS null_ids"),

@@ -17,6 +17,8 @@ from rowmill.sources.records import from_records
 SKETCH_BITS = 15
 # The rank of an estimated percentile is off by at most 1/5000 of the values.
 QUANTILE_ACCURACY = 5000
+# Every task that scans makes a sketch, and one task merges them, so their number needs a bound.
+MOST_SKETCHING_TASKS = 8192
 PICKS_PER_LOAD = 20
 
 SKETCHED_COLUMNS = {
@@ -78,8 +80,9 @@ def approx_distinct_counts(rows: DataFrame) -> DataFrame:
 
     The table is read once: the overall estimates come from merging the months' sketches.
     """
+    shares = rows.coalesce(MOST_SKETCHING_TASKS)
     # Sketches take no floats and ignore empty text, so they are fed the values' hashes.
-    months = rows.groupBy(utc_month(F.col("op_time")).alias("load_month")).agg(
+    months = shares.groupBy(utc_month(F.col("op_time")).alias("load_month")).agg(
         F.count("*").alias("row_count"),
         *(
             F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), SKETCH_BITS).alias(alias)
@@ -107,7 +110,8 @@ def approx_column_quantiles(rows: DataFrame) -> DataFrame:
         for name in FLOAT_COLUMNS
     )
     return (
-        rows.agg(F.array(*summaries).alias("summaries"))
+        rows.coalesce(MOST_SKETCHING_TASKS)
+        .agg(F.array(*summaries).alias("summaries"))
         .select(F.inline("summaries"))
         .select("*", F.posexplode("estimates"))
         .selectExpr("column_name", "pos + 1 AS percentile_no", "value_count", "col AS estimate")
@@ -161,7 +165,8 @@ def _spearman(finite: DataFrame) -> DataFrame:
             F.expr("sum(x * y) AS xy"),
             F.expr("sum(n * y * y) AS yy"),
         )
-        .selectExpr("column_name", "try_divide(xy - base, sqrt((xx - base) * (yy - base))) spearman")
+        .withColumn("spearman", F.expr("try_divide(xy - base, sqrt((xx - base) * (yy - base)))"))
+        .select("column_name", "spearman")
     )
 
 

@@ -6,12 +6,23 @@ from pyspark.sql import functions as F
 from rowmill.functions import synthetic
 from rowmill.functions.twister import LETTER_COUNT, LETTERS
 from rowmill.operators.coverage import RunCoverage
+from rowmill.scale.joins import lookup_join
+from rowmill.sources.scratch import materialize
 
 
 def string_collisions(rows: DataFrame) -> DataFrame:
-    """The random strings that different ids share: reused randomness, or placeholders."""
+    """The random strings that different ids share: reused randomness, or placeholders.
+
+    Nearly all strings are unique, and their hashes are enough to show it. Only the others are
+    compared in full.
+    """
+    strings = rows.where("random_string IS NOT NULL").select(
+        "id", "random_string", F.xxhash64("random_string").alias("hash")
+    )
+    hashes = strings.groupBy("hash").agg((F.min("id") < F.max("id")).alias("shared"))
+    suspects = materialize(hashes.where("shared").select("hash"))
     return (
-        rows.where("random_string IS NOT NULL")
+        lookup_join(strings, suspects, ["hash"], "left_semi")
         .groupBy("random_string")
         .agg(
             F.count_distinct("id").alias("id_count"),
@@ -34,7 +45,7 @@ def letter_frequencies(rows: DataFrame) -> DataFrame:
         f"repeat(substring('{LETTERS}', int(id) + 1, 1), {LETTER_COUNT}) random_string", "0 weight"
     )
     strings_seen = F.sum("observed").over(Window.partitionBy("letter_pos"))
-    spread = F.sqrt((len(LETTERS) - 1) * strings_seen)
+    excess = len(LETTERS) * F.col("observed") - strings_seen
     return (
         strings.distinct()
         .withColumn("weight", F.lit(1))
@@ -47,7 +58,7 @@ def letter_frequencies(rows: DataFrame) -> DataFrame:
         .groupBy("letter_pos", F.expr("ascii(substring(codes, letter_pos, 1)) AS letter"))
         .agg(F.sum("weight").alias("observed"))
         .withColumn("letter", F.char("letter"))
-        .withColumn("z_score", F.try_divide(len(LETTERS) * F.col("observed") - strings_seen, spread))
+        .withColumn("z_score", F.try_divide(excess, F.sqrt((len(LETTERS) - 1) * strings_seen)))
     )
 
 

@@ -7,15 +7,14 @@ from rowmill.operators.coverage import RunCoverage
 from rowmill.scale.id_sets import with_id_stored
 from rowmill.scale.joins import lookup_join
 from rowmill.scale.running import with_rank
+from rowmill.scale.sieve import sieve
 from rowmill.schema import VALUE_COLUMNS
 
 # The keys on which two rows are equal in all nine columns.
 WHOLE_ROW = ["id", "op_time", "contents"]
 
-
-def with_contents(rows: DataFrame) -> DataFrame:
-    """Add ``contents``, a struct of all but id and op_time. In it, null equals null."""
-    return rows.withColumn("contents", F.struct(*VALUE_COLUMNS, "op_type"))
+# A row that implies a larger batch than this has been edited.
+LARGEST_BATCH = 10**15
 
 
 def reconcile_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
@@ -46,12 +45,15 @@ def reconcile_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def unlogged_rows(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """The rows that no run covers."""
+    return RunCoverage(runs).with_first_run(rows, ["run_id"]).where("run IS NULL").drop("run")
+
+
 def unlogged_ranges(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """The rows that no run covers, as maximal stretches of consecutive ids per op_time."""
     unlogged = (
-        RunCoverage(runs)
-        .with_first_run(rows.select("op_time", "id"), ["run_id"])
-        .where("run IS NULL")
+        unlogged_rows(rows.select("op_time", "id"), runs)
         .groupBy("op_time", "id")
         .agg(F.count("*").alias("copies"))
     )
@@ -68,11 +70,38 @@ def unlogged_ranges(rows: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def infer_unlogged_batches(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """For each load that the log lacks, its range of ids and the ``batch_size`` that it had.
+
+    Since clustered is (id - 1) / n, every row implies a size. Edited rows imply a wrong one or
+    none, so the size with the most ``agreeing_rows`` wins, and of equals the larger. A float gives
+    a size of up to 8 million exactly, and a larger one to seven digits.
+    """
+    implied = F.round(F.try_divide(F.col("id") - 1, F.col("clustered").cast("double")))
+    size = F.when(implied.between(1, LARGEST_BATCH), implied).cast("bigint")
+    vote = F.struct(F.col("rows").alias("agreeing_rows"), "batch_size")
+    return (
+        unlogged_rows(rows.select("op_time", "id", "clustered"), runs)
+        .groupBy("op_time", size.alias("batch_size"))
+        .agg(F.count("*").alias("rows"), F.min("id").alias("low"), F.max("id").alias("high"))
+        .groupBy("op_time")
+        .agg(
+            F.min("low").alias("first_id"),
+            F.max("high").alias("last_id"),
+            F.sum("rows").alias("row_count"),
+            F.max(F.when(F.isnotnull("batch_size"), vote)).alias("winner"),
+        )
+        .selectExpr("*", "winner.batch_size", "coalesce(winner.agreeing_rows, 0) AS agreeing_rows")
+        .drop("winner")
+    )
+
+
 def compare_sent_stored(sent: DataFrame, stored: DataFrame) -> DataFrame:
-    """For each sent row, how many stored rows equal it, and how close the target comes otherwise."""
-    versions = with_contents(stored).groupBy(WHOLE_ROW).agg(F.count("*").alias("equal_rows"))
-    claims = stored.select("id", "op_time").distinct().withColumn("same_load", F.lit(True))
-    compared = lookup_join(with_contents(sent).select("send_id", *WHOLE_ROW), versions, WHOLE_ROW)
+    """For each sent row, how many stored rows equal it, or else how close the target comes."""
+    nearby = sieve(stored, sent).near
+    versions = _with_contents(nearby).groupBy(WHOLE_ROW).agg(F.count("*").alias("equal_rows"))
+    claims = nearby.select("id", "op_time").distinct().withColumn("same_load", F.lit(True))
+    compared = lookup_join(_with_contents(sent).select("send_id", *WHOLE_ROW), versions, WHOLE_ROW)
     compared = lookup_join(compared, claims, ["id", "op_time"], probe=sent)
     return with_id_stored(compared, stored, probe=sent).selectExpr(
         "send_id",
@@ -83,3 +112,8 @@ def compare_sent_stored(sent: DataFrame, stored: DataFrame) -> DataFrame:
                 ELSE 'absent' END AS verdict""",
         "coalesce(equal_rows, 0) AS equal_rows",
     )
+
+
+def _with_contents(rows: DataFrame) -> DataFrame:
+    """Add ``contents``, a struct of all but id and op_time. In it, null equals null."""
+    return rows.withColumn("contents", F.struct(*VALUE_COLUMNS, "op_type"))

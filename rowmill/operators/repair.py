@@ -9,21 +9,21 @@ from pyspark.sql import functions as F
 from rowmill.operators.coverage import RunCoverage, claimed_ranges
 from rowmill.operators.generate import with_synthetic_values
 from rowmill.operators.id_checks import late_claims
-from rowmill.operators.reconcile import WHOLE_ROW, with_contents
 from rowmill.operators.state import FIRST_ID
-from rowmill.scale.id_sets import unstored_ids, with_id_stored
+from rowmill.scale.id_sets import count_ids, pack_ids, unstored_ids, with_id_rank, with_id_stored
 from rowmill.scale.joins import lookup_join
 from rowmill.scale.ranges import block_of, range_volume
 from rowmill.scale.running import with_rank
-from rowmill.scale.sizing import fits_broadcast, task_count
-from rowmill.schema import ROW_COLUMNS, VALUE_COLUMNS
+from rowmill.scale.sieve import sieve, sieved_join
+from rowmill.scale.sizing import task_count
+from rowmill.schema import FLOAT_COLUMNS, ROW_COLUMNS, VALUE_COLUMNS
 from rowmill.sources.scratch import materialize_measured
 
 # The order in which rows of equal standing are told apart: ascending, with nulls last.
 ROW_ORDER = ("op_time", *VALUE_COLUMNS, "op_type")
 
 
-def owed_rows(stored: DataFrame, runs: DataFrame) -> DataFrame:
+def owed_rows(stored: DataFrame, runs: DataFrame, randomness: str = "seeded") -> DataFrame:
     """The rows that stopped runs claimed but no load stored, each as its run would have made it.
 
     An id owed by several runs goes to the lowest ``run_id``.
@@ -34,7 +34,8 @@ def owed_rows(stored: DataFrame, runs: DataFrame) -> DataFrame:
     owners = missing.groupBy("id").agg(F.min("run").alias("run")).select("id", "run.*")
     owed, count = materialize_measured(owners, F.count("*"))
     shares = owed.repartition(task_count(owed.sparkSession, count), block_of("id"))
-    return with_synthetic_values(shares, F.col("num_rows")).select("run_id", *ROW_COLUMNS)
+    made = with_synthetic_values(shares, F.col("num_rows"), randomness=randomness)
+    return made.select("run_id", *ROW_COLUMNS)
 
 
 def rows_with_new_ids(sent: DataFrame, stored: DataFrame) -> DataFrame:
@@ -50,12 +51,19 @@ def rows_with_new_ids(sent: DataFrame, stored: DataFrame) -> DataFrame:
 
 def unstored_rows(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     """Each distinct delivered row that no stored row equals in all nine columns."""
-    keyed = with_contents(delivered).select(WHOLE_ROW)
-    distinct = keyed.distinct()
-    # A delivery is usually small enough to be broadcast, and then the target is not shuffled.
-    known = lookup_join(with_contents(stored).select(WHOLE_ROW), distinct, WHOLE_ROW, "left_semi")
-    new = distinct.join(known.distinct(), WHOLE_ROW, "left_anti")
-    return new.select("id", "op_time", "contents.*").select(*ROW_COLUMNS)
+    candidates = delivered.select(*ROW_COLUMNS, F.lit(False).alias("stored"))
+    known = sieve(stored, delivered).near.select(*ROW_COLUMNS, F.lit(True).alias("stored"))
+    # Grouping both sides together merges any number of copies before the one shuffle. A key loses
+    # the sign of -0.0, so the floats are taken from a row instead.
+    keys = [F.col(key).alias(f"_{key}") if key in FLOAT_COLUMNS else key for key in ROW_COLUMNS]
+    floats = [F.first(name).alias(name) for name in FLOAT_COLUMNS]
+    return (
+        candidates.unionByName(known)
+        .groupBy(keys)
+        .agg(F.bool_or("stored").alias("stored"), *floats)
+        .where("NOT stored")
+        .select(*ROW_COLUMNS)
+    )
 
 
 def merge_changes(sent: DataFrame, stored: DataFrame) -> DataFrame:
@@ -69,7 +77,8 @@ def merge_changes(sent: DataFrame, stored: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("op_time", "send_id", *VALUE_COLUMNS, "op_type")).alias("row"))
         .select("id", "row.*")
     )
-    held = stored.groupBy("id").agg(F.max("op_time").alias("latest"), F.count("*").alias("held"))
+    rivals = sieve(stored, sent).near
+    held = rivals.groupBy("id").agg(F.max("op_time").alias("latest"), F.count("*").alias("held"))
     return (
         candidates.join(held, "id", "left")
         .where("latest IS NULL OR op_time > latest")
@@ -79,18 +88,17 @@ def merge_changes(sent: DataFrame, stored: DataFrame) -> DataFrame:
 
 def replace_by_id(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """The stored rows after each change has taken the place of all rows with its id."""
-    kept = lookup_join(stored, changes.select("id"), ["id"], "left_anti")
+    kept = sieved_join(stored, changes.select("id"), ["id"], "left_anti")
     return kept.unionByName(changes.select(stored.columns))
 
 
 def first_row_per_id(rows: DataFrame, repeated: DataFrame) -> DataFrame:
     """One row per id: the first in ``ROW_ORDER``. ``repeated`` holds the ids that have several."""
-    repeated = repeated.select("id")
-    if not fits_broadcast(repeated):
-        return _first_rows(rows)
-    # With few repeats, the other rows need not be shuffled.
-    contested = rows.join(F.broadcast(repeated), "id", "left_semi")
-    return rows.join(F.broadcast(repeated), "id", "left_anti").unionByName(_first_rows(contested))
+    contested, single = sieve(rows, repeated)
+    # A struct sorts its nulls first; a flag before each value turns that around.
+    fields = (f for name in ROW_ORDER for f in (F.isnull(name).alias(f"no_{name}"), F.col(name)))
+    first = contested.groupBy("id").agg(F.min(F.struct(*fields)).alias("row"))
+    return single.unionByName(first.select("id", "row.*").select(*ROW_COLUMNS))
 
 
 def id_moves(rows: DataFrame, next_id: int) -> DataFrame:
@@ -103,7 +111,7 @@ def id_moves(rows: DataFrame, next_id: int) -> DataFrame:
 def apply_id_moves(rows: DataFrame, moves: DataFrame) -> DataFrame:
     """The same rows, with their new id where they have one."""
     lookup = moves.selectExpr("old_id AS id", "op_time", "new_id")
-    moved = lookup_join(rows, lookup, ["id", "op_time"])
+    moved = sieved_join(rows, lookup, ["id", "op_time"])
     return moved.withColumn("id", F.coalesce("new_id", "id")).select(rows.columns)
 
 
@@ -115,26 +123,34 @@ def number_rows_without_id(rows: DataFrame) -> DataFrame:
     return ranked.withColumn("id", F.expr("next_id + rank")).select(rows.columns)
 
 
-def leftovers(rows: DataFrame, runs: DataFrame) -> DataFrame:
-    """The pairs of id and op_time that a stopped run covers and no finished run does."""
-    # False sorts first, so a finished run is chosen wherever there is one.
+def targets_with_gaps(rows: DataFrame) -> DataFrame:
+    """The targets whose distinct ids are not 1, 2, 3 and so on, with where they would then end."""
+    ends = F.min("id").alias("low"), F.max("id").alias("high")
     return (
-        RunCoverage(runs)
-        .with_first_run(rows.select("id", "op_time"), ["stopped"])
-        .where("run.stopped")
-        .groupBy("id", "op_time")
-        .agg(F.count("*").alias("rows_removed"))
+        pack_ids(rows, ["target_id"], *ends)
+        .groupBy("target_id")
+        .agg(
+            F.min("low").alias("min_id_before"),
+            F.max("high").alias("max_id_before"),
+            count_ids().alias("max_id_after"),
+        )
+        .where(f"min_id_before != {FIRST_ID} OR max_id_before != max_id_after")
     )
 
 
+def without_id_gaps(rows: DataFrame) -> DataFrame:
+    """The same rows, with each target's distinct ids renumbered from 1 in their old order."""
+    ranked = with_id_rank(rows, ["target_id"])
+    return ranked.withColumn("id", F.col("id_rank") + FIRST_ID).select(rows.columns)
+
+
+def leftovers(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """The pairs of id and op_time that a stopped run covers and no finished run does."""
+    left_behind = RunCoverage(runs).left_by_stopped_runs(rows.select("id", "op_time"))
+    return left_behind.groupBy("id", "op_time").agg(F.count("*").alias("rows_removed"))
+
+
 def without_claims(rows: DataFrame, claims: DataFrame) -> DataFrame:
     """The rows whose pair of id and op_time is not among the distinct ``claims``."""
     keys = ["id", "op_time"]
-    return lookup_join(rows, claims.select(keys), keys, "left_anti").select(rows.columns)
-
-
-def _first_rows(rows: DataFrame) -> DataFrame:
-    # A struct sorts its nulls first; a flag before each value turns that around.
-    fields = (f for name in ROW_ORDER for f in (F.isnull(name).alias(f"no_{name}"), F.col(name)))
-    first = rows.groupBy("id").agg(F.min(F.struct(*fields)).alias("row"))
-    return first.select("id", "row.*").select(*ROW_COLUMNS)
+    return sieved_join(rows, claims.select(keys), keys, "left_anti").select(rows.columns)

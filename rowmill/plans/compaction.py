@@ -25,8 +25,10 @@ def compact(rows: DataFrame, output: FileTable, rows_per_file: int = MOST_ROWS_P
     """
     source = table_state(rows)
     shares = task_count(rows.sparkSession, source.row_count, -(-rows_per_file // 8), rows_per_file)
+    # The input partition is the last key, so that even a mass of copies of one id can be cut.
     arranged = (
-        rows.withColumns({"load_month": utc_month(F.col("op_time")), "_origin": F.spark_partition_id()})
+        rows.withColumn("load_month", utc_month(F.col("op_time")))
+        .withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(shares, "load_month", "id", "_origin")
         .drop("_origin")
         .sortWithinPartitions("load_month", "id")

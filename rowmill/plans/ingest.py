@@ -41,7 +41,7 @@ def ingest_lines(lines: DataFrame, target: Table, quarantine: Table, op_type: st
     """
     read = Counted(lines)
     accepted = parse_lines(read.rows).where("verdict = 'ok'").select(*FIELD_TYPES)
-    stored = target.write(conform(with_audit_columns(accepted, op_type), target.read().schema))
+    stored = target.write(conform(with_audit_columns(accepted, op_type), target.layout))
 
     parsed = parse_lines(lines)
     rejected = parsed.where("verdict != 'ok'").select("file_name", "line_no", "verdict", "raw_line")

@@ -10,8 +10,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
-
 from rowmill.errors import IdOverflowError, SettingsError
 from rowmill.functions.clock import format_clock, utc_now
 from rowmill.operators.generate import generate_batch
@@ -19,6 +17,7 @@ from rowmill.operators.state import PREVIEW_SIZE, TableState, table_state
 from rowmill.plans.tally import Tally, append_and_tally
 from rowmill.schema import ROW_SCHEMA
 from rowmill.sources.records import from_records
+from rowmill.sources.run_log import RunLog
 from rowmill.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -70,23 +69,30 @@ def run_load(
     batch_size: int | Callable[[int], int],
     op_type: str,
     randomness: str = "seeded",
+    run_log: RunLog | None = None,
 ) -> LoadReport:
     """Append rows for the ``batch_size`` ids after the target's highest, and tally the counts.
 
     The size can be a function of the stored row count. The batch is generated once and never
-    shuffled, and the target's state is read once before and once after.
+    shuffled, and the target's state is read once before and once after. A load that is entered in a
+    ``run_log`` can be audited later, and resumed or rolled back if it stops.
     """
     started_at, clock = utc_now(), time.perf_counter()
     before = table_state(target.read())
     size = batch_size(before.row_count) if callable(batch_size) else batch_size
-    tally = _append_next(target, before, size, op_type, randomness)
+    tally = _append_next(target, before, size, op_type, randomness, run_log)
     preview = [row[0] for row in target.read().select("id").take(PREVIEW_SIZE)]
     log.info("%s: stored ids include %s", target, preview)
     return LoadReport(tally, preview, started_at, utc_now(), time.perf_counter() - clock)
 
 
 def fill_to_goal(
-    target: Table, goal: int, batch_size: int, op_type: str, randomness: str = "seeded"
+    target: Table,
+    goal: int,
+    batch_size: int,
+    op_type: str,
+    randomness: str = "seeded",
+    run_log: RunLog | None = None,
 ) -> list[Tally]:
     """Load batch after batch until the target has ``goal`` rows; the last batch may be smaller.
 
@@ -99,25 +105,35 @@ def fill_to_goal(
     state = table_state(target.read())
     while state.row_count < goal:
         size = min(batch_size, goal - state.row_count)
-        tallies.append(tally := _append_next(target, state, size, op_type, randomness))
+        tallies.append(tally := _append_next(target, state, size, op_type, randomness, run_log))
         if tally.after.row_count <= state.row_count:
             break
         state = tally.after
     return tallies
 
 
-def check_ids_fit(stored: DataFrame, last_id: int) -> None:
+def check_ids_fit(target: Table, last_id: int) -> None:
     """Raise before anything is written if the target's id column cannot hold ``last_id``."""
-    id_type = stored.select("id").dtypes[0][1]
+    id_type = next(f.dataType.simpleString() for f in target.layout if f.name.lower() == "id")
     if last_id > HIGHEST_IDS.get(id_type, HIGHEST_IDS["bigint"]):
         raise IdOverflowError(f"id {last_id} does not fit the target's {id_type} id column")
 
 
 def _append_next(
-    target: Table, before: TableState, batch_size: int, op_type: str, randomness: str
+    target: Table,
+    before: TableState,
+    batch_size: int,
+    op_type: str,
+    randomness: str,
+    run_log: RunLog | None,
 ) -> Tally:
-    start_id = before.next_id
-    check_ids_fit(target.read(), start_id + batch_size - 1)
+    start_id, op_time = before.next_id, utc_now()
+    check_ids_fit(target, start_id + batch_size - 1)
     log.info("%s: loading %d rows from id %d", target, batch_size, start_id)
-    batch = generate_batch(target.spark, start_id, batch_size, op_type, randomness=randomness)
-    return append_and_tally(target, batch, batch_size, before)
+    batch = generate_batch(target.spark, start_id, batch_size, op_type, op_time, randomness)
+    if run_log:
+        run_log.start(op_time, start_id, batch_size, op_type, before.row_count)
+    tally = append_and_tally(target, batch, batch_size, before)
+    if run_log:
+        run_log.finish(op_time, tally.after.row_count)
+    return tally

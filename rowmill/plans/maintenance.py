@@ -25,9 +25,9 @@ class Outcome:
     changes: DataFrame
 
 
-def resume_stopped_runs(target: Table, runs: DataFrame) -> Outcome:
+def resume_stopped_runs(target: Table, runs: DataFrame, randomness: str = "seeded") -> Outcome:
     """Append the rows that stopped runs still owe. The changes are those rows, with run_id."""
-    owed = repair.owed_rows(target.read(), runs)
+    owed = repair.owed_rows(target.read(), runs, randomness)
     return Outcome(append_and_tally(target, owed.drop("run_id")), owed)
 
 
@@ -43,15 +43,15 @@ def upsert(target: Table, sent: DataFrame) -> Outcome:
     changes, growth = materialize_measured(
         repair.merge_changes(sent, stored), F.expr("sum(1 - rows_replaced)")
     )
-    return Outcome(rewrite_and_tally(target, repair.replace_by_id(stored, changes), growth), changes)
+    merged = repair.replace_by_id(stored, changes)
+    return Outcome(rewrite_and_tally(target, merged, growth), changes)
 
 
 def deduplicate(target: Table) -> Outcome:
-    """Keep the earliest row of each id. The changes are the ids that lost rows, with rows_removed."""
+    """Keep the earliest row of each id. The changes are the repeated ids, with rows_removed."""
     stored = target.read()
-    losses, removed = materialize_measured(
-        repeated_ids(stored).selectExpr("id", "row_count - 1 AS rows_removed"), F.sum("rows_removed")
-    )
+    repeats = repeated_ids(stored).selectExpr("id", "row_count - 1 AS rows_removed")
+    losses, removed = materialize_measured(repeats, F.sum("rows_removed"))
     survivors = repair.first_row_per_id(stored, losses)
     return Outcome(rewrite_and_tally(target, survivors, -removed), losses)
 
@@ -73,6 +73,13 @@ def assign_missing_ids(targets: Table) -> Outcome:
     return Outcome(rewrite_and_tally(targets, repaired), numbered)
 
 
+def close_id_gaps(targets: Table) -> Outcome:
+    """Renumber each target from 1, changing only ids. The changes are the targets it moved."""
+    stored = targets.read()
+    renumbered = materialize(repair.targets_with_gaps(stored))
+    return Outcome(rewrite_and_tally(targets, repair.without_id_gaps(stored)), renumbered)
+
+
 def roll_back_stopped_runs(target: Table, runs: DataFrame) -> Outcome:
     """Remove what only stopped runs account for. The changes are id, op_time and rows_removed."""
     stored = target.read()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowmill.functions.clock import utc_now
-from rowmill.operators.allocation import allocate_ranges, allocated_rows
+from rowmill.operators.allocation import IS_ALLOCATED, allocate_ranges, allocated_rows
 from rowmill.operators.state import target_states
 from rowmill.plans.tally import conform
 from rowmill.scale.ranges import range_volume
@@ -21,11 +21,11 @@ def run_queue(catalog: DataFrame, requests: DataFrame, targets: Table, refused:
     """
     stored = targets.read()
     before = materialize(target_states(catalog, stored))
-    allocations = materialize(allocate_ranges(requests, before).withColumn("op_time", F.lit(utc_now())))
+    allocations = materialize(allocate_ranges(requests, before))
 
     refusals = allocations.where("verdict IN ('no_target', 'no_ids')")
     refused.write(refusals.select(*requests.columns, "verdict"))
-    served = allocations.where("verdict = 'allocated'")
+    served = allocations.where(IS_ALLOCATED).withColumn("op_time", F.lit(utc_now()))
     batch = allocated_rows(served, range_volume(served)).drop("request_id")
     targets.write(conform(batch, stored.schema))
 

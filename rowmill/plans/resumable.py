@@ -1,9 +1,9 @@
 """Loads that can be run again after a stop, without losing or doubling their batch.
 
-A load carries a token chosen by its caller, such as a scheduler's run id. Before any row is written,
-everything that defines the batch is entered in a journal under that token. The rows follow from that
-entry alone, so a later attempt can see which of them have landed and append just the others. That
-holds even where an append is not atomic.
+A load carries a token chosen by its caller, such as a scheduler's run id. Before any row is
+written, everything that defines the batch is entered in a journal under that token. The rows follow
+from that entry alone, so a later attempt can see which of them have landed and append just the
+others. That holds even where an append is not atomic.
 """
 
 from dataclasses import astuple, dataclass
@@ -22,6 +22,7 @@ from rowmill.scale.id_sets import count_ids, pack_ids, unstored_ids
 from rowmill.scale.ranges import RangeVolume, block_of
 from rowmill.scale.sizing import task_count
 from rowmill.sources.records import from_records
+from rowmill.sources.run_log import RunLog
 from rowmill.sources.table import Table
 
 JOURNAL_SCHEMA = (
@@ -50,31 +51,37 @@ class Claim:
 class ResumableLoader:
     """Loads a target exactly once per token. It remembers nothing but what is stored."""
 
-    def __init__(self, target: Table, journal: Table):
+    def __init__(self, target: Table, journal: Table, run_log: RunLog | None = None):
         self.target = target
         self.journal = journal
+        self.run_log = run_log
 
     def load(self, token: str, batch_size: int, op_type: str, randomness: str = "seeded") -> Tally:
         """Run the token's load, or what is left of it, and tally this attempt."""
         claim = self.claim(token, batch_size, op_type, randomness)
         before = table_state(self.target.read())
+        if self.run_log:
+            self.run_log.start(claim.op_time, claim.start_id, batch_size, op_type, before.row_count)
         added = self.land(claim)
-        return Tally(before, table_state(self.target.read()), added, added)
+        after = table_state(self.target.read())
+        if self.run_log:
+            self.run_log.finish(claim.op_time, after.row_count)
+        return Tally(before, after, added, added)
 
     def claim(self, token: str, batch_size: int, op_type: str, randomness: str = "seeded") -> Claim:
-        """The token's claim, entered now if it has none. Ids claimed by other tokens are skipped."""
+        """The token's claim, entered now if it has none. Other tokens' ids are skipped."""
         if batch_size <= 0:
             raise SettingsError(f"the batch size must be positive, not {batch_size}")
         claim, first_unclaimed = self._look_up(token)
+        batch = (batch_size, op_type, randomness)
         if claim is None:
-            stored = self.target.read()
-            start_id = table_state(stored).next_id
+            start_id = table_state(self.target.read()).next_id
             if first_unclaimed is not None:
                 start_id = max(start_id, first_unclaimed)
-            claim = Claim(token, start_id, batch_size, op_type, randomness, utc_now())
-            check_ids_fit(stored, claim.last_id)
+            claim = Claim(token, start_id, *batch, utc_now())
+            check_ids_fit(self.target, claim.last_id)
             self.journal.write(from_records(self.journal.spark, [astuple(claim)], JOURNAL_SCHEMA))
-        elif (claim.batch_size, claim.op_type, claim.randomness) != (batch_size, op_type, randomness):
+        elif (claim.batch_size, claim.op_type, claim.randomness) != batch:
             raise ClaimConflictError(f"token {token!r} stands for another batch: {claim}")
         return claim
 
@@ -82,7 +89,8 @@ class ResumableLoader:
         """Append those rows of a claim that the target lacks, and return their number."""
         stored = self.target.read()
         in_range = stored.where(F.col("id").between(claim.start_id, claim.last_id))
-        words = pack_ids(in_range, [], F.bool_or(F.col("op_time") != claim.op_time).alias("foreign"))
+        is_foreign = F.col("op_time") != claim.op_time
+        words = pack_ids(in_range, [], F.bool_or(is_foreign).alias("foreign"))
         landed, foreign = words.agg(count_ids(), F.bool_or("foreign")).first()
         if foreign:
             raise ClaimConflictError(f"another load has stored ids of {claim}")
@@ -97,7 +105,8 @@ class ResumableLoader:
             return None, None
         entries = self.journal.read()
         own_entry = F.min(F.when(entries.token == token, F.struct("*")))
-        entry, first_unclaimed = entries.agg(own_entry, F.expr("max(start_id + batch_size)")).first()
+        after_all = F.expr("max(start_id + batch_size)")
+        entry, first_unclaimed = entries.agg(own_entry, after_all).first()
         if entry is None:
             return None, first_unclaimed
         return Claim(**entry.asDict() | {"op_time": entry.op_time.astimezone(UTC)}), first_unclaimed
@@ -114,7 +123,8 @@ class ResumableLoader:
 
     def _remaining_rows(self, claim: Claim, landed: DataFrame) -> DataFrame:
         spark = self.target.spark
-        whole = from_records(spark, [(claim.start_id, claim.last_id)], "first_id long, last_id long")
+        ends = (claim.start_id, claim.last_id)
+        whole = from_records(spark, [ends], "first_id bigint, last_id bigint")
         ids = unstored_ids(whole, RangeVolume(1, claim.batch_size), landed)
         ids = ids.repartition(task_count(spark, claim.batch_size), block_of("id"))
         rows = with_synthetic_values(ids, claim.batch_size, randomness=claim.randomness)

@@ -51,9 +51,8 @@ def append_and_tally(
     The target should grow by ``rows_expected``, or else by the rows written. A failed tally is
     reported, not raised: the rows are stored by then. ``before`` saves a scan if it was just read.
     """
-    stored = target.read()
-    before = before or table_state(stored)
-    written = target.write(conform(batch, stored.schema)).rows_written
+    before = before or table_state(target.read())
+    written = target.write(conform(batch, target.layout)).rows_written
     return _read_back(target, before, written if rows_expected is None else rows_expected, written)
 
 

@@ -2,11 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowmill.operators import checksums, id_checks, reconcile, row_rules, run_log
+from rowmill.operators import audit, checksums, id_checks, reconcile, row_rules, run_log
 from rowmill.sources.files import scratch_table
 from rowmill.sources.inputs import DataFolder
 
 
+def audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the checks of ids, runs and values together, and count what each one finds."""
+    data = DataFolder(spark, data_dir)
+    return audit.audit_summary(data.read("loaded_rows"), data.read("load_runs"))
+
+
 def tally_logged_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the row-count tally to every logged run, and say which came out short or over."""
     return run_log.tally_runs(DataFolder(spark, data_dir).read("load_runs"))
@@ -34,6 +40,12 @@ def unlogged_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.unlogged_ranges(data.read("loaded_rows"), data.read("load_runs"))
 
 
+def infer_unlogged_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the id range and batch size of each unlogged load from the values that it stored."""
+    data = DataFolder(spark, data_dir)
+    return reconcile.infer_unlogged_batches(data.read("loaded_rows"), data.read("load_runs"))
+
+
 def compare_sent_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verify row by row that what was handed to the writer reached the target unchanged."""
     data = DataFolder(spark, data_dir)

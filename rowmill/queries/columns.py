@@ -31,9 +31,9 @@ def portable_random_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sized_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each part 200 random letters, its size padded with random marks, and a filler."""
-    parts = spread(DataFolder(spark, data_dir).read("part", "p_partkey bigint, p_size int"), "p_partkey")
+    parts = DataFolder(spark, data_dir).read("part", "p_partkey bigint, p_size int")
     key, size, width = F.col("p_partkey"), F.col("p_size"), 40
-    return parts.select(
+    return spread(parts, "p_partkey").select(
         key,
         text.random_text(key, 200).alias("random_text"),
         text.pad_count(size, width).alias("pad_count"),

@@ -84,7 +84,7 @@ def append_and_tally(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_to_goal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load batch after batch until the target has grown by a third and 350 rows; a row per batch."""
+    """Load batch after batch until the target has grown by a third and 350 rows; tally each."""
     target = DataFolder(spark, data_dir).working_copy("loaded_rows")
     size = target.read().count()
     tallies = load.fill_to_goal(target, size + 350 + size // 3, 100 + size // 8, DEFAULT_OP_TYPE)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rowmill.operators import row_rules
 from rowmill.plans import maintenance
-from rowmill.scale.joins import lookup_join
+from rowmill.scale.sieve import sieved_join
 from rowmill.sources.inputs import DataFolder
 
 
@@ -37,14 +37,14 @@ def upsert_sent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     target = data.working_copy("loaded_rows")
     changes = maintenance.upsert(target, data.read("sent_rows")).changes
     origins = changes.selectExpr("id", "if(rows_replaced > 0, 'replaced', 'inserted') AS origin")
-    return lookup_join(target.read(), origins, ["id"]).fillna({"origin": "kept"})
+    return sieved_join(target.read(), origins, ["id"]).fillna({"origin": "kept"})
 
 
 def dedupe_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the target with one row per id, and return it with the rows each id lost."""
     target = DataFolder(spark, data_dir).working_copy("loaded_rows")
     losses = maintenance.deduplicate(target).changes
-    return target.read().join(losses, "id", "left").fillna({"rows_removed": 0})
+    return sieved_join(target.read(), losses, ["id"]).fillna({"rows_removed": 0})
 
 
 def reassign_colliding_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +59,12 @@ def assign_missing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.assign_missing_ids(targets).changes
 
 
+def close_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Renumber every target from 1 to win back its unused ids; return the targets that changed."""
+    targets = DataFolder(spark, data_dir).working_copy("target_rows")
+    return maintenance.close_id_gaps(targets).changes
+
+
 def regenerate_broken_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a mended version of every logged row that breaks a rule of the synthetic columns."""
     data = DataFolder(spark, data_dir)

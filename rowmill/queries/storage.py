@@ -67,7 +67,7 @@ def copy_table_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = DataFolder(spark, data_dir).read("loaded_rows")
 
     def copy(storage_format: str) -> DataFrame:
-        table = scratch_table(spark, "loaded_rows", storage_format=storage_format, schema=ROW_SCHEMA)
+        table = scratch_table(spark, "copy", storage_format=storage_format, schema=ROW_SCHEMA)
         table.write(rows, "errorifexists")
         return table.read().select(F.lit(storage_format).alias("storage_format"), "*")
 

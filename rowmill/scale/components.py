@@ -78,7 +78,8 @@ def _contract_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     )
     nodes = ends[first_seen]
     lowest = _lowest_connected(len(nodes), *np.split(places, 2))
-    yield pa.record_batch({"node": nodes, "component": nodes[lowest], "priority": priorities[lowest]})
+    labels = {"node": nodes, "component": nodes[lowest], "priority": priorities[lowest]}
+    yield pa.record_batch(labels)
 
 
 def _lowest_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -15,6 +15,7 @@ from rowmill.scale.ranges import RangeVolume, block_of, split_ranges
 from rowmill.scale.running import totals_before
 
 WORD_BITS = 6
+BITS_BELOW_ID = "bits & ~(-1L << int(id & 63))"
 
 
 def id_word() -> Column:
@@ -51,6 +52,14 @@ def with_id_stored(rows: DataFrame, stored: DataFrame, probe: DataFrame | None =
     return joined.selectExpr(*rows.columns, "getbit(bits, int(id & 63)) <=> 1 AS id_stored")
 
 
+def with_id_rank(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``id_rank``: how many distinct ids of the row's group are lower than its own."""
+    words = pack_ids(rows, by).selectExpr("*", "bit_count(bits) AS ids")
+    ordered = totals_before(words, by=by, order=["word"], sums={"ids_before": "ids"})
+    joined = lookup_join(rows.select("*", id_word()), ordered, [*by, "word"])
+    return joined.selectExpr(*rows.columns, f"ids_before + bit_count({BITS_BELOW_ID}) AS id_rank")
+
+
 def unstored_ids(
     ranges: DataFrame, volume: RangeVolume, stored: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -65,13 +74,13 @@ def unstored_ids(
 
 def gaps_between(packed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The range of every maximal stretch of absent ids between two ids of a group."""
-    words = packed.where("word IS NOT NULL").select(*by, "word", "bits", _top_id("bits").alias("top"))
+    words = packed.dropna(subset="word").select(*by, "word", "bits", _top_id("bits").alias("top"))
     ordered = totals_before(words, by=by, order=["word"], maxima={"top_before": "top"})
 
     # A gap can only end where a run of set bits begins; most words just continue the one before.
     continued = f"bigint(top_before + 1 <=> (word << {WORD_BITS}))"
     beginnings = ordered.withColumn("beginnings", F.expr(f"bits & ~((bits << 1) | {continued})"))
-    previous_id = F.coalesce(_top_id("bits & ~(-1L << int(id & 63))"), "top_before")
+    previous_id = F.coalesce(_top_id(BITS_BELOW_ID), "top_before")
     return (
         unpack_ids(beginnings, "beginnings")
         .withColumn("first_id", previous_id + 1)

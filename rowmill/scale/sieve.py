@@ -1,0 +1,57 @@
+"""Setting aside, without a shuffle, the rows that a change to some ids cannot concern.
+
+A repair usually touches a small part of a table, yet often more ids than can be broadcast. So the
+ids are marked in a bitmap of fixed size, which always can be. Like a Bloom filter, it may let too
+many rows through but never too few. The more ids there are, the more neighbours share a bit, so it
+stays selective for the long stretches of consecutive ids that loads store.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rowmill.scale.joins import lookup_join
+from rowmill.scale.sizing import estimated_bytes, fits_broadcast
+
+# The bitmap wraps around after this many words of 64 bits. With their keys they take 8 MB.
+SIEVE_WORDS = 2**19
+# Ids get a bit each while they would set no more than a sixteenth of the bits.
+MARKS_PER_WORD = 4
+STORED_BYTES_PER_ID = 4
+
+
+class Sieved(NamedTuple):
+    """Every row of a table, in one of two parts."""
+
+    near: DataFrame
+    far: DataFrame
+
+
+def sieve(rows: DataFrame, ids: DataFrame) -> Sieved:
+    """Split the rows into those that may have one of the ids, and those that certainly do not.
+
+    Both frames have a bigint ``id``. The split is finest if ``ids`` is a scan, whose size is known.
+    """
+    id_count = estimated_bytes(ids.select("id")) // STORED_BYTES_PER_ID
+    shift = min((id_count // (SIEVE_WORDS * MARKS_PER_WORD)).bit_length(), 32)
+    word = F.expr(f"pmod(id >> {shift + 6}, {SIEVE_WORDS}) AS _word")
+    bit = f"int((id >> {shift}) & 63)"
+
+    bitmap = ids.groupBy(word).agg(F.expr(f"bit_or(1L << {bit}) AS _marks"))
+    marked = rows.select("*", word).join(F.broadcast(bitmap), "_word", "left")
+    is_near = F.expr(f"getbit(_marks, {bit}) <=> 1")
+    return Sieved(*(marked.where(part).select(rows.columns) for part in (is_near, ~is_near)))
+
+
+def sieved_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A ``lookup_join`` on keys that include id, which shuffles only the rows that may match."""
+    if fits_broadcast(lookup):
+        return lookup_join(rows, lookup, keys, how)
+    near, far = sieve(rows, lookup)
+    joined = lookup_join(near, lookup, keys, how, probe=rows)
+    keeps_unmatched = how in ("left", "left_anti")
+    return joined.unionByName(far, allowMissingColumns=True) if keeps_unmatched else joined

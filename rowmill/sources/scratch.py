@@ -7,6 +7,9 @@ executors that made them. Each application makes a folder of its own and removes
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -15,6 +18,8 @@ from rowmill.sources.location import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session that names none gets a default."""
@@ -30,7 +35,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in this application's scratch folder."""
-    return f"{_application_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_current_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_step(spark: SparkSession) -> Iterator[None]:
+    """Remove what a block puts in scratch space when it ends, so an endless job fills no disk."""
+    with Location(spark, _current_folder(spark)).staging_folder("step") as folder:
+        outer = _step_folder.set(folder.path)
+        try:
+            yield
+        finally:
+            _step_folder.reset(outer)
 
 
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -48,6 +64,10 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, i
     return stored, observation.get["measure"] or 0
 
 
+def _current_folder(spark: SparkSession) -> str:
+    return _step_folder.get() or _application_folder(spark, shared_folder(spark))
+
+
 @functools.lru_cache(maxsize=8)
 def _application_folder(spark: SparkSession, parent: str) -> str:
     return Location(spark, parent).temporary_folder("rowmill").path

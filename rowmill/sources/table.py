@@ -9,6 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowmill.errors import MissingTableError, TableExistsError, TallyError, WriteFailedError
 from rowmill.sources.location import Location
@@ -46,6 +47,7 @@ class Table(ABC):
         self.spark = spark
         self.dataset = dataset
         self.name = name
+        self._layout: StructType | None = None
 
     def __str__(self) -> str:
         return f"{self.dataset}.{self.name}"
@@ -66,7 +68,14 @@ class Table(ABC):
         """The rows stored now. Read again after a write to see its rows."""
         if not self.exists():
             raise MissingTableError(f"table {self} does not exist")
-        return self._scan()
+        rows = self._scan()
+        self._layout = rows.schema
+        return rows
+
+    @property
+    def layout(self) -> StructType:
+        """The columns as last read. Unlike a read, this does not list a large table's files."""
+        return self._layout or self.read().schema
 
     def write(self, rows: DataFrame, mode: str = "append") -> WriteResult:
         """Write the rows under one of Spark's save modes. Every mode creates a missing table."""

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rowmill.sources.files import FileTable
+from rowmill.sources.scratch import scratch_step
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -42,7 +43,7 @@ class FeedJob(ABC):
         writer = (
             self._stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self._work_dir}/checkpoint")
-            .foreachBatch(self.handle)
+            .foreachBatch(self._handle_and_tidy)
             .trigger(**trigger)
         )
         with _shuffle_partitions(self.spark, partitions):
@@ -56,6 +57,10 @@ class FeedJob(ABC):
         finally:
             query.stop()
 
+    def _handle_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_step(self.spark):
+            self.handle(batch, batch_id)
+
     def _own_table(self, name: str, schema: StructType | str) -> FileTable:
         """A table in the work folder, which is empty at the first start."""
         table = FileTable(self.spark, self._work_dir, "tables", name, schema=schema)

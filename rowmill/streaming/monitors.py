@@ -77,8 +77,8 @@ class RunTallyMonitor(FeedJob):
     """
 
     SCHEMA = (
-        "run_id bigint, num_rows int, word bigint, bits bigint, rows bigint, arrived_at timestamp, "
-        "batch_id bigint"
+        "run_id bigint, num_rows bigint, word bigint, bits bigint, rows bigint, "
+        "arrived_at timestamp, batch_id bigint"
     )
 
     def __init__(self, sent: DataFrame, runs: DataFrame, work_dir: str):
@@ -92,7 +92,7 @@ class RunTallyMonitor(FeedJob):
         per_word = self._coverage.partial_totals(
             per_id, [id_bits(), F.sum("rows").alias("rows"), latest], by=[id_word()]
         )
-        columns = ("run_id", "num_rows", "word", "bits", "rows", "arrived_at")
+        columns = ("run_id", "bigint(num_rows) AS num_rows", "word", "bits", "rows", "arrived_at")
         self._deliveries.write(per_word.selectExpr(*columns, f"{batch_id}L AS batch_id"))
 
     def current(self) -> DataFrame:
@@ -102,12 +102,16 @@ class RunTallyMonitor(FeedJob):
             self._deliveries.read()
             .distinct()
             .groupBy("run_id", "num_rows", "word")
-            .agg(F.expr("bit_or(bits) bits"), F.expr("sum(rows) rows"), F.expr("max(arrived_at) at"))
+            .agg(
+                F.bit_or("bits").alias("bits"),
+                F.sum("rows").alias("rows"),
+                F.max("arrived_at").alias("arrived_at"),
+            )
             .groupBy("run_id")
             .agg(
                 F.sum("rows").alias("rows_seen"),
                 count_ids().alias("ids_seen"),
                 (F.max("num_rows") - count_ids()).alias("ids_awaited"),
-                F.max("at").alias("last_arrived_at"),
+                F.max("arrived_at").alias("last_arrived_at"),
             )
         )

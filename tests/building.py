@@ -4,11 +4,13 @@ from collections import namedtuple
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowmill.schema import ROW_COLUMNS, ROW_SCHEMA, TABLE_SCHEMAS
 from rowmill.sources.records import from_records
+from rowmill.sources.table import Table
 from tests.comparing import synthetic_values
 
 StoredRow = namedtuple("StoredRow", ROW_COLUMNS)
@@ -52,6 +54,22 @@ def failing(rows: DataFrame) -> DataFrame:
     return rows.repartition(1).withColumn("padding", fails.otherwise(rows.padding))
 
 
+@contextmanager
+def stopped_while_writing(target: Table | str, share: str):
+    """Make the next write to a target store only the rows that meet ``share``, and then die."""
+    write = Table.write
+
+    def write_or_die(table, rows):
+        if str(table) != str(target):
+            return write(table, rows)
+        write(table, rows.where(share))
+        raise ConnectionError("stopped")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError, match="stopped"):
+        patch.setattr(Table, "write", write_or_die)
+        yield
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: dict[str, str]):
     """Change settings of the session for the length of a block."""

@@ -22,6 +22,11 @@ def spark(tmp_path_factory):
             # A task may fail once, as it does when its executor is lost.
             "spark.master": "local[8,2]",
             "spark.driver.memory": "4g",
+            # The jobs are over before the JVM's optimising compiler would pay for itself.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
+            "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),

@@ -26,6 +26,7 @@ SCHEMAS = {
 FILES_PER_TABLE = 3
 
 ODD_FLOATS = [None, nan, inf, -inf, -0.0, 0.0, -1.0, 2.5, 1e-40, 1e6]
+ODD_SIZES = [None, -2, 0, 1, 38, 39, 40, 2**31 - 1]
 ODD_TEXTS = [
     *(None, "", " ", "NULL", "null", "\\N", '"', '""', "a,b", " x ", "\\", '\\"', "#note"),
     *("two\nlines", "cr\rlf\r\n", "tab\t", "nul\0", "é", "é", "￿", "😀", "﻿bom"),
@@ -62,7 +63,7 @@ def build() -> dict[str, list[tuple]]:
             (key, chance.choice(["F", None]), datetime(2024, 3, 10, 2, 30))
             for key in (*range(-3, 60), 2**31, 2**32, 2**53 + 1, 2**63 - 1)
         ],
-        "part": [(key, chance.choice([None, -2, 0, 1, 38, 39, 40, 2**31 - 1])) for key in range(80)],
+        "part": [(key, chance.choice(ODD_SIZES)) for key in range(80)],
         "events": [
             (1, None),
             (2, datetime(2024, 3, 10, 2, 30, 7, 999_999)),
@@ -116,8 +117,11 @@ def _large_target(chance: random.Random) -> tuple[list, list]:
     bulk = at()
     loads = [(3, 700, bulk), (703, 1400, bulk), (650, 100, bulk), (650, 100, bulk), (660, 1, bulk)]
     loads += [(2200 + 8 * k, 10, at(90 * k, chance.randrange(3) + 1)) for k in range(40)]
-    loads += [(chance.randrange(2600, 3200), chance.randint(1, 70), at(33.3 * k)) for k in range(40)]
-    loads += [(-70, 68, at(5)), (-1030, 40, at(744, -1)), (2**31 - 5, 10, at(6)), (2**40, 70, at(7))]
+    loads += [
+        (chance.randrange(2600, 3200), chance.randint(1, 70), at(33.3 * k)) for k in range(40)
+    ]
+    loads += [(-70, 68, at(5)), (-1030, 40, at(744, -1))]
+    loads += [(2**31 - 5, 10, at(6)), (2**40, 70, at(7))]
 
     stored, runs = [], []
     for start, size, op_time in loads:
@@ -133,7 +137,7 @@ def _large_target(chance: random.Random) -> tuple[list, list]:
 
     log = [_logged(chance, run_id, *claim) for run_id, claim in enumerate(runs, start=-3)]
     log.append(run(900, 8000, 300_000_000, at(9)))
-    log += [run(run_id, 3300 + run_id % 7, 70, at(run_id), finished_text=None) for run_id in (907, 903)]
+    log += [run(k, 3300 + k % 7, 70, at(k), finished_text=None) for k in (907, 903)]
     return stored, log
 
 

@@ -27,7 +27,8 @@ def checksums(spark, rows):
 
 
 def test_every_kind_of_change_gives_another_checksum(spark):
-    assert len({checksums(spark, rows)[0] for rows in [[A, B], *CHANGED.values()]}) == len(CHANGED) + 1
+    versions = [[A, B], *CHANGED.values()]
+    assert len({checksums(spark, rows)[0] for rows in versions}) == len(versions)
 
 
 def test_order_and_other_blocks_do_not_matter(spark):

@@ -9,6 +9,7 @@ from rowmill.cli import main
 from rowmill.errors import SettingsError
 from rowmill.queries import all_queries
 from rowmill.settings import Settings, TargetSettings
+from tests.building import stopped_while_writing
 
 EXAMPLES = Path(__file__).parents[1] / "examples"
 TARGET = '[target]\ndataset = "test"\ntable = "rows"\n'
@@ -16,7 +17,7 @@ TARGET = '[target]\ndataset = "test"\ntable = "rows"\n'
 
 @pytest.fixture
 def rowmill(request, spark, tmp_path, capsys):
-    """Runs a command on a target of its own, and returns the exit status and all that was printed."""
+    """Runs a command on a target of its own, and returns the exit status and what it printed."""
     path, storage_format = tmp_path / "job.toml", getattr(request, "param", "parquet")
     path.write_text(f'{TARGET}root = "{tmp_path}"\nformat = "{storage_format}"\n[load]\nrows = 4\n')
 
@@ -54,6 +55,19 @@ def test_ingesting_and_repairing(rowmill, tmp_path):
     assert "2 rows, highest id 2" in rowmill("state")[1]
 
 
+@pytest.mark.parametrize(("remedy", "rows_left"), [("resume", 4), ("rollback", 0)])
+def test_a_stopped_load_fails_the_audit_until_it_is_put_right(rowmill, remedy, rows_left):
+    rowmill("create")
+    with stopped_while_writing("test.rows", "id > 2"):
+        rowmill("load")
+    status, printed = rowmill("audit")
+    assert status == 3
+    assert "stopped_runs    1 found, affecting 4 rows" in printed
+
+    assert f"{rows_left} after: rows tally" in rowmill(remedy)[1]
+    assert rowmill("audit")[0] == 0
+
+
 def test_listing_and_running_queries(spark, sample_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())

@@ -30,7 +30,8 @@ def filled(request, spark, target, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("mode", "stored", "written"), [("append", OLD + NEW, 3), ("overwrite", NEW, 3), ("ignore", OLD, 0)]
+    ("mode", "stored", "written"),
+    [("append", OLD + NEW, 3), ("overwrite", NEW, 3), ("ignore", OLD, 0)],
 )
 def test_save_modes(spark, filled, mode, stored, written):
     result = filled.write(rows_frame(spark, NEW), mode)
@@ -98,7 +99,9 @@ def test_any_text_and_time_survives_every_format(spark, tmp_path, storage_format
     rows += [row(2, datetime(year, 3, 10, 2, 30, 0, 1, UTC)) for year in (1901, 2024, 9999)]
     rows += [(None,) * 9]
 
-    table = FileTable(spark, str(tmp_path), "表", "é", storage_format=storage_format, schema=ROW_SCHEMA)
+    table = FileTable(
+        spark, str(tmp_path), "表", "é", storage_format=storage_format, schema=ROW_SCHEMA
+    )
     table.write(rows_frame(spark, rows))
     assert_same(table.read(), rows_frame(spark, rows).toArrow())
 

@@ -16,7 +16,8 @@ from tests.comparing import in_order, records, synthetic_values
 
 
 @pytest.mark.parametrize(
-    ("start_id", "size"), [(1, 100), (1, 1), (7, 1), (101, 2), (-5, 12), (2**31 - 2, 5), (2**63 - 3, 3)]
+    ("start_id", "size"),
+    [(1, 100), (1, 1), (7, 1), (101, 2), (-5, 12), (2**31 - 2, 5), (2**63 - 3, 3)],
 )
 def test_batch_follows_the_rules(spark, start_id, size):
     batch = generate_batch(spark, start_id, size, "insert", at(1))

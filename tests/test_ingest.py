@@ -10,12 +10,13 @@ from tests.comparing import records
 
 
 def test_valid_lines_are_stored_and_the_rest_quarantined(spark, target, tmp_path):
-    (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "a.csv").write_text("id,c,s,r,a,b,c\n+07,1e1,,-2, x ,,p\n\n8,0,5,0,0,a,b,c\n")
+    folder = tmp_path / "in"
+    folder.mkdir()
+    (folder / "a.csv").write_text("id,c,s,r,a,b,c\n+07,1e1,,-2, x ,,p\n\n8,0,5,0,0,a,b,c\n")
     create_target(target)
     quarantine = FileTable(spark, str(tmp_path), "test", "quarantine")
 
-    report = ingest_lines(read_staged_lines(spark, str(tmp_path / "in")), target, quarantine, "file")
+    report = ingest_lines(read_staged_lines(spark, str(folder)), target, quarantine, "file")
     assert str(report) == "4 lines read, 1 stored, 3 quarantined: lines tally"
     ((*values, op_time),) = records(target.read())
     assert values == [7, 10.0, None, -2.0, " x ", None, "p", "file"]
@@ -28,9 +29,10 @@ def test_valid_lines_are_stored_and_the_rest_quarantined(spark, target, tmp_path
 
 
 def test_line_numbers_hold_when_a_file_is_read_in_splits(spark, tmp_path):
-    expected = [(name, n, f"{name}{n}") for name, size in (("a", 3000), ("b", 2)) for n in range(1, size)]
-    for name in "ab":
-        (tmp_path / name).write_text("".join(f"{text}\n" for file, _, text in expected if file == name))
+    expected = []
+    for name, numbers in (("a", range(1, 3000)), ("b", [1])):
+        (tmp_path / name).write_text("".join(f"{name}{number}\n" for number in numbers))
+        expected += [(name, number, f"{name}{number}") for number in numbers]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         lines = records(read_staged_lines(spark, str(tmp_path)))
     assert [(Path(file).name, number, text) for file, number, text in lines] == expected

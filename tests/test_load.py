@@ -98,7 +98,8 @@ def test_a_target_with_upper_case_names_and_32_bit_ids(spark, tmp_path):
     layout = table.read().dtypes
 
     assert run_load(table, 3, "insert").tally.after == TableState(4, 2**31 - 1)
-    assert {tuple(spark.read.parquet(f).dtypes) for f in table.read().inputFiles()} == {tuple(layout)}
+    files = table.read().inputFiles()
+    assert {tuple(spark.read.parquet(file).dtypes) for file in files} == {tuple(layout)}
     with pytest.raises(IdOverflowError, match="2147483648"):
         run_load(table, 1, "insert")
 

@@ -23,6 +23,7 @@ JOBS = [
     (maintenance.deduplicate, "loaded_rows", []),
     (maintenance.reassign_colliding_ids, "loaded_rows", []),
     (maintenance.assign_missing_ids, "target_rows", []),
+    (maintenance.close_id_gaps, "target_rows", []),
 ]
 
 
@@ -65,12 +66,26 @@ def test_reassigning_changes_only_the_ids_of_later_claims(spark, target):
     assert records(target.read()) == [row(1), row(4, at(2)), *moved]
 
 
+def test_rows_without_an_id_are_no_duplicates_of_each_other(spark, target):
+    nameless = row(2, id=None)
+    target.write(rows_frame(spark, [row(1), row(1), nameless, nameless]))
+    assert maintenance.deduplicate(target).tally.tallied
+    assert records(target.read()) == [row(1), nameless, nameless]
+
+
+def test_zeros_of_either_sign_are_equal_and_keep_their_sign(spark):
+    delivered = rows_frame(spark, [row(row_id, clustered=-0.0) for row_id in (1, 2, 2)])
+    new_rows = repair.unstored_rows(delivered, rows_frame(spark, [row(1)]))
+    assert records(new_rows.selectExpr("id", "string(clustered)")) == [(2, "-0.0")]
+
+
 def test_a_failed_merge_leaves_the_old_target(spark, target, monkeypatch):
     target.write(rows_frame(spark, [row(1), row(2)]))
     merge = repair.replace_by_id
     monkeypatch.setattr(repair, "replace_by_id", lambda *sides: failing(merge(*sides)))
+    sent = rows_frame(spark, [row(2, at(1))]).withColumn("send_id", F.lit(1))
     with pytest.raises(WriteFailedError):
-        maintenance.upsert(target, rows_frame(spark, [row(2, at(1))]).withColumn("send_id", F.lit(1)))
+        maintenance.upsert(target, sent)
     assert records(target.read()) == [row(1), row(2)]
 
 

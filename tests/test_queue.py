@@ -31,12 +31,14 @@ def test_requested_rows(spark, odd, odd_dir):
 
 def test_running_the_queue_stores_its_rows_and_reports_refusals(spark, odd, odd_dir, tmp_path):
     data = DataFolder(spark, odd_dir)
-    copy, refused = data.working_copy("target_rows"), FileTable(spark, str(tmp_path), "a", "refused")
+    copy = data.working_copy("target_rows")
+    refused = FileTable(spark, str(tmp_path), "a", "refused")
     run_queue(data.read("target_tables"), data.read("load_requests"), copy, refused)
 
     expected = sorted((target_id, *rest) for target_id, _, *rest in served_one_by_one(odd))
     assert records(copy.own_rows().drop("op_time")) == expected
     reasons = {3: "no_ids", 77: "no_target", 99: "no_target", None: "no_target"}
+    requests = set(odd["load_requests"])
     assert records(refused.read().select("request_id", "verdict")) == sorted(
-        {(r.request_id, reasons[r.target_id]) for r in odd["load_requests"] if r.target_id in reasons}
+        (r.request_id, reasons[r.target_id]) for r in requests if r.target_id in reasons
     )

@@ -32,7 +32,8 @@ def test_lookup_join_equals_a_plain_join(spark, how):
         "CASE id % 5 WHEN 0 THEN 2 WHEN 1 THEN 3 WHEN 2 THEN NULL ELSE id END AS key", "id"
     )
     lookup = spark.range(0, 900, 2).selectExpr("id AS key", "-id AS value")
-    assert records(lookup_join(rows, lookup, ["key"], how)) == records(rows.join(lookup, "key", how))
+    expected = records(rows.join(lookup, "key", how))
+    assert records(lookup_join(rows, lookup, ["key"], how)) == expected
 
 
 def test_lookup_join_deals_out_the_copies_of_a_hot_key(spark):
@@ -47,9 +48,9 @@ def test_lookup_join_deals_out_the_copies_of_a_hot_key(spark):
 @pytest.mark.usefixtures("either_size")
 @pytest.mark.parametrize("by", [["group"], []])
 def test_totals_before(spark, by):
-    chance = random.Random(3)
+    pick = random.Random(3).choice
     rows = [
-        (chance.choice([1, 1, 1, 2, None, n]), chance.choice([None, n % 9]), n, chance.choice([None, n % 37]))
+        (pick([1, 1, 1, 2, None, n]), pick([None, n % 9]), n, pick([None, n % 37]))
         for n in range(400)
     ]
     earlier, expected = defaultdict(list), []

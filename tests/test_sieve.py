@@ -1,0 +1,39 @@
+"""The id sieve: it never loses a match, and it keeps unconcerned rows out of the shuffle."""
+
+import pytest
+
+from rowmill.scale import sieve as sieving
+from rowmill.scale.sieve import sieve, sieved_join
+from rowmill.sources.records import from_records
+from tests.comparing import in_order, records
+
+STORED = [*range(-700, 700), 5, 5, None, 2**63 - 1, -(2**63)]
+CHANGED = [-65, -64, -1, 0, 5, 63, 64, 500, 10**6, None, 2**63 - 1, -(2**63)]
+
+
+@pytest.fixture(params=[sieving.SIEVE_WORDS, 1])
+def any_bitmap(request, monkeypatch):
+    """The usual bitmap, and one so small that ids share bits and wrap around."""
+    monkeypatch.setattr(sieving, "SIEVE_WORDS", request.param)
+
+
+@pytest.mark.usefixtures("any_bitmap")
+def test_every_row_is_in_one_part_and_every_match_is_near(spark):
+    rows, ids = (from_records(spark, zip(each), "id bigint") for each in (STORED, CHANGED))
+    near, far = map(records, sieve(rows, ids))
+    assert in_order(near + far) == in_order(zip(STORED))
+    assert set(far) & set(zip(CHANGED)) == {(None,)}
+
+
+def test_a_stretch_of_far_more_ids_than_bits_is_still_singled_out(spark, monkeypatch):
+    monkeypatch.setattr(sieving, "SIEVE_WORDS", 16)
+    near = sieve(spark.range(1_000_000), spark.range(300_000, 350_000)).near
+    assert 50_000 <= near.count() < 56_000
+
+
+@pytest.mark.usefixtures("as_if_large", "any_bitmap")
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sieved_join_equals_a_plain_join(spark, how):
+    rows = from_records(spark, enumerate(STORED), "place int, id bigint")
+    lookup = from_records(spark, enumerate(CHANGED), "value int, id bigint")
+    assert records(sieved_join(rows, lookup, ["id"], how)) == records(rows.join(lookup, "id", how))
