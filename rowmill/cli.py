@@ -7,7 +7,7 @@ import sys
 from argparse import Namespace
 from collections.abc import Sequence
 
-from rowmill.errors import RowmillError
+from rowmill.errors import RowmillError, SettingsError
 from rowmill.functions.clock import format_clock
 from rowmill.operators.audit import audit_summary
 from rowmill.operators.state import table_state
@@ -149,7 +149,11 @@ def _list(arguments: Namespace) -> int:
 
 def _query(arguments: Namespace) -> int:
     """Run a ready-made query over a data folder."""
-    result = all_queries()[arguments.name](build_session(), arguments.data_dir)
+    query = all_queries()[arguments.name]
+    options = {"work_dir": arguments.work_dir} if arguments.work_dir else {}
+    if options and "work_dir" not in inspect.signature(query).parameters:
+        raise SettingsError(f"{arguments.name} keeps nothing in a work folder")
+    result = query(build_session(), arguments.data_dir, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -199,4 +203,5 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     query.add_argument("data_dir", help="a folder of <table>.parquet")
     query.add_argument("--output", help="a new folder for the whole result, as Parquet")
+    query.add_argument("--work-dir", help="where to keep the tables and checkpoints it writes")
     return parser

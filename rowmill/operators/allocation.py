@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rowmill.operators.generate import with_synthetic_values
 from rowmill.scale.id_sets import unstored_ids
 from rowmill.scale.joins import lookup_join
-from rowmill.scale.ranges import RangeVolume, expand_ranges, with_range
+from rowmill.scale.ranges import expand_ranges, range_volume, with_range
 from rowmill.scale.running import totals_before
 from rowmill.scale.sizing import task_count
 from rowmill.schema import ROW_COLUMNS
@@ -52,17 +52,16 @@ def allocate_ranges(requests: DataFrame, states: DataFrame) -> DataFrame:
     )
 
 
-def allocated_rows(
-    allocations: DataFrame, volume: RangeVolume, landed: DataFrame | None = None
-) -> DataFrame:
+def allocated_rows(allocations: DataFrame, landed: DataFrame | None = None) -> DataFrame:
     """The synthetic rows of allocations that have been given an op_time.
 
-    ``volume`` bounds the work and sets the number of tasks. Ids that the same target has among the
-    ``landed`` rows are left out, which completes an append that was cut short.
+    Ids that the same target has among the ``landed`` rows are left out, which completes an append
+    that was cut short.
     """
-    ranges = with_range(allocations.where("start_id IS NOT NULL")).select(
+    ranges = with_range(allocations.where(IS_ALLOCATED)).select(
         "target_id", "request_id", "num_rows", "op_type", "op_time", "first_id", "last_id"
     )
+    volume = range_volume(ranges)
     if landed is None:
         ids = expand_ranges(ranges, volume)
     else:

@@ -2,29 +2,34 @@
 
 A run covers a row if they have the same op_time and the row's id lies in the range that the run
 claimed. Very many rows and runs can share an op_time, so a join on it alone would compare them all
-with each other. Runs are cut at every block of 1,024 ids instead, and a row meets only the pieces
-in its own block.
+with each other. Instead the log is prepared by itself, in two steps:
+
+* Each run is cut into *pieces*, one for every block of ids that it reaches.
+* Each block is cut at the ends of its pieces into *segments*, which do not overlap and whose ids
+  are all covered by the same runs.
+
+A row then looks only at the segments of its own block, and matches one at most.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowmill.scale.joins import lookup_join
-from rowmill.scale.ranges import block_of, range_volume, split_ranges, with_range
-from rowmill.scale.sizing import fits_broadcast
+from rowmill.scale.ranges import block_of, range_volume, roomy_block_bits, split_ranges, with_range
 from rowmill.sources.scratch import materialize
 
 BLOCK = ["op_time", "block"]
-PIECE = [*BLOCK, "first_id", "last_id"]
-# An upper bound for what a piece takes in a broadcast.
+# A segment is known by its first id.
+SEGMENT = ["op_time", "segment"]
+# An upper bound for what a piece, or the two segments that it can add, take in a broadcast.
 PIECE_BYTES = 128
 
-# A block cut at both ends of all its pieces, each segment with the first run that covers it.
+# The segments between a block's cuts, each with the first run that covers it.
 SEGMENTS = """
     transform(slice(cuts, 2, size(cuts)), (end_id, i) -> struct(
-        cuts[i] AS first_id,
+        cuts[i] AS segment,
         end_id AS end_id,
         get(filter(pieces, p -> p.first_id < end_id AND end_id <= p.end_id), 0).run AS run
     ))
@@ -38,15 +43,20 @@ def claimed_ranges(runs: DataFrame) -> DataFrame:
 
 
 class RunCoverage:
-    """The runs of a log, cut into pieces that rows can be joined with."""
+    """A run log, prepared for joins with rows.
+
+    Blocks are about as long as the runs. So a log of few loads is broadcast and the rows are not
+    shuffled, however large the loads were.
+    """
 
     def __init__(self, runs: DataFrame):
         claims = claimed_ranges(runs.where("op_time IS NOT NULL")).select(
             "run_id", "num_rows", "stopped", "op_time", "first_id", "last_id"
         )
         volume = range_volume(claims)
-        self._pieces = split_ranges(claims, volume)
-        self._bytes = volume.pieces() * PIECE_BYTES
+        self._bits = roomy_block_bits(claims, volume, by=["op_time"])
+        self._pieces = split_ranges(claims, volume, self._bits)
+        self._bytes = volume.pieces(self._bits) * PIECE_BYTES
 
     def with_first_run(
         self, rows: DataFrame, fields: Sequence[str] = ("run_id", "num_rows")
@@ -55,7 +65,7 @@ class RunCoverage:
 
         Every row comes out once, however many runs cover it.
         """
-        joined = _join_segments(rows, self._segments(fields), "left", self._bytes)
+        joined = self._join(rows, self._segments(fields), "left", self._bytes)
         return joined.select(*rows.columns, "run")
 
     def left_by_stopped_runs(self, rows: DataFrame) -> DataFrame:
@@ -63,51 +73,45 @@ class RunCoverage:
         # False sorts first, so a finished run is chosen wherever there is one. Stops are rare, and
         # once their segments are stored, their size shows whether the rows need a shuffle at all.
         abandoned = materialize(self._segments(["stopped"]).where("run.stopped"))
-        return _join_segments(rows, abandoned, "left_semi").select(rows.columns)
-
-    def partial_totals(
-        self, rows: DataFrame, aggregates: Sequence[Column], by: Sequence[Column] = ()
-    ) -> DataFrame:
-        """Aggregate the rows that each piece covers, with its run's ``run_id`` and ``num_rows``.
-
-        ``rows`` must have each pair of op_time and id at most once. A row counts for every run that
-        covers it, but a piece that many runs share is aggregated only once.
-        """
-        small = fits_broadcast(self._pieces, self._bytes)
-        distinct = self._pieces.select(PIECE).distinct().hint("broadcast" if small else "merge")
-        totals = (
-            rows.withColumn("block", block_of("id"))
-            .join(distinct, BLOCK)
-            .where("id BETWEEN first_id AND last_id")
-            .groupBy(*PIECE, *by)
-            .agg(*aggregates)
-        )
-        owners = self._pieces.select(*PIECE, "run_id", "num_rows")
-        if small:
-            return totals.join(F.broadcast(owners), PIECE)
-        return lookup_join(owners, totals, PIECE, "inner", lookup_bytes=self._bytes)
+        return self._join(rows, abandoned, "left_semi").select(rows.columns)
+
+    def with_segment(self, rows: DataFrame) -> DataFrame:
+        """The rows that any run covers, with their ``segment`` to aggregate them by."""
+        joined = self._join(rows, self._segments(["stopped"]), "inner", self._bytes)
+        return joined.select(*rows.columns, "segment")
+
+    def for_each_run(self, totals: DataFrame) -> DataFrame:
+        """Repeat a row per segment for every run that covers it, with run_id and num_rows."""
+        return lookup_join(
+            self._pieces,
+            totals.withColumn("block", block_of("segment", self._bits)),
+            BLOCK,
+            "inner",
+            condition=F.expr("segment BETWEEN first_id AND last_id"),
+            lookup_bytes=self._bytes,
+        ).select("run_id", "num_rows", *totals.columns)
 
     def _segments(self, fields: Sequence[str]) -> DataFrame:
-        # Runs that cut the same piece out of a block are merged first, so a block's list is bounded
-        # by the number of ranges within 1,024 ids, not by the number of runs.
+        # Runs that cut the same piece out of a block are merged first. A block's list is then
+        # bounded by the size of a small block, or by the check that allowed a larger one.
         return (
-            self._pieces.groupBy(PIECE)
+            self._pieces.groupBy(*BLOCK, "first_id", "last_id")
             .agg(F.min(F.struct(*fields)).alias("run"))
             .groupBy(BLOCK)
             .agg(F.expr("sort_array(collect_list((run, first_id, last_id + 1 end_id))) pieces"))
             .selectExpr("*", "sort_array(array_union(pieces.first_id, pieces.end_id)) AS cuts")
             .selectExpr(*BLOCK, f"inline({SEGMENTS})")
+            .where("run IS NOT NULL")
         )
 
-
-def _join_segments(
-    rows: DataFrame, segments: DataFrame, how: str, segment_bytes: int | None = None
-) -> DataFrame:
-    return lookup_join(
-        rows.withColumn("block", block_of("id")),
-        segments,
-        BLOCK,
-        how,
-        condition=F.expr("first_id <= id AND id < end_id"),
-        lookup_bytes=segment_bytes,
-    )
+    def _join(
+        self, rows: DataFrame, segments: DataFrame, how: str, segment_bytes: int | None = None
+    ) -> DataFrame:
+        return lookup_join(
+            rows.withColumn("block", block_of("id", self._bits)),
+            segments,
+            BLOCK,
+            how,
+            condition=F.expr("segment <= id AND id < end_id"),
+            lookup_bytes=segment_bytes,
+        )

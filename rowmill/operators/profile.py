@@ -100,7 +100,7 @@ def approx_distinct_counts(rows: DataFrame) -> DataFrame:
 
 def approx_column_quantiles(rows: DataFrame) -> DataFrame:
     """Estimates of the percentiles 1 to 99 of each float column's finite values."""
-    shares = [percent / 100 for percent in range(1, 100)]
+    shares = F.expr(f"array({', '.join(f'{percent / 100}D' for percent in range(1, 100))})")
     summaries = (
         F.struct(
             F.lit(name).alias("column_name"),

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowmill.operators.coverage import RunCoverage
-from rowmill.scale.id_sets import with_id_stored
+from rowmill.operators.coverage import SEGMENT, RunCoverage
+from rowmill.scale.id_sets import count_ids, pack_ids, with_id_stored
 from rowmill.scale.joins import lookup_join
 from rowmill.scale.running import with_rank
 from rowmill.scale.sieve import sieve
@@ -22,10 +22,15 @@ def reconcile_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
 
     A count alone misses a loss that copies make up for, so distinct ids are counted too.
     """
-    claims = rows.groupBy("op_time", "id").agg(F.count("*").alias("copies"))
+    coverage = RunCoverage(runs)
+    covered = coverage.with_segment(rows.select("op_time", "id"))
+    segments = (
+        pack_ids(covered, SEGMENT, F.count("*").alias("rows"))
+        .groupBy(SEGMENT)
+        .agg(F.sum("rows").alias("rows"), count_ids().alias("ids"))
+    )
     found = (
-        RunCoverage(runs)
-        .partial_totals(claims, [F.sum("copies").alias("rows"), F.count("*").alias("ids")])
+        coverage.for_each_run(segments)
         .groupBy("run_id")
         .agg(F.sum("rows").alias("rows_found"), F.sum("ids").alias("ids_found"))
     )

@@ -5,8 +5,12 @@ from pyspark.sql import functions as F
 
 from rowmill.functions.clock import parse_clock_text, utc_date
 from rowmill.operators.coverage import claimed_ranges
-from rowmill.scale.ranges import block_of, range_volume, split_ranges
+from rowmill.scale.joins import lookup_join
+from rowmill.scale.ranges import BLOCK_BITS
+from rowmill.scale.running import totals_before
 
+# Blocks come in sizes that are 32 times apart: eleven sizes cover all of bigint.
+SIZE_STEP_BITS = 5
 # The starts in a block are dealt into groups of about this many, which separate tasks can take.
 STARTS_PER_GROUP = 256
 
@@ -52,31 +56,48 @@ def daily_report(runs: DataFrame) -> DataFrame:
     )
 
 
+def contested_ranges(runs: DataFrame) -> DataFrame:
+    """The stretches of ids that several runs claimed, cut wherever their number changes.
+
+    Unlike the pairs of overlapping runs, these are never more than twice as many as the runs.
+    """
+    changes = (
+        claimed_ranges(runs)
+        .selectExpr("stack(2, first_id, 1, last_id + 1, -1) AS (id, step)")
+        .groupBy("id")
+        .agg(F.sum("step").alias("step"))
+        .where("step != 0")
+    )
+    # Each change ends the stretch that began at the change before it.
+    return (
+        totals_before(changes, order=["id"], sums={"claims": "step"}, maxima={"first_id": "id"})
+        .where("claims > 1")
+        .selectExpr("first_id", "id - 1 AS last_id", "claims AS claiming_runs")
+    )
+
+
 def overlapping_runs(runs: DataFrame) -> DataFrame:
     """Every pair of runs whose claims share ids, with the shared range.
 
-    Of two overlapping ranges, one starts within the other. So each start is joined with the pieces
-    of ranges in its block, which finds every pair exactly once and never compares distant runs.
+    Of two overlapping ranges, one starts within the other. So each range is joined with the starts
+    in the blocks that it reaches, which finds every pair once and never compares distant runs.
     """
-    claims = claimed_ranges(runs).select("run_id", "num_rows", "stopped", "first_id", "last_id")
-    claim = F.struct("first_id", "run_id", "last_id", "stopped")
-    starts = claims.select(claim.alias("later"), block_of("first_id").alias("block"))
-    pieces = split_ranges(claims.withColumn("earlier", claim), range_volume(claims))
-
+    pieces, starts = _pieces_and_starts(claimed_ranges(runs))
+    block = ["bits", "block"]
     crowded = (
-        starts.groupBy("block")
+        starts.groupBy(block)
         .agg(F.ceil(F.count("*") / STARTS_PER_GROUP).alias("groups"))
         .where("groups > 1")
     )
-    starts = starts.join(crowded, "block", "left").selectExpr(
-        "later", "block", "pmod(xxhash64(later.run_id), coalesce(groups, 1)) AS group"
+    starts = lookup_join(starts, crowded, block).selectExpr(
+        "later", *block, "pmod(xxhash64(later.run_id), coalesce(groups, 1)) AS group"
     )
-    pieces = pieces.join(crowded, "block", "left").selectExpr(
-        "earlier", "block", "explode(sequence(0L, coalesce(groups, 1) - 1)) AS group"
+    pieces = lookup_join(pieces, crowded, block).selectExpr(
+        "earlier", *block, "explode(sequence(0L, coalesce(groups, 1) - 1)) AS group"
     )
     return (
         pieces.hint("merge")
-        .join(starts, ["block", "group"])
+        .join(starts, [*block, "group"])
         .where("earlier < later AND later.first_id <= earlier.last_id")
         .selectExpr(
             "least(earlier.run_id, later.run_id) AS run_a",
@@ -87,3 +108,18 @@ def overlapping_runs(runs: DataFrame) -> DataFrame:
             "NOT (earlier.stopped OR later.stopped) AS both_finished",
         )
     )
+
+
+def _pieces_and_starts(claims: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each claim in the few blocks of its own size, and its start in a block of every size used."""
+    excess_bits = f"greatest(length(bin(num_rows)) - 1 - {BLOCK_BITS}, 0)"
+    sized = claims.withColumn(
+        "bits", F.expr(f"int({BLOCK_BITS} + {excess_bits} div {SIZE_STEP_BITS} * {SIZE_STEP_BITS})")
+    )
+    sizes_used = F.lit(sized.agg(F.collect_set("bits")).first()[0]).cast("array<int>")
+
+    claim = F.struct("first_id", "run_id", "last_id", "stopped")
+    blocks = F.expr("sequence(first_id >> bits, last_id >> bits)")
+    pieces = sized.select(claim.alias("earlier"), "bits", F.explode(blocks).alias("block"))
+    starts = claims.select(claim.alias("later"), F.explode(sizes_used).alias("bits"))
+    return pieces, starts.withColumn("block", F.expr("later.first_id >> bits"))

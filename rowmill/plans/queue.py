@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowmill.functions.clock import utc_now
-from rowmill.operators.allocation import IS_ALLOCATED, allocate_ranges, allocated_rows
+from rowmill.operators.allocation import allocate_ranges, allocated_rows
 from rowmill.operators.state import target_states
 from rowmill.plans.tally import conform
-from rowmill.scale.ranges import range_volume
 from rowmill.sources.scratch import materialize
 from rowmill.sources.table import Table
 
@@ -25,9 +24,8 @@ def run_queue(catalog: DataFrame, requests: DataFrame, targets: Table, refused:
 
     refusals = allocations.where("verdict IN ('no_target', 'no_ids')")
     refused.write(refusals.select(*requests.columns, "verdict"))
-    served = allocations.where(IS_ALLOCATED).withColumn("op_time", F.lit(utc_now()))
-    batch = allocated_rows(served, range_volume(served)).drop("request_id")
-    targets.write(conform(batch, stored.schema))
+    batch = allocated_rows(allocations.withColumn("op_time", F.lit(utc_now())))
+    targets.write(conform(batch.drop("request_id"), stored.schema))
 
     asked = allocations.groupBy("target_id").agg(
         F.count("start_id").alias("loads_done"),

@@ -1,7 +1,8 @@
 """Ready-made jobs and reports over a data folder.
 
 Each is a function of a session and the folder's path, and returns a DataFrame. None changes the
-folder: those that write do so to a working copy or a new table in scratch space.
+folder: those that write do so to a working copy or a new table. These are kept in a ``work_dir`` if
+the query takes one and is given one, and otherwise in scratch space.
 
 ``sql/`` states many of the results a second time, in plain DuckDB SQL that the tests compare with.
 """

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rowmill.operators import audit, checksums, id_checks, reconcile, row_rules, run_log
-from rowmill.sources.files import scratch_table
 from rowmill.sources.inputs import DataFolder
 
 
@@ -28,6 +27,11 @@ def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_log.overlapping_runs(DataFolder(spark, data_dir).read("load_runs"))
 
 
+def contested_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of ids that several logged runs claimed, and how many runs did."""
+    return run_log.contested_ranges(DataFolder(spark, data_dir).read("load_runs"))
+
+
 def reconcile_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every run against the stored rows, for the losses and copies that a count misses."""
     data = DataFolder(spark, data_dir)
@@ -67,10 +71,10 @@ def collision_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return id_checks.collision_groups(DataFolder(spark, data_dir).read("loaded_rows"))
 
 
-def row_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def row_rule_audit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Quarantine the rows that break the rules of the synthetic columns, and count the breaks."""
-    data = DataFolder(spark, data_dir)
-    quarantine = scratch_table(spark, "quarantined_rows", schema=row_rules.BROKEN_ROW_SCHEMA)
+    data = DataFolder(spark, data_dir, work_dir)
+    quarantine = data.output_table("quarantined_rows", schema=row_rules.BROKEN_ROW_SCHEMA)
     quarantine.write(row_rules.broken_rows(data.read("loaded_rows"), data.read("load_runs")))
     return row_rules.count_violations(quarantine.read())
 

@@ -12,7 +12,7 @@ from rowmill.plans import load, tally
 from rowmill.plans.ingest import ingest_lines
 from rowmill.plans.resumable import JOURNAL_SCHEMA, ResumableLoader
 from rowmill.schema import ROW_COLUMNS, ROW_SCHEMA
-from rowmill.sources.files import WorkingCopy, scratch_table
+from rowmill.sources.files import scratch_table
 from rowmill.sources.inputs import DEFAULT_DATASET, DataFolder
 from rowmill.sources.records import from_records
 from rowmill.sources.scratch import scratch_path
@@ -25,19 +25,22 @@ DEFAULT_OP_TYPE = "insert"
 def incremental_load(
     spark: SparkSession,
     data_dir: str,
+    work_dir: str | None = None,
+    *,
     dataset: str = DEFAULT_DATASET,
     table: str = "loaded_rows",
     batch_size: int | None = None,
     op_type: str = DEFAULT_OP_TYPE,
 ) -> DataFrame:
     """Grow the target by one batch of synthetic rows, and report whether the counts tally."""
-    target = WorkingCopy(DataFolder(spark, data_dir).read(table), dataset, table)
+    target = DataFolder(spark, data_dir, work_dir).working_copy(table, dataset)
     return _load_report(target, batch_size, op_type)
 
 
 def warehouse_connector_load(
     spark: SparkSession,
     data_dir: str,
+    *,
     project: str = "sandbox",
     dataset: str = DEFAULT_DATASET,
     table: str = "loaded_rows",
@@ -54,7 +57,7 @@ def warehouse_connector_load(
         target = WarehouseTable(spark, project, dataset, table, staging_bucket=staging_bucket)
     else:
         root = f"{scratch_path(spark, 'warehouse')}/{project}"
-        copy = WorkingCopy(DataFolder(spark, data_dir).read(table), dataset, table, root)
+        copy = DataFolder(spark, data_dir, root).working_copy(table, dataset)
         target = StagedTable(copy, scratch_path(spark, "bucket"))
     return _load_report(target, batch_size, op_type)
 
@@ -65,27 +68,28 @@ def next_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return generate_batch(spark, state.next_id, _batch_size_for(state.row_count), DEFAULT_OP_TYPE)
 
 
-def load_from_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_from_empty(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Create a new target, load it twice and return it: ids begin at 1 and go on across loads."""
-    batch_size = 100 + DataFolder(spark, data_dir).read("loaded_rows").count() // 4
-    target = scratch_table(spark, "new_rows", schema=ROW_SCHEMA)
+    data = DataFolder(spark, data_dir, work_dir)
+    batch_size = 100 + data.read("loaded_rows").count() // 4
+    target = data.output_table("new_rows", schema=ROW_SCHEMA)
     load.create_target(target)
     for op_type in ("first", "second"):
         load.run_load(target, batch_size, op_type)
     return target.read()
 
 
-def append_and_tally(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_and_tally(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Append all sent rows unchanged, tally the counts and return the target as read back."""
-    data = DataFolder(spark, data_dir)
+    data = DataFolder(spark, data_dir, work_dir)
     target = data.working_copy("loaded_rows")
     tally.append_and_tally(target, data.read("sent_rows").select(*ROW_COLUMNS))
     return target.read()
 
 
-def fill_to_goal(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_to_goal(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load batch after batch until the target has grown by a third and 350 rows; tally each."""
-    target = DataFolder(spark, data_dir).working_copy("loaded_rows")
+    target = DataFolder(spark, data_dir, work_dir).working_copy("loaded_rows")
     size = target.read().count()
     tallies = load.fill_to_goal(target, size + 350 + size // 3, 100 + size // 8, DEFAULT_OP_TYPE)
     return from_records(
@@ -122,12 +126,16 @@ def rerun_safe_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ingest_staged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_staged_lines(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Store the staged lines that fit the schema, quarantine the rest and return every verdict."""
-    target = scratch_table(spark, "ingested_rows", schema=ROW_SCHEMA)
-    load.create_target(target)
-    lines = DataFolder(spark, data_dir).read("staged_lines")
-    report = ingest_lines(lines, target, scratch_table(spark, "quarantined_lines"), "ingest")
+    data = DataFolder(spark, data_dir, work_dir)
+    target = data.output_table("ingested_rows", schema=ROW_SCHEMA)
+    if not target.exists():
+        load.create_target(target)
+    quarantine = data.output_table("quarantined_lines")
+    report = ingest_lines(data.read("staged_lines"), target, quarantine, "ingest")
     return report.lines.select("line_id", "verdict", *FIELD_TYPES)
 
 

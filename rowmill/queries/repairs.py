@@ -9,59 +9,67 @@ from rowmill.scale.sieve import sieved_join
 from rowmill.sources.inputs import DataFolder
 
 
-def resume_stopped_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_stopped_loads(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Finish the runs that stopped midway, and return the rows appended for them."""
-    data = DataFolder(spark, data_dir)
+    data = DataFolder(spark, data_dir, work_dir)
     target = data.working_copy("loaded_rows")
     return maintenance.resume_stopped_runs(target, data.read("load_runs")).changes
 
 
-def rollback_stopped_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def rollback_stopped_runs(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Remove what stopped runs left behind, and return the target afterwards."""
-    data = DataFolder(spark, data_dir)
+    data = DataFolder(spark, data_dir, work_dir)
     target = data.working_copy("loaded_rows")
     maintenance.roll_back_stopped_runs(target, data.read("load_runs"))
     return target.read()
 
 
-def append_new_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_new_ids(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Append sent rows only where their id is not stored yet, and return those rows."""
-    data = DataFolder(spark, data_dir)
+    data = DataFolder(spark, data_dir, work_dir)
     target = data.working_copy("loaded_rows")
     return maintenance.append_new_ids(target, data.read("sent_rows")).changes
 
 
-def upsert_sent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_sent_rows(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge the sent rows in by id, and return the target with the origin of each row."""
-    data = DataFolder(spark, data_dir)
+    data = DataFolder(spark, data_dir, work_dir)
     target = data.working_copy("loaded_rows")
     changes = maintenance.upsert(target, data.read("sent_rows")).changes
     origins = changes.selectExpr("id", "if(rows_replaced > 0, 'replaced', 'inserted') AS origin")
     return sieved_join(target.read(), origins, ["id"]).fillna({"origin": "kept"})
 
 
-def dedupe_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Rewrite the target with one row per id, and return it with the rows each id lost."""
-    target = DataFolder(spark, data_dir).working_copy("loaded_rows")
+    target = DataFolder(spark, data_dir, work_dir).working_copy("loaded_rows")
     losses = maintenance.deduplicate(target).changes
     return sieved_join(target.read(), losses, ["id"]).fillna({"rows_removed": 0})
 
 
-def reassign_colliding_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def reassign_colliding_ids(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Keep the rows of racing loads by moving the later claims to fresh ids; return the moves."""
-    target = DataFolder(spark, data_dir).working_copy("loaded_rows")
+    target = DataFolder(spark, data_dir, work_dir).working_copy("loaded_rows")
     return maintenance.reassign_colliding_ids(target).changes
 
 
-def assign_missing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_missing_ids(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Give rows without an id the next free ids of their target, and return those rows."""
-    targets = DataFolder(spark, data_dir).working_copy("target_rows")
+    targets = DataFolder(spark, data_dir, work_dir).working_copy("target_rows")
     return maintenance.assign_missing_ids(targets).changes
 
 
-def close_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def close_id_gaps(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Renumber every target from 1 to win back its unused ids; return the targets that changed."""
-    targets = DataFolder(spark, data_dir).working_copy("target_rows")
+    targets = DataFolder(spark, data_dir, work_dir).working_copy("target_rows")
     return maintenance.close_id_gaps(targets).changes
 
 

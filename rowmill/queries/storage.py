@@ -1,7 +1,7 @@
 """Reading a target's state, and writing it under other save modes, formats and layouts."""
 
 import functools
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -12,10 +12,9 @@ from rowmill.errors import TableExistsError
 from rowmill.operators import state
 from rowmill.plans.compaction import compact, month_summary, monthly_table
 from rowmill.schema import ROW_COLUMNS, ROW_SCHEMA
-from rowmill.sources.files import scratch_table
+from rowmill.sources.files import WorkingCopy, scratch_table
 from rowmill.sources.inputs import DEFAULT_DATASET, DataFolder
 from rowmill.sources.records import from_records
-from rowmill.sources.scratch import scratch_path
 from rowmill.sources.table import SAVE_MODES
 
 STORAGE_FORMATS = ("parquet", "orc", "json", "csv")
@@ -39,11 +38,11 @@ def state_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_save_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each save mode does with the sent rows, to an existing target and to a missing one."""
     data = DataFolder(spark, data_dir)
-    batch = data.read("sent_rows").select(*ROW_COLUMNS)
+    stored, batch = data.read("loaded_rows"), data.read("sent_rows").select(*ROW_COLUMNS)
 
     def attempt(mode: str, existed: bool) -> tuple:
         if existed:
-            target = data.working_copy("loaded_rows")
+            target = WorkingCopy(stored, DEFAULT_DATASET, "loaded_rows")
         else:
             target = scratch_table(spark, "loaded_rows", schema=ROW_SCHEMA)
         try:
@@ -62,23 +61,37 @@ def write_save_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def copy_table_formats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the target into Parquet, ORC, JSON and CSV, and return all four copies as read back."""
-    rows = DataFolder(spark, data_dir).read("loaded_rows")
+def copy_table_formats(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    dataset: str = DEFAULT_DATASET,
+    table: str = "loaded_rows",
+    formats: Sequence[str] = STORAGE_FORMATS,
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Copy the target into other storage formats, and return all copies as read back.
+
+    Each copy is the table ``<table>_<format>`` of the dataset. No value changes on the way.
+    """
+    data = DataFolder(spark, data_dir, work_dir)
+    rows = data.read(table)
+    open_table = functools.partial(data.output_table, schema=rows.schema, options=options)
 
     def copy(storage_format: str) -> DataFrame:
-        table = scratch_table(spark, "copy", storage_format=storage_format, schema=ROW_SCHEMA)
-        table.write(rows, "errorifexists")
-        return table.read().select(F.lit(storage_format).alias("storage_format"), "*")
+        target = open_table(f"{table}_{storage_format}", dataset, storage_format=storage_format)
+        target.write(rows, "overwrite")
+        return target.read().select(F.lit(storage_format).alias("storage_format"), "*")
 
-    return functools.reduce(DataFrame.unionByName, _side_by_side(spark, copy, zip(STORAGE_FORMATS)))
+    return functools.reduce(DataFrame.unionByName, _side_by_side(spark, copy, zip(formats)))
 
 
-def compact_table(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def compact_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Rewrite the target into few files, one folder per load month, and describe each month."""
-    root = output_root or scratch_path(spark, "compacted")
-    output = monthly_table(spark, root, DEFAULT_DATASET, "loaded_rows")
-    compact(DataFolder(spark, data_dir).read("loaded_rows"), output)
+    data = DataFolder(spark, data_dir, work_dir)
+    output = monthly_table(spark, data.work_dir, DEFAULT_DATASET, "monthly_rows")
+    compact(data.read("loaded_rows"), output)
     return month_summary(output)
 
 

@@ -12,7 +12,6 @@ from rowmill.operators.allocation import IS_ALLOCATED
 from rowmill.scale.joins import lookup_join
 from rowmill.scale.sizing import partitions_for
 from rowmill.sources.inputs import DataFolder
-from rowmill.sources.scratch import scratch_path
 from rowmill.streaming.appender import OnceAppender
 from rowmill.streaming.monitors import RunTallyMonitor, hourly_volume_monitor, target_state_monitor
 from rowmill.streaming.requests import RequestLoader
@@ -22,9 +21,9 @@ def stream_load_requests(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Serve load requests as they arrive, each exactly once, and return the ids that each got."""
-    data, work_dir = DataFolder(spark, data_dir), work_dir or scratch_path(spark, "stream")
-    targets = data.working_copy("target_rows", work_dir)
-    job = RequestLoader(data.stream("load_requests"), data.read("target_tables"), targets, work_dir)
+    data = DataFolder(spark, data_dir, work_dir)
+    catalog, targets = data.read("target_tables"), data.working_copy("target_rows")
+    job = RequestLoader(data.stream("load_requests"), catalog, targets, data.work_dir)
     job.catch_up()
     highest = targets.read().groupBy("target_id").agg(F.max("id").alias("final_max_id"))
     return lookup_join(job.decisions().where(IS_ALLOCATED), highest, ["target_id"]).selectExpr(
@@ -36,9 +35,9 @@ def stream_append_once(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Append delivered rows, dropping resends and rows already stored, and return the new ones."""
-    data, work_dir = DataFolder(spark, data_dir), work_dir or scratch_path(spark, "stream")
-    target = data.working_copy("loaded_rows", work_dir)
-    OnceAppender(data.stream("sent_rows"), target, work_dir).catch_up()
+    data = DataFolder(spark, data_dir, work_dir)
+    target = data.working_copy("loaded_rows")
+    OnceAppender(data.stream("sent_rows"), target, data.work_dir).catch_up()
     return target.own_rows()
 
 
@@ -46,16 +45,16 @@ def stream_target_states(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Keep every target's row count, highest id and next id current as rows land."""
-    data, work_dir = DataFolder(spark, data_dir), work_dir or scratch_path(spark, "stream")
-    monitor = target_state_monitor(data.stream("target_rows"), work_dir)
+    data = DataFolder(spark, data_dir, work_dir)
+    monitor = target_state_monitor(data.stream("target_rows"), data.work_dir)
     monitor.catch_up(partitions_for(data.read("target_rows")))
     return monitor.current()
 
 
 def stream_run_tally(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Tally each run while its rows are delivered, showing how many ids it still awaits."""
-    data, work_dir = DataFolder(spark, data_dir), work_dir or scratch_path(spark, "stream")
-    monitor = RunTallyMonitor(data.stream("sent_rows"), data.read("load_runs"), work_dir)
+    data = DataFolder(spark, data_dir, work_dir)
+    monitor = RunTallyMonitor(data.stream("sent_rows"), data.read("load_runs"), data.work_dir)
     monitor.catch_up()
     return monitor.current()
 
@@ -64,7 +63,7 @@ def stream_hourly_volume(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Count the rows delivered per load hour and label, and those that arrive late."""
-    data, work_dir = DataFolder(spark, data_dir), work_dir or scratch_path(spark, "stream")
-    monitor = hourly_volume_monitor(data.stream("sent_rows"), work_dir)
+    data = DataFolder(spark, data_dir, work_dir)
+    monitor = hourly_volume_monitor(data.stream("sent_rows"), data.work_dir)
     monitor.catch_up(partitions_for(data.read("sent_rows")))
     return monitor.current()

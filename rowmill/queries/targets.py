@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from rowmill.functions.clock import utc_now
 from rowmill.operators import allocation, capacity, id_checks, state
 from rowmill.plans.queue import run_queue
-from rowmill.scale.ranges import range_volume
-from rowmill.sources.files import scratch_table
 from rowmill.sources.inputs import DataFolder
 
 
@@ -28,18 +26,19 @@ def requested_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the rows of all queued loads, each with its own target, batch size and label."""
     requests = DataFolder(spark, data_dir).read("load_requests")
     allocations = allocation.allocate_ranges(requests, target_states(spark, data_dir))
-    stamped = allocations.withColumn("op_time", F.lit(utc_now()))
-    return allocation.allocated_rows(stamped, range_volume(requests))
+    return allocation.allocated_rows(allocations.withColumn("op_time", F.lit(utc_now())))
 
 
-def load_requested_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_requested_targets(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Run the whole queue on a working copy of the targets, and tally each target."""
-    data = DataFolder(spark, data_dir)
+    data = DataFolder(spark, data_dir, work_dir)
     return run_queue(
         data.read("target_tables"),
         data.read("load_requests"),
         data.working_copy("target_rows"),
-        scratch_table(spark, "refused_requests"),
+        data.output_table("refused_requests"),
     )
 
 

@@ -23,11 +23,6 @@ def id_word() -> Column:
     return block_of("id", WORD_BITS).alias("word")
 
 
-def id_bits() -> Column:
-    """The aggregate that packs the ids of one word."""
-    return F.expr("bit_or(1L << int(id & 63))").alias("bits")
-
-
 def count_ids() -> Column:
     """The aggregate that counts the distinct ids in packed rows."""
     return F.expr("coalesce(sum(bit_count(bits)), 0)")
@@ -35,7 +30,8 @@ def count_ids() -> Column:
 
 def pack_ids(rows: DataFrame, by: Sequence[str] = (), *aggregates: Column) -> DataFrame:
     """The ids of each group, packed, with any further aggregates. Null ids form a null word."""
-    return rows.groupBy(*by, id_word()).agg(id_bits(), *aggregates)
+    bits = F.expr("bit_or(1L << int(id & 63))").alias("bits")
+    return rows.groupBy(*by, id_word()).agg(bits, *aggregates)
 
 
 def unpack_ids(packed: DataFrame, bits: str = "bits") -> DataFrame:

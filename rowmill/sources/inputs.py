@@ -3,12 +3,15 @@
 A data folder holds each table as ``<name>.parquet``, which is one file or a folder of files.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rowmill.errors import MissingTableError
 from rowmill.schema import TABLE_SCHEMAS
-from rowmill.sources.files import WorkingCopy
+from rowmill.sources.files import FileTable, WorkingCopy
 from rowmill.sources.location import Location
+from rowmill.sources.scratch import scratch_path
 
 DEFAULT_DATASET = "test"
 
@@ -17,11 +20,21 @@ BYTES_PER_TRIGGER = 64 * 2**30
 
 
 class DataFolder:
-    """Opens the tables of a data folder, which is never written to."""
+    """Opens the tables of a data folder, which is never written to.
+
+    Writes go to a work folder instead. With the same ``work_dir``, a later job goes on from what an
+    earlier one left there. Without one, they go to scratch space and end with the application.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, work_dir: str | None = None):
         self.spark = spark
         self._folder = Location(spark, path)
+        self._work_dir = work_dir
+
+    @cached_property
+    def work_dir(self) -> str:
+        """Where working copies and other written tables are kept, by dataset and name."""
+        return self._work_dir or scratch_path(self.spark, "work")
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         """Scan a table under the given schema, else its declared one, else that of its files."""
@@ -32,9 +45,13 @@ class DataFolder:
         """Read a table as a stream of its files, under its declared schema."""
         return read_feed(self.spark, self._locate(name).path, TABLE_SCHEMAS[name])
 
-    def working_copy(self, name: str, root: str | None = None) -> WorkingCopy:
-        """A writable copy of a table."""
-        return WorkingCopy(self.read(name), DEFAULT_DATASET, name, root)
+    def working_copy(self, name: str, dataset: str = DEFAULT_DATASET) -> WorkingCopy:
+        """The writable copy of a table."""
+        return WorkingCopy(self.read(name), dataset, name, self.work_dir)
+
+    def output_table(self, name: str, dataset: str = DEFAULT_DATASET, **settings) -> FileTable:
+        """A further table in the work folder. ``settings`` are those of FileTable."""
+        return FileTable(self.spark, self.work_dir, dataset, name, **settings)
 
     def _locate(self, name: str) -> Location:
         location = self._folder / f"{name}.parquet"

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from rowmill.functions.clock import utc_hour_start
-from rowmill.operators.coverage import RunCoverage
+from rowmill.operators.coverage import SEGMENT, RunCoverage
 from rowmill.operators.state import NEXT_ID, STATE_COLUMNS
-from rowmill.scale.id_sets import count_ids, id_bits, id_word
+from rowmill.scale.id_sets import count_ids, pack_ids
 from rowmill.streaming.job import FeedJob
 
 LATE_AFTER_MICROSECONDS = 3600 * 10**6
@@ -72,12 +72,12 @@ def hourly_volume_monitor(sent: DataFrame, work_dir: str) -> AggregateMonitor:
 class RunTallyMonitor(FeedJob):
     """How many of each logged run's ids have been delivered, exactly.
 
-    Each micro-batch appends the ids that it brought to each run, packed 64 to a row. Reading merges
-    them, so a resend adds to the rows seen but not to the ids, however late it comes.
+    Each micro-batch appends the ids that it brought, packed 64 to a row. Reading merges them, so a
+    resend adds to the rows seen but not to the ids, however late it comes.
     """
 
     SCHEMA = (
-        "run_id bigint, num_rows bigint, word bigint, bits bigint, rows bigint, "
+        "op_time timestamp, segment bigint, word bigint, bits bigint, rows bigint, "
         "arrived_at timestamp, batch_id bigint"
     )
 
@@ -87,31 +87,29 @@ class RunTallyMonitor(FeedJob):
         self._deliveries = self._own_table("deliveries", self.SCHEMA)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        latest = F.max("arrived_at").alias("arrived_at")
-        per_id = batch.groupBy("op_time", "id").agg(F.count("*").alias("rows"), latest)
-        per_word = self._coverage.partial_totals(
-            per_id, [id_bits(), F.sum("rows").alias("rows"), latest], by=[id_word()]
-        )
-        columns = ("run_id", "bigint(num_rows) AS num_rows", "word", "bits", "rows", "arrived_at")
-        self._deliveries.write(per_word.selectExpr(*columns, f"{batch_id}L AS batch_id"))
+        totals = F.count("*").alias("rows"), F.max("arrived_at").alias("arrived_at")
+        words = pack_ids(self._coverage.with_segment(batch), SEGMENT, *totals)
+        self._deliveries.write(words.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
     def current(self) -> DataFrame:
         """One row per run of which anything has been delivered."""
+        totals = F.sum("rows").alias("rows"), F.max("arrived_at").alias("arrived_at")
         # A batch that is handled twice appends the same rows twice.
-        return (
+        segments = (
             self._deliveries.read()
             .distinct()
-            .groupBy("run_id", "num_rows", "word")
-            .agg(
-                F.bit_or("bits").alias("bits"),
-                F.sum("rows").alias("rows"),
-                F.max("arrived_at").alias("arrived_at"),
-            )
+            .groupBy(*SEGMENT, "word")
+            .agg(F.bit_or("bits").alias("bits"), *totals)
+            .groupBy(SEGMENT)
+            .agg(count_ids().alias("ids"), *totals)
+        )
+        return (
+            self._coverage.for_each_run(segments)
             .groupBy("run_id")
             .agg(
                 F.sum("rows").alias("rows_seen"),
-                count_ids().alias("ids_seen"),
-                (F.max("num_rows") - count_ids()).alias("ids_awaited"),
+                F.sum("ids").alias("ids_seen"),
+                (F.max("num_rows") - F.sum("ids")).alias("ids_awaited"),
                 F.max("arrived_at").alias("last_arrived_at"),
             )
         )

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowmill.functions.clock import utc_now
-from rowmill.operators.allocation import IS_ALLOCATED, allocate_ranges, allocated_rows
+from rowmill.operators.allocation import allocate_ranges, allocated_rows
 from rowmill.operators.state import target_states
 from rowmill.plans.tally import conform
-from rowmill.scale.ranges import range_volume
 from rowmill.sources.location import Location
 from rowmill.sources.scratch import materialize
 from rowmill.sources.table import Table
@@ -49,12 +48,9 @@ class RequestLoader(FeedJob):
             materialize(self._decide(batch), draft.path)
             draft.rename_to(entry)
 
-        served = self.decisions().where(F.col("batch_id") == batch_id).where(IS_ALLOCATED)
-        volume = range_volume(served)
-        if volume.ids:
-            stored = self._targets.read()
-            rows = allocated_rows(served, volume, landed=stored if resumed else None)
-            self._targets.write(conform(rows.drop("request_id"), stored.schema))
+        decided = self.decisions().where(F.col("batch_id") == batch_id)
+        rows = allocated_rows(decided, landed=self._targets.read() if resumed else None)
+        self._targets.write(conform(rows.drop("request_id"), self._targets.layout))
 
     def _decide(self, batch: DataFrame) -> DataFrame:
         earlier = self.decisions()

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from rowmill import CatalogTable, FileTable, WarehouseTable
+from rowmill import CatalogTable, FileTable, TableState, WarehouseTable, table_state
 from rowmill.cli import main
 from rowmill.errors import SettingsError
 from rowmill.queries import all_queries
@@ -75,6 +75,14 @@ def test_listing_and_running_queries(spark, sample_dir, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 20
 
 
+def test_a_work_folder_carries_a_target_from_one_query_to_the_next(spark, empty_dir, tmp_path):
+    options = (empty_dir, "--work-dir", str(tmp_path))
+    assert [main(["query", "incremental_load", *options]) for _ in range(2)] == [0, 0]
+    stored = spark.read.parquet(str(tmp_path / "test" / "loaded_rows"))
+    assert table_state(stored) == TableState(2500, 2500)
+    assert main(["query", "preview_ids", *options]) == 1
+
+
 def test_each_kind_of_target_can_be_opened(spark):
     assert isinstance(Settings.from_file(EXAMPLES / "files.toml").target.open(spark), FileTable)
     assert isinstance(TargetSettings("test", "rows", "catalog").open(spark), CatalogTable)

@@ -100,7 +100,7 @@ def test_a_rewrite_that_loses_rows_is_not_put_in_place(spark, target):
 def test_compaction_keeps_every_row_and_a_rerun_does_not_double_them(spark, odd, odd_dir, tmp_path):
     for _ in range(2):
         summary = records(storage.compact_table(spark, odd_dir, str(tmp_path)))
-    folder, expected = tmp_path / "test" / "loaded_rows", []
+    folder, expected = tmp_path / "test" / "monthly_rows", []
     for month in sorted({f"{stored.op_time:%Y-%m}" for stored in odd["loaded_rows"]}):
         rows = [stored for stored in odd["loaded_rows"] if f"{stored.op_time:%Y-%m}" == month]
         ids, files = [each.id for each in rows], list(folder.glob(f"load_month={month}/*.parquet"))

@@ -9,6 +9,8 @@ from rowmill.operators.coverage import RunCoverage
 from rowmill.queries import audits, statistics, storage
 from tests.building import at, row, rows_frame, run, runs_frame
 
+LONG_RUNS = [run(number, number * 2**31, 2**31 - 1, at()) for number in range(9)]
+
 
 @pytest.fixture
 def plan_of(capsys):
@@ -58,6 +60,11 @@ def test_ranges_are_joined_by_block(spark, sample_dir, plan_of, query):
     assert re.search(r"Join \[[^\]]*block#", plan)
 
 
-def test_a_few_very_long_runs_are_not_broadcast(spark, plan_of):
-    runs = runs_frame(spark, [run(number, number * 2**31, 2**31 - 1, at()) for number in range(9)])
+def test_a_few_very_long_runs_are_matched_without_a_shuffle_of_the_rows(spark, plan_of):
+    coverage = RunCoverage(runs_frame(spark, LONG_RUNS))
+    assert "BroadcastHashJoin" in plan_of(coverage.with_first_run(rows_frame(spark, [row(1)])))
+
+
+def test_long_runs_that_a_crowd_cuts_into_many_pieces_are_not_broadcast(spark, plan_of):
+    runs = runs_frame(spark, LONG_RUNS + [run(number, number, 1, at()) for number in range(9, 900)])
     assert "Broadcast" not in plan_of(RunCoverage(runs).with_first_run(rows_frame(spark, [row(1)])))

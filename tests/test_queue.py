@@ -6,12 +6,13 @@ from rowmill import FileTable
 from rowmill.plans.queue import run_queue
 from rowmill.queries import targets
 from rowmill.sources.inputs import DataFolder
+from tests import odd_tables
+from tests.building import Request
 from tests.comparing import records, synthetic_values
-from tests.odd_tables import first_free_ids
 
 
 def served_one_by_one(tables):
-    next_ids, rows = first_free_ids(tables), []
+    next_ids, rows = odd_tables.first_free_ids(tables), []
     queue = sorted(set(tables["load_requests"]), key=lambda request: request.request_id)
     dated = sorted((r for r in queue if r.requested_at), key=lambda request: request.requested_at)
     for request_id, target_id, size, op_type, _ in dated + [r for r in queue if not r.requested_at]:
@@ -29,6 +30,12 @@ def test_requested_rows(spark, odd, odd_dir):
     assert len({each[-1] for each in rows}) == 1
 
 
+def test_copies_and_refused_requests_get_no_tasks(spark, odd, tmp_path):
+    requests = [Request(1, 2, 9000, "copied", None)] * 3000 + [Request(2, 77, 10**9, "lost", None)]
+    data_dir = odd_tables.write({**odd, "load_requests": requests}, tmp_path)
+    assert targets.requested_rows(spark, data_dir).rdd.getNumPartitions() == 1
+
+
 def test_running_the_queue_stores_its_rows_and_reports_refusals(spark, odd, odd_dir, tmp_path):
     data = DataFolder(spark, odd_dir)
     copy = data.working_copy("target_rows")

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -76,7 +77,7 @@ def assert_served_once(tables, served, appended):
 def test_requests_are_served_once_across_stops(spark, monkeypatch, odd, tmp_path):
     query = streams.stream_load_requests
     result = run_with_stops(spark, monkeypatch, odd, tmp_path, query, "load_requests")
-    copy = DataFolder(spark, str(tmp_path)).working_copy("target_rows", str(tmp_path / "work"))
+    copy = DataFolder(spark, str(tmp_path), str(tmp_path / "work")).working_copy("target_rows")
     assert_served_once(odd, records(result.select("request_id", "start_id")), copy.own_rows())
 
     last_ids = defaultdict(list)
@@ -91,7 +92,10 @@ def test_requests_are_served_once_across_the_batches_of_one_run(spark, odd, odd_
     copy = data.working_copy("target_rows")
     feed = read_feed(spark, f"{odd_dir}/load_requests.parquet", TABLE_SCHEMAS["load_requests"], 1)
     job = RequestLoader(feed, data.read("target_tables"), copy, str(tmp_path))
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    folders_before = set(scratch.glob("*/*"))
     job.catch_up()
+    assert set(scratch.glob("*/*")) == folders_before
 
     served = job.decisions().where("verdict = 'allocated'")
     assert served.select("batch_id").distinct().count() == odd_tables.FILES_PER_TABLE
