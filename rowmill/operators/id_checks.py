@@ -38,7 +38,7 @@ def duplicate_ids(rows: DataFrame) -> DataFrame:
 
 
 def late_claims(rows: DataFrame) -> DataFrame:
-    """The id and op_time of every row whose id an earlier load, at ``first_op_time``, stored too."""
+    """The id and op_time of each row whose id an earlier load, at ``first_op_time``, stored too."""
     contested = materialize(
         rows.groupBy("id")
         .agg(F.min("op_time").alias("first_op_time"), F.max("op_time").alias("last_op_time"))

@@ -10,11 +10,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-from rowmill.errors import IdOverflowError, SettingsError
+from rowmill.errors import SettingsError
 from rowmill.functions.clock import format_clock, utc_now
 from rowmill.operators.generate import generate_batch
 from rowmill.operators.state import PREVIEW_SIZE, TableState, table_state
-from rowmill.plans.tally import Tally, append_and_tally
+from rowmill.plans.tally import Tally, append_and_tally, check_ids_fit
 from rowmill.schema import ROW_SCHEMA
 from rowmill.sources.records import from_records
 from rowmill.sources.run_log import RunLog
@@ -22,8 +22,6 @@ from rowmill.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-HIGHEST_IDS = {"smallint": 2**15 - 1, "int": 2**31 - 1, "bigint": 2**63 - 1}
-
 REPORT_SCHEMA = (
     "rows_before bigint, start_id bigint, end_id bigint, rows_expected bigint, "
     "rows_written bigint, rows_after bigint, delta bigint, tallied boolean, "
@@ -112,13 +110,6 @@ def fill_to_goal(
     return tallies
 
 
-def check_ids_fit(target: Table, last_id: int) -> None:
-    """Raise before anything is written if the target's id column cannot hold ``last_id``."""
-    id_type = next(f.dataType.simpleString() for f in target.layout if f.name.lower() == "id")
-    if last_id > HIGHEST_IDS.get(id_type, HIGHEST_IDS["bigint"]):
-        raise IdOverflowError(f"id {last_id} does not fit the target's {id_type} id column")
-
-
 def _append_next(
     target: Table,
     before: TableState,

@@ -1,7 +1,8 @@
 """Merges and repairs of a target. Running any of them a second time changes nothing.
 
 A job that rewrites the target writes the new rows aside and counts them before they take the place
-of the old ones, so a failure leaves the old target readable.
+of the old ones, so a failure leaves the old target readable. One that finds nothing to change
+rewrites nothing.
 """
 
 from dataclasses import dataclass
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 
 from rowmill.operators import repair
 from rowmill.operators.id_checks import repeated_ids
-from rowmill.operators.state import table_state
-from rowmill.plans.tally import Tally, append_and_tally, rewrite_and_tally
+from rowmill.operators.state import TableState, table_state
+from rowmill.plans.tally import Tally, append_and_tally, check_ids_fit, conform, rewrite_and_tally
 from rowmill.sources.scratch import materialize, materialize_measured
 from rowmill.sources.table import Table
 
@@ -43,8 +44,7 @@ def upsert(target: Table, sent: DataFrame) -> Outcome:
     changes, growth = materialize_measured(
         repair.merge_changes(sent, stored), F.expr("sum(1 - rows_replaced)")
     )
-    merged = repair.replace_by_id(stored, changes)
-    return Outcome(rewrite_and_tally(target, merged, growth), changes)
+    return _rewrite(target, repair.replace_by_id(stored, changes), changes, growth)
 
 
 def deduplicate(target: Table) -> Outcome:
@@ -52,37 +52,47 @@ def deduplicate(target: Table) -> Outcome:
     stored = target.read()
     repeats = repeated_ids(stored).selectExpr("id", "row_count - 1 AS rows_removed")
     losses, removed = materialize_measured(repeats, F.sum("rows_removed"))
-    survivors = repair.first_row_per_id(stored, losses)
-    return Outcome(rewrite_and_tally(target, survivors, -removed), losses)
+    return _rewrite(target, repair.first_row_per_id(stored, losses), losses, -removed)
 
 
 def reassign_colliding_ids(target: Table) -> Outcome:
     """Move the later claims on an id to fresh ids. The changes are the moves."""
     stored = target.read()
     before = table_state(stored)
-    moves = materialize(repair.id_moves(stored, before.next_id))
-    moved = repair.apply_id_moves(stored, moves)
-    return Outcome(rewrite_and_tally(target, moved, before=before), moves)
+    moves, last_id = materialize_measured(repair.id_moves(stored, before.next_id), F.max("new_id"))
+    check_ids_fit(target, last_id)
+    return _rewrite(target, repair.apply_id_moves(stored, moves), moves, before=before)
 
 
 def assign_missing_ids(targets: Table) -> Outcome:
     """Number the rows without an id within their target. The changes are those rows."""
     stored = targets.read()
     numbered = materialize(repair.number_rows_without_id(stored))
-    repaired = stored.where("id IS NOT NULL").unionByName(numbered)
-    return Outcome(rewrite_and_tally(targets, repaired), numbered)
+    return _rewrite(targets, stored.where("id IS NOT NULL").unionByName(numbered), numbered)
 
 
 def close_id_gaps(targets: Table) -> Outcome:
     """Renumber each target from 1, changing only ids. The changes are the targets it moved."""
     stored = targets.read()
     renumbered = materialize(repair.targets_with_gaps(stored))
-    return Outcome(rewrite_and_tally(targets, repair.without_id_gaps(stored)), renumbered)
+    return _rewrite(targets, repair.without_id_gaps(stored), renumbered)
 
 
 def roll_back_stopped_runs(target: Table, runs: DataFrame) -> Outcome:
     """Remove what only stopped runs account for. The changes are id, op_time and rows_removed."""
     stored = target.read()
     leftovers, removed = materialize_measured(repair.leftovers(stored, runs), F.sum("rows_removed"))
-    remaining = repair.without_claims(stored, leftovers)
-    return Outcome(rewrite_and_tally(target, remaining, -removed), leftovers)
+    return _rewrite(target, repair.without_claims(stored, leftovers), leftovers, -removed)
+
+
+def _rewrite(
+    target: Table,
+    rows: DataFrame,
+    changes: DataFrame,
+    growth: int = 0,
+    before: TableState | None = None,
+) -> Outcome:
+    before = before or table_state(target.read())
+    if changes.isEmpty():
+        return Outcome(Tally(before, before, rows_expected=0, rows_written=0), changes)
+    return Outcome(rewrite_and_tally(target, conform(rows, target.layout), growth, before), changes)

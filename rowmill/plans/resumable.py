@@ -16,8 +16,7 @@ from rowmill.errors import ClaimConflictError, SettingsError
 from rowmill.functions.clock import utc_now
 from rowmill.operators.generate import generate_batch, with_audit_columns, with_synthetic_values
 from rowmill.operators.state import table_state
-from rowmill.plans.load import check_ids_fit
-from rowmill.plans.tally import Tally, conform
+from rowmill.plans.tally import Tally, check_ids_fit, conform
 from rowmill.scale.id_sets import count_ids, pack_ids, unstored_ids
 from rowmill.scale.ranges import RangeVolume, block_of
 from rowmill.scale.sizing import task_count

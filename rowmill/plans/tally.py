@@ -6,12 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from rowmill.errors import SchemaMismatchError
+from rowmill.errors import IdOverflowError, SchemaMismatchError
 from rowmill.operators.state import TableState, table_state
 from rowmill.sources.table import Table
 
 log = logging.getLogger(__name__)
 
+HIGHEST_IDS = {"smallint": 2**15 - 1, "int": 2**31 - 1, "bigint": 2**63 - 1}
+
 
 @dataclass(frozen=True)
 class Tally:
@@ -77,6 +79,13 @@ def conform(batch: DataFrame, schema: StructType) -> DataFrame:
     return batch.select([batch[f.name].cast(f.dataType).alias(f.name) for f in schema])
 
 
+def check_ids_fit(target: Table, last_id: int) -> None:
+    """Raise before anything is written if the target's id column cannot hold ``last_id``."""
+    id_type = next(f.dataType.simpleString() for f in target.layout if f.name.lower() == "id")
+    if last_id > HIGHEST_IDS.get(id_type, HIGHEST_IDS["bigint"]):
+        raise IdOverflowError(f"id {last_id} does not fit the target's {id_type} id column")
+
+
 def _read_back(target: Table, before: TableState, expected: int, written: int) -> Tally:
     tally = Tally(before, table_state(target.read()), expected, written)
     log.log(logging.INFO if tally.tallied else logging.WARNING, "%s: %s", target, tally)

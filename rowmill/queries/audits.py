@@ -7,72 +7,124 @@ from rowmill.sources.inputs import DataFolder
 
 
 def audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the checks of ids, runs and values together, and count what each one finds."""
+    """Run the checks of ids, runs and values together, and count what each one finds.
+
+    There is one row per check. A target without findings is fit to hand to its users; the other
+    audits give the details of one that is not.
+    """
     data = DataFolder(spark, data_dir)
     return audit.audit_summary(data.read("loaded_rows"), data.read("load_runs"))
 
 
 def tally_logged_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the row-count tally to every logged run, and say which came out short or over."""
+    """Apply the row-count tally to every logged run, and say which came out short or over.
+
+    ``delta`` is the logged growth less the batch size. The ``verdict`` is 'tallied', 'surplus',
+    'short' or, if a figure is missing, 'unknown'.
+    """
     return run_log.tally_runs(DataFolder(spark, data_dir).read("load_runs"))
 
 
 def daily_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs, stops, wall time and throughput per day, from the logged clock texts."""
+    """Runs, stops, wall time and throughput per day, from the logged clock texts.
+
+    Times count only the runs with two valid texts in the right order. Runs with an invalid start
+    share a row with a null day.
+    """
     return run_log.daily_report(DataFolder(spark, data_dir).read("load_runs"))
 
 
 def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of logged runs that claimed some of the same ids."""
+    """The pairs of logged runs that claimed some of the same ids.
+
+    Such runs read the same state before either had written. A pair has the lower run_id first, the
+    range that the two share, and whether both finished.
+    """
     return run_log.overlapping_runs(DataFolder(spark, data_dir).read("load_runs"))
 
 
 def contested_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of ids that several logged runs claimed, and how many runs did."""
+    """The stretches of ids that several logged runs claimed, and how many runs did.
+
+    It shows where runs collided, and stays small even if very many claimed the same ids.
+    """
     return run_log.contested_ranges(DataFolder(spark, data_dir).read("load_runs"))
 
 
 def reconcile_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every run against the stored rows, for the losses and copies that a count misses."""
+    """Check every run against the stored rows, for the losses and copies that a count misses.
+
+    A run's rows are those with its op_time and an id that it claimed. The result has the rows
+    expected and found, the ids missing and the extra rows. A run is ``intact`` if the last two are
+    0.
+    """
     data = DataFolder(spark, data_dir)
     return reconcile.reconcile_runs(data.read("loaded_rows"), data.read("load_runs"))
 
 
 def unlogged_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored rows that no logged run accounts for, as id ranges per load."""
+    """The stored rows that no logged run accounts for, as id ranges per load.
+
+    They come from loads that bypassed the log. Each row is a maximal stretch of consecutive ids
+    under one op_time, with its number of rows.
+    """
     data = DataFolder(spark, data_dir)
     return reconcile.unlogged_ranges(data.read("loaded_rows"), data.read("load_runs"))
 
 
 def infer_unlogged_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the id range and batch size of each unlogged load from the values that it stored."""
+    """Recover the id range and batch size of each unlogged load from the values that it stored.
+
+    With these the load can be entered in the log, so that its float columns can be audited too.
+    """
     data = DataFolder(spark, data_dir)
     return reconcile.infer_unlogged_batches(data.read("loaded_rows"), data.read("load_runs"))
 
 
 def compare_sent_stored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verify row by row that what was handed to the writer reached the target unchanged."""
+    """Verify row by row that what was handed to the writer reached the target unchanged.
+
+    A sent row's ``verdict`` is 'stored' if a row equals it in all nine columns, 'altered' if one
+    has just its id and op_time, 'other_load' if one has just its id, and else 'absent'.
+    """
     data = DataFolder(spark, data_dir)
     return reconcile.compare_sent_stored(data.read("sent_rows"), data.read("loaded_rows"))
 
 
 def duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids stored more than once, telling retried writes from racing loads."""
+    """The ids stored more than once, telling retried writes from racing loads.
+
+    The ``cause`` is 'retry' if all of an id's rows have one op_time, which ``dedupe_table``
+    repairs. Otherwise it is 'race', which ``reassign_colliding_ids`` repairs without losing rows.
+    """
     return id_checks.duplicate_ids(DataFolder(spark, data_dir).read("loaded_rows"))
 
 
 def id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of ids missing from a target that should be numbered from 1."""
+    """The stretches of ids missing from a target that should be numbered from 1.
+
+    Stops and deletions leave them, and loads never fill them. Each row is a maximal stretch below
+    the highest id, with both of its ends and its length.
+    """
     return id_checks.id_gaps(DataFolder(spark, data_dir).read("loaded_rows"))
 
 
 def collision_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the loads that are entangled through shared ids, so that they are repaired together."""
+    """Group the loads that are entangled through shared ids, so that they are repaired together.
+
+    Two loads are linked if they stored the same id, and a group follows links through chains of any
+    length. Each linked load gets its group's earliest op_time and its numbers of loads and rows.
+    """
     return id_checks.collision_groups(DataFolder(spark, data_dir).read("loaded_rows"))
 
 
 def row_rule_audit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Quarantine the rows that break the rules of the synthetic columns, and count the breaks."""
+    """Quarantine the rows that break the rules of the synthetic columns, and count the breaks.
+
+    The rows go whole to the table quarantined_rows, with their broken columns. The result counts
+    them per id, op_time and column. Floats are checked only where a logged run gives the batch
+    size.
+    """
     data = DataFolder(spark, data_dir, work_dir)
     quarantine = data.output_table("quarantined_rows", schema=row_rules.BROKEN_ROW_SCHEMA)
     quarantine.write(row_rules.broken_rows(data.read("loaded_rows"), data.read("load_runs")))
@@ -80,12 +132,20 @@ def row_rule_audit(spark: SparkSession, data_dir: str, work_dir: str | None = No
 
 
 def block_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint the target in blocks of 1,000 ids."""
+    """Fingerprint the target in blocks of 1,000 ids.
+
+    Two copies of a table can then be compared without moving their rows. A block's checksum depends
+    on all values of its rows, copies included, but not on their order.
+    """
     return checksums.block_checksums(DataFolder(spark, data_dir).read("loaded_rows"))
 
 
 def differing_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find by checksum the id blocks in which the target (ours) differs from the sent rows."""
+    """Find by checksum the id blocks in which the target (ours) differs from the sent rows.
+
+    The ``difference`` is 'one_sided', 'id_count', 'row_count' or 'contents'. Only these blocks need
+    a comparison of their rows.
+    """
     data = DataFolder(spark, data_dir)
     stored, sent = (checksums.block_checksums(data.read(t)) for t in ("loaded_rows", "sent_rows"))
     return checksums.differing_blocks(stored, sent)

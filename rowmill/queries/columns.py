@@ -16,21 +16,33 @@ ENRICH_TIME = datetime(2025, 1, 1, tzinfo=UTC)
 
 
 def enrich_keyed_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the six synthetic columns and the two audit columns to the orders, by their key."""
+    """Add the six synthetic columns and the two audit columns to the orders, by their key.
+
+    This gives any table with an integer key the test columns of a target. The key takes the place
+    of the id, also where it is zero or negative, and the table's own columns stay as they are.
+    """
     orders = spread(DataFolder(spark, data_dir).read("orders"), "o_orderkey")
     enriched = with_synthetic_values(orders, ENRICH_BATCH_SIZE, "o_orderkey")
     return with_audit_columns(enriched, "enrich", ENRICH_TIME)
 
 
 def portable_random_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each order a random number and text that any SQL engine can recompute from its key."""
+    """Give each order a random number and text that any SQL engine can recompute from its key.
+
+    They come from MD5 hashes instead of a seeded generator, so a copy in another system can be
+    verified there. Their distributions are those of the seeded columns.
+    """
     keys = spread(DataFolder(spark, data_dir).read("orders", "o_orderkey bigint"), "o_orderkey")
     enriched = with_synthetic_values(keys, ENRICH_BATCH_SIZE, "o_orderkey", "portable")
     return enriched.select("o_orderkey", "randomised", "random_string")
 
 
 def sized_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each part 200 random letters, its size padded with random marks, and a filler."""
+    """Give each part 200 random letters, its size padded with random marks, and a filler.
+
+    These are the text generators at other widths and alphabets, for rows of a wanted bulk. The
+    number of marks is 39 less the size, and never negative. A part always gets the same characters.
+    """
     parts = DataFolder(spark, data_dir).read("part", "p_partkey bigint, p_size int")
     key, size, width = F.col("p_partkey"), F.col("p_size"), 40
     return spread(parts, "p_partkey").select(
@@ -43,7 +55,11 @@ def sized_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clock_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the time of each event, taken as UTC, as epoch seconds and as a clock text."""
+    """Show the time of each event, taken as UTC, as epoch seconds and as a clock text.
+
+    The form is that of the run log, ``dd/MM/yyyy HH:mm:ss.ss`` with the seconds twice, whatever the
+    session's time zone.
+    """
     events = DataFolder(spark, data_dir).read("events", "event_id bigint, ts timestamp_ltz")
     return events.select(
         "event_id",

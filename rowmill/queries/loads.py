@@ -32,7 +32,14 @@ def incremental_load(
     batch_size: int | None = None,
     op_type: str = DEFAULT_OP_TYPE,
 ) -> DataFrame:
-    """Grow the target by one batch of synthetic rows, and report whether the counts tally."""
+    """Grow the target by one batch of synthetic rows, and report whether the counts tally.
+
+    The batch takes the ids from ``start_id``, the highest stored id plus 1, up to the exclusive
+    ``end_id``. Its default size is 1,000 rows plus half the target's. The one result row has the
+    counts before and after, their ``delta`` from the expected growth, and the run's clock texts. A
+    failed tally is reported. A missing target, a failed write or a target with rows but no ids
+    raises an error. The tally and 20 stored ids are also logged.
+    """
     target = DataFolder(spark, data_dir, work_dir).working_copy(table, dataset)
     return _load_report(target, batch_size, op_type)
 
@@ -63,13 +70,21 @@ def warehouse_connector_load(
 
 
 def next_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make the batch that the next load would append, without storing it."""
+    """Make the batch that the next load would append, without storing it.
+
+    This shows what a load will do, or hands its rows to another writer. All values but op_time
+    follow from a row's id and the batch size.
+    """
     state = table_state(DataFolder(spark, data_dir).read("loaded_rows"))
     return generate_batch(spark, state.next_id, _batch_size_for(state.row_count), DEFAULT_OP_TYPE)
 
 
 def load_from_empty(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Create a new target, load it twice and return it: ids begin at 1 and go on across loads."""
+    """Create a new target, load it twice and return it: ids begin at 1 and go on across loads.
+
+    Both loads have 100 rows plus a quarter as many as the large target, and are labelled 'first'
+    and 'second'.
+    """
     data = DataFolder(spark, data_dir, work_dir)
     batch_size = 100 + data.read("loaded_rows").count() // 4
     target = data.output_table("new_rows", schema=ROW_SCHEMA)
@@ -80,7 +95,11 @@ def load_from_empty(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
 
 def append_and_tally(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Append all sent rows unchanged, tally the counts and return the target as read back."""
+    """Append all sent rows unchanged, tally the counts and return the target as read back.
+
+    This is the load for batches that were made elsewhere. No key is checked and nothing is stamped
+    again, so copies and repeated ids stay. The tally is logged.
+    """
     data = DataFolder(spark, data_dir, work_dir)
     target = data.working_copy("loaded_rows")
     tally.append_and_tally(target, data.read("sent_rows").select(*ROW_COLUMNS))
@@ -88,7 +107,12 @@ def append_and_tally(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def fill_to_goal(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Load batch after batch until the target has grown by a third and 350 rows; tally each."""
+    """Load batch after batch until the target has grown by a third and 350 rows; tally each.
+
+    A batch has 100 rows plus an eighth of the target's first size, or fewer if that reaches the
+    goal. Each starts from the stored state, so a stop costs one batch at most. The result has a row
+    per batch.
+    """
     target = DataFolder(spark, data_dir, work_dir).working_copy("loaded_rows")
     size = target.read().count()
     tallies = load.fill_to_goal(target, size + 350 + size // 3, 100 + size // 8, DEFAULT_OP_TYPE)
@@ -129,7 +153,12 @@ def rerun_safe_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_staged_lines(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Store the staged lines that fit the schema, quarantine the rest and return every verdict."""
+    """Store the staged lines that fit the schema, quarantine the rest and return every verdict.
+
+    A line must have seven comma-separated fields, a 32-bit id and finite floats. Its verdict is
+    'ok', with the typed values, or the first fault: 'field_count', 'id_missing', 'id_malformed',
+    'id_overflow' or 'float_malformed'. The two tables together are tallied against the lines read.
+    """
     data = DataFolder(spark, data_dir, work_dir)
     target = data.output_table("ingested_rows", schema=ROW_SCHEMA)
     if not target.exists():

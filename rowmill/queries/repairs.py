@@ -12,7 +12,11 @@ from rowmill.sources.inputs import DataFolder
 def resume_stopped_loads(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Finish the runs that stopped midway, and return the rows appended for them."""
+    """Finish the runs that stopped midway, and return the rows appended for them.
+
+    A stopped run owes the ids that it claimed and no load has stored. Their rows are made with that
+    run's batch size, label and time. Stored rows are not touched.
+    """
     data = DataFolder(spark, data_dir, work_dir)
     target = data.working_copy("loaded_rows")
     return maintenance.resume_stopped_runs(target, data.read("load_runs")).changes
@@ -21,7 +25,11 @@ def resume_stopped_loads(
 def rollback_stopped_runs(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Remove what stopped runs left behind, and return the target afterwards."""
+    """Remove what stopped runs left behind, and return the target afterwards.
+
+    A row goes if a stopped run covers it and no finished run does. Rows that other loads stored
+    under the same ids stay.
+    """
     data = DataFolder(spark, data_dir, work_dir)
     target = data.working_copy("loaded_rows")
     maintenance.roll_back_stopped_runs(target, data.read("load_runs"))
@@ -29,14 +37,22 @@ def rollback_stopped_runs(
 
 
 def append_new_ids(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Append sent rows only where their id is not stored yet, and return those rows."""
+    """Append sent rows only where their id is not stored yet, and return those rows.
+
+    This makes it harmless to replay a delivery. Of several sent rows with a new id, the one with
+    the lowest send_id is taken.
+    """
     data = DataFolder(spark, data_dir, work_dir)
     target = data.working_copy("loaded_rows")
     return maintenance.append_new_ids(target, data.read("sent_rows")).changes
 
 
 def upsert_sent_rows(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Merge the sent rows in by id, and return the target with the origin of each row."""
+    """Merge the sent rows in by id, and return the target with the origin of each row.
+
+    An id's latest sent row is 'inserted' if the id is new, and has 'replaced' all stored rows of
+    that id if it is strictly later than they are. All other stored rows are 'kept'.
+    """
     data = DataFolder(spark, data_dir, work_dir)
     target = data.working_copy("loaded_rows")
     changes = maintenance.upsert(target, data.read("sent_rows")).changes
@@ -45,7 +61,11 @@ def upsert_sent_rows(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def dedupe_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Rewrite the target with one row per id, and return it with the rows each id lost."""
+    """Rewrite the target with one row per id, and return it with the rows each id lost.
+
+    The load that took the id first keeps it. Among its rows the smallest values win, so the choice
+    is the same every time.
+    """
     target = DataFolder(spark, data_dir, work_dir).working_copy("loaded_rows")
     losses = maintenance.deduplicate(target).changes
     return sieved_join(target.read(), losses, ["id"]).fillna({"rows_removed": 0})
@@ -54,7 +74,11 @@ def dedupe_table(spark: SparkSession, data_dir: str, work_dir: str | None = None
 def reassign_colliding_ids(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Keep the rows of racing loads by moving the later claims to fresh ids; return the moves."""
+    """Keep the rows of racing loads by moving the later claims to fresh ids; return the moves.
+
+    A claim is an id under one op_time, and the earliest keeps the id. The others, by op_time and
+    then id, take the ids after the highest. No row is dropped and no other value changes.
+    """
     target = DataFolder(spark, data_dir, work_dir).working_copy("loaded_rows")
     return maintenance.reassign_colliding_ids(target).changes
 
@@ -62,19 +86,31 @@ def reassign_colliding_ids(
 def assign_missing_ids(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Give rows without an id the next free ids of their target, and return those rows."""
+    """Give rows without an id the next free ids of their target, and return those rows.
+
+    This unblocks the targets that have only null ids. Rows take their ids in order of op_time and
+    then of their values, and each copy gets its own.
+    """
     targets = DataFolder(spark, data_dir, work_dir).working_copy("target_rows")
     return maintenance.assign_missing_ids(targets).changes
 
 
 def close_id_gaps(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Renumber every target from 1 to win back its unused ids; return the targets that changed."""
+    """Renumber every target from 1 to win back its unused ids; return the targets that changed.
+
+    Ids keep their order, rows that shared an id still do, and no other value changes. The result
+    has each target's old range of ids and its new highest id.
+    """
     targets = DataFolder(spark, data_dir, work_dir).working_copy("target_rows")
     return maintenance.close_id_gaps(targets).changes
 
 
 def regenerate_broken_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose a mended version of every logged row that breaks a rule of the synthetic columns."""
+    """Propose a mended version of every logged row that breaks a rule of the synthetic columns.
+
+    Only the ``broken_columns`` are made again, from the row's id and its run's batch size. Nothing
+    is stored.
+    """
     data = DataFolder(spark, data_dir)
     broken = row_rules.broken_rows(data.read("loaded_rows"), data.read("load_runs"))
     return row_rules.regenerate(broken).withColumn(

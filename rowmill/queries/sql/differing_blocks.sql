@@ -7,7 +7,8 @@ WITH both_sides AS (
 versions AS (
     SELECT id, sum(ours) AS ours, sum(theirs) AS theirs
     FROM both_sides
-    GROUP BY id, clustered, scattered, randomised, random_string, small_vc, padding, op_type, op_time
+    GROUP BY id, clustered, scattered, randomised, random_string, small_vc, padding,
+             op_type, op_time
 )
 SELECT (id - (id % 1000 + 1000) % 1000) // 1000 AS block_no,
        CASE WHEN sum(ours) = 0 OR sum(theirs) = 0 THEN 'one_sided'

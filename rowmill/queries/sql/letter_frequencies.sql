@@ -10,7 +10,8 @@ seen AS (
 ),
 grid AS (
     SELECT letter_pos, (SELECT count(*) FROM strings) AS n,
-           unnest(string_split('abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ', '')) AS letter
+           unnest(string_split('abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ', ''))
+               AS letter
     FROM range(1, 51) positions (letter_pos)
 )
 SELECT letter_pos::INT AS letter_pos, letter, coalesce(times, 0) AS observed,

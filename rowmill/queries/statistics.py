@@ -7,51 +7,90 @@ from rowmill.sources.inputs import DataFolder
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, distinct values, ranges and widths of the six synthetic columns."""
+    """Nulls, distinct values, ranges and widths of the six synthetic columns.
+
+    There is one row per column, and the counts are exact. The measures describe a float's finite
+    values or a text's lengths.
+    """
     return profile.column_profile(DataFolder(spark, data_dir).read("loaded_rows"))
 
 
 def column_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How closely each of the three float columns follows id order."""
+    """How closely each of the three float columns follows id order.
+
+    This decides how well a filter on a column can skip files that are laid out by id. Pearson's and
+    Spearman's correlations are both exact, over the rows where the column is finite.
+    """
     return profile.column_correlations(DataFolder(spark, data_dir).read("loaded_rows"))
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct ids and random values per load month and overall."""
+    """Estimate the distinct ids and random values per load month and overall.
+
+    Sketches make this one scan without a shuffle of the rows, at an error of about 1%. Row counts
+    are exact. The whole table is the month 'all'.
+    """
     return profile.approx_distinct_counts(DataFolder(spark, data_dir).read("loaded_rows"))
 
 
 def approx_column_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the percentiles of the float columns, to pick predicates of a known selectivity."""
+    """Estimate the percentiles of the float columns, to pick predicates of a known selectivity.
+
+    There is one row per column and percentile from 1 to 99. An estimate is one of the column's own
+    finite values.
+    """
     return profile.approx_column_quantiles(DataFolder(spark, data_dir).read("loaded_rows"))
 
 
 def spot_check_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a repeatable random sample of 20 ids from every load."""
+    """Draw a repeatable random sample of 20 ids from every load.
+
+    Spot checks then reach beyond a load's first rows. Each of its ids is equally likely however
+    often it is stored, and the picks do not depend on other loads.
+    """
     return profile.spot_check_sample(DataFolder(spark, data_dir).read("loaded_rows"))
 
 
 def string_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The random strings that are shared by different ids."""
+    """The random strings that are shared by different ids.
+
+    Fifty random letters never repeat by chance, so these are placeholders or reused randomness.
+    Each comes with its numbers of ids and rows and its range of ids.
+    """
     return randomness.string_collisions(DataFolder(spark, data_dir).read("loaded_rows"))
 
 
 def letter_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test that the random strings use all 52 letters evenly at every position."""
+    """Test that the random strings use all 52 letters evenly at every position.
+
+    Each of the 2,600 rows counts the distinct well-formed strings with one letter at one position.
+    Its ``z_score`` is the distance from an even share, in standard deviations.
+    """
     return randomness.letter_frequencies(DataFolder(spark, data_dir).read("loaded_rows"))
 
 
 def randomised_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test per batch size that the random numbers follow their intended distribution."""
+    """Test per batch size that the random numbers follow their intended distribution.
+
+    That is even over 0 to n - 1, but with double weight on 0. A ``chi_square`` far above n - 1
+    speaks against it. Rows that no logged run covers have no batch size and are left out.
+    """
     data = DataFolder(spark, data_dir)
     return randomness.randomised_fit(data.read("loaded_rows"), data.read("load_runs"))
 
 
 def load_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn how long a load takes from its batch size and executors, and predict held-out runs."""
+    """Learn how long a load takes from its batch size and executors, and predict held-out runs.
+
+    Every fifth run is held out. Its row has the measured and the predicted seconds, which shows how
+    far the model can be trusted in planning a load.
+    """
     return capacity.held_out_predictions(DataFolder(spark, data_dir).read("load_runs"))
 
 
 def peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most runs and executors that were busy at once each day, for sizing the cluster."""
+    """The most runs and executors that were busy at once each day, for sizing the cluster.
+
+    Runs that overlap in time are also the ones that can race for ids.
+    """
     return capacity.peak_demand(DataFolder(spark, data_dir).read("load_runs"))

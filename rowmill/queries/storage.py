@@ -21,22 +21,38 @@ STORAGE_FORMATS = ("parquet", "orc", "json", "csv")
 
 
 def table_state_sql(spark: SparkSession, data_dir: str, view: str = "load_target") -> DataFrame:
-    """Expose the target to SQL as a view, and ask it for its row count, highest id and next id."""
+    """Expose the target to SQL as a view, and ask it for its row count, highest id and next id.
+
+    The three come from one scan, so they describe the same state. An empty target's next id is 1.
+    The view stays available for the rest of the session.
+    """
     return state.state_of_view(DataFolder(spark, data_dir).read("loaded_rows"), view)
 
 
 def preview_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The target's 20 lowest ids."""
+    """The target's 20 lowest ids.
+
+    Unlike the first rows of a scan, they are the same every time. Each has its ``place`` from 1,
+    and a repeated id takes a place for each of its rows.
+    """
     return state.lowest_ids(DataFolder(spark, data_dir).read("loaded_rows"))
 
 
 def state_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The target's row count, distinct ids and highest id as of every load."""
+    """The target's row count, distinct ids and highest id as of every load.
+
+    A load is a distinct op_time, so no run log is needed. Its row has what the load added and the
+    totals up to and including it. An id counts for the earliest load that stored it.
+    """
     return state.state_history(DataFolder(spark, data_dir).read("loaded_rows"))
 
 
 def write_save_modes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each save mode does with the sent rows, to an existing target and to a missing one."""
+    """What each save mode does with the sent rows, to an existing target and to a missing one.
+
+    Each of the eight writes has a target of its own. Its row says whether it was 'written',
+    'skipped' or 'refused' with an error, and has the target's state as read back.
+    """
     data = DataFolder(spark, data_dir)
     stored, batch = data.read("loaded_rows"), data.read("sent_rows").select(*ROW_COLUMNS)
 
@@ -88,7 +104,11 @@ def copy_table_formats(
 
 
 def compact_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Rewrite the target into few files, one folder per load month, and describe each month."""
+    """Rewrite the target into few files, one folder per load month, and describe each month.
+
+    Many small appends leave many small files, which are slow to scan. The new table has exactly the
+    same rows and is tallied against the old one. A rerun replaces it.
+    """
     data = DataFolder(spark, data_dir, work_dir)
     output = monthly_table(spark, data.work_dir, DEFAULT_DATASET, "monthly_rows")
     compact(data.read("loaded_rows"), output)

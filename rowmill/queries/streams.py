@@ -20,7 +20,11 @@ from rowmill.streaming.requests import RequestLoader
 def stream_load_requests(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Serve load requests as they arrive, each exactly once, and return the ids that each got."""
+    """Serve load requests as they arrive, each exactly once, and return the ids that each got.
+
+    A request's batch takes the next ids of its target and carries its label. A request that comes
+    again is recognised, however late. ``final_max_id`` is read back from the target.
+    """
     data = DataFolder(spark, data_dir, work_dir)
     catalog, targets = data.read("target_tables"), data.working_copy("target_rows")
     job = RequestLoader(data.stream("load_requests"), catalog, targets, data.work_dir)
@@ -34,7 +38,11 @@ def stream_load_requests(
 def stream_append_once(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Append delivered rows, dropping resends and rows already stored, and return the new ones."""
+    """Append delivered rows, dropping resends and rows already stored, and return the new ones.
+
+    A row counts as stored if one equals it in all nine columns. The same id with other values is
+    another row.
+    """
     data = DataFolder(spark, data_dir, work_dir)
     target = data.working_copy("loaded_rows")
     OnceAppender(data.stream("sent_rows"), target, data.work_dir).catch_up()
@@ -44,7 +52,10 @@ def stream_append_once(
 def stream_target_states(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Keep every target's row count, highest id and next id current as rows land."""
+    """Keep every target's row count, highest id and next id current as rows land.
+
+    The states are kept in a table, so a load can look up its start instead of scanning the target.
+    """
     data = DataFolder(spark, data_dir, work_dir)
     monitor = target_state_monitor(data.stream("target_rows"), data.work_dir)
     monitor.catch_up(partitions_for(data.read("target_rows")))
@@ -52,7 +63,11 @@ def stream_target_states(
 
 
 def stream_run_tally(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Tally each run while its rows are delivered, showing how many ids it still awaits."""
+    """Tally each run while its rows are delivered, showing how many ids it still awaits.
+
+    Resends add to ``rows_seen`` but not to ``ids_seen``, so a run is complete exactly when
+    ``ids_awaited`` is 0. Rows that fit no logged run are left out.
+    """
     data = DataFolder(spark, data_dir, work_dir)
     monitor = RunTallyMonitor(data.stream("sent_rows"), data.read("load_runs"), data.work_dir)
     monitor.catch_up()
@@ -62,7 +77,11 @@ def stream_run_tally(spark: SparkSession, data_dir: str, work_dir: str | None =
 def stream_hourly_volume(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Count the rows delivered per load hour and label, and those that arrive late."""
+    """Count the rows delivered per load hour and label, and those that arrive late.
+
+    A row is late if it arrived more than an hour after its op_time. It still counts in the UTC hour
+    of that op_time.
+    """
     data = DataFolder(spark, data_dir, work_dir)
     monitor = hourly_volume_monitor(data.stream("sent_rows"), data.work_dir)
     monitor.catch_up(partitions_for(data.read("sent_rows")))

@@ -10,20 +10,32 @@ from rowmill.sources.inputs import DataFolder
 
 
 def target_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every catalogued target's row count and highest id, and where its next load would start."""
+    """Every catalogued target's row count and highest id, and where its next load would start.
+
+    Its ``readiness`` is 'ready', 'empty' (it starts at 1) or 'no_ids'. The last has rows but only
+    null ids, and cannot be loaded until ``assign_missing_ids`` has run.
+    """
     data = DataFolder(spark, data_dir)
     return state.target_states(data.read("target_tables"), data.read("target_rows"))
 
 
 def allocate_id_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every queued load its own range of ids in advance, or the reason why it gets none."""
+    """Give every queued load its own range of ids in advance, or the reason why it gets none.
+
+    Loads that hold their ranges can run at once without colliding. A target serves its requests by
+    time, then by request_id; copies of a request count once. The ``verdict`` is 'allocated', or
+    else 'no_target', 'no_ids', 'no_size' or, for a size below 1, 'nothing'.
+    """
     requests = DataFolder(spark, data_dir).read("load_requests")
     allocations = allocation.allocate_ranges(requests, target_states(spark, data_dir))
     return allocations.select("request_id", "target_id", "verdict", "start_id", "end_id")
 
 
 def requested_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make the rows of all queued loads, each with its own target, batch size and label."""
+    """Make the rows of all queued loads, each with its own target, batch size and label.
+
+    There is one row for every id that ``allocate_id_ranges`` hands out. Nothing is stored.
+    """
     requests = DataFolder(spark, data_dir).read("load_requests")
     allocations = allocation.allocate_ranges(requests, target_states(spark, data_dir))
     return allocation.allocated_rows(allocations.withColumn("op_time", F.lit(utc_now())))
@@ -32,7 +44,11 @@ def requested_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_requested_targets(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Run the whole queue on a working copy of the targets, and tally each target."""
+    """Run the whole queue on a working copy of the targets, and tally each target.
+
+    All batches go into one append. Requests for missing or blocked targets are reported in the
+    table refused_requests. A target tallies if it grew by the sum of all sizes asked of it.
+    """
     data = DataFolder(spark, data_dir, work_dir)
     return run_queue(
         data.read("target_tables"),
@@ -43,17 +59,30 @@ def load_requested_targets(
 
 
 def id_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Warn which targets will outgrow a 32-bit id or exact floats once their queue has run."""
+    """Warn which targets will outgrow a 32-bit id or exact floats once their queue has run.
+
+    ``ids_left`` is negative for a target that will overflow, and ``first_overflow_request`` is the
+    request at which it does. ``floats_inexact`` marks those in which scattered will no longer tell
+    all ids apart. Targets that cannot be loaded are left out.
+    """
     requests = DataFolder(spark, data_dir).read("load_requests")
     return allocation.id_headroom(requests, target_states(spark, data_dir))
 
 
 def target_id_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that each target's ids run from 1 without gaps, repeats or nulls."""
+    """Check that each target's ids run from 1 without gaps, repeats or nulls.
+
+    There is one row for every target that has rows, ``catalogued`` or not. It counts each kind of
+    fault, and ``intact`` says that there is none.
+    """
     data = DataFolder(spark, data_dir)
     return id_checks.target_id_health(data.read("target_tables"), data.read("target_rows"))
 
 
 def growth_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit each target's growth, and forecast its size 30 days after its last load."""
+    """Fit each target's growth, and forecast its size 30 days after its last load.
+
+    The fit is a least-squares line through the target's size on each UTC day that it was loaded. A
+    target loaded on fewer than two days gets no forecast.
+    """
     return capacity.growth_forecast(DataFolder(spark, data_dir).read("target_rows"))

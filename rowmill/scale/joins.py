@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from rowmill.scale.sizing import fits_broadcast, shuffle_partitions
 
@@ -30,7 +31,7 @@ def lookup_join(
     with the rows of hot keys dealt out over all tasks. The result is the same either way.
 
     Args:
-        keys: Columns that both sides have, with the same types.
+        keys: Columns that both sides have, with the same types. Integers may differ in width.
         how: inner, left, left_semi or left_anti.
         condition: What a pair must meet beyond equal keys.
         lookup_bytes: The size of a lookup made by an explode, which Spark underestimates.
@@ -41,7 +42,7 @@ def lookup_join(
     if lookup_bytes is not None:
         lookup = lookup.hint("merge")
 
-    key_hash = F.xxhash64(*keys)
+    key_hash = _key_hash(rows.select(*keys))
     probe = rows if probe is None else probe
     hot_hashes = [] if fits_broadcast(probe) else _hot_values(probe, key_hash)
     if not hot_hashes:
@@ -66,6 +67,15 @@ def _join(
     return joined.drop(*renamed.values())
 
 
+def _key_hash(keys: DataFrame) -> Column:
+    """A hash of all columns. Integers are widened, as equal ones of two widths hash differently."""
+    parts = (
+        F.col(key.name).cast("bigint") if isinstance(key.dataType, IntegralType) else key.name
+        for key in keys.schema
+    )
+    return F.xxhash64(*parts)
+
+
 def _hot_values(rows: DataFrame, value: Column) -> list[int]:
     """The most frequent values in a probe. They decide where rows are joined, never which are."""
     probed = rows.select(value.alias("value")).sample(PROBE_FRACTION, seed=0)

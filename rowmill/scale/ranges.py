@@ -44,7 +44,7 @@ def with_range(rows: DataFrame) -> DataFrame:
 
 def block_of(row_id: str, bits: int = BLOCK_BITS) -> Column:
     """The number of the block that an id lies in."""
-    return F.shiftright(row_id, bits)
+    return F.expr(f"bigint({row_id}) >> {bits}")
 
 
 def roomy_block_bits(ranges: DataFrame, volume: RangeVolume, by: Sequence[str] = ()) -> int:

@@ -32,12 +32,12 @@ class Sieved(NamedTuple):
 def sieve(rows: DataFrame, ids: DataFrame) -> Sieved:
     """Split the rows into those that may have one of the ids, and those that certainly do not.
 
-    Both frames have a bigint ``id``. The split is finest if ``ids`` is a scan, whose size is known.
+    Both frames have an ``id``. The split is finest if ``ids`` is a scan, whose size is known.
     """
     id_count = estimated_bytes(ids.select("id")) // STORED_BYTES_PER_ID
     shift = min((id_count // (SIEVE_WORDS * MARKS_PER_WORD)).bit_length(), 32)
-    word = F.expr(f"pmod(id >> {shift + 6}, {SIEVE_WORDS}) AS _word")
-    bit = f"int((id >> {shift}) & 63)"
+    word = F.expr(f"pmod(bigint(id) >> {shift + 6}, {SIEVE_WORDS}) AS _word")
+    bit = f"int((bigint(id) >> {shift}) & 63)"
 
     bitmap = ids.groupBy(word).agg(F.expr(f"bit_or(1L << {bit}) AS _marks"))
     marked = rows.select("*", word).join(F.broadcast(bitmap), "_word", "left")

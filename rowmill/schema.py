@@ -11,21 +11,26 @@ ROW_SCHEMA = (
 )
 
 TABLE_SCHEMAS = {
-    # One large target, the log of the runs against it, and the rows handed to its writer.
+    # One large target. Its id, op_type and op_time are never null; a load is one op_time.
     "loaded_rows": ROW_SCHEMA,
+    # The log of the runs against it, one row per run_id. A run claims num_rows ids from start_id
+    # and stamps its rows with op_time. One that stopped midway has no finished_text.
     "load_runs": (
         "run_id bigint, start_id bigint, num_rows int, op_type string, op_time timestamp, "
         "rows_before bigint, rows_after bigint, executors int, "
         "started_text string, finished_text string, elapsed_seconds double"
     ),
+    # The rows handed to its writer, one per send_id, and when they got there.
     "sent_rows": f"send_id bigint, {ROW_SCHEMA}, arrived_at timestamp",
-    # Lines of untyped batch files waiting to be ingested.
+    # Lines of untyped batch files: a row's id and six values, joined by commas without quoting.
     "staged_lines": "line_id bigint, file_name string, line_no int, raw_line string",
-    # Many smaller targets: their catalog, their rows and their queue of loads.
+    # The catalog of many smaller targets, one row per target_id.
     "target_tables": (
         "target_id bigint, dataset_name string, table_name string, created_at timestamp"
     ),
+    # Their rows. Each target counts its own ids, and only target_id is never null.
     "target_rows": f"target_id bigint, {ROW_SCHEMA}",
+    # Their queue of loads. A request that is delivered again is an exact copy.
     "load_requests": (
         "request_id bigint, target_id bigint, num_rows int, op_type string, requested_at timestamp"
     ),

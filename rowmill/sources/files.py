@@ -43,6 +43,8 @@ class FileTable(Table):
     """The plain folder ``root/dataset/name``, in any file format that Spark has.
 
     Values survive unchanged in Parquet, ORC, JSON and CSV. The last two need a declared ``schema``.
+    ORC has one exception: it reads a time within the last second of 1969 as a second later.
+
     Contents that are replaced are never deleted: they stay beside the table, in a folder
     ``name.replaced-<time>``, until their owner removes them.
     """

@@ -5,14 +5,17 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from rowmill.errors import TallyError, WriteFailedError
+from rowmill import FileTable
+from rowmill.errors import IdOverflowError, TallyError, WriteFailedError
 from rowmill.operators import repair
 from rowmill.plans import maintenance
 from rowmill.plans.compaction import compact, month_summary, monthly_table
 from rowmill.plans.tally import rewrite_and_tally
 from rowmill.queries import repairs, storage
+from rowmill.schema import ROW_SCHEMA
 from rowmill.sources.inputs import DataFolder
-from tests.building import at, failing, row, rows_frame
+from rowmill.sources.records import from_records
+from tests.building import at, failing, row, rows_frame, run, runs_frame
 from tests.comparing import assert_same, records
 
 JOBS = [
@@ -38,12 +41,13 @@ def test_a_repair_tallies_and_a_second_pass_changes_nothing(spark, odd_dir, job,
     assert first.tally.tallied
     assert first.changes.count() > 0
     assert spark.read.parquet(target.folder.path).dtypes == data.read(name).dtypes
-    repaired = target.read().toArrow()
+    repaired, files = target.read().toArrow(), set(target.read().inputFiles())
 
     second = job(target, *others)
     assert second.tally.tallied
     assert second.changes.count() == 0
     assert_same(target.read(), repaired)
+    assert files <= set(target.read().inputFiles())
 
 
 @pytest.mark.usefixtures("either_size")
@@ -66,6 +70,25 @@ def test_reassigning_changes_only_the_ids_of_later_claims(spark, target):
     assert records(target.read()) == [row(1), row(4, at(2)), *moved]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_repairs_keep_upper_case_names_and_32_bit_ids(spark, tmp_path):
+    schema = ROW_SCHEMA.replace("bigint", "int").upper()
+    table = FileTable(spark, str(tmp_path), "test", "narrow")
+    table.write(from_records(spark, [row(1), row(1, at(1)), row(2, at(2))] * 20, schema))
+    layout = table.read().dtypes
+
+    stopped = runs_frame(spark, [run(1, 2, 5, at(2), finished_text=None)])
+    maintenance.roll_back_stopped_runs(table, stopped)
+    maintenance.reassign_colliding_ids(table)
+    maintenance.deduplicate(table)
+    assert table.read().dtypes == layout
+    assert records(table.read()) == [row(1), row(1, at(1), id=2)]
+
+    table.write(from_records(spark, [row(2**31 - 1), row(1, at(3))], schema))
+    with pytest.raises(IdOverflowError):
+        maintenance.reassign_colliding_ids(table)
+
+
 def test_rows_without_an_id_are_no_duplicates_of_each_other(spark, target):
     nameless = row(2, id=None)
     target.write(rows_frame(spark, [row(1), row(1), nameless, nameless]))

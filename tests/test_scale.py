@@ -36,6 +36,13 @@ def test_lookup_join_equals_a_plain_join(spark, how):
     assert records(lookup_join(rows, lookup, ["key"], how)) == expected
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_hot_key_matches_across_integer_widths(spark):
+    rows = spark.range(90, numPartitions=5).selectExpr("int(id % 2) AS key")
+    lookup = spark.range(2).selectExpr("id AS key")
+    assert lookup_join(rows, lookup, ["key"], "inner").count() == 90
+
+
 def test_lookup_join_deals_out_the_copies_of_a_hot_key(spark):
     rows = spark.range(120_000, numPartitions=16).selectExpr("if(id % 2 = 0, 0, id) AS key")
     lookup = spark.range(120_000).selectExpr("id AS key", "id AS value")

@@ -37,6 +37,7 @@ ROWS_FROM_EMPTY_TABLES = {
     "next_batch": 1000,
     "load_from_empty": 200,
     "approx_distinct_counts": 1,
+    "audit_summary": 6,
 }
 
 
