@@ -10,8 +10,10 @@ from rowmill.functions.numbers import is_finite
 from rowmill.scale.id_sets import count_ids, pack_ids, unpack_ids
 from rowmill.scale.joins import lookup_join
 from rowmill.scale.running import totals_before
+from rowmill.scale.sizing import task_count
 from rowmill.schema import FLOAT_COLUMNS, TEXT_COLUMNS, VALUE_COLUMNS
 from rowmill.sources.records import from_records
+from rowmill.sources.scratch import materialize_measured
 
 # Sketches of 2**15 registers have a standard error of about 0.6%.
 SKETCH_BITS = 15
@@ -120,13 +122,15 @@ def approx_column_quantiles(rows: DataFrame) -> DataFrame:
 
 def spot_check_sample(rows: DataFrame, picks: int = PICKS_PER_LOAD, seed: int = 0) -> DataFrame:
     """A repeatable, even sample of each load's distinct ids: those with the lowest hashes."""
-    words = pack_ids(rows, ["op_time"])
+    words, id_count = materialize_measured(pack_ids(rows, ["op_time"]), count_ids())
+    # Spark would size the tasks by the few bytes of the words, not by the ids in them.
+    shares = words.repartition(task_count(rows.sparkSession, id_count, fewest=1), "op_time", "word")
     load = Window.partitionBy("op_time")
     # Spark applies the limit on the rank in every task before it shuffles, so even the largest load
     # reaches its window as a few rows per task.
     luck = F.row_number().over(load.orderBy(F.xxhash64(F.lit(seed), "op_time", "id"), "id"))
     return (
-        unpack_ids(words)
+        unpack_ids(shares)
         .withColumn("luck", luck)
         .where(F.col("luck") <= picks)
         .withColumn("place", F.row_number().over(load.orderBy("id")))

@@ -42,6 +42,9 @@ def sieve(rows: DataFrame, ids: DataFrame) -> Sieved:
     bitmap = ids.groupBy(word).agg(F.expr(f"bit_or(1L << {bit}) AS _marks"))
     marked = rows.select("*", word).join(F.broadcast(bitmap), "_word", "left")
     is_near = F.expr(f"getbit(_marks, {bit}) <=> 1")
+    if not fits_broadcast(rows):
+        # Bounds reach the scan of the near rows, which then skips the files outside them.
+        is_near &= F.col("id").between(*ids.agg(F.min("id"), F.max("id")).first())
     return Sieved(*(marked.where(part).select(rows.columns) for part in (is_near, ~is_near)))
 
 
@@ -52,6 +55,6 @@ def sieved_join(
     if fits_broadcast(lookup):
         return lookup_join(rows, lookup, keys, how)
     near, far = sieve(rows, lookup)
-    joined = lookup_join(near, lookup, keys, how, probe=rows)
+    joined = lookup_join(near, lookup, keys, how)
     keeps_unmatched = how in ("left", "left_anti")
     return joined.unionByName(far, allowMissingColumns=True) if keeps_unmatched else joined

@@ -1,7 +1,6 @@
 """Appending a stream of delivered rows, each distinct row exactly once."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rowmill.operators.repair import unstored_rows
 from rowmill.plans.tally import conform
@@ -15,6 +14,7 @@ class OnceAppender(FeedJob):
 
     The target itself is the memory of what was seen. So there is no state to grow or expire, a
     resend is recognised however late it comes, and a repeated batch adds only what it still lacks.
+    Of a large target, a batch reads only the files that lie within its own range of ids.
     """
 
     def __init__(self, sent: DataFrame, target: Table, work_dir: str):
@@ -22,9 +22,5 @@ class OnceAppender(FeedJob):
         self._target = target
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        # The bounds reach the scan, which then skips the files that lie outside the delivery.
-        lowest, highest = batch.agg(F.min("id"), F.max("id")).first()
-        if lowest is None:
-            return
-        nearby = self._target.read().where(F.col("id").between(lowest, highest))
-        self._target.write(conform(unstored_rows(batch, nearby), nearby.schema))
+        stored = self._target.read()
+        self._target.write(conform(unstored_rows(batch, stored), stored.schema))

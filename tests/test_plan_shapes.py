@@ -3,10 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from rowmill import generate_batch
 from rowmill.operators.coverage import RunCoverage
+from rowmill.operators.profile import spot_check_sample
 from rowmill.queries import audits, statistics, storage
+from rowmill.scale.sieve import sieve
+from rowmill.sources.inputs import DataFolder
 from tests.building import at, row, rows_frame, run, runs_frame
 
 LONG_RUNS = [run(number, number * 2**31, 2**31 - 1, at()) for number in range(9)]
@@ -44,6 +48,17 @@ def test_a_sample_is_cut_down_before_its_shuffle(spark, sample_dir, plan_of):
     assert re.search(r"WindowGroupLimit .*20, Partial", plan)
 
 
+def test_the_ids_of_one_load_are_sampled_by_many_tasks(spark, plan_of):
+    rows = spark.range(200_000).withColumn("op_time", F.lit(at()))
+    assert re.search(r"word#\w+, 8\), REPARTITION_BY_NUM", plan_of(spot_check_sample(rows)))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_scan_for_rows_near_a_change_can_skip_files(spark, sample_dir, plan_of):
+    near = sieve(DataFolder(spark, sample_dir).read("loaded_rows"), spark.range(40, 51)).near
+    assert "GreaterThanOrEqual(id,40), LessThanOrEqual(id,50)" in plan_of(near)
+
+
 def test_monthly_and_overall_estimates_share_one_scan(spark, sample_dir, plan_of):
     estimates = statistics.approx_distinct_counts(spark, sample_dir)
     estimates.collect()

@@ -17,12 +17,13 @@ def any_bitmap(request, monkeypatch):
     monkeypatch.setattr(sieving, "SIEVE_WORDS", request.param)
 
 
-@pytest.mark.usefixtures("any_bitmap")
-def test_every_row_is_in_one_part_and_every_match_is_near(spark):
-    rows, ids = (from_records(spark, zip(each), "id bigint") for each in (STORED, CHANGED))
+@pytest.mark.usefixtures("either_size", "any_bitmap")
+@pytest.mark.parametrize("changed", [CHANGED, [None, 5, 70], [None]])
+def test_every_row_is_in_one_part_and_every_match_is_near(spark, changed):
+    rows, ids = (from_records(spark, zip(each), "id bigint") for each in (STORED, changed))
     near, far = map(records, sieve(rows, ids))
     assert in_order(near + far) == in_order(zip(STORED))
-    assert set(far) & set(zip(CHANGED)) == {(None,)}
+    assert set(far) & set(zip(changed)) == {(None,)}
 
 
 def test_a_stretch_of_far_more_ids_than_bits_is_still_singled_out(spark, monkeypatch):
