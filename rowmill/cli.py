@@ -21,6 +21,7 @@ from rowmill.schema import ROW_SCHEMA
 from rowmill.session import build_session
 from rowmill.settings import Settings
 from rowmill.sources.files import WorkingCopy, scratch_table
+from rowmill.sources.inputs import DataFolder
 from rowmill.sources.run_log import RUN_LOG_SCHEMA, RunLog
 from rowmill.sources.staging import read_staged_lines
 from rowmill.sources.table import Table
@@ -104,6 +105,14 @@ def _ingest(arguments: Namespace) -> int:
     return _report(ingest_lines(lines, job.target, quarantine, str(job.settings.load.op_type)))
 
 
+def _merge(arguments: Namespace) -> int:
+    """Merge sent rows in by id: add the new ids, and let later rows replace stored ones."""
+    job = _Job(arguments)
+    merge = maintenance.append_new_ids if arguments.new_ids_only else maintenance.upsert
+    sent = DataFolder(job.spark, arguments.data_dir).read("sent_rows")
+    return _report(merge(job.target, sent).tally)
+
+
 def _audit(arguments: Namespace) -> int:
     """Check the target's ids and values, and its rows against the log of its loads."""
     job = _Job(arguments)
@@ -191,6 +200,10 @@ def _parser() -> argparse.ArgumentParser:
     manner.add_argument("--goal", type=int, help="repeat until the target has this many rows")
     manner.add_argument("--token", help="land the batch once, however often this is run")
 
+    merge = command("merge", _merge, on_target)
+    merge.add_argument("data_dir", help="a folder that holds sent_rows.parquet")
+    merge.add_argument("--new-ids-only", action="store_true", help="replace no stored row")
+
     command("ingest", _ingest, on_target).add_argument("folder", help="where the batch files are")
     command("audit", _audit, on_target)
     command("resume", _resume, on_target)

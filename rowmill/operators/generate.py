@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowmill.errors import SettingsError
 from rowmill.functions import synthetic
 from rowmill.functions.clock import utc_now
 from rowmill.functions.portable import portable_draws
@@ -15,6 +16,12 @@ from rowmill.scale.sizing import task_count
 RANDOM_SOURCES = {"seeded": seeded_draws, "portable": portable_draws}
 
 
+def check_randomness(name: str) -> None:
+    """Raise unless the name is that of a source of random values."""
+    if name not in RANDOM_SOURCES:
+        raise SettingsError(f"randomness must be one of {', '.join(RANDOM_SOURCES)}, not {name!r}")
+
+
 def with_synthetic_values(
     rows: DataFrame, batch_size: Column | int, key: str = "id", randomness: str = "seeded"
 ) -> DataFrame:
@@ -24,7 +31,8 @@ def with_synthetic_values(
     values that depend on it.
     """
     if isinstance(batch_size, int) and batch_size <= 0:
-        raise ValueError(f"the batch size must be positive, not {batch_size}")
+        raise SettingsError(f"the batch size must be positive, not {batch_size}")
+    check_randomness(randomness)
     row_id, size = F.col(key).cast("bigint"), F.lit(batch_size)
     draws = RANDOM_SOURCES[randomness](F.zeroifnull(row_id), F.greatest(size, F.lit(1)))
     drawn = row_id.isNotNull() & size.isNotNull()

@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 
 from rowmill.errors import ClaimConflictError, SettingsError
 from rowmill.functions.clock import utc_now
-from rowmill.operators.generate import generate_batch, with_audit_columns, with_synthetic_values
+from rowmill.operators.generate import (
+    check_randomness,
+    generate_batch,
+    with_audit_columns,
+    with_synthetic_values,
+)
 from rowmill.operators.state import table_state
 from rowmill.plans.tally import Tally, check_ids_fit, conform
 from rowmill.scale.id_sets import count_ids, pack_ids, unstored_ids
@@ -71,6 +76,7 @@ class ResumableLoader:
         """The token's claim, entered now if it has none. Other tokens' ids are skipped."""
         if batch_size <= 0:
             raise SettingsError(f"the batch size must be positive, not {batch_size}")
+        check_randomness(randomness)
         claim, first_unclaimed = self._look_up(token)
         batch = (batch_size, op_type, randomness)
         if claim is None:

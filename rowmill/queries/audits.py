@@ -127,7 +127,8 @@ def row_rule_audit(spark: SparkSession, data_dir: str, work_dir: str | None = No
     """
     data = DataFolder(spark, data_dir, work_dir)
     quarantine = data.output_table("quarantined_rows", schema=row_rules.BROKEN_ROW_SCHEMA)
-    quarantine.write(row_rules.broken_rows(data.read("loaded_rows"), data.read("load_runs")))
+    broken = row_rules.broken_rows(data.read("loaded_rows"), data.read("load_runs"))
+    quarantine.write(broken, "overwrite")
     return row_rules.count_violations(quarantine.read())
 
 

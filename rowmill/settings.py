@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from rowmill.errors import SettingsError
-from rowmill.operators.generate import RANDOM_SOURCES
+from rowmill.operators.generate import check_randomness
 from rowmill.schema import ROW_SCHEMA
 from rowmill.sources.files import FileTable
 from rowmill.sources.table import Table
@@ -77,8 +77,7 @@ class LoadSettings:
     def __post_init__(self) -> None:
         if type(self.rows) is not int:
             raise SettingsError("load.rows must be a whole number")
-        if self.randomness not in RANDOM_SOURCES:
-            raise SettingsError(f"load.randomness must be one of {', '.join(RANDOM_SOURCES)}")
+        check_randomness(self.randomness)
 
 
 @dataclass(frozen=True)

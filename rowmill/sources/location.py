@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -18,8 +19,6 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._files = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
@@ -54,6 +53,16 @@ class Location:
         yield folder
         self._files.delete(folder._hadoop_path, True)
 
+    @cached_property
+    def _hadoop_path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _files(self):
+        """The file system, opened with the session's settings as Spark's readers open it."""
+        settings = self.spark._jsparkSession.sessionState().newHadoopConf()
+        return self._hadoop_path.getFileSystem(settings)
+
     def _new_folder(self, prefix: str) -> Location:
         folder = self / f"{prefix}-{uuid.uuid4().hex}"
         self._files.mkdirs(folder._hadoop_path)

@@ -9,7 +9,8 @@ from rowmill.cli import main
 from rowmill.errors import SettingsError
 from rowmill.queries import all_queries
 from rowmill.settings import Settings, TargetSettings
-from tests.building import stopped_while_writing
+from tests import odd_tables
+from tests.building import at, row, stopped_while_writing
 
 EXAMPLES = Path(__file__).parents[1] / "examples"
 TARGET = '[target]\ndataset = "test"\ntable = "rows"\n'
@@ -55,6 +56,16 @@ def test_ingesting_and_repairing(rowmill, tmp_path):
     assert "2 rows, highest id 2" in rowmill("state")[1]
 
 
+def test_merging_sent_rows(spark, rowmill, tmp_path):
+    rowmill("create")
+    sent = [(1, *row(7, at(1), op_type="first"), None), (2, *row(7, at(2), op_type="later"), None)]
+    odd_tables.write_file(tmp_path, "sent_rows", sent)
+    for options, label in ((["--new-ids-only"], "first"), ([], "later")):
+        assert rowmill("merge", str(tmp_path), *options)[0] == 0
+        stored = spark.read.parquet(str(tmp_path / "test" / "rows")).collect()
+        assert [each.op_type for each in stored] == [label]
+
+
 @pytest.mark.parametrize(("remedy", "rows_left"), [("resume", 4), ("rollback", 0)])
 def test_a_stopped_load_fails_the_audit_until_it_is_put_right(rowmill, remedy, rows_left):
     rowmill("create")
@@ -86,6 +97,7 @@ def test_a_work_folder_carries_a_target_from_one_query_to_the_next(spark, empty_
 def test_each_kind_of_target_can_be_opened(spark):
     assert isinstance(Settings.from_file(EXAMPLES / "files.toml").target.open(spark), FileTable)
     assert isinstance(TargetSettings("test", "rows", "catalog").open(spark), CatalogTable)
+    assert Settings.from_file(EXAMPLES / "catalog.toml").target.kind == "catalog"
 
 
 def test_yaml_settings(spark):

@@ -106,6 +106,15 @@ def test_any_text_and_time_survives_every_format(spark, tmp_path, storage_format
     assert_same(table.read(), rows_frame(spark, rows).toArrow())
 
 
+def test_a_file_system_that_only_the_session_knows_is_used(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.made-up.link./tables", tmp_path.as_uri())
+    table = FileTable(session, "viewfs://made-up/tables", "test", "rows")
+    table.write(rows_frame(session, OLD))
+    assert records(spark.read.parquet(str(tmp_path / "test" / "rows"))) == OLD
+    assert records(table.read()) == OLD
+
+
 def test_missing_tables_are_named(spark, target, tmp_path):
     with pytest.raises(MissingTableError, match="test.rows"):
         target.read()

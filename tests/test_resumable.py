@@ -3,7 +3,7 @@
 import pytest
 
 from rowmill import FileTable, ResumableLoader, run_load
-from rowmill.errors import ClaimConflictError
+from rowmill.errors import ClaimConflictError, SettingsError
 from tests.building import row, rows_frame
 from tests.comparing import records
 
@@ -53,6 +53,13 @@ def test_a_token_cannot_be_reused_for_another_batch(restart):
         restart().load("a", 4, "insert")
 
 
+@pytest.mark.parametrize(("size", "randomness"), [(0, "seeded"), (3, "dice")])
+def test_a_batch_that_cannot_be_made_does_not_use_up_its_token(restart, size, randomness):
+    with pytest.raises(SettingsError):
+        restart().load("a", size, "insert", randomness)
+    assert not restart().journal.exists()
+
+
 def test_a_claim_overrun_by_a_plain_load_is_refused(target, restart):
     restart().claim("a", 3, "insert")
     run_load(target, 2, "insert")

@@ -3,7 +3,7 @@
 from math import nan
 
 from rowmill.operators.row_rules import broken_rows, regenerate
-from rowmill.queries import repairs
+from rowmill.queries import audits, repairs
 from rowmill.schema import ROW_COLUMNS
 from rowmill.sources.inputs import DataFolder
 from rowmill.sources.scratch import materialize
@@ -33,6 +33,12 @@ def test_only_the_broken_values_of_logged_rows_are_made_again(spark):
     assert records(regenerate(broken).select(*ROW_COLUMNS)) == [row(2, random_string="A" * 50)]
 
 
+def test_a_repeated_audit_replaces_its_quarantine(spark, odd_dir, tmp_path):
+    violations = records(audits.row_rule_audit(spark, odd_dir, str(tmp_path)))
+    assert violations
+    assert records(audits.row_rule_audit(spark, odd_dir, str(tmp_path))) == violations
+
+
 def test_mended_rows_pass_the_audit(spark, odd_dir):
     data = DataFolder(spark, odd_dir)
     broken = broken_rows(data.read("loaded_rows"), data.read("load_runs"))
