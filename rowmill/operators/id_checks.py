@@ -7,14 +7,15 @@ from rowmill.operators.state import FIRST_ID
 from rowmill.scale.components import connected_components
 from rowmill.scale.id_sets import count_ids, gaps_between, pack_ids
 from rowmill.scale.joins import lookup_join
-from rowmill.scale.sieve import sieve, sieved_join
+from rowmill.scale.sieve import sieve, sieve_repeats, sieved_join
 from rowmill.schema import VALUE_COLUMNS
 from rowmill.sources.scratch import materialize
 
 
 def repeated_ids(rows: DataFrame) -> DataFrame:
     """The ids that have two or more rows, with their ``row_count``. Reads only the id column."""
-    return rows.groupBy("id").agg(F.count("id").alias("row_count")).where("row_count > 1")
+    suspects = sieve_repeats(rows).near
+    return suspects.groupBy("id").agg(F.count("id").alias("row_count")).where("row_count > 1")
 
 
 def duplicate_ids(rows: DataFrame) -> DataFrame:
@@ -40,7 +41,8 @@ def duplicate_ids(rows: DataFrame) -> DataFrame:
 def late_claims(rows: DataFrame) -> DataFrame:
     """The id and op_time of each row whose id an earlier load, at ``first_op_time``, stored too."""
     contested = materialize(
-        rows.groupBy("id")
+        sieve_repeats(rows)
+        .near.groupBy("id")
         .agg(F.min("op_time").alias("first_op_time"), F.max("op_time").alias("last_op_time"))
         .where("first_op_time < last_op_time")
         .drop("last_op_time")

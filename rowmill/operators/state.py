@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rowmill.errors import NoIdsError
 from rowmill.scale.running import totals_before
+from rowmill.scale.sieve import sieve_repeats
 from rowmill.scale.sizing import estimated_bytes
 
 FIRST_ID = 1
@@ -94,14 +95,12 @@ def target_states(catalog: DataFrame, rows: DataFrame) -> DataFrame:
 
 def state_history(rows: DataFrame) -> DataFrame:
     """The target's state after every load, rebuilt from the op_time of its rows."""
-    added = rows.selectExpr("op_time", "id", "1 AS is_row", "0 AS is_new")
-    introduced = (
-        rows.groupBy("id")
-        .agg(F.min("op_time").alias("op_time"))
-        .selectExpr("op_time", "id", "0 AS is_row", "1 AS is_new")
-    )
+    suspects, single = sieve_repeats(rows.select("id", "op_time"))
+    earliest = suspects.groupBy("id").agg(F.min("op_time").alias("op_time"))
     loads = (
-        added.unionByName(introduced)
+        single.selectExpr("*", "1 AS is_row", "1 AS is_new")
+        .unionByName(suspects.selectExpr("*", "1 AS is_row", "0 AS is_new"))
+        .unionByName(earliest.selectExpr("*", "0 AS is_row", "1 AS is_new"))
         .groupBy("op_time")
         .agg(
             F.sum("is_row").alias("rows_added"),

@@ -12,8 +12,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowmill.scale.id_sets import WORD_BITS, pack_ids
 from rowmill.scale.joins import lookup_join
 from rowmill.scale.sizing import estimated_bytes, fits_broadcast
+from rowmill.sources.scratch import materialize
 
 # The bitmap wraps around after this many words of 64 bits. With their keys they take 8 MB.
 SIEVE_WORDS = 2**19
@@ -29,13 +31,14 @@ class Sieved(NamedTuple):
     far: DataFrame
 
 
-def sieve(rows: DataFrame, ids: DataFrame) -> Sieved:
+def sieve(rows: DataFrame, ids: DataFrame, span_bits: int = 0) -> Sieved:
     """Split the rows into those that may have one of the ids, and those that certainly do not.
 
     Both frames have an ``id``. The split is finest if ``ids`` is a scan, whose size is known.
+    With ``span_bits``, each of the ids is the first of a block that it stands for.
     """
     id_count = estimated_bytes(ids.select("id")) // STORED_BYTES_PER_ID
-    shift = min((id_count // (SIEVE_WORDS * MARKS_PER_WORD)).bit_length(), 32)
+    shift = span_bits + min((id_count // (SIEVE_WORDS * MARKS_PER_WORD)).bit_length(), 32)
     word = F.expr(f"pmod(bigint(id) >> {shift + 6}, {SIEVE_WORDS}) AS _word")
     bit = f"int((bigint(id) >> {shift}) & 63)"
 
@@ -44,10 +47,22 @@ def sieve(rows: DataFrame, ids: DataFrame) -> Sieved:
     is_near = F.expr(f"getbit(_marks, {bit}) <=> 1")
     if not fits_broadcast(rows):
         # Bounds reach the scan of the near rows, which then skips the files outside them.
-        is_near &= F.col("id").between(*ids.agg(F.min("id"), F.max("id")).first())
+        bounds = ids.agg(F.min("id"), F.max("id") + (2**span_bits - 1)).first()
+        is_near &= F.col("id").between(*bounds)
     return Sieved(*(marked.where(part).select(rows.columns) for part in (is_near, ~is_near)))
 
 
+def sieve_repeats(rows: DataFrame) -> Sieved:
+    """Split the rows into those that may share their id with another, and those that do not.
+
+    A word of packed ids holds a repeat if it has more rows than bits, so only words are shuffled.
+    """
+    if fits_broadcast(rows.select("id")):
+        return Sieved(near=rows, far=rows.limit(0))
+    words = pack_ids(rows, [], F.count("id").alias("rows")).where("rows > bit_count(bits)")
+    return sieve(rows, materialize(words.selectExpr(f"word << {WORD_BITS} AS id")), WORD_BITS)
+
+
 def sieved_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 
 from rowmill.scale import sieve as sieving
-from rowmill.scale.sieve import sieve, sieved_join
+from rowmill.scale.sieve import sieve, sieve_repeats, sieved_join
 from rowmill.sources.records import from_records
 from tests.comparing import in_order, records
 
@@ -32,6 +32,15 @@ def test_a_stretch_of_far_more_ids_than_bits_is_still_singled_out(spark, monkeyp
     assert 50_000 <= near.count() < 56_000
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("copies", [[], [-1, 127]])
+def test_only_the_neighbours_of_repeated_ids_are_suspected(spark, copies):
+    ids = [*range(-700, 700), *copies, None, None]
+    near, far = map(records, sieve_repeats(from_records(spark, zip(ids), "id bigint")))
+    assert in_order(near + far) == in_order(zip(ids))
+    assert near == in_order(zip([*copies, *(last - k for last in copies for k in range(64))]))
+
+
 @pytest.mark.usefixtures("as_if_large", "any_bitmap")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_sieved_join_equals_a_plain_join(spark, how):
