@@ -16,9 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowmill.scale.grid import BlockGrid
 from rowmill.scale.joins import lookup_join
-from rowmill.scale.ranges import block_of, range_volume, roomy_block_bits, split_ranges, with_range
-from rowmill.sources.scratch import materialize
+from rowmill.scale.ranges import with_range
 
 BLOCK = ["op_time", "block"]
 # A segment is known by its first id.
@@ -53,10 +53,8 @@ class RunCoverage:
         claims = claimed_ranges(runs.where("op_time IS NOT NULL")).select(
             "run_id", "num_rows", "stopped", "op_time", "first_id", "last_id"
         )
-        volume = range_volume(claims)
-        self._bits = roomy_block_bits(claims, volume, by=["op_time"])
-        self._pieces = split_ranges(claims, volume, self._bits)
-        self._bytes = volume.pieces(self._bits) * PIECE_BYTES
+        self._grid = BlockGrid(claims, by=["op_time"])
+        self._bytes = self._grid.most_pieces * PIECE_BYTES
 
     def with_first_run(
         self, rows: DataFrame, fields: Sequence[str] = ("run_id", "num_rows")
@@ -65,26 +63,24 @@ class RunCoverage:
 
         Every row comes out once, however many runs cover it.
         """
-        joined = self._join(rows, self._segments(fields), "left", self._bytes)
-        return joined.select(*rows.columns, "run")
+        return self._join(rows, self._segments(fields), "left").select(*rows.columns, "run")
 
     def left_by_stopped_runs(self, rows: DataFrame) -> DataFrame:
         """The rows that a stopped run covers and no finished run does."""
-        # False sorts first, so a finished run is chosen wherever there is one. Stops are rare, and
-        # once their segments are stored, their size shows whether the rows need a shuffle at all.
-        abandoned = materialize(self._segments(["stopped"]).where("run.stopped"))
+        # False sorts first, so a finished run is chosen wherever there is one.
+        abandoned = self._segments(["stopped"]).where("run.stopped")
         return self._join(rows, abandoned, "left_semi").select(rows.columns)
 
     def with_segment(self, rows: DataFrame) -> DataFrame:
         """The rows that any run covers, with their ``segment`` to aggregate them by."""
-        joined = self._join(rows, self._segments(["stopped"]), "inner", self._bytes)
+        joined = self._join(rows, self._segments(["stopped"]), "inner")
         return joined.select(*rows.columns, "segment")
 
     def for_each_run(self, totals: DataFrame) -> DataFrame:
         """Repeat a row per segment for every run that covers it, with run_id and num_rows."""
         return lookup_join(
-            self._pieces,
-            totals.withColumn("block", block_of("segment", self._bits)),
+            self._grid.pieces,
+            self._grid.with_block(totals, "segment"),
             BLOCK,
             "inner",
             condition=F.expr("segment BETWEEN first_id AND last_id"),
@@ -95,7 +91,7 @@ class RunCoverage:
         # Runs that cut the same piece out of a block are merged first. A block's list is then
         # bounded by the size of a small block, or by the check that allowed a larger one.
         return (
-            self._pieces.groupBy(*BLOCK, "first_id", "last_id")
+            self._grid.pieces.groupBy(*BLOCK, "first_id", "last_id")
             .agg(F.min(F.struct(*fields)).alias("run"))
             .groupBy(BLOCK)
             .agg(F.expr("sort_array(collect_list((run, first_id, last_id + 1 end_id))) pieces"))
@@ -104,14 +100,12 @@ class RunCoverage:
             .where("run IS NOT NULL")
         )
 
-    def _join(
-        self, rows: DataFrame, segments: DataFrame, how: str, segment_bytes: int | None = None
-    ) -> DataFrame:
+    def _join(self, rows: DataFrame, segments: DataFrame, how: str) -> DataFrame:
         return lookup_join(
-            rows.withColumn("block", block_of("id", self._bits)),
+            self._grid.with_block(rows),
             segments,
             BLOCK,
             how,
             condition=F.expr("segment <= id AND id < end_id"),
-            lookup_bytes=segment_bytes,
+            lookup_bytes=self._bytes,
         )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from rowmill.scale.sizing import fits_broadcast, shuffle_partitions
+from rowmill.sources.scratch import materialize
 
 # A key counts as hot from about 5,000 rows. Any key past the hundred hottest has under 1% of the
 # rows, which is left to Spark's adaptive skew handling.
@@ -34,13 +35,14 @@ def lookup_join(
         keys: Columns that both sides have, with the same types. Integers may differ in width.
         how: inner, left, left_semi or left_anti.
         condition: What a pair must meet beyond equal keys.
-        lookup_bytes: The size of a lookup made by an explode, which Spark underestimates.
+        lookup_bytes: A bound for a lookup made by an explode, whose size Spark underestimates. If
+            that is too large to broadcast, the lookup is stored to learn its real size.
         probe: A plain scan with the same keys as the rows, if those are costly to compute twice.
     """
+    if lookup_bytes is not None and not fits_broadcast(lookup, lookup_bytes):
+        lookup, lookup_bytes = materialize(lookup), None
     if fits_broadcast(lookup, lookup_bytes):
         return _join(rows, F.broadcast(lookup), keys, how, condition)
-    if lookup_bytes is not None:
-        lookup = lookup.hint("merge")
 
     key_hash = _key_hash(rows.select(*keys))
     probe = rows if probe is None else probe

@@ -3,7 +3,6 @@
 A range is a row with ``first_id`` and ``last_id``, both inclusive, and any other columns.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +12,6 @@ from rowmill.scale.sizing import MOST_ROWS_PER_TASK, task_count
 
 # Unless another size is chosen, a block is 1,024 ids that begin at a multiple of 1,024.
 BLOCK_BITS = 10
-# A larger block may hold no more ends of ranges than a block of that size holds ids.
-MOST_ENDS_PER_BLOCK = 2**BLOCK_BITS
 # Very long ranges are first cut into parts of 4,096 pieces, and other tasks cut those.
 PART_BITS = 12
 
@@ -31,9 +28,9 @@ class RangeVolume:
         return 2 * self.ranges + (self.ids >> bits)
 
 
-def range_volume(rows: DataFrame, length: str = "num_rows") -> RangeVolume:
-    """Count and add up the positive lengths in a column."""
-    totals = rows.where(F.col(length) > 0).agg(F.count("*"), F.sum(length)).first()
+def range_volume(ranges: DataFrame, length: str = "num_rows") -> RangeVolume:
+    """Count the ranges and add up their lengths."""
+    totals = ranges.agg(F.count("*"), F.sum(F.expr(length))).first()
     return RangeVolume(totals[0], totals[1] or 0)
 
 
@@ -47,17 +44,6 @@ def block_of(row_id: str, bits: int = BLOCK_BITS) -> Column:
     return F.expr(f"bigint({row_id}) >> {bits}")
 
 
-def roomy_block_bits(ranges: DataFrame, volume: RangeVolume, by: Sequence[str] = ()) -> int:
-    """The size of a block as long as the average range, or shorter if ranges would crowd it."""
-    ends = ranges.select(*by, F.explode(F.array("first_id", "last_id")).alias("id"))
-    average_bits = (volume.ids // max(volume.ranges, 1)).bit_length()
-    for bits in range(average_bits, BLOCK_BITS, -4):
-        blocks = ends.groupBy(*by, block_of("id", bits)).count()
-        if blocks.where(F.col("count") > MOST_ENDS_PER_BLOCK).isEmpty():
-            return bits
-    return BLOCK_BITS
-
-
 def split_ranges(ranges: DataFrame, volume: RangeVolume, bits: int = BLOCK_BITS) -> DataFrame:
     """One row per range and ``block`` of ``2**bits`` ids it reaches, narrowed to that block."""
     if volume.ids >> bits > max(volume.ranges, MOST_ROWS_PER_TASK // 10):

@@ -6,14 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowmill import generate_batch
-from rowmill.operators.coverage import RunCoverage
+from rowmill.operators.coverage import RunCoverage, claimed_ranges
 from rowmill.operators.profile import spot_check_sample
 from rowmill.queries import audits, statistics, storage
+from rowmill.scale.grid import BlockGrid
 from rowmill.scale.sieve import sieve
+from rowmill.scale.sizing import estimated_bytes
 from rowmill.sources.inputs import DataFolder
-from tests.building import at, row, rows_frame, run, runs_frame
+from tests.building import at, row, rows_frame, run, runs_frame, settings
 
 LONG_RUNS = [run(number, number * 2**31, 2**31 - 1, at()) for number in range(9)]
+CROWD = [run(number, number, 1, at()) for number in range(9, 900)]
 
 
 @pytest.fixture
@@ -80,6 +83,13 @@ def test_a_few_very_long_runs_are_matched_without_a_shuffle_of_the_rows(spark, p
     assert "BroadcastHashJoin" in plan_of(coverage.with_first_run(rows_frame(spark, [row(1)])))
 
 
-def test_long_runs_that_a_crowd_cuts_into_many_pieces_are_not_broadcast(spark, plan_of):
-    runs = runs_frame(spark, LONG_RUNS + [run(number, number, 1, at()) for number in range(9, 900)])
-    assert "Broadcast" not in plan_of(RunCoverage(runs).with_first_run(rows_frame(spark, [row(1)])))
+def test_a_crowd_of_short_runs_divides_only_its_own_block(spark):
+    grid = BlockGrid(claimed_ranges(runs_frame(spark, LONG_RUNS + CROWD)), by=["op_time"])
+    assert grid.pieces.count() <= grid.most_pieces < 40_000
+
+
+def test_a_small_log_is_not_broadcast_if_its_pieces_are_too_many(spark, plan_of):
+    runs = runs_frame(spark, LONG_RUNS + CROWD)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(estimated_bytes(runs))}):
+        covered = RunCoverage(runs).with_first_run(rows_frame(spark, [row(1)]))
+        assert re.search(r"SortMergeJoin .*segment#", plan_of(covered))
