@@ -139,6 +139,13 @@ def _rollback(arguments: Namespace) -> int:
     return _report(outcome.tally)
 
 
+def _mend(arguments: Namespace) -> int:
+    """Make the values that break their rules again."""
+    job = _Job(arguments)
+    randomness = job.settings.load.randomness
+    return _report(maintenance.mend_broken_rows(job.target, job.run_log.runs(), randomness).tally)
+
+
 def _dedupe(arguments: Namespace) -> int:
     """Rewrite the target with one row per id."""
     return _report(maintenance.deduplicate(_Job(arguments).target).tally)
@@ -208,6 +215,7 @@ def _parser() -> argparse.ArgumentParser:
     command("audit", _audit, on_target)
     command("resume", _resume, on_target)
     command("rollback", _rollback, on_target)
+    command("mend", _mend, on_target)
     command("dedupe", _dedupe, on_target)
     command("reassign", _reassign, on_target)
     command("list", _list)

@@ -88,8 +88,8 @@ class RunCoverage:
         ).select("run_id", "num_rows", *totals.columns)
 
     def _segments(self, fields: Sequence[str]) -> DataFrame:
-        # Runs that cut the same piece out of a block are merged first. A block's list is then
-        # bounded by the size of a small block, or by the check that allowed a larger one.
+        # Runs that cut the same piece out of a block are merged first. As a block has at most 1,024
+        # distinct ends, that bounds its list however many runs there are.
         return (
             self._grid.pieces.groupBy(*BLOCK, "first_id", "last_id")
             .agg(F.min(F.struct(*fields)).alias("run"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rowmill.functions import synthetic
 from rowmill.operators.coverage import RunCoverage
 from rowmill.operators.generate import with_synthetic_values
+from rowmill.scale.sieve import sieve
 from rowmill.schema import ROW_SCHEMA, VALUE_COLUMNS
 
 RELATIVE_TOLERANCE = 1e-6
@@ -18,22 +19,13 @@ def broken_rows(rows: DataFrame, runs: DataFrame) -> DataFrame:
     The batch size is that of the covering run with the lowest run_id. Without one, the three float
     columns cannot be checked. A null breaks any rule that is checked.
     """
-    row_id, size = F.col("id"), F.col("run.num_rows")
-    unchecked = size.isNull()
-    rules = {
-        "clustered": unchecked | _is_near("clustered", synthetic.clustered(row_id, size)),
-        "scattered": unchecked | _is_near("scattered", synthetic.scattered(row_id, size)),
-        "randomised": unchecked | synthetic.is_randomised(F.col("randomised"), size),
-        "random_string": synthetic.is_random_string(F.col("random_string")),
-        "small_vc": synthetic.is_small_vc(F.col("small_vc"), row_id),
-        "padding": F.col("padding") == synthetic.padding(),
-    }
-    broken = [F.when(holds, None).otherwise(name) for name, holds in rules.items()]
+    broken = _broken_columns()
     return (
         RunCoverage(runs)
         .with_first_run(rows)
         .where(F.coalesce(*broken).isNotNull())
-        .withColumns({"batch_size": size, "broken_columns": F.array_compact(F.array(*broken))})
+        .withColumn("batch_size", F.col("run.num_rows"))
+        .withColumn("broken_columns", F.array_compact(F.array(*broken)))
         .drop("run")
     )
 
@@ -47,7 +39,7 @@ def count_violations(broken: DataFrame) -> DataFrame:
     )
 
 
-def regenerate(broken: DataFrame) -> DataFrame:
+def regenerate(broken: DataFrame, randomness: str = "seeded") -> DataFrame:
     """Make the broken values of rows again by their rules, and leave their other values alone.
 
     Only rows with a batch size can be mended, so only those are returned.
@@ -57,7 +49,31 @@ def regenerate(broken: DataFrame) -> DataFrame:
         name: F.expr(f"if(array_contains(broken_columns, '{name}'), {name}, old.{name})")
         for name in VALUE_COLUMNS
     }
-    return with_synthetic_values(sized, F.col("batch_size")).withColumns(mended).drop("old")
+    made_again = with_synthetic_values(sized, F.col("batch_size"), randomness=randomness)
+    return made_again.withColumns(mended).drop("old")
+
+
+def with_mended(rows: DataFrame, runs: DataFrame, mended: DataFrame) -> DataFrame:
+    """The rows, with the result of ``regenerate`` in place of those that it was made from."""
+    near, far = sieve(rows, mended)
+    stays = F.isnull("run") | F.coalesce(*_broken_columns()).isNull()
+    kept = RunCoverage(runs).with_first_run(near).where(stays).drop("run")
+    return far.unionByName(kept).unionByName(mended.select(rows.columns))
+
+
+def _broken_columns() -> list[Column]:
+    """For each rule, the name of its column if a row with its ``run`` breaks it, or else null."""
+    row_id, size = F.col("id"), F.col("run.num_rows")
+    unchecked = size.isNull()
+    rules = {
+        "clustered": unchecked | _is_near("clustered", synthetic.clustered(row_id, size)),
+        "scattered": unchecked | _is_near("scattered", synthetic.scattered(row_id, size)),
+        "randomised": unchecked | synthetic.is_randomised(F.col("randomised"), size),
+        "random_string": synthetic.is_random_string(F.col("random_string")),
+        "small_vc": synthetic.is_small_vc(F.col("small_vc"), row_id),
+        "padding": F.col("padding") == synthetic.padding(),
+    }
+    return [F.when(holds, None).otherwise(name) for name, holds in rules.items()]
 
 
 def _is_near(name: str, expected: Column) -> Column:

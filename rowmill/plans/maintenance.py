@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowmill.operators import repair
+from rowmill.operators import repair, row_rules
 from rowmill.operators.id_checks import repeated_ids
 from rowmill.operators.state import TableState, table_state
 from rowmill.plans.tally import Tally, append_and_tally, check_ids_fit, conform, rewrite_and_tally
@@ -85,6 +85,13 @@ def roll_back_stopped_runs(target: Table, runs: DataFrame) -> Outcome:
     return _rewrite(target, repair.without_claims(stored, leftovers), leftovers, -removed)
 
 
+def mend_broken_rows(target: Table, runs: DataFrame, randomness: str = "seeded") -> Outcome:
+    """Make the broken values of logged rows again. The changes are those rows, as mended."""
+    stored = target.read()
+    mended = materialize(row_rules.regenerate(row_rules.broken_rows(stored, runs), randomness))
+    return _rewrite(target, row_rules.with_mended(stored, runs, mended), mended)
+
+
 def _rewrite(
     target: Table,
     rows: DataFrame,

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowmill.operators import row_rules
 from rowmill.plans import maintenance
 from rowmill.scale.sieve import sieved_join
 from rowmill.sources.inputs import DataFolder
@@ -105,14 +104,14 @@ def close_id_gaps(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     return maintenance.close_id_gaps(targets).changes
 
 
-def regenerate_broken_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose a mended version of every logged row that breaks a rule of the synthetic columns.
+def regenerate_broken_rows(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Mend every logged row that breaks a rule of the synthetic columns, and return those rows.
 
-    Only the ``broken_columns`` are made again, from the row's id and its run's batch size. Nothing
-    is stored.
+    Only the ``broken_columns`` are made again, from the row's id and its run's batch size.
     """
-    data = DataFolder(spark, data_dir)
-    broken = row_rules.broken_rows(data.read("loaded_rows"), data.read("load_runs"))
-    return row_rules.regenerate(broken).withColumn(
-        "broken_columns", F.array_join("broken_columns", ",")
-    )
+    data = DataFolder(spark, data_dir, work_dir)
+    target = data.working_copy("loaded_rows")
+    mended = maintenance.mend_broken_rows(target, data.read("load_runs")).changes
+    return mended.withColumn("broken_columns", F.array_join("broken_columns", ","))

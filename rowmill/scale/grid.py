@@ -9,7 +9,7 @@ from rowmill.scale.joins import lookup_join
 from rowmill.scale.ranges import BLOCK_BITS, block_of, range_volume, split_ranges
 from rowmill.sources.scratch import materialize_measured
 
-# A large block may hold no more ends of ranges than a small one holds ids.
+# A large block may hold no more ends of distinct ranges than a small one holds ids.
 MOST_ENDS_PER_BLOCK = 2**BLOCK_BITS
 LENGTH = "last_id - first_id + 1"
 
@@ -29,7 +29,7 @@ class BlockGrid:
         volume = range_volume(ranges, LENGTH)
         self._keys = [*by, "block"]
         self._bits = max(BLOCK_BITS, (volume.ids // max(volume.ranges, 1)).bit_length())
-        self._crowded = self._crowded_blocks(ranges) if self._bits > BLOCK_BITS else None
+        self._crowded = self._crowded_blocks(ranges, by) if self._bits > BLOCK_BITS else None
 
         pieces = split_ranges(ranges, volume, self._bits)
         self.most_pieces = volume.pieces(self._bits)
@@ -50,9 +50,10 @@ class BlockGrid:
         first_id = F.expr(f"(bigint({row_id}) >> {bits}) << {bits}")
         return rows.withColumn("block", first_id).drop("_crowded")
 
-    def _crowded_blocks(self, ranges: DataFrame) -> DataFrame | None:
+    def _crowded_blocks(self, ranges: DataFrame, by: Sequence[str]) -> DataFrame | None:
         crowded, count = materialize_measured(
-            ranges.withColumn("_end", F.explode(F.array("first_id", "last_id")))
+            ranges.dropDuplicates([*by, "first_id", "last_id"])
+            .withColumn("_end", F.explode(F.array("first_id", "last_id")))
             .withColumn("block", block_of("_end", self._bits))
             .groupBy(self._keys)
             .agg((F.count("*") > MOST_ENDS_PER_BLOCK).alias("_crowded"))

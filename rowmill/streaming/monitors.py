@@ -73,7 +73,8 @@ class RunTallyMonitor(FeedJob):
     """How many of each logged run's ids have been delivered, exactly.
 
     Each micro-batch appends the ids that it brought, packed 64 to a row. Reading merges them, so a
-    resend adds to the rows seen but not to the ids, however late it comes.
+    resend adds to the rows seen but not to the ids, however late it comes. ``runs`` is read as it
+    is at the start, and rows that none of them covers are left out.
     """
 
     SCHEMA = (

@@ -52,7 +52,7 @@ def test_ingesting_and_repairing(rowmill, tmp_path):
     rowmill("create")
     for _ in range(2):
         assert "2 stored, 1 quarantined" in rowmill("ingest", str(tmp_path / "batch.csv"))[1]
-    assert rowmill("reassign")[0] == rowmill("dedupe")[0] == 0
+    assert rowmill("reassign")[0] == rowmill("dedupe")[0] == rowmill("mend")[0] == 0
     assert "2 rows, highest id 2" in rowmill("state")[1]
 
 

@@ -21,6 +21,7 @@ from tests.comparing import assert_same, records
 JOBS = [
     (maintenance.resume_stopped_runs, "loaded_rows", ["load_runs"]),
     (maintenance.roll_back_stopped_runs, "loaded_rows", ["load_runs"]),
+    (maintenance.mend_broken_rows, "loaded_rows", ["load_runs"]),
     (maintenance.append_new_ids, "loaded_rows", ["sent_rows"]),
     (maintenance.upsert, "loaded_rows", ["sent_rows"]),
     (maintenance.deduplicate, "loaded_rows", []),

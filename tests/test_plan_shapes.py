@@ -88,6 +88,11 @@ def test_a_crowd_of_short_runs_divides_only_its_own_block(spark):
     assert grid.pieces.count() <= grid.most_pieces < 40_000
 
 
+def test_equal_claims_are_no_crowd(spark):
+    runs = runs_frame(spark, [run(number, 1, 2**30, at()) for number in range(900)])
+    assert BlockGrid(claimed_ranges(runs), by=["op_time"]).pieces.count() == 900
+
+
 def test_a_small_log_is_not_broadcast_if_its_pieces_are_too_many(spark, plan_of):
     runs = runs_frame(spark, LONG_RUNS + CROWD)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(estimated_bytes(runs))}):

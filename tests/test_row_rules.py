@@ -3,12 +3,13 @@
 from math import nan
 
 from rowmill.operators.row_rules import broken_rows, regenerate
+from rowmill.plans.maintenance import mend_broken_rows
 from rowmill.queries import audits, repairs
 from rowmill.schema import ROW_COLUMNS
 from rowmill.sources.inputs import DataFolder
 from rowmill.sources.scratch import materialize
 from tests.building import at, row, rows_frame, run, runs_frame
-from tests.comparing import records
+from tests.comparing import in_order, records
 
 RUNS = [run(2, 1, 4, at()), run(1, 1, 10, at())]
 EDITED = row(2, clustered=nan, random_string="A" * 50, padding=None)
@@ -33,6 +34,14 @@ def test_only_the_broken_values_of_logged_rows_are_made_again(spark):
     assert records(regenerate(broken).select(*ROW_COLUMNS)) == [row(2, random_string="A" * 50)]
 
 
+def test_mending_a_target_keeps_sound_rows_copies_and_unlogged_rows(spark, target):
+    unlogged = row(2, at(1), padding="")
+    target.write(rows_frame(spark, [row(1), row(2), EDITED, EDITED, unlogged]))
+    assert mend_broken_rows(target, runs_frame(spark, RUNS)).tally.tallied
+    mended = row(2, random_string="A" * 50)
+    assert records(target.read()) == in_order([row(1), row(2), mended, mended, unlogged])
+
+
 def test_a_repeated_audit_replaces_its_quarantine(spark, odd_dir, tmp_path):
     violations = records(audits.row_rule_audit(spark, odd_dir, str(tmp_path)))
     assert violations
