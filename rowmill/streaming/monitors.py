@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -94,16 +94,7 @@ class RunTallyMonitor(FeedJob):
 
     def current(self) -> DataFrame:
         """One row per run of which anything has been delivered."""
-        totals = F.sum("rows").alias("rows"), F.max("arrived_at").alias("arrived_at")
-        # A batch that is handled twice appends the same rows twice.
-        segments = (
-            self._deliveries.read()
-            .distinct()
-            .groupBy(*SEGMENT, "word")
-            .agg(F.bit_or("bits").alias("bits"), *totals)
-            .groupBy(SEGMENT)
-            .agg(count_ids().alias("ids"), *totals)
-        )
+        segments = self._words().groupBy(SEGMENT).agg(count_ids().alias("ids"), *_merged_totals())
         return (
             self._coverage.for_each_run(segments)
             .groupBy("run_id")
@@ -114,3 +105,19 @@ class RunTallyMonitor(FeedJob):
                 F.max("arrived_at").alias("last_arrived_at"),
             )
         )
+
+    def compact(self) -> None:
+        """Merge what the batches so far have appended. Call it while the stream is stopped."""
+        # The last batch may be handled again, and then its rows must still be recognised.
+        last = self._deliveries.read().agg(F.max("batch_id")).first()[0]
+        batch = F.when(F.col("batch_id") == last, F.col("batch_id")).alias("batch_id")
+        self._deliveries.replace(self._words(batch))
+
+    def _words(self, *by: Column) -> DataFrame:
+        # A batch that is handled twice appends the same rows twice.
+        words = self._deliveries.read().distinct().groupBy(*SEGMENT, "word", *by)
+        return words.agg(F.bit_or("bits").alias("bits"), *_merged_totals())
+
+
+def _merged_totals() -> list[Column]:
+    return [F.sum("rows").alias("rows"), F.max("arrived_at").alias("arrived_at")]

@@ -11,7 +11,7 @@ from rowmill.queries import all_queries, sql_definitions, streams
 from rowmill.schema import TABLE_SCHEMAS
 from rowmill.sources.inputs import DataFolder, read_feed
 from rowmill.sources.table import Table
-from rowmill.streaming.monitors import target_state_monitor
+from rowmill.streaming.monitors import RunTallyMonitor, target_state_monitor
 from rowmill.streaming.requests import RequestLoader
 from tests import odd_tables
 from tests.comparing import assert_same, records, run_sql, synthetic_values
@@ -120,3 +120,23 @@ def test_a_running_monitor_is_current_and_its_table_can_be_compacted(spark, odd,
 
     monitor.compact()
     assert_same(monitor.current(), run_sql(sql, str(tmp_path)))
+
+
+def test_a_run_tally_can_be_compacted_between_a_stop_and_its_restart(
+    spark, monkeypatch, odd, odd_dir, tmp_path
+):
+    runs, feed = DataFolder(spark, odd_dir).read("load_runs"), DataFolder(spark, str(tmp_path))
+    odd_tables.write_file(tmp_path, "sent_rows", [])
+    monitor = RunTallyMonitor(feed.stream("sent_rows"), runs, str(tmp_path / "work"))
+    monitor.compact()
+
+    for instalment in range(3):
+        odd_tables.write_file(tmp_path, "sent_rows", odd["sent_rows"][instalment::3])
+        with cut_off_after_writing(monkeypatch, "hash(*) % 2 = 0"):
+            monitor.catch_up()
+        monitor.compact()
+        monitor.catch_up()
+
+    assert_same(monitor.current(), run_sql(sql_definitions()["stream_run_tally"], odd_dir))
+    stored = spark.read.parquet(str(tmp_path / "work" / "tables" / "deliveries"))
+    assert records(stored.select("batch_id").distinct()) == [(2,), (None,)]
