@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from rowmill.queries import all_queries, sql_definitions, streams
 from rowmill.schema import TABLE_SCHEMAS
 from rowmill.sources.inputs import DataFolder, read_feed
+from rowmill.sources.location import Location
 from rowmill.sources.table import Table
 from rowmill.streaming.monitors import RunTallyMonitor, target_state_monitor
 from rowmill.streaming.requests import RequestLoader
@@ -86,6 +87,22 @@ def test_requests_are_served_once_across_stops(spark, monkeypatch, odd, tmp_path
     assert all(max(ids) == final_max_id for (_, final_max_id), ids in last_ids.items())
 
 
+def test_decisions_that_never_reached_the_ledger_take_no_ids(
+    spark, monkeypatch, odd, odd_dir, tmp_path
+):
+    def cut_off(draft, entry):
+        raise OSError("cut off")
+
+    copy = DataFolder(spark, odd_dir, str(tmp_path)).working_copy("target_rows")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="cut off"):
+        patch.setattr(Location, "rename_to", cut_off)
+        streams.stream_load_requests(spark, odd_dir, str(tmp_path))
+    assert copy.own_rows().isEmpty()
+
+    result = streams.stream_load_requests(spark, odd_dir, str(tmp_path))
+    assert_served_once(odd, records(result.select("request_id", "start_id")), copy.own_rows())
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_requests_are_served_once_across_the_batches_of_one_run(spark, odd, odd_dir, tmp_path):
     data = DataFolder(spark, odd_dir)
