@@ -77,12 +77,12 @@ def _contract_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         return_inverse=True,
     )
     nodes = ends[first_seen]
-    lowest = _lowest_connected(len(nodes), *np.split(places, 2))
+    lowest = lowest_connected(len(nodes), *np.split(places, 2))
     labels = {"node": nodes, "component": nodes[lowest], "priority": priorities[lowest]}
     yield pa.record_batch(labels)
 
 
-def _lowest_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def lowest_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each of the places 0 to size - 1, the lowest place that the edges connect it to."""
     parent = np.arange(size)
     while len(a):
