@@ -10,6 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PORTION_BYTES = 2**20
+# What a shorter text counts as, so that a portion has a bounded number of rows too.
+LEAST_ROW_BYTES = 1024
 
 OTHER, LOWER, UPPER, DIGIT, PUNCTUATION = CHARACTER_CLASSES = range(5)
 
@@ -38,8 +40,8 @@ def text_udf(
 
 
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Runs of rows whose sizes sum to about ``limit``. A row counts as 1 KB at least."""
-    ends = np.cumsum(np.maximum(sizes, 1024), dtype=np.int64) // limit
+    """Runs of rows whose sizes sum to about ``limit``."""
+    ends = np.cumsum(np.maximum(sizes, LEAST_ROW_BYTES), dtype=np.int64) // limit
     cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(sizes)]
     return map(slice, cuts, cuts[1:])
 

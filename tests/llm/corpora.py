@@ -55,3 +55,19 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 def with_clashing_columns(rows: DataFrame, names: str) -> DataFrame:
     """Add columns named like those that an operator makes or works with."""
     return rows.withColumns({name: F.lit("in the way") for name in names.split()})
+
+
+def labels(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    return from_records(spark, rows, "doc_id bigint, label int")
+
+
+def junk(seed: int) -> str:
+    """Prose that is deliberately corrupted in one of three ways."""
+    words = prose(seed, 40 + seed % 90).split()
+    kinds = ("### ".join(words), "!! ".join(words).upper(), " ".join(f"{w} {w} {w}" for w in words))
+    return kinds[seed % 3]
+
+
+def mixed_corpus(size: int) -> list[tuple[int, str, int]]:
+    """Ids, texts and whether they are good, as four in five are."""
+    return [(n, prose(n, 20 + n % 200), 1) if n % 5 else (n, junk(n), 0) for n in range(size)]
