@@ -1,12 +1,17 @@
 """The corpus operators with production settings, over the tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowmill.llm import quality_classifier, toxicity
+from rowmill.llm.language import fit_languages, identify_languages
 from rowmill.llm.packing import cut_pieces, pack_pieces
+from rowmill.llm.quality_rules import apply_quality_rules
+from rowmill.llm.sampling import held_out
+from rowmill.llm.sentencepiece_codec import PieceCodec
 from rowmill.llm.sharding import write_shards
 from rowmill.llm.simhash import near_duplicate_groups
-from rowmill.llm.vocabulary import BYTE_BPE_FILE, vocabulary_path
+from rowmill.llm.vocabulary import BYTE_BPE_FILE, SENTENCEPIECE_FILE, vocabulary_path
 from rowmill.scale.sizing import spread
 from rowmill.sources.inputs import DataFolder
 from rowmill.sources.scratch import scratch_path
@@ -19,6 +24,40 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(DataFolder(spark, data_dir).read("documents"), "doc_id")
 
 
+def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    """One column of ``labels`` as ``label``, for the documents outside the held-out fold."""
+    labels = DataFolder(spark, data_dir).read("labels").where(~held_out())
+    return labels.select("doc_id", F.col(column).alias("label")).dropna()
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality, having learnt from those labelled good and no others."""
+    corpus = quality_classifier.feature_table(read_documents(spark, data_dir))
+    trusted = training_labels(spark, data_dir, "quality").where("label = 1")
+    model = quality_classifier.fit_quality(corpus, trusted)
+    return _predictions(corpus, model.score("features"), quality_classifier.THRESHOLD)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity."""
+    documents = read_documents(spark, data_dir)
+    model = toxicity.fit_toxicity(documents, training_labels(spark, data_dir, "toxic"))
+    return _predictions(documents, model.score("text"), toxicity.THRESHOLD)
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document, and keep those that pass the fixed rules and are not anomalous."""
+    labels = training_labels(spark, data_dir, "quality")
+    return apply_quality_rules(read_documents(spark, data_dir), labels)
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of every document."""
+    model = fit_languages(DataFolder(spark, data_dir).read("documents").where(~held_out()))
+    predicted = identify_languages(read_documents(spark, data_dir), model)
+    return predicted.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -28,6 +67,20 @@ def packed_pieces(
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def sentencepiece_ids(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode every document with SentencePiece, decode it again, and say if the text came back."""
+    codec = PieceCodec(spark, vocabulary_path(SENTENCEPIECE_FILE, tokenizer_dir))
+    return codec.encode(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_chunks",
+        F.size("ids").cast("bigint").alias("n_ids"),
+        "ids",
+        (F.xxhash64(codec.decode("ids")) == F.col("text_hash")).alias("round_trip"),
+    )
+
+
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash and the smallest id among its near duplicates."""
     groups = near_duplicate_groups(read_documents(spark, data_dir))
@@ -48,3 +101,8 @@ def shuffled_shards(spark: SparkSession, data_dir: str, path: str | None = None)
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def _predictions(rows: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = rows.select("doc_id", held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
