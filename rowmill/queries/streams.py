@@ -2,7 +2,8 @@
 
 Each one handles the files that are there and stops. Called again with the same ``work_dir``, it
 resumes from its checkpoint and handles only the files that have come since. Without a ``work_dir``
-it starts afresh in scratch space.
+it starts afresh in scratch space. A stream with state keeps the number of shuffle partitions that
+the session has at its first start.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 
 from rowmill.operators.allocation import IS_ALLOCATED
 from rowmill.scale.joins import lookup_join
-from rowmill.scale.sizing import partitions_for
 from rowmill.sources.inputs import DataFolder
 from rowmill.streaming.appender import OnceAppender
 from rowmill.streaming.monitors import RunTallyMonitor, hourly_volume_monitor, target_state_monitor
@@ -58,7 +58,7 @@ def stream_target_states(
     """
     data = DataFolder(spark, data_dir, work_dir)
     monitor = target_state_monitor(data.stream("target_rows"), data.work_dir)
-    monitor.catch_up(partitions_for(data.read("target_rows")))
+    monitor.catch_up()
     return monitor.current()
 
 
@@ -84,5 +84,5 @@ def stream_hourly_volume(
     """
     data = DataFolder(spark, data_dir, work_dir)
     monitor = hourly_volume_monitor(data.stream("sent_rows"), data.work_dir)
-    monitor.catch_up(partitions_for(data.read("sent_rows")))
+    monitor.catch_up()
     return monitor.current()

@@ -6,9 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 FEWEST_ROWS_PER_TASK = 10_000
 MOST_ROWS_PER_TASK = 2_000_000
 
-FEWEST_PARTITIONS = 4
-BYTES_PER_PARTITION = 8 * 2**20
-
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate. It does not see the growth that an explode causes."""
@@ -36,15 +33,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return _sql_conf(spark).numShufflePartitions()
 
 
-def partitions_for(rows: DataFrame) -> int:
-    """The session's shuffle partitions, or fewer for a small table.
-
-    This is for streams with state, whose partitions Spark does not merge as it does a batch job's.
-    """
-    needed = max(FEWEST_PARTITIONS, estimated_bytes(rows) // BYTES_PER_PARTITION)
-    return min(needed, shuffle_partitions(rows.sparkSession))
-
-
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Before costly work per row, share out a scan that is too small to be split among the cores.
 

@@ -17,6 +17,8 @@ DEFAULT_DATASET = "test"
 
 # Caps a micro-batch, so that a large backlog is worked off in steps that each make progress.
 BYTES_PER_TRIGGER = 64 * 2**30
+# By default Spark silently skips a file that is a week older than the newest it has seen.
+NO_FILE_AGE_LIMIT = "36500d"
 
 
 class DataFolder:
@@ -63,9 +65,10 @@ class DataFolder:
 def read_feed(
     spark: SparkSession, path: str, schema: str, bytes_per_trigger: int = BYTES_PER_TRIGGER
 ) -> DataFrame:
-    """A stream of the Parquet files that arrive in a folder, or of one such file."""
+    """A stream of the Parquet files that arrive in a folder, however old, or of one such file."""
     if Location(spark, path).is_file():
         # The file source accepts a folder or a pattern, so name the file by a pattern.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
-    return spark.readStream.load(path, "parquet", schema, maxBytesPerTrigger=bytes_per_trigger)
+    options = {"maxBytesPerTrigger": bytes_per_trigger, "maxFileAge": NO_FILE_AGE_LIMIT}
+    return spark.readStream.load(path, "parquet", schema, **options)
