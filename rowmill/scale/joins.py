@@ -9,8 +9,8 @@ from pyspark.sql.types import IntegralType
 from rowmill.scale.sizing import fits_broadcast, shuffle_partitions
 from rowmill.sources.scratch import materialize
 
-# A key counts as hot from about 5,000 rows. Any key past the hundred hottest has under 1% of the
-# rows, which is left to Spark's adaptive skew handling.
+# A key counts as hot from about 5,000 rows, and gets a salt for each such number. Any key past the
+# hundred hottest has under 1% of the rows, which is left to Spark's adaptive skew handling.
 PROBE_FRACTION = 0.01
 HOT_PROBE_ROWS = 50
 MOST_HOT_KEYS = 100
@@ -25,11 +25,12 @@ def lookup_join(
     condition: Column | None = None,
     lookup_bytes: int | None = None,
     probe: DataFrame | None = None,
+    salt: bool = True,
 ) -> DataFrame:
     """Join rows, in which a key may repeat without bound, to a lookup with few rows per key.
 
     A lookup within the session's broadcast limit is broadcast. A larger one is joined by shuffle,
-    with the rows of hot keys dealt out over all tasks. The result is the same either way.
+    with the rows of hot keys dealt out over many tasks. The result is the same either way.
 
     Args:
         keys: Columns that both sides have, with the same types. Integers may differ in width.
@@ -38,6 +39,8 @@ def lookup_join(
         lookup_bytes: A bound for a lookup made by an explode, whose size Spark underestimates. If
             that is too large to broadcast, the lookup is stored to learn its real size.
         probe: A plain scan with the same keys as the rows, if those are costly to compute twice.
+        salt: False spares the probe's scan and leaves hot keys to adaptive execution, which splits
+            them unless the next step groups or joins by the same keys.
     """
     if lookup_bytes is not None and not fits_broadcast(lookup, lookup_bytes):
         lookup, lookup_bytes = materialize(lookup), None
@@ -46,15 +49,15 @@ def lookup_join(
 
     key_hash = _key_hash(rows.select(*keys))
     probe = rows if probe is None else probe
-    hot_hashes = [] if fits_broadcast(probe) else _hot_values(probe, key_hash)
-    if not hot_hashes:
+    salt_counts = _salt_counts(probe, key_hash) if salt and not fits_broadcast(probe) else {}
+    if not salt_counts:
         return _join(rows, lookup, keys, how, condition)
 
     # A row's input partition is a salt that tells exact copies apart and is the same on a retry.
-    is_hot, salts = key_hash.isin(hot_hashes), shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    replicated = lookup.withColumn("_salt", every_salt)
+    by_hash = F.expr(f"map({', '.join(f'{key}L, {count}' for key, count in salt_counts.items())})")
+    salts = F.when(key_hash.isin(list(salt_counts)), by_hash[key_hash]).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return _join(salted, replicated, [*keys, "_salt"], how, condition).drop("_salt")
 
 
@@ -78,8 +81,10 @@ def _key_hash(keys: DataFrame) -> Column:
     return F.xxhash64(*parts)
 
 
-def _hot_values(rows: DataFrame, value: Column) -> list[int]:
-    """The most frequent values in a probe. They decide where rows are joined, never which are."""
+def _salt_counts(rows: DataFrame, value: Column) -> dict[int, int]:
+    """How many salts each hot value of a probe gets. That decides where rows join, never which."""
     probed = rows.select(value.alias("value")).sample(PROBE_FRACTION, seed=0)
     hot = probed.groupBy("value").count().where(F.col("count") >= HOT_PROBE_ROWS)
-    return [row.value for row in hot.orderBy(F.desc("count")).take(MOST_HOT_KEYS)]
+    hottest = hot.orderBy(F.desc("count")).take(MOST_HOT_KEYS)
+    tasks = shuffle_partitions(rows.sparkSession)
+    return {key: min(tasks, count // HOT_PROBE_ROWS + 1) for key, count in hottest}
