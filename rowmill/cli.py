@@ -8,12 +8,11 @@ from argparse import Namespace
 from collections.abc import Sequence
 
 from rowmill.errors import RowmillError, SettingsError
-from rowmill.functions.clock import format_clock
 from rowmill.operators.audit import audit_summary
 from rowmill.operators.state import table_state
 from rowmill.plans import maintenance
 from rowmill.plans.ingest import IngestReport, ingest_lines
-from rowmill.plans.load import create_target, fill_to_goal, run_load
+from rowmill.plans.load import ID_TYPES, LoadReport, create_target, fill_to_goal, run_load
 from rowmill.plans.resumable import JOURNAL_SCHEMA, ResumableLoader
 from rowmill.plans.tally import Tally
 from rowmill.queries import all_queries
@@ -65,7 +64,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _create(arguments: Namespace) -> int:
     """Create the target, empty."""
     target = _Job(arguments).target
-    create_target(target)
+    create_target(target, arguments.id_type)
     print(f"created {target}")
     return EXIT_OK
 
@@ -90,11 +89,7 @@ def _load(arguments: Namespace) -> int:
         loader = ResumableLoader(job.target, job.table("_journal", JOURNAL_SCHEMA), job.run_log)
         return _report(loader.load(arguments.token, *batch))
 
-    report = run_load(job.target, *batch, job.run_log)
-    print(f"started {format_clock(report.started_at)} at id {report.tally.before.next_id}")
-    print(f"finished {format_clock(report.finished_at)} after {report.elapsed_seconds:.1f} seconds")
-    print("stored ids include", *report.preview_ids)
-    return _report(report.tally)
+    return _report(run_load(job.target, *batch, job.run_log))
 
 
 def _ingest(arguments: Namespace) -> int:
@@ -177,7 +172,7 @@ def _query(arguments: Namespace) -> int:
     return EXIT_OK
 
 
-def _report(*tallies: Tally | IngestReport) -> int:
+def _report(*tallies: Tally | IngestReport | LoadReport) -> int:
     for tally in tallies:
         print(tally)
     return EXIT_OK if all(tally.tallied for tally in tallies) else EXIT_FINDINGS
@@ -197,7 +192,8 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    command("create", _create, on_target)
+    create = command("create", _create, on_target)
+    create.add_argument("--id-type", choices=ID_TYPES, default="bigint", help="int has 32 bits")
     command("state", _state, on_target)
 
     load = command("load", _load, on_target)

@@ -18,10 +18,12 @@ from rowmill.plans.tally import Tally, append_and_tally, check_ids_fit
 from rowmill.schema import ROW_SCHEMA
 from rowmill.sources.records import from_records
 from rowmill.sources.run_log import RunLog
-from rowmill.sources.table import Table
+from rowmill.sources.table import CREATION_MODES, Table
 
 log = logging.getLogger(__name__)
 
+ID_TYPES = ("bigint", "int")
+
 REPORT_SCHEMA = (
     "rows_before bigint, start_id bigint, end_id bigint, rows_expected bigint, "
     "rows_written bigint, rows_after bigint, delta bigint, tallied boolean, "
@@ -39,6 +41,19 @@ class LoadReport:
     finished_at: datetime
     elapsed_seconds: float
 
+    def __str__(self) -> str:
+        return (
+            f"started {format_clock(self.started_at)} at id {self.tally.before.next_id}\n"
+            f"finished {format_clock(self.finished_at)} after {self.elapsed_seconds:.1f} seconds\n"
+            f"stored ids include {' '.join(map(str, self.preview_ids))}\n"
+            f"{self.tally}"
+        )
+
+    @property
+    def tallied(self) -> bool:
+        """Whether the counts agree."""
+        return self.tally.tallied
+
     def as_record(self) -> tuple:
         """The report in the order of ``REPORT_SCHEMA``. Its end_id is exclusive."""
         tally = self.tally
@@ -57,9 +72,15 @@ class LoadReport:
         )
 
 
-def create_target(target: Table) -> None:
-    """Create an empty target with the declared nine columns. It must not exist yet."""
-    target.write(from_records(target.spark, [], ROW_SCHEMA), "errorifexists")
+def create_target(target: Table, id_type: str = "bigint", mode: str = "errorifexists") -> None:
+    """Create an empty target with the declared nine columns, and a 'bigint' or an 'int' id.
+
+    One that exists is refused, or in the mode 'ignore' left as it is.
+    """
+    if id_type not in ID_TYPES or mode not in CREATION_MODES:
+        raise SettingsError(f"cannot create a target with the id type {id_type} in mode {mode}")
+    empty = from_records(target.spark, [], ROW_SCHEMA)
+    target.write(empty.withColumn("id", empty.id.cast(id_type)), mode)
 
 
 def run_load(

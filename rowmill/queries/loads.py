@@ -3,6 +3,8 @@
 Where no batch size is given, it follows the size of the target.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rowmill.operators.generate import generate_batch
@@ -15,9 +17,6 @@ from rowmill.schema import ROW_COLUMNS, ROW_SCHEMA
 from rowmill.sources.files import scratch_table
 from rowmill.sources.inputs import DEFAULT_DATASET, DataFolder
 from rowmill.sources.records import from_records
-from rowmill.sources.scratch import scratch_path
-from rowmill.sources.table import Table
-from rowmill.sources.warehouse import StagedTable, WarehouseTable
 
 DEFAULT_OP_TYPE = "insert"
 
@@ -38,35 +37,12 @@ def incremental_load(
     ``end_id``. Its default size is 1,000 rows plus half the target's. The one result row has the
     counts before and after, their ``delta`` from the expected growth, and the run's clock texts. A
     failed tally is reported. A missing target, a failed write or a target with rows but no ids
-    raises an error. The tally and 20 stored ids are also logged.
+    raises an error. The tally and 20 stored ids are also shown on standard error.
     """
     target = DataFolder(spark, data_dir, work_dir).working_copy(table, dataset)
-    return _load_report(target, batch_size, op_type)
-
-
-def warehouse_connector_load(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    project: str = "sandbox",
-    dataset: str = DEFAULT_DATASET,
-    table: str = "loaded_rows",
-    staging_bucket: str | None = None,
-    batch_size: int | None = None,
-    op_type: str = DEFAULT_OP_TYPE,
-) -> DataFrame:
-    """Load a warehouse table, addressed by project, dataset and table, through a staging bucket.
-
-    Given a bucket, this loads the real table through the warehouse's connector. Without one it is a
-    rehearsal on files: a working copy stands for the table, and a scratch folder for the bucket.
-    """
-    if staging_bucket:
-        target = WarehouseTable(spark, project, dataset, table, staging_bucket=staging_bucket)
-    else:
-        root = f"{scratch_path(spark, 'warehouse')}/{project}"
-        copy = DataFolder(spark, data_dir, root).working_copy(table, dataset)
-        target = StagedTable(copy, scratch_path(spark, "bucket"))
-    return _load_report(target, batch_size, op_type)
+    report = load.run_load(target, _batch_size_for if batch_size is None else batch_size, op_type)
+    print(report, file=sys.stderr)
+    return from_records(spark, [report.as_record()], load.REPORT_SCHEMA)
 
 
 def next_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,11 +74,12 @@ def append_and_tally(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Append all sent rows unchanged, tally the counts and return the target as read back.
 
     This is the load for batches that were made elsewhere. No key is checked and nothing is stamped
-    again, so copies and repeated ids stay. The tally is logged.
+    again, so copies and repeated ids stay. The tally is shown on standard error.
     """
     data = DataFolder(spark, data_dir, work_dir)
     target = data.working_copy("loaded_rows")
-    tally.append_and_tally(target, data.read("sent_rows").select(*ROW_COLUMNS))
+    counts = tally.append_and_tally(target, data.read("sent_rows").select(*ROW_COLUMNS))
+    print(counts, file=sys.stderr)
     return target.read()
 
 
@@ -170,8 +147,3 @@ def ingest_staged_lines(
 
 def _batch_size_for(row_count: int) -> int:
     return 1000 + row_count // 2
-
-
-def _load_report(target: Table, batch_size: int | None, op_type: str) -> DataFrame:
-    report = load.run_load(target, _batch_size_for if batch_size is None else batch_size, op_type)
-    return from_records(target.spark, [report.as_record()], load.REPORT_SCHEMA)

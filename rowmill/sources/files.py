@@ -4,7 +4,8 @@ import re
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowmill.errors import SettingsError
@@ -43,10 +44,11 @@ class FileTable(Table):
     """The plain folder ``root/dataset/name``, in any file format that Spark has.
 
     Values survive unchanged in Parquet, ORC, JSON and CSV. The last two need a declared ``schema``.
-    ORC has one exception: it reads a time within the last second of 1969 as a second later.
+    ORC would read a time within the last second of 1969 as a second later, so writing one fails.
 
-    Contents that are replaced are never deleted: they stay beside the table, in a folder
-    ``name.replaced-<time>``, until their owner removes them.
+    Contents that are replaced stay beside the table, in a folder ``name.replaced-<time>``. With
+    ``keep_replaced``, only so many of the latest stay among those that this process wrote itself.
+    Contents that it found are never removed; that is left to their owner.
     """
 
     def __init__(
@@ -60,6 +62,7 @@ class FileTable(Table):
         schema: StructType | str | None = None,
         options: Mapping[str, str] | None = None,
         partition_by: Sequence[str] = (),
+        keep_replaced: int | None = None,
     ):
         for part in (dataset, name):
             if not TABLE_NAME.fullmatch(part):
@@ -69,6 +72,8 @@ class FileTable(Table):
         self.schema = schema
         self.options = {**LOSSLESS_OPTIONS.get(storage_format, {}), **(options or {})}
         self.partition_by = list(partition_by)
+        self.keep_replaced = keep_replaced
+        self._replaced: list[Location] = []
         self._dataset_folder = Location(spark, root) / dataset
         self._home = self._dataset_folder / name
         self._outgoing = self._dataset_folder / f"{name}.outgoing"
@@ -86,7 +91,7 @@ class FileTable(Table):
     def replace(self, rows: DataFrame, expected_rows: int | None = None) -> int:
         """Write the new contents beside the table, check their number, then swap the folders."""
         written = Counted(rows)
-        with self._writing():
+        with self.writing():
             incoming = self._dataset_folder.temporary_folder(f"{self.name}.incoming")
             self._save_to(incoming, written.rows, "append")
             self._check_count(written.count, expected_rows)
@@ -95,8 +100,15 @@ class FileTable(Table):
                 self._home.rename_to(self._outgoing)
             incoming.rename_to(self._home)
             self._retire_outgoing()
+        if self.keep_replaced is not None:
+            self.free_replaced(self.keep_replaced)
         return written.count
 
+    def free_replaced(self, keep: int = 0) -> None:
+        """Remove the replaced contents that this process wrote, except among the latest few."""
+        while len(self._replaced) > keep:
+            self._replaced.pop(0).remove_if_own()
+
     def _scan(self) -> DataFrame:
         options = self.options
         if self.storage_format == "csv":
@@ -108,14 +120,21 @@ class FileTable(Table):
     def _save(self, rows: DataFrame, mode: str) -> None:
         self._save_to(self.folder, rows, mode)
 
+    def _create(self, rows: DataFrame) -> None:
+        self._save_to(self._home, rows, "errorifexists")
+
     def _save_to(self, folder: Location, rows: DataFrame, mode: str) -> None:
+        if self.storage_format == "orc":
+            times = (name for name, kind in rows.dtypes if kind == "timestamp")
+            rows = rows.withColumns({name: _checked_for_orc(name) for name in times})
         writer = rows.write.options(**self.options)
         writer.save(folder.path, self.storage_format, mode, self.partition_by or None)
 
     def _retire_outgoing(self) -> None:
         if self._outgoing.exists():
-            retired = f"{self.name}.replaced-{utc_now():%Y%m%dT%H%M%S%f}"
-            self._outgoing.rename_to(self._dataset_folder / retired)
+            retired = self._dataset_folder / f"{self.name}.replaced-{utc_now():%Y%m%dT%H%M%S%f}"
+            self._outgoing.rename_to(retired)
+            self._replaced.append(retired)
 
 
 class WorkingCopy(FileTable):
@@ -152,3 +171,8 @@ class WorkingCopy(FileTable):
 def scratch_table(spark: SparkSession, name: str, **settings) -> FileTable:
     """A table that does not exist yet, in scratch space. ``settings`` are those of FileTable."""
     return FileTable(spark, scratch_path(spark, "table"), "scratch", name, **settings)
+
+
+def _checked_for_orc(name: str) -> Column:
+    refusal = F.raise_error(f"ORC cannot store a {name} within the last second of 1969")
+    return F.when(F.unix_micros(name).between(-999_000, -1), refusal).otherwise(F.col(name))

@@ -9,11 +9,14 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+# Where the folders are that this process has made.
+_own_folders: set[str] = set()
+
 
 class Location:
     """A file or folder, handled through the session's Hadoop file systems.
 
-    Nothing can be removed through a location but the new folders that it makes itself.
+    Nothing can be removed through a location but a folder that this process has made itself.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -39,6 +42,17 @@ class Location:
         """Give this file or folder a name that is not taken yet."""
         if other.exists() or not self._files.rename(self._hadoop_path, other._hadoop_path):
             raise OSError(f"cannot rename {self.path} to {other.path}")
+        _own_folders.discard(other.path)
+        if self.path in _own_folders:
+            _own_folders.remove(self.path)
+            _own_folders.add(other.path)
+
+    def remove_if_own(self) -> bool:
+        """Remove this folder if this process made it, under any name, and say whether it did."""
+        if self.path not in _own_folders:
+            return False
+        _own_folders.remove(self.path)
+        return self._files.delete(self._hadoop_path, True)
 
     def temporary_folder(self, prefix: str) -> Location:
         """A new folder in here, which is removed when the application ends."""
@@ -51,7 +65,7 @@ class Location:
         """A new folder in here, removed after the block. A failure keeps it, for recovery."""
         folder = self._new_folder(prefix)
         yield folder
-        self._files.delete(folder._hadoop_path, True)
+        folder.remove_if_own()
 
     @cached_property
     def _hadoop_path(self):
@@ -66,4 +80,5 @@ class Location:
     def _new_folder(self, prefix: str) -> Location:
         folder = self / f"{prefix}-{uuid.uuid4().hex}"
         self._files.mkdirs(folder._hadoop_path)
+        _own_folders.add(folder.path)
         return folder

@@ -27,10 +27,9 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise SettingsError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rowmill-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,8 +15,10 @@ from rowmill.errors import MissingTableError, TableExistsError, TallyError, Writ
 from rowmill.sources.location import Location
 from rowmill.sources.scratch import materialize, shared_folder
 
-SAVE_MODES = ("append", "overwrite", "ignore", "errorifexists")
+CREATION_MODES = ("ignore", "errorifexists")
+SAVE_MODES = ("append", "overwrite", *CREATION_MODES)
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
+ALREADY_EXISTS = ("PATH_ALREADY_EXISTS", "TABLE_OR_VIEW_ALREADY_EXISTS")
 
 
 @dataclass(frozen=True)
@@ -64,6 +66,10 @@ class Table(ABC):
     def _save(self, rows: DataFrame, mode: str) -> None:
         """Write in mode 'append' or 'overwrite', the two that every data source supports."""
 
+    def _create(self, rows: DataFrame) -> None:
+        """Write a new table. A source that can should refuse to if the table exists by then."""
+        self._save(rows, "append")
+
     def read(self) -> DataFrame:
         """The rows stored now. Read again after a write to see its rows."""
         if not self.exists():
@@ -81,15 +87,16 @@ class Table(ABC):
         """Write the rows under one of Spark's save modes. Every mode creates a missing table."""
         if mode not in SAVE_MODES:
             raise ValueError(f"unknown save mode {mode!r}; choose from {', '.join(SAVE_MODES)}")
-        if mode != "append" and self.exists():
-            if mode == "errorifexists":
-                raise TableExistsError(f"table {self} exists already")
-            if mode == "ignore":
-                return WriteResult(0, skipped=True)
+        if mode == "overwrite" and self.exists():
             return WriteResult(self.replace(rows))
         written = Counted(rows)
-        with self._writing():
-            self._save(written.rows, "append")
+        with self.writing():
+            if mode in ("append", "overwrite"):
+                self._save(written.rows, "append")
+            elif not self._create_unless_present(written.rows):
+                if mode == "ignore":
+                    return WriteResult(0, skipped=True)
+                raise TableExistsError(f"table {self} exists already")
         return WriteResult(written.count)
 
     def replace(self, rows: DataFrame, expected_rows: int | None = None) -> int:
@@ -100,18 +107,30 @@ class Table(ABC):
         """
         written = Counted(rows)
         shared = Location(self.spark, shared_folder(self.spark))
-        with self._writing(), shared.staging_folder("rowmill-replacement") as folder:
+        with self.writing(), shared.staging_folder("rowmill-replacement") as folder:
             staged = materialize(written.rows, folder.path)
             self._check_count(written.count, expected_rows)
             self._save(staged, "overwrite")
         return written.count
 
+    def _create_unless_present(self, rows: DataFrame) -> bool:
+        if self.exists():
+            return False
+        try:
+            self._create(rows)
+        except AnalysisException as error:
+            if error.getCondition() not in ALREADY_EXISTS:
+                raise
+            return False
+        return True
+
     def _check_count(self, written: int, expected: int | None) -> None:
         if expected not in (None, written):
             raise TallyError(f"rewriting {self} gave {written} rows instead of {expected}")
 
     @contextmanager
-    def _writing(self) -> Iterator[None]:
+    def writing(self) -> Iterator[None]:
+        """Report a failure of Spark or of the storage inside a block as a failed write."""
         try:
             yield
         except (*SPARK_ERRORS, OSError) as error:

@@ -6,8 +6,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from rowmill.errors import SettingsError
-from rowmill.sources.location import Location
-from rowmill.sources.scratch import materialize
 from rowmill.sources.table import SPARK_ERRORS, Table, summary
 
 TABLE_NOT_FOUND = re.compile(r"\btable\b.*\bnot found|\bnot found: table\b", re.IGNORECASE)
@@ -31,6 +29,8 @@ class WarehouseTable(Table):
         connector: str = "bigquery",
         options: Mapping[str, str] | None = None,
     ):
+        if not staging_bucket:
+            raise SettingsError(f"loading {project}.{dataset}.{name} needs a staging bucket")
         super().__init__(spark, dataset, name)
         self.project = project
         self.connector = connector
@@ -65,29 +65,6 @@ class WarehouseTable(Table):
         rows.write.save(format=self.connector, mode=mode, **self.options)
 
 
-class StagedTable(Table):
-    """Another table, written through a staging bucket as a warehouse's connector would do it.
-
-    A batch is complete in the bucket before its first row goes to the table, so a failure while it
-    is computed leaves the table untouched.
-    """
-
-    def __init__(self, table: Table, staging_bucket: str):
-        super().__init__(table.spark, table.dataset, table.name)
-        self._table = table
-        self._bucket = Location(table.spark, staging_bucket)
-
-    def exists(self) -> bool:
-        return self._table.exists()
-
-    def _scan(self) -> DataFrame:
-        return self._table.read()
-
-    def _save(self, rows: DataFrame, mode: str) -> None:
-        with self._bucket.staging_folder("rowmill-batch") as folder:
-            self._table.write(materialize(rows, folder.path), mode)
-
-
 class CatalogTable(Table):
     """A table of the session's current catalog, such as a Hive metastore."""
 
@@ -107,4 +84,7 @@ class CatalogTable(Table):
             # Inserting keeps the table's format and partitioning, but matches columns by position.
             rows.select(self._scan().columns).write.mode(mode).insertInto(self._identifier)
         else:
-            rows.write.saveAsTable(self._identifier)
+            self._create(rows)
+
+    def _create(self, rows: DataFrame) -> None:
+        rows.write.saveAsTable(self._identifier, mode="errorifexists")

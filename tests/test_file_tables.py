@@ -1,7 +1,7 @@
 """Tables in folders of files, working copies and scratch space."""
 
 import random
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -134,7 +134,29 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert files and all(file.startswith(folder) for file in files)
 
 
-def test_a_cluster_without_a_checkpoint_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_checkpoint_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(SettingsError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_only_replaced_rows_that_this_process_wrote_are_freed(spark, tmp_path):
+    rows_frame(spark, OLD).write.parquet(str(tmp_path / "test" / "rows"))
+    table = FileTable(spark, str(tmp_path), "test", "rows", keep_replaced=1)
+    for row_id in (7, 8, 9, 10):
+        table.replace(rows_frame(spark, [row(row_id)]))
+    kept = sorted((tmp_path / "test").glob("rows.replaced-*"))
+    assert [records(spark.read.parquet(str(folder))) for folder in kept] == [OLD, [row(9)]]
+    assert not Location(spark, str(tmp_path)).remove_if_own()
+
+
+def test_orc_refuses_the_one_second_that_it_would_change(spark, tmp_path):
+    table = FileTable(spark, str(tmp_path), "test", "rows", storage_format="orc")
+    epoch = datetime(1970, 1, 1, tzinfo=UTC)
+    safe = [row(1, epoch - timedelta(microseconds=n)) for n in (1_500_000, 10**6, 999_001, 0)]
+    table.write(rows_frame(spark, safe))
+    for before_epoch in (999_000, 1):
+        with pytest.raises(WriteFailedError, match="last second of 1969"):
+            table.write(rows_frame(spark, [row(1, epoch - timedelta(microseconds=before_epoch))]))
+    assert records(table.read()) == safe

@@ -33,7 +33,6 @@ def test_empty_tables(spark, empty_dir, name):
 
 ROWS_FROM_EMPTY_TABLES = {
     "incremental_load": 1,
-    "warehouse_connector_load": 1,
     "next_batch": 1000,
     "load_from_empty": 200,
     "approx_distinct_counts": 1,
