@@ -3,24 +3,35 @@
 import functools
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rowmill.operators.id_checks import id_gaps, repeated_ids
-from rowmill.operators.reconcile import reconcile_runs, unlogged_rows
-from rowmill.operators.row_rules import broken_rows
+from rowmill.operators.coverage import SEGMENT, RunCoverage
+from rowmill.operators.id_checks import packed_id_gaps, repeated_ids
+from rowmill.operators.reconcile import reconcile_packed
+from rowmill.operators.row_rules import judge_rows
+from rowmill.scale.id_sets import pack_ids
+from rowmill.sources.scratch import materialize
 
 
 def audit_summary(rows: DataFrame, runs: DataFrame) -> DataFrame:
-    """One row per check, with its ``findings`` and the rows that are wrong, extra or missing."""
-    unlogged_loads = unlogged_rows(rows.select("op_time", "id"), runs).groupBy("op_time").count()
-    damaged_runs = reconcile_runs(rows, runs).where("NOT intact")
+    """One row per check, with its ``findings`` and the rows that are wrong, extra or missing.
+
+    The target is scanned twice: its ids for repeats, and its rows for one narrow join with the log,
+    whose packed result serves all other checks.
+    """
+    coverage = RunCoverage(runs)
+    counts = F.count("*").alias("rows"), F.count_if("is_broken").alias("broken")
+    packed = materialize(pack_ids(judge_rows(rows, coverage), SEGMENT, *counts))
+    unlogged = packed.where("segment IS NULL").groupBy("op_time").agg(F.expr("sum(rows) rows"))
+    covered = packed.where("segment IS NOT NULL")
+    damaged_runs = reconcile_packed(covered, runs, coverage).where("NOT intact")
     # For each check, what it finds and how many rows one finding stands for.
     checks = {
         "repeated_ids": (repeated_ids(rows), "row_count - 1"),
-        "id_gaps": (id_gaps(rows), "missing_ids"),
+        "id_gaps": (packed_id_gaps(packed), "missing_ids"),
         "stopped_runs": (runs.where("finished_text IS NULL"), "greatest(num_rows, 0)"),
         "damaged_runs": (damaged_runs, "ids_missing + extra_rows"),
-        "unlogged_loads": (unlogged_loads, "count"),
-        "broken_rows": (broken_rows(rows, runs), "1"),
+        "unlogged_loads": (unlogged, "rows"),
     }
     summaries = (
         found.selectExpr(
@@ -30,4 +41,6 @@ def audit_summary(rows: DataFrame, runs: DataFrame) -> DataFrame:
         )
         for name, (found, weight) in checks.items()
     )
-    return functools.reduce(DataFrame.unionByName, summaries)
+    broken = F.zeroifnull(F.sum("broken"))
+    of_rules = packed.select(F.lit("broken_rows"), broken, broken)
+    return functools.reduce(DataFrame.union, [*summaries, of_rules])

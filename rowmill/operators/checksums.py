@@ -1,6 +1,8 @@
 """Fingerprints of a target, by which two copies are compared without moving their rows."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowmill.functions.numbers import floor_div
@@ -10,17 +12,20 @@ from rowmill.schema import ROW_COLUMNS
 IDS_PER_BLOCK = 1000
 
 
+def value_hash(columns: Sequence[str]) -> Column:
+    """A hash of some columns. Spark's skips nulls, so each value comes with whether it is one."""
+    return F.xxhash64(*(part for name in columns for part in (F.isnull(name), name)))
+
+
 def block_checksums(rows: DataFrame, ids_per_block: int = IDS_PER_BLOCK) -> DataFrame:
     """Row count, distinct ids and a checksum of all nine columns for each block of ids.
 
     Row hashes are added up exactly, so their order does not matter and copies never cancel out.
     """
-    # The hash skips nulls, so each value is preceded by whether it is one.
-    row_hash = F.xxhash64(*(part for name in ROW_COLUMNS for part in (F.isnull(name), name)))
     hashed = rows.select(
         "id",
         floor_div(F.col("id"), ids_per_block).alias("block_no"),
-        row_hash.cast("decimal(28, 0)").alias("hash"),
+        value_hash(ROW_COLUMNS).cast("decimal(28, 0)").alias("hash"),
     )
     words = pack_ids(hashed, ["block_no"], F.expr("count(*) rows"), F.expr("sum(hash) hash"))
     return words.groupBy("block_no").agg(

@@ -12,6 +12,7 @@ A row then looks only at the segments of its own block, and matches one at most.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from rowmill.scale.grid import BlockGrid
 from rowmill.scale.joins import lookup_join
 from rowmill.scale.ranges import with_range
+from rowmill.sources.scratch import materialize
 
 BLOCK = ["op_time", "block"]
 # A segment is known by its first id.
@@ -61,15 +63,18 @@ class RunCoverage:
     ) -> DataFrame:
         """Add ``run``: the ``fields`` of the covering run that sorts first by them, or null.
 
-        Every row comes out once, however many runs cover it.
+        Every row comes out once, however many runs cover it. It also gets its ``segment``.
         """
-        return self._join(rows, self._segments(fields), "left").select(*rows.columns, "run")
+        joined = self._join(rows, self._segments(fields), "left")
+        return joined.select(*rows.columns, "run", "segment")
 
     def left_by_stopped_runs(self, rows: DataFrame) -> DataFrame:
         """The rows that a stopped run covers and no finished run does."""
-        # False sorts first, so a finished run is chosen wherever there is one.
-        abandoned = self._segments(["stopped"]).where("run.stopped")
-        return self._join(rows, abandoned, "left_semi").select(rows.columns)
+        return self._join(rows, self._abandoned, "left_semi", stored=True).select(rows.columns)
+
+    def not_left_by_stopped_runs(self, rows: DataFrame) -> DataFrame:
+        """All other rows."""
+        return self._join(rows, self._abandoned, "left_anti", stored=True).select(rows.columns)
 
     def with_segment(self, rows: DataFrame) -> DataFrame:
         """The rows that any run covers, with their ``segment`` to aggregate them by."""
@@ -87,6 +92,11 @@ class RunCoverage:
             lookup_bytes=self._bytes,
         ).select("run_id", "num_rows", *totals.columns)
 
+    @cached_property
+    def _abandoned(self) -> DataFrame:
+        # False sorts first, so a finished run is chosen wherever there is one.
+        return materialize(self._segments(["stopped"]).where("run.stopped"))
+
     def _segments(self, fields: Sequence[str]) -> DataFrame:
         # Runs that cut the same piece out of a block are merged first. As a block has at most 1,024
         # distinct ends, that bounds its list however many runs there are.
@@ -100,12 +110,15 @@ class RunCoverage:
             .where("run IS NOT NULL")
         )
 
-    def _join(self, rows: DataFrame, segments: DataFrame, how: str) -> DataFrame:
+    def _join(
+        self, rows: DataFrame, segments: DataFrame, how: str, stored: bool = False
+    ) -> DataFrame:
         return lookup_join(
             self._grid.with_block(rows),
             segments,
             BLOCK,
             how,
             condition=F.expr("segment <= id AND id < end_id"),
-            lookup_bytes=self._bytes,
+            lookup_bytes=None if stored else self._bytes,
+            salt=False,
         )

@@ -3,52 +3,51 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowmill.operators.checksums import value_hash
 from rowmill.operators.state import FIRST_ID
 from rowmill.scale.components import connected_components
-from rowmill.scale.id_sets import count_ids, gaps_between, pack_ids
+from rowmill.scale.id_sets import ID_BIT, count_ids, gaps_between, id_word, pack_ids
 from rowmill.scale.joins import lookup_join
-from rowmill.scale.sieve import sieve, sieve_repeats, sieved_join
 from rowmill.schema import VALUE_COLUMNS
 from rowmill.sources.scratch import materialize
 
 
 def repeated_ids(rows: DataFrame) -> DataFrame:
     """The ids that have two or more rows, with their ``row_count``. Reads only the id column."""
-    suspects = sieve_repeats(rows).near
-    return suspects.groupBy("id").agg(F.count("id").alias("row_count")).where("row_count > 1")
+    return rows.groupBy("id").agg(F.count("id").alias("row_count")).where("row_count > 1")
 
 
 def duplicate_ids(rows: DataFrame) -> DataFrame:
     """The repeated ids, with their numbers of loads and of versions, and a ``cause``.
 
     Copies under one op_time come from a retried write; several op_times, from loads that raced.
+    Versions are told apart by a 64-bit hash, so that no value is shuffled.
     """
-    suspects = sieve(rows, materialize(repeated_ids(rows))).near
+    hashed = rows.select("id", "op_time", value_hash(VALUE_COLUMNS).alias("version"))
     return (
-        suspects.groupBy("id")
+        lookup_join(hashed, materialize(repeated_ids(rows)), ["id"], "left_semi")
+        .groupBy("id")
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("op_time").alias("load_count"),
-            F.count_distinct(F.struct(*VALUE_COLUMNS)).alias("version_count"),
+            F.count_distinct("version").alias("version_count"),
             F.min("op_time").alias("first_op_time"),
             F.max("op_time").alias("last_op_time"),
         )
-        .where("row_count > 1")
         .withColumn("cause", F.expr("if(load_count = 1, 'retry', 'race')"))
     )
 
 
 def late_claims(rows: DataFrame) -> DataFrame:
-    """The id and op_time of each row whose id an earlier load, at ``first_op_time``, stored too."""
+    """Each id and op_time, with its ``row_count``, that a load at ``first_op_time`` came before."""
+    claims = materialize(rows.groupBy("id", "op_time").agg(F.count("*").alias("row_count")))
     contested = materialize(
-        sieve_repeats(rows)
-        .near.groupBy("id")
-        .agg(F.min("op_time").alias("first_op_time"), F.max("op_time").alias("last_op_time"))
-        .where("first_op_time < last_op_time")
-        .drop("last_op_time")
+        claims.groupBy("id")
+        .agg(F.min("op_time").alias("first_op_time"), F.count("op_time").alias("loads"))
+        .where("loads > 1")
+        .drop("loads")
     )
-    claims = sieved_join(rows.select("id", "op_time"), contested, ["id"], "inner")
-    return claims.where("op_time > first_op_time")
+    return lookup_join(claims, contested, ["id"], "inner").where("op_time > first_op_time")
 
 
 def collision_groups(rows: DataFrame) -> DataFrame:
@@ -70,9 +69,14 @@ def collision_groups(rows: DataFrame) -> DataFrame:
 
 def id_gaps(rows: DataFrame) -> DataFrame:
     """The maximal stretches of ids from 1 up to the highest that no row has."""
-    before_first = rows.sparkSession.range(FIRST_ID - 1, FIRST_ID, numPartitions=1)
-    ids = rows.select("id").where(f"id >= {FIRST_ID}").unionByName(before_first)
-    return gaps_between(pack_ids(ids))
+    return packed_id_gaps(rows.select(id_word(), F.expr(f"{ID_BIT} AS bits")))
+
+
+def packed_id_gaps(packed: DataFrame) -> DataFrame:
+    """The same from packed ids, in which a word may have several rows."""
+    id_zero = packed.sparkSession.range(1, numPartitions=1).selectExpr("id AS word", "1L AS bits")
+    words = packed.select("word", "bits").where("word >= 0").unionByName(id_zero)
+    return gaps_between(words.groupBy("word").agg(F.bit_or("bits").alias("bits")))
 
 
 def target_id_health(catalog: DataFrame, rows: DataFrame) -> DataFrame:

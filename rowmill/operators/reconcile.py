@@ -3,19 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowmill.operators.coverage import SEGMENT, RunCoverage
+from rowmill.operators.coverage import SEGMENT, RunCoverage, claimed_ranges
+from rowmill.operators.row_rules import attested_size
+from rowmill.scale.id_cover import IdCover
 from rowmill.scale.id_sets import count_ids, pack_ids, with_id_stored
 from rowmill.scale.joins import lookup_join
-from rowmill.scale.running import with_rank
-from rowmill.scale.sieve import sieve
+from rowmill.scale.running import totals_before, with_rank
 from rowmill.schema import VALUE_COLUMNS
+from rowmill.sources.scratch import materialize
 
 # The keys on which two rows are equal in all nine columns.
 WHOLE_ROW = ["id", "op_time", "contents"]
 
-# A row that implies a larger batch than this has been edited.
-LARGEST_BATCH = 10**15
-
 
 def reconcile_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """For each run, the rows it should have stored against those that are there.
@@ -24,11 +23,12 @@ def reconcile_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """
     coverage = RunCoverage(runs)
     covered = coverage.with_segment(rows.select("op_time", "id"))
-    segments = (
-        pack_ids(covered, SEGMENT, F.count("*").alias("rows"))
-        .groupBy(SEGMENT)
-        .agg(F.sum("rows").alias("rows"), count_ids().alias("ids"))
-    )
+    return reconcile_packed(pack_ids(covered, SEGMENT, F.count("*").alias("rows")), runs, coverage)
+
+
+def reconcile_packed(packed: DataFrame, runs: DataFrame, coverage: RunCoverage) -> DataFrame:
+    """The same from the packed ids of each segment, with the number of ``rows`` behind a word."""
+    segments = packed.groupBy(SEGMENT).agg(F.sum("rows").alias("rows"), count_ids().alias("ids"))
     found = (
         coverage.for_each_run(segments)
         .groupBy("run_id")
@@ -52,7 +52,8 @@ def reconcile_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
 
 def unlogged_rows(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """The rows that no run covers."""
-    return RunCoverage(runs).with_first_run(rows, ["run_id"]).where("run IS NULL").drop("run")
+    matched = RunCoverage(runs).with_first_run(rows, ["run_id"])
+    return matched.where("run IS NULL").select(rows.columns)
 
 
 def unlogged_ranges(rows: DataFrame, runs: DataFrame) -> DataFrame:
@@ -76,34 +77,71 @@ def unlogged_ranges(rows: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def infer_unlogged_batches(rows: DataFrame, runs: DataFrame) -> DataFrame:
-    """For each load that the log lacks, its range of ids and the ``batch_size`` that it had.
+    """One row per batch that the log lacks, with a ``start_id`` and ``batch_size`` to enter in it.
 
-    Since clustered is (id - 1) / n, every row implies a size. Edited rows imply a wrong one or
-    none, so the size with the most ``agreeing_rows`` wins, and of equals the larger. A float gives
-    a size of up to 8 million exactly, and a larger one to seven digits.
+    The unlogged ids of a load fall into series of batches of one size. A series takes the size that
+    most of its rows attest, the larger of equals, or else its own length. It is cut into batches
+    from its first id, so every unlogged row is covered. Each batch has its ``row_count`` and the
+    ``agreeing_rows`` among them.
     """
-    implied = F.round(F.try_divide(F.col("id") - 1, F.col("clustered").cast("double")))
-    size = F.when(implied.between(1, LARGEST_BATCH), implied).cast("bigint")
-    vote = F.struct(F.col("rows").alias("agreeing_rows"), "batch_size")
+    votes = materialize(
+        unlogged_rows(rows.select("op_time", "id", attested_size().alias("size")), runs)
+        .groupBy("op_time", "id", "size")
+        .agg(F.count("*").alias("rows"))
+    )
+    in_series = materialize(_with_series(votes, runs))
+    winner = F.max(F.when(F.isnotnull("size"), F.struct("rows", "size")))["size"]
+    sizes = (
+        in_series.groupBy("op_time", "series", "size")
+        .agg(F.sum("rows").alias("rows"), F.max("id").alias("last_id"))
+        .groupBy("op_time", "series")
+        .agg(F.coalesce(winner, F.max("last_id") - F.col("series") + 1).alias("batch_size"))
+    )
     return (
-        unlogged_rows(rows.select("op_time", "id", "clustered"), runs)
-        .groupBy("op_time", size.alias("batch_size"))
-        .agg(F.count("*").alias("rows"), F.min("id").alias("low"), F.max("id").alias("high"))
-        .groupBy("op_time")
+        lookup_join(in_series, sizes, ["op_time", "series"])
+        .groupBy("op_time", F.expr("id - (id - series) % batch_size AS start_id"), "batch_size")
         .agg(
-            F.min("low").alias("first_id"),
-            F.max("high").alias("last_id"),
             F.sum("rows").alias("row_count"),
-            F.max(F.when(F.isnotnull("batch_size"), vote)).alias("winner"),
+            F.expr("sum(if(size = batch_size, rows, 0)) AS agreeing_rows"),
         )
-        .selectExpr("*", "winner.batch_size", "coalesce(winner.agreeing_rows, 0) AS agreeing_rows")
-        .drop("winner")
     )
 
 
+def _with_series(votes: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add the first id of each row's ``series``.
+
+    A series begins after a logged batch of the same load, and wherever the size changes. A size
+    counts for that only if the next id attests it too, so that one edited row begins nothing.
+    """
+    sized = votes.select("op_time", "id", "size").dropna()
+    followed = sized.intersect(sized.withColumn("id", F.try_subtract("id", F.lit(1))))
+    firm = followed.union(sized.where("size = 1")).selectExpr("op_time", "id", "(id, size) AS firm")
+    logged = claimed_ranges(runs).selectExpr("op_time", "first_id AS id", "first_id AS logged")
+    marks = (
+        votes.selectExpr("op_time", "id", "id AS unlogged")
+        .unionByName(firm, allowMissingColumns=True)
+        .unionByName(logged, allowMissingColumns=True)
+        .groupBy("op_time", "id")
+        .agg(*(F.max(name).alias(name) for name in ("unlogged", "firm", "logged")))
+    )
+    latest = {f"last_{name}": name for name in ("unlogged", "firm", "logged")}
+    begins = """
+        last_unlogged IS NULL OR last_unlogged < last_logged
+        OR firm.size != last_firm.size AND (last_logged IS NULL OR last_logged < last_firm.id)
+    """
+    beginnings = (
+        totals_before(marks, by=["op_time"], order=["id"], maxima=latest)
+        .where(f"unlogged IS NOT NULL AND ({begins})")
+        .selectExpr("op_time", "id", "id AS begun")
+    )
+    both = votes.unionByName(beginnings, allowMissingColumns=True)
+    ordered = totals_before(both, by=["op_time"], order=["id", "begun"], maxima={"series": "begun"})
+    return ordered.where("begun IS NULL").drop("begun")
+
+
 def compare_sent_stored(sent: DataFrame, stored: DataFrame) -> DataFrame:
     """For each sent row, how many stored rows equal it, or else how close the target comes."""
-    nearby = sieve(stored, sent).near
+    nearby = stored.where(IdCover(sent).holds_id)
     versions = _with_contents(nearby).groupBy(WHOLE_ROW).agg(F.count("*").alias("equal_rows"))
     claims = nearby.select("id", "op_time").distinct().withColumn("same_load", F.lit(True))
     compared = lookup_join(_with_contents(sent).select("send_id", *WHOLE_ROW), versions, WHOLE_ROW)

@@ -1,12 +1,14 @@
 """Working out which rows to add, replace, renumber or remove to put a target right.
 
-The jobs in ``plans.maintenance`` apply these changes to a table.
+The jobs in ``plans.maintenance`` apply these changes to a table. None shuffles whole stored rows
+more than once. Where that is a join, it is the last step before the write: Spark broadcasts the
+changes if they are few, and otherwise splits the partitions of hot ids.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowmill.operators.coverage import RunCoverage, claimed_ranges
+from rowmill.operators.coverage import claimed_ranges
 from rowmill.operators.generate import with_synthetic_values
 from rowmill.operators.id_checks import late_claims
 from rowmill.operators.state import FIRST_ID
@@ -14,10 +16,8 @@ from rowmill.scale.id_sets import count_ids, pack_ids, unstored_ids, with_id_ran
 from rowmill.scale.joins import lookup_join
 from rowmill.scale.ranges import block_of, range_volume
 from rowmill.scale.running import with_rank
-from rowmill.scale.sieve import sieve, sieved_join
 from rowmill.scale.sizing import task_count
 from rowmill.schema import FLOAT_COLUMNS, ROW_COLUMNS, VALUE_COLUMNS
-from rowmill.sources.scratch import materialize_measured
 
 # The order in which rows of equal standing are told apart: ascending, with nulls last.
 ROW_ORDER = ("op_time", *VALUE_COLUMNS, "op_type")
@@ -30,10 +30,10 @@ def owed_rows(stored: DataFrame, runs: DataFrame, randomness: str = "seeded") ->
     """
     claims = claimed_ranges(runs).where("stopped AND op_time IS NOT NULL")
     run = F.struct("run_id", "num_rows", "op_type", "op_time").alias("run")
-    missing = unstored_ids(claims.select(run, "first_id", "last_id"), range_volume(claims), stored)
+    volume = range_volume(claims)
+    missing = unstored_ids(claims.select(run, "first_id", "last_id"), volume, stored)
     owners = missing.groupBy("id").agg(F.min("run").alias("run")).select("id", "run.*")
-    owed, count = materialize_measured(owners, F.count("*"))
-    shares = owed.repartition(task_count(owed.sparkSession, count), block_of("id"))
+    shares = owners.repartition(task_count(runs.sparkSession, volume.ids), block_of("id"))
     made = with_synthetic_values(shares, F.col("num_rows"), randomness=randomness)
     return made.select("run_id", *ROW_COLUMNS)
 
@@ -52,7 +52,7 @@ def rows_with_new_ids(sent: DataFrame, stored: DataFrame) -> DataFrame:
 def unstored_rows(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     """Each distinct delivered row that no stored row equals in all nine columns."""
     candidates = delivered.select(*ROW_COLUMNS, F.lit(False).alias("stored"))
-    known = sieve(stored, delivered).near.select(*ROW_COLUMNS, F.lit(True).alias("stored"))
+    known = stored.select(*ROW_COLUMNS, F.lit(True).alias("stored"))
     # Grouping both sides together merges any number of copies before the one shuffle. A key loses
     # the sign of -0.0, so the floats are taken from a row instead.
     keys = [F.col(key).alias(f"_{key}") if key in FLOAT_COLUMNS else key for key in ROW_COLUMNS]
@@ -77,8 +77,7 @@ def merge_changes(sent: DataFrame, stored: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("op_time", "send_id", *VALUE_COLUMNS, "op_type")).alias("row"))
         .select("id", "row.*")
     )
-    rivals = sieve(stored, sent).near
-    held = rivals.groupBy("id").agg(F.max("op_time").alias("latest"), F.count("*").alias("held"))
+    held = stored.groupBy("id").agg(F.max("op_time").alias("latest"), F.count("*").alias("held"))
     return (
         candidates.join(held, "id", "left")
         .where("latest IS NULL OR op_time > latest")
@@ -87,31 +86,38 @@ def merge_changes(sent: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def replace_by_id(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The stored rows after each change has taken the place of all rows with its id."""
-    kept = sieved_join(stored, changes.select("id"), ["id"], "left_anti")
-    return kept.unionByName(changes.select(stored.columns))
+    """The rows after each change has taken the place of all with its id, with their ``origin``."""
+    kept = stored.join(changes.select("id"), "id", "left_anti")
+    origin = "if(rows_replaced > 0, 'replaced', 'inserted') AS origin"
+    return kept.selectExpr(*ROW_COLUMNS, "'kept' AS origin").union(
+        changes.selectExpr(*ROW_COLUMNS, origin)
+    )
 
 
-def first_row_per_id(rows: DataFrame, repeated: DataFrame) -> DataFrame:
-    """One row per id: the first in ``ROW_ORDER``. ``repeated`` holds the ids that have several."""
-    contested, single = sieve(rows, repeated)
+def first_row_per_id(rows: DataFrame) -> DataFrame:
+    """The first row of each id in ``ROW_ORDER``, with ``rows_removed``. Rows without an id stay."""
     # A struct sorts its nulls first; a flag before each value turns that around.
     fields = (f for name in ROW_ORDER for f in (F.isnull(name).alias(f"no_{name}"), F.col(name)))
-    first = contested.groupBy("id").agg(F.min(F.struct(*fields)).alias("row"))
-    return single.unionByName(first.select("id", "row.*").select(*ROW_COLUMNS))
+    return (
+        rows.where("id IS NOT NULL")
+        .groupBy("id")
+        .agg(F.min(F.struct(*fields)).alias("row"), (F.count("*") - 1).alias("rows_removed"))
+        .select("id", "row.*", "rows_removed")
+        .select(*ROW_COLUMNS, "rows_removed")
+        .union(rows.where("id IS NULL").select(*ROW_COLUMNS, F.lit(0)))
+    )
 
 
 def id_moves(rows: DataFrame, next_id: int) -> DataFrame:
     """New ids from ``next_id`` for all claims on an id but the first, by op_time and then id."""
-    claims = late_claims(rows).groupBy("id", "op_time").agg(F.count("*").alias("row_count"))
-    ranked = with_rank(claims, order=["op_time", "id"])
+    ranked = with_rank(late_claims(rows), order=["op_time", "id"])
     return ranked.selectExpr("id AS old_id", "op_time", f"rank + {next_id} AS new_id", "row_count")
 
 
 def apply_id_moves(rows: DataFrame, moves: DataFrame) -> DataFrame:
     """The same rows, with their new id where they have one."""
     lookup = moves.selectExpr("old_id AS id", "op_time", "new_id")
-    moved = sieved_join(rows, lookup, ["id", "op_time"])
+    moved = rows.join(lookup, ["id", "op_time"], "left")
     return moved.withColumn("id", F.coalesce("new_id", "id")).select(rows.columns)
 
 
@@ -123,12 +129,15 @@ def number_rows_without_id(rows: DataFrame) -> DataFrame:
     return ranked.withColumn("id", F.expr("next_id + rank")).select(rows.columns)
 
 
-def targets_with_gaps(rows: DataFrame) -> DataFrame:
+def packed_target_ids(rows: DataFrame) -> DataFrame:
+    """The ids of each target, packed, with the ``low`` and the ``high`` one of each word."""
+    return pack_ids(rows, ["target_id"], F.min("id").alias("low"), F.max("id").alias("high"))
+
+
+def targets_with_gaps(packed: DataFrame) -> DataFrame:
     """The targets whose distinct ids are not 1, 2, 3 and so on, with where they would then end."""
-    ends = F.min("id").alias("low"), F.max("id").alias("high")
     return (
-        pack_ids(rows, ["target_id"], *ends)
-        .groupBy("target_id")
+        packed.groupBy("target_id")
         .agg(
             F.min("low").alias("min_id_before"),
             F.max("high").alias("max_id_before"),
@@ -138,19 +147,9 @@ def targets_with_gaps(rows: DataFrame) -> DataFrame:
     )
 
 
-def without_id_gaps(rows: DataFrame) -> DataFrame:
-    """The same rows, with each target's distinct ids renumbered from 1 in their old order."""
-    ranked = with_id_rank(rows, ["target_id"])
-    return ranked.withColumn("id", F.col("id_rank") + FIRST_ID).select(rows.columns)
-
-
-def leftovers(rows: DataFrame, runs: DataFrame) -> DataFrame:
-    """The pairs of id and op_time that a stopped run covers and no finished run does."""
-    left_behind = RunCoverage(runs).left_by_stopped_runs(rows.select("id", "op_time"))
-    return left_behind.groupBy("id", "op_time").agg(F.count("*").alias("rows_removed"))
-
-
-def without_claims(rows: DataFrame, claims: DataFrame) -> DataFrame:
-    """The rows whose pair of id and op_time is not among the distinct ``claims``."""
-    keys = ["id", "op_time"]
-    return sieved_join(rows, claims.select(keys), keys, "left_anti").select(rows.columns)
+def without_id_gaps(rows: DataFrame, packed: DataFrame, targets: DataFrame) -> DataFrame:
+    """The same rows, with the distinct ids of some targets renumbered from 1 in their old order."""
+    theirs = lookup_join(packed, targets.select("target_id"), ["target_id"], "left_semi")
+    ranked = with_id_rank(rows, theirs, ["target_id"])
+    new_id = F.coalesce(F.col("id_rank") + FIRST_ID, "id")
+    return ranked.withColumn("id", new_id).select(rows.columns)

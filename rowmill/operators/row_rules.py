@@ -1,35 +1,96 @@
 """Checking stored rows against the rules by which their values are made."""
 
+import functools
+import operator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowmill.functions import synthetic
 from rowmill.operators.coverage import RunCoverage
 from rowmill.operators.generate import with_synthetic_values
-from rowmill.scale.sieve import sieve
-from rowmill.schema import ROW_SCHEMA, VALUE_COLUMNS
+from rowmill.schema import FLOAT_COLUMNS, ROW_SCHEMA, VALUE_COLUMNS
+from rowmill.sources.scratch import materialize
 
 RELATIVE_TOLERANCE = 1e-6
+LARGEST_BATCH = 2**31 - 1
 BROKEN_ROW_SCHEMA = f"{ROW_SCHEMA}, batch_size int, broken_columns array<string>"
 
+CLAIM = ["id", "op_time"]
 
-def broken_rows(rows: DataFrame, runs: DataFrame) -> DataFrame:
-    """The rows that break a rule, with their ``batch_size`` and their ``broken_columns``.
+
+def judge_rows(rows: DataFrame, coverage: RunCoverage) -> DataFrame:
+    """Each row's id, op_time, ``segment`` and ``batch_size``, and whether it ``is_broken``.
 
     The batch size is that of the covering run with the lowest run_id. Without one, the three float
-    columns cannot be checked. A null breaks any rule that is checked.
+    columns cannot be checked. A null breaks any rule that is checked. Texts are judged as they are
+    read and take no part in the join. A row ``looks_sound`` if some batch size would make it so.
     """
-    broken = _broken_columns()
-    return (
-        RunCoverage(runs)
-        .with_first_run(rows)
-        .where(F.coalesce(*broken).isNotNull())
-        .withColumn("batch_size", F.col("run.num_rows"))
-        .withColumn("broken_columns", F.array_compact(F.array(*broken)))
-        .drop("run")
+    narrow = rows.select(*CLAIM, *FLOAT_COLUMNS, _all_hold(_text_rules()).alias("texts_hold"))
+    size, texts_hold = F.col("run.num_rows"), F.col("texts_hold")
+    return coverage.with_first_run(narrow).select(
+        *CLAIM,
+        "segment",
+        size.alias("batch_size"),
+        (~(texts_hold & _all_hold(_float_rules(size)))).alias("is_broken"),
+        (texts_hold & attested_size().isNotNull()).alias("looks_sound"),
     )
 
 
+def attested_size() -> Column:
+    """The batch size under which a row's floats keep their rules, or null if they name none.
+
+    Since clustered is (id - 1) / n, it gives a size of up to 8 million exactly.
+    """
+    implied = F.rint(F.try_divide(F.col("id") - 1, F.col("clustered").cast("double")))
+    size = F.when(implied.between(1, LARGEST_BATCH), implied).cast("bigint")
+    return F.when(_all_hold(_float_rules(size)), size)
+
+
+class RuleAudit:
+    """Tells the broken rows of a target from the others, without shuffling the others.
+
+    A narrow join with the log finds the ids and times of the broken rows. Most of these rows can be
+    recognised by themselves in a second scan. Only those that look sound, and contradict the log
+    alone, must be looked up by key, and so few keys can usually be broadcast.
+    """
+
+    def __init__(self, rows: DataFrame, runs: DataFrame):
+        self._columns = rows.columns
+        findings = materialize(
+            judge_rows(rows, RunCoverage(runs))
+            .where("is_broken")
+            .groupBy(*CLAIM, "batch_size")
+            .agg(F.bool_or("looks_sound").alias("hidden"))
+        )
+        marked = rows.join(materialize(findings.where("hidden").drop("batch_size")), CLAIM, "left")
+        is_clear = F.isnull("hidden") & attested_size().isNotNull() & _all_hold(_text_rules())
+        self._clear = marked.where(is_clear)
+        rules = _float_rules(F.col("batch_size")) | _text_rules()
+        broken = (F.when(holds, None).otherwise(name) for name, holds in rules.items())
+        self._suspects = (
+            marked.where(~is_clear)
+            .join(findings.drop("hidden"), CLAIM, "left")
+            .withColumn("broken_columns", F.array_compact(F.array(*broken)))
+        )
+
+    def broken_rows(self) -> DataFrame:
+        """The rows that break a rule, with their ``batch_size`` and their ``broken_columns``."""
+        broken = self._suspects.where("size(broken_columns) > 0")
+        return broken.select(*self._columns, "batch_size", "broken_columns")
+
+    def with_mended(self, mended: DataFrame) -> DataFrame:
+        """All rows, with the result of ``regenerate`` in place of those that it was made from."""
+        staying = self._suspects.where("batch_size IS NULL OR size(broken_columns) = 0")
+        clear, staying, mended = (df.select(self._columns) for df in (self._clear, staying, mended))
+        return clear.union(staying).union(mended)
+
+
+def broken_rows(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """The rows that break a rule, with their ``batch_size`` and their ``broken_columns``."""
+    return RuleAudit(rows, runs).broken_rows()
+
+
 def count_violations(broken: DataFrame) -> DataFrame:
     """How many rows break each rule, per id and op_time."""
     return (
@@ -53,27 +114,52 @@ def regenerate(broken: DataFrame, randomness: str = "seeded") -> DataFrame:
     return made_again.withColumns(mended).drop("old")
 
 
-def with_mended(rows: DataFrame, runs: DataFrame, mended: DataFrame) -> DataFrame:
-    """The rows, with the result of ``regenerate`` in place of those that it was made from."""
-    near, far = sieve(rows, mended)
-    stays = F.isnull("run") | F.coalesce(*_broken_columns()).isNull()
-    kept = RunCoverage(runs).with_first_run(near).where(stays).drop("run")
-    return far.unionByName(kept).unionByName(mended.select(rows.columns))
+def differing_random_values(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """The logged rows whose two random values are not those of their id and batch size.
+
+    This finds the edits that keep the form of a value, which no rule can. Null and NaN differ from
+    anything. ``mismatch`` names the column, or is 'both'.
+    """
+    stored = rows.select(*CLAIM, F.struct("randomised", "random_string").alias("stored"))
+    covered = RunCoverage(runs).with_first_run(stored).where("run IS NOT NULL")
+    mismatch = """
+        CASE WHEN stored.random_string <=> random_string
+                 THEN if(stored.randomised <=> randomised, NULL, 'randomised')
+             ELSE if(stored.randomised <=> randomised, 'random_string', 'both') END
+    """
+    return with_synthetic_values(covered, F.col("run.num_rows")).selectExpr(
+        "run.run_id",
+        *CLAIM,
+        # A filter would be pushed below the projection, and draw the values a second time there.
+        f"explode(array_compact(array({mismatch}))) AS mismatch",
+        "stored.randomised",
+        "randomised AS expected_randomised",
+        "stored.random_string",
+        "random_string AS expected_string",
+    )
 
 
-def _broken_columns() -> list[Column]:
-    """For each rule, the name of its column if a row with its ``run`` breaks it, or else null."""
-    row_id, size = F.col("id"), F.col("run.num_rows")
-    unchecked = size.isNull()
+def _float_rules(size: Column) -> dict[str, Column]:
+    """By column, whether its rule holds under a batch size. Without one, all do."""
+    row_id = F.col("id")
     rules = {
-        "clustered": unchecked | _is_near("clustered", synthetic.clustered(row_id, size)),
-        "scattered": unchecked | _is_near("scattered", synthetic.scattered(row_id, size)),
-        "randomised": unchecked | synthetic.is_randomised(F.col("randomised"), size),
+        "clustered": _is_near("clustered", synthetic.clustered(row_id, size)),
+        "scattered": _is_near("scattered", synthetic.scattered(row_id, size)),
+        "randomised": synthetic.is_randomised(F.col("randomised"), size),
+    }
+    return {name: size.isNull() | holds for name, holds in rules.items()}
+
+
+def _text_rules() -> dict[str, Column]:
+    return {
         "random_string": synthetic.is_random_string(F.col("random_string")),
-        "small_vc": synthetic.is_small_vc(F.col("small_vc"), row_id),
+        "small_vc": synthetic.is_small_vc(F.col("small_vc"), F.col("id")),
         "padding": F.col("padding") == synthetic.padding(),
     }
-    return [F.when(holds, None).otherwise(name) for name, holds in rules.items()]
+
+
+def _all_hold(rules: dict[str, Column]) -> Column:
+    return functools.reduce(operator.and_, rules.values()).eqNullSafe(True)
 
 
 def _is_near(name: str, expected: Column) -> Column:

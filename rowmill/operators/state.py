@@ -7,12 +7,9 @@ from pyspark.sql import functions as F
 
 from rowmill.errors import NoIdsError
 from rowmill.scale.running import totals_before
-from rowmill.scale.sieve import sieve_repeats
-from rowmill.scale.sizing import estimated_bytes
 
 FIRST_ID = 1
 PREVIEW_SIZE = 20
-LARGE_TABLE_BYTES = 16 * 2**30
 
 STATE_COLUMNS = ("count(*) AS row_count", "bigint(max(id)) AS max_id")
 NEXT_ID = f"if(row_count = 0, {FIRST_ID}, max_id + 1) AS next_id"
@@ -35,18 +32,8 @@ class TableState:
         return self.max_id + 1
 
 
-def table_state(rows: DataFrame, large_bytes: int = LARGE_TABLE_BYTES) -> TableState:
-    """Read the state from one scan of the id column, or for a large table from far less.
-
-    Columnar files answer a count from their footers. The loader numbers rows from 1, so the highest
-    id is usually near that count or above it, and a filter lets the scan skip all other files.
-    """
-    if estimated_bytes(rows) >= large_bytes:
-        row_count = rows.count()
-        for floor in (row_count, row_count - row_count // 10):
-            max_id = rows.where(F.col("id") >= floor).agg(F.max("id")).first()[0]
-            if max_id is not None:
-                return TableState(row_count, max_id)
+def table_state(rows: DataFrame) -> TableState:
+    """Read the state from one scan of the id column, so that both figures are of one moment."""
     return TableState(*rows.selectExpr(*STATE_COLUMNS).first())
 
 
@@ -95,11 +82,9 @@ def target_states(catalog: DataFrame, rows: DataFrame) -> DataFrame:
 
 def state_history(rows: DataFrame) -> DataFrame:
     """The target's state after every load, rebuilt from the op_time of its rows."""
-    suspects, single = sieve_repeats(rows.select("id", "op_time"))
-    earliest = suspects.groupBy("id").agg(F.min("op_time").alias("op_time"))
+    earliest = rows.dropna(subset="id").groupBy("id").agg(F.min("op_time").alias("op_time"))
     loads = (
-        single.selectExpr("*", "1 AS is_row", "1 AS is_new")
-        .unionByName(suspects.selectExpr("*", "1 AS is_row", "0 AS is_new"))
+        rows.selectExpr("id", "op_time", "1 AS is_row", "0 AS is_new")
         .unionByName(earliest.selectExpr("*", "0 AS is_row", "1 AS is_new"))
         .groupBy("op_time")
         .agg(

@@ -5,13 +5,13 @@ of the old ones, so a failure leaves the old target readable. One that finds not
 rewrites nothing.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowmill.operators import repair, row_rules
-from rowmill.operators.id_checks import repeated_ids
+from rowmill.operators.coverage import RunCoverage
 from rowmill.operators.state import TableState, table_state
 from rowmill.plans.tally import Tally, append_and_tally, check_ids_fit, conform, rewrite_and_tally
 from rowmill.sources.scratch import materialize, materialize_measured
@@ -20,15 +20,19 @@ from rowmill.sources.table import Table
 
 @dataclass(frozen=True)
 class Outcome:
-    """A job's tally, and a record of its changes that can be read until the application ends."""
+    """A job's tally, and a record of its changes that can be read until the application ends.
+
+    A job that has something to say about every row also gives the new contents as ``annotated``.
+    """
 
     tally: Tally
     changes: DataFrame
+    annotated: DataFrame | None = None
 
 
 def resume_stopped_runs(target: Table, runs: DataFrame, randomness: str = "seeded") -> Outcome:
     """Append the rows that stopped runs still owe. The changes are those rows, with run_id."""
-    owed = repair.owed_rows(target.read(), runs, randomness)
+    owed = materialize(repair.owed_rows(target.read(), runs, randomness))
     return Outcome(append_and_tally(target, owed.drop("run_id")), owed)
 
 
@@ -39,20 +43,23 @@ def append_new_ids(target: Table, sent: DataFrame) -> Outcome:
 
 
 def upsert(target: Table, sent: DataFrame) -> Outcome:
-    """Merge sent rows in by id. The changes are the rows taken, with rows_replaced."""
+    """Merge sent rows in by id. The changes are the rows taken; the annotation is ``origin``."""
     stored = target.read()
     changes, growth = materialize_measured(
         repair.merge_changes(sent, stored), F.expr("sum(1 - rows_replaced)")
     )
-    return _rewrite(target, repair.replace_by_id(stored, changes), changes, growth)
+    with target.writing():
+        merged = materialize(repair.replace_by_id(stored, changes))
+    return replace(_rewrite(target, merged.drop("origin"), changes, growth), annotated=merged)
 
 
 def deduplicate(target: Table) -> Outcome:
-    """Keep the earliest row of each id. The changes are the repeated ids, with rows_removed."""
-    stored = target.read()
-    repeats = repeated_ids(stored).selectExpr("id", "row_count - 1 AS rows_removed")
-    losses, removed = materialize_measured(repeats, F.sum("rows_removed"))
-    return _rewrite(target, repair.first_row_per_id(stored, losses), losses, -removed)
+    """Keep the earliest row of each id. The changes and the annotation are its ``rows_removed``."""
+    first_rows = repair.first_row_per_id(target.read())
+    with target.writing():
+        kept, removed = materialize_measured(first_rows, F.sum("rows_removed"))
+    losses = kept.where("rows_removed > 0").select("id", "rows_removed")
+    return replace(_rewrite(target, kept.drop("rows_removed"), losses, -removed), annotated=kept)
 
 
 def reassign_colliding_ids(target: Table) -> Outcome:
@@ -74,22 +81,26 @@ def assign_missing_ids(targets: Table) -> Outcome:
 def close_id_gaps(targets: Table) -> Outcome:
     """Renumber each target from 1, changing only ids. The changes are the targets it moved."""
     stored = targets.read()
-    renumbered = materialize(repair.targets_with_gaps(stored))
-    return _rewrite(targets, repair.without_id_gaps(stored), renumbered)
+    packed = materialize(repair.packed_target_ids(stored))
+    renumbered = materialize(repair.targets_with_gaps(packed))
+    return _rewrite(targets, repair.without_id_gaps(stored, packed, renumbered), renumbered)
 
 
 def roll_back_stopped_runs(target: Table, runs: DataFrame) -> Outcome:
     """Remove what only stopped runs account for. The changes are id, op_time and rows_removed."""
-    stored = target.read()
-    leftovers, removed = materialize_measured(repair.leftovers(stored, runs), F.sum("rows_removed"))
-    return _rewrite(target, repair.without_claims(stored, leftovers), leftovers, -removed)
+    stored, coverage = target.read(), RunCoverage(runs)
+    claims = coverage.left_by_stopped_runs(stored).groupBy("id", "op_time")
+    leftovers, removed = materialize_measured(
+        claims.agg(F.count("*").alias("rows_removed")), F.sum("rows_removed")
+    )
+    return _rewrite(target, coverage.not_left_by_stopped_runs(stored), leftovers, -removed)
 
 
 def mend_broken_rows(target: Table, runs: DataFrame, randomness: str = "seeded") -> Outcome:
     """Make the broken values of logged rows again. The changes are those rows, as mended."""
-    stored = target.read()
-    mended = materialize(row_rules.regenerate(row_rules.broken_rows(stored, runs), randomness))
-    return _rewrite(target, row_rules.with_mended(stored, runs, mended), mended)
+    audit = row_rules.RuleAudit(target.read(), runs)
+    mended = materialize(row_rules.regenerate(audit.broken_rows(), randomness))
+    return _rewrite(target, audit.with_mended(mended), mended)
 
 
 def _rewrite(

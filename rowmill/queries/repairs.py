@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowmill.plans import maintenance
-from rowmill.scale.sieve import sieved_join
 from rowmill.sources.inputs import DataFolder
 
 
@@ -54,9 +53,7 @@ def upsert_sent_rows(spark: SparkSession, data_dir: str, work_dir: str | None =
     """
     data = DataFolder(spark, data_dir, work_dir)
     target = data.working_copy("loaded_rows")
-    changes = maintenance.upsert(target, data.read("sent_rows")).changes
-    origins = changes.selectExpr("id", "if(rows_replaced > 0, 'replaced', 'inserted') AS origin")
-    return sieved_join(target.read(), origins, ["id"]).fillna({"origin": "kept"})
+    return maintenance.upsert(target, data.read("sent_rows")).annotated
 
 
 def dedupe_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -66,8 +63,7 @@ def dedupe_table(spark: SparkSession, data_dir: str, work_dir: str | None = None
     is the same every time.
     """
     target = DataFolder(spark, data_dir, work_dir).working_copy("loaded_rows")
-    losses = maintenance.deduplicate(target).changes
-    return sieved_join(target.read(), losses, ["id"]).fillna({"rows_removed": 0})
+    return maintenance.deduplicate(target).annotated
 
 
 def reassign_colliding_ids(

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from rowmill.scale.joins import lookup_join
 from rowmill.scale.ranges import RangeVolume, block_of, split_ranges
 from rowmill.scale.running import totals_before
+from rowmill.sources.scratch import materialize
 
 WORD_BITS = 6
+ID_BIT = "1L << int(id & 63)"
 BITS_BELOW_ID = "bits & ~(-1L << int(id & 63))"
 
 
@@ -30,7 +32,7 @@ def count_ids() -> Column:
 
 def pack_ids(rows: DataFrame, by: Sequence[str] = (), *aggregates: Column) -> DataFrame:
     """The ids of each group, packed, with any further aggregates. Null ids form a null word."""
-    bits = F.expr("bit_or(1L << int(id & 63))").alias("bits")
+    bits = F.expr(f"bit_or({ID_BIT})").alias("bits")
     return rows.groupBy(*by, id_word()).agg(bits, *aggregates)
 
 
@@ -48,11 +50,14 @@ def with_id_stored(rows: DataFrame, stored: DataFrame, probe: DataFrame | None =
     return joined.selectExpr(*rows.columns, "getbit(bits, int(id & 63)) <=> 1 AS id_stored")
 
 
-def with_id_rank(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``id_rank``: how many distinct ids of the row's group are lower than its own."""
-    words = pack_ids(rows, by).selectExpr("*", "bit_count(bits) AS ids")
+def with_id_rank(rows: DataFrame, packed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``id_rank``: how many packed ids of the row's group are lower than its own.
+
+    It is null for the rows of groups that are not among the packed ones.
+    """
+    words = packed.selectExpr(*by, "word", "bits", "bit_count(bits) AS ids")
     ordered = totals_before(words, by=by, order=["word"], sums={"ids_before": "ids"})
-    joined = lookup_join(rows.select("*", id_word()), ordered, [*by, "word"])
+    joined = rows.select("*", id_word()).join(materialize(ordered), [*by, "word"], "left")
     return joined.selectExpr(*rows.columns, f"ids_before + bit_count({BITS_BELOW_ID}) AS id_rank")
 
 

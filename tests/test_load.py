@@ -22,11 +22,10 @@ from tests.building import row, rows_frame
 from tests.comparing import records
 
 
-@pytest.mark.parametrize("query", [loads.incremental_load, loads.warehouse_connector_load])
-def test_load_report(spark, odd, odd_dir, query):
+def test_load_report(spark, odd, odd_dir):
     before = len(odd["loaded_rows"])
     size, start_id = 1000 + before // 2, max(stored.id for stored in odd["loaded_rows"]) + 1
-    ((*counts, started, finished, elapsed),) = records(query(spark, odd_dir))
+    ((*counts, started, finished, elapsed),) = records(loads.incremental_load(spark, odd_dir))
     assert counts == [before, start_id, start_id + size, size, size, before + size, 0, True]
     for clock in (started, finished):
         assert re.fullmatch(r"\d\d/\d\d/\d{4} \d\d:\d\d:(\d\d)\.\1", clock)
@@ -120,9 +119,9 @@ def test_filling_stops_when_the_target_does_not_grow(target, monkeypatch):
 @pytest.mark.parametrize(
     "ids", [[], [None], [-5, -9], [1, 2, 3], [1, 900], [*range(1, 40), 7], [1, 1, 1, 2, None]]
 )
-def test_the_shortcut_for_large_tables_gives_the_same_state(spark, ids):
+def test_the_state_is_the_row_count_and_the_highest_id(spark, ids):
     expected = TableState(len(ids), max((i for i in ids if i is not None), default=None))
-    assert table_state(from_records(spark, zip(ids), "id bigint"), large_bytes=0) == expected
+    assert table_state(from_records(spark, zip(ids), "id bigint")) == expected
 
 
 def test_the_target_stays_addressable_in_sql(spark, odd, odd_dir):
@@ -142,3 +141,18 @@ def test_a_lost_task_changes_neither_the_rows_nor_their_count(spark, target):
     tally = append_and_tally(target, batch)
     assert (tally.rows_written, tally.tallied) == (40, True)
     assert records(target.read()) == rows
+
+
+def test_a_target_can_be_created_with_32_bit_ids(spark, tmp_path):
+    table = FileTable(spark, str(tmp_path), "test", "narrow")
+    create_target(table, "int")
+    assert run_load(table, 3, "insert").tallied
+    create_target(table, mode="ignore")
+    assert (table.read().dtypes[0], table.read().count()) == (("id", "int"), 3)
+
+
+def test_the_tally_and_twenty_ids_are_shown_by_default(spark, odd_dir, capsys):
+    loads.incremental_load(spark, odd_dir)
+    assert re.search(r"stored ids include( -?\d+){20}\n.*rows tally", capsys.readouterr().err)
+    loads.append_and_tally(spark, odd_dir)
+    assert "rows tally" in capsys.readouterr().err

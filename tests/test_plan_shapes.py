@@ -10,7 +10,7 @@ from rowmill.operators.coverage import RunCoverage, claimed_ranges
 from rowmill.operators.profile import spot_check_sample
 from rowmill.queries import audits, statistics, storage
 from rowmill.scale.grid import BlockGrid
-from rowmill.scale.sieve import sieve
+from rowmill.scale.id_cover import IdCover
 from rowmill.scale.sizing import estimated_bytes
 from rowmill.sources.inputs import DataFolder
 from tests.building import at, row, rows_frame, run, runs_frame, settings
@@ -56,10 +56,12 @@ def test_the_ids_of_one_load_are_sampled_by_many_tasks(spark, plan_of):
     assert re.search(r"word#\w+, 8\), REPARTITION_BY_NUM", plan_of(spot_check_sample(rows)))
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_the_scan_for_rows_near_a_change_can_skip_files(spark, sample_dir, plan_of):
-    near = sieve(DataFolder(spark, sample_dir).read("loaded_rows"), spark.range(40, 51)).near
-    assert "GreaterThanOrEqual(id,40), LessThanOrEqual(id,50)" in plan_of(near)
+def test_the_scan_for_the_ids_of_a_batch_can_skip_files(spark, sample_dir, plan_of):
+    cover = IdCover(spark.range(40, 51).union(spark.range(900, 901)))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(DataFolder(spark, sample_dir).read("loaded_rows").where(cover.holds_id))
+    assert "And(GreaterThanOrEqual(id,40),LessThanOrEqual(id,50))" in plan
+    assert "And(GreaterThanOrEqual(id,900),LessThanOrEqual(id,900))" in plan
 
 
 def test_monthly_and_overall_estimates_share_one_scan(spark, sample_dir, plan_of):

@@ -7,6 +7,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from rowmill.scale import id_cover, joins
 from rowmill.scale.components import connected_components
 from rowmill.scale.id_sets import gaps_between, pack_ids, unpack_ids, unstored_ids, with_id_stored
 from rowmill.scale.joins import lookup_join
@@ -136,3 +137,18 @@ def test_components_of_long_chains_and_stars(spark, edges_per_task):
         members[component].append(node)
     assert sorted(members.values()) == sorted(map(sorted, [rising, jumbled, star, *pairs]))
     assert all(component in group for component, group in members.items())
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_barely_hot_key_gets_few_salts(spark):
+    rows = spark.range(206).selectExpr("if(id < 6, 1, 2) AS key")
+    assert joins._salt_counts(rows, F.col("key")) == {1: 2, 2: 8}
+
+
+@pytest.mark.parametrize("ids", [[], [None], [-(2**63), 0, 5, 2**63 - 1], range(0, 10**9, 10**6)])
+def test_a_cover_holds_and_arranges_every_id(spark, monkeypatch, ids):
+    monkeypatch.setattr(id_cover, "MOST_BLOCKS", 100)
+    batch = from_records(spark, zip(ids), "id bigint")
+    cover = id_cover.IdCover(batch)
+    assert len(cover.stretches) <= id_cover.MOST_STRETCHES
+    assert records(cover.arrange(batch.where(cover.holds_id))) == list(zip(ids))
