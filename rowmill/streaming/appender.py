@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from rowmill.operators.repair import unstored_rows
 from rowmill.plans.tally import conform
+from rowmill.scale.id_cover import IdCover
 from rowmill.schema import ROW_COLUMNS
 from rowmill.sources.table import Table
 from rowmill.streaming.job import FeedJob
@@ -14,7 +15,8 @@ class OnceAppender(FeedJob):
 
     The target itself is the memory of what was seen. So there is no state to grow or expire, a
     resend is recognised however late it comes, and a repeated batch adds only what it still lacks.
-    Of a large target, a batch reads only the files that lie within its own range of ids.
+    A batch reads only the files that overlap its own stretches of ids, and writes each stretch to
+    files of its own. So a few late rows cost a few files, however long the history is.
     """
 
     def __init__(self, sent: DataFrame, target: Table, work_dir: str):
@@ -22,5 +24,6 @@ class OnceAppender(FeedJob):
         self._target = target
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self._target.read()
-        self._target.write(conform(unstored_rows(batch, stored), stored.schema))
+        stored, cover = self._target.read(), IdCover(batch)
+        new_rows = unstored_rows(batch, stored.where(cover.holds_id))
+        self._target.write(conform(cover.arrange(new_rows), stored.schema))

@@ -61,9 +61,9 @@ class FeedJob(ABC):
         with scratch_step(self.spark):
             self.handle(batch, batch_id)
 
-    def _own_table(self, name: str, schema: StructType | str) -> FileTable:
+    def _own_table(self, name: str, schema: StructType | str, **settings) -> FileTable:
         """A table in the work folder, which is empty at the first start."""
-        table = FileTable(self.spark, self._work_dir, "tables", name, schema=schema)
+        table = FileTable(self.spark, self._work_dir, "tables", name, schema=schema, **settings)
         if not table.exists():
             (table.folder / "_CREATED").touch()
         return table

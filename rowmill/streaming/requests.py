@@ -22,41 +22,54 @@ class RequestLoader(FeedJob):
     """Gives each new request the next ids of its target and appends its batch exactly once.
 
     The decisions of a micro-batch are entered in a ledger, all or none, before any row is written.
-    A request that is in the ledger is not served again. A batch that comes back after a stop finds
-    its entry, and appends only the rows that have not landed.
+    A batch that comes back after a stop finds its entry, and appends only the rows that have not
+    landed. No batch reads the entries of others: the stream's state knows the requests that were
+    seen, and a table with one row per target knows the next ids.
 
     ``targets`` holds the rows of all targets, and must have no other writer while the job runs.
     """
 
     def __init__(self, requests: DataFrame, catalog: DataFrame, targets: Table, work_dir: str):
-        super().__init__(requests, work_dir)
+        super().__init__(requests.dropDuplicates(["request_id"]), work_dir)
         self._targets = targets
-        self._ledger = self._own_table("ledger", LEDGER_SCHEMA)
+        self._ledger = self._own_table("ledger", LEDGER_SCHEMA, partition_by=["batch_id"])
         self._drafts = Location(self.spark, work_dir) / "drafts"
-        # The targets are scanned once. From then on, the ledger knows how far each has grown.
-        self._opening_states = materialize(target_states(catalog, targets.read()))
+        self._states_folder = self._drafts.temporary_folder("states")
+        states = target_states(catalog, targets.read()).select("target_id", "readiness", "next_id")
+        self._states = materialize(states, self._states_folder.path)
 
     def decisions(self) -> DataFrame:
         """Every request seen so far, with its verdict and, if it was served, its ids."""
         return self._ledger.read()
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
+        # The stream's state moves on only if the whole batch is read, so a repeated one is too.
+        requests = materialize(batch)
         entry = self._ledger.folder / f"batch_id={batch_id}"
         resumed = entry.exists()
         if not resumed:
             draft = self._drafts.temporary_folder("batch")
-            materialize(self._decide(batch), draft.path)
+            allocations = allocate_ranges(requests, self._states)
+            materialize(allocations.withColumn("op_time", F.lit(utc_now())), draft.path)
             draft.rename_to(entry)
 
-        decided = self.decisions().where(F.col("batch_id") == batch_id)
+        decided = self.spark.read.schema(LEDGER_SCHEMA).parquet(entry.path)
         rows = allocated_rows(decided, landed=self._targets.read() if resumed else None)
         self._targets.write(conform(rows.drop("request_id"), self._targets.layout))
+        self._advance(decided)
 
-    def _decide(self, batch: DataFrame) -> DataFrame:
-        earlier = self.decisions()
-        new_requests = batch.distinct().join(earlier, "request_id", "left_anti")
-        taken = earlier.groupBy("target_id").agg(F.max("end_id").alias("first_free"))
-        states = self._opening_states.join(taken, "target_id", "left").withColumn(
-            "next_id", F.greatest("next_id", "first_free")
+    def compact(self) -> None:
+        """Merge the ledger's entries into one. Call it while the stream is stopped."""
+        # The last batch may be handled again, and must then find its own entry.
+        last = self.decisions().agg(F.max("batch_id")).first()[0]
+        entry = F.when(F.col("batch_id") == last, F.col("batch_id"))
+        self._ledger.replace(self.decisions().withColumn("batch_id", entry).hint("rebalance"))
+
+    def _advance(self, decided: DataFrame) -> None:
+        taken = decided.groupBy("target_id").agg(F.max("end_id").alias("first_free"))
+        states = self._states.join(taken, "target_id", "left").selectExpr(
+            "target_id", "readiness", "greatest(next_id, first_free) AS next_id"
         )
-        return allocate_ranges(new_requests, states).withColumn("op_time", F.lit(utc_now()))
+        outdated, folder = self._states_folder, self._drafts.temporary_folder("states")
+        self._states, self._states_folder = materialize(states, folder.path), folder
+        outdated.remove_if_own()

@@ -1,5 +1,7 @@
 """Streams that get their input in instalments, and are stopped and cut off on the way."""
 
+import os
+import time
 from collections import defaultdict
 from contextlib import contextmanager
 from pathlib import Path
@@ -12,9 +14,12 @@ from rowmill.schema import TABLE_SCHEMAS
 from rowmill.sources.inputs import DataFolder, read_feed
 from rowmill.sources.location import Location
 from rowmill.sources.table import Table
+from rowmill.streaming import appender
+from rowmill.streaming.job import FeedJob
 from rowmill.streaming.monitors import RunTallyMonitor, target_state_monitor
 from rowmill.streaming.requests import RequestLoader
 from tests import odd_tables
+from tests.building import Request, row, rows_frame, settings
 from tests.comparing import assert_same, records, run_sql, synthetic_values
 
 FEEDS = {
@@ -157,3 +162,95 @@ def test_a_run_tally_can_be_compacted_between_a_stop_and_its_restart(
     assert_same(monitor.current(), run_sql(sql_definitions()["stream_run_tally"], odd_dir))
     stored = spark.read.parquet(str(tmp_path / "work" / "tables" / "deliveries"))
     assert records(stored.select("batch_id").distinct()) == [(2,), (None,)]
+
+
+def deliver_backdated(folder: Path, feed: str, rows: list[tuple]) -> None:
+    """Move a file into a feed that was written 40 days ago."""
+    odd_tables.write_file(folder / "in transit", feed, rows)
+    (file,) = (folder / "in transit" / f"{feed}.parquet").iterdir()
+    os.utime(file, (time.time() - 40 * 86400,) * 2)
+    file.rename(folder / f"{feed}.parquet" / f"late-{time.time_ns()}.parquet")
+
+
+@pytest.mark.parametrize(
+    ("name", "feed"), [*FEEDS.items(), ("stream_load_requests", "load_requests")]
+)
+def test_old_files_count_after_a_restart_and_in_a_running_stream(
+    spark, monkeypatch, odd, odd_dir, tmp_path, name, feed
+):
+    data_dir = odd_tables.write({table: odd[table] for table in odd if table != feed}, tmp_path)
+    query, work_dir = all_queries()[name], str(tmp_path / "work")
+    odd_tables.write_file(tmp_path, feed, odd[feed][::3])
+    query(spark, data_dir, work_dir)
+    deliver_backdated(tmp_path, feed, odd[feed][1::3])
+
+    def run_while_a_file_arrives(job):
+        running = job.start("100 milliseconds")
+        try:
+            running.processAllAvailable()
+            deliver_backdated(tmp_path, feed, odd[feed][2::3])
+            running.processAllAvailable()
+        finally:
+            running.stop()
+
+    monkeypatch.setattr(FeedJob, "catch_up", run_while_a_file_arrives)
+    result = query(spark, data_dir, work_dir)
+    if name in FEEDS:
+        assert_same(result, run_sql(sql_definitions()[name], odd_dir))
+    else:
+        appended = DataFolder(spark, data_dir, work_dir).working_copy("target_rows").own_rows()
+        assert_served_once(odd, records(result.select("request_id", "start_id")), appended)
+
+
+@pytest.mark.parametrize("query", [streams.stream_target_states, streams.stream_hourly_volume])
+def test_a_small_feed_gets_all_of_the_sessions_partitions(spark, odd_dir, tmp_path, query):
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        query(spark, odd_dir, str(tmp_path))
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 16
+
+
+def test_an_append_reads_no_more_as_the_history_grows(spark, monkeypatch, target, tmp_path):
+    scanned, unstored_rows = [], appender.unstored_rows
+
+    def measured(batch, stored):
+        stored.collect()
+        scan = stored._jdf.queryExecution().executedPlan().collectLeaves().head()
+        scanned.append(scan.metrics().apply("numOutputRows").value())
+        return unstored_rows(batch, stored)
+
+    monkeypatch.setattr(appender, "unstored_rows", measured)
+    made, delivered = row(100), set()
+    for number in range(20):
+        fresh = [made._replace(id=number * 500 + n) for n in range(500)]
+        late = [made._replace(id=number * 250), made._replace(id=number * 150, padding="late")]
+        odd_tables.write_file(tmp_path, "sent_rows", [(0, *each, None) for each in fresh + late])
+        delivered.update(fresh + late)
+
+    target.write(rows_frame(spark, []))
+    feed = read_feed(spark, str(tmp_path / "sent_rows.parquet"), TABLE_SCHEMAS["sent_rows"], 1)
+    appender.OnceAppender(feed, target, str(tmp_path / "work")).catch_up()
+    assert records(target.read()) == sorted(delivered)
+    assert len(scanned) == 20
+    assert max(scanned) < 1100
+
+
+def test_no_batch_reads_the_ledger_which_can_be_merged(spark, monkeypatch, odd, odd_dir, tmp_path):
+    data = DataFolder(spark, odd_dir)
+    copy, requests = data.working_copy("target_rows"), []
+    for instalment in range(3):
+        for number in (2 * instalment, 2 * instalment + 1):
+            requests.append(Request(number, 1, 3, "insert", None))
+            odd_tables.write_file(tmp_path, "load_requests", [requests[0], requests[-1]])
+        feed_path = str(tmp_path / "load_requests.parquet")
+        feed = read_feed(spark, feed_path, TABLE_SCHEMAS["load_requests"], 1)
+        job = RequestLoader(feed, data.read("target_tables"), copy, str(tmp_path / "work"))
+        with cut_off_after_writing(monkeypatch, "id % 2 = 0"):
+            job.catch_up()
+        job.compact()
+        with monkeypatch.context() as patch:
+            patch.setattr(job._ledger, "read", lambda: pytest.fail("the ledger was read"))
+            job.catch_up()
+
+    served = records(job.decisions().select("request_id", "start_id"))
+    assert_served_once({**odd, "load_requests": requests}, served, copy.own_rows())
+    assert records(job.decisions().select("batch_id").distinct()) == [(4,), (5,), (None,)]
