@@ -10,8 +10,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowmill.functions.clock import utc_date
-from rowmill.functions.numbers import is_finite
+from rowmill.functions.clock import SECONDS_PER_DAY, utc_date
+from rowmill.functions.numbers import floor_div, is_finite
 from rowmill.operators.run_log import with_wall_clock
 from rowmill.scale.running import totals_before
 
@@ -105,7 +105,7 @@ def growth_forecast(rows: DataFrame, days_ahead: int = FORECAST_DAYS) -> DataFra
 
 
 def peak_demand(runs: DataFrame) -> DataFrame:
-    """Per UTC day on which runs started, the most runs and executors busy at one of those starts.
+    """Per UTC day on which any run was busy, the most runs and executors that were so at once.
 
     Only runs that lasted a while by valid clock texts count. Runs that overlap in time are those
     that can race for ids, and the peak of executors is the size that the cluster needed.
@@ -115,7 +115,7 @@ def peak_demand(runs: DataFrame) -> DataFrame:
         .where("seconds > 0")
         .selectExpr(
             "greatest(executors, 0) AS executors",
-            "stack(2, started, 1, finished, -1) AS (at, step)",
+            "stack(2, unix_seconds(started), 1, unix_seconds(finished), -1) AS (at, step)",
         )
         .groupBy("at")
         .agg(
@@ -124,14 +124,28 @@ def peak_demand(runs: DataFrame) -> DataFrame:
             F.expr("sum(step * executors) AS executors"),
         )
     )
+    levels = totals_before(
+        changes,
+        order=["at"],
+        sums={"runs_on": "runs", "executors_on": "executors"},
+        maxima={"since": "at"},
+    )
+    # A day peaks at one of its changes, or at the level that it took over at midnight.
+    day, day_before = (floor_div(at, SECONDS_PER_DAY) for at in (F.col("at") - 1, F.col("since")))
+    midnights = (
+        levels.where((F.col("runs_on") > 0) & (day_before < day))
+        .withColumn("day", F.explode(F.sequence(day_before + 1, day)))
+        .selectExpr(f"day * {SECONDS_PER_DAY}", "0", "runs_on", "executors_on")
+    )
     return (
-        totals_before(changes, order=["at"], sums={"runs_on": "runs", "executors_on": "executors"})
-        .where("starts > 0")
-        .groupBy(utc_date(F.col("at")).alias("run_day"))
+        levels.selectExpr("at", "starts", "runs_on + runs runs", "executors_on + executors busy")
+        .where("runs > 0")
+        .union(midnights)
+        .groupBy(utc_date(F.timestamp_seconds("at")).alias("run_day"))
         .agg(
-            F.expr("sum(starts) AS runs_started"),
-            F.expr("max(runs_on + runs) AS peak_runs"),
-            F.expr("max(executors_on + executors) AS peak_executors"),
+            F.sum("starts").alias("runs_started"),
+            F.max("runs").alias("peak_runs"),
+            F.max("busy").alias("peak_executors"),
         )
     )
 
