@@ -1,8 +1,11 @@
 """Audits of the large target and of the log of its runs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowmill.operators import audit, checksums, id_checks, reconcile, row_rules, run_log
+from rowmill.plans.maintenance import roll_back_stopped_runs
+from rowmill.scale.sizing import spread
 from rowmill.sources.inputs import DataFolder
 
 
@@ -73,9 +76,10 @@ def unlogged_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_unlogged_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the id range and batch size of each unlogged load from the values that it stored.
+    """Recover the first id and the size of each unlogged batch from the values that it stored.
 
-    With these the load can be entered in the log, so that its float columns can be audited too.
+    Entered in the log, these account for every unlogged row, whose floats can then be audited too.
+    Batches that share an op_time get a row each.
     """
     data = DataFolder(spark, data_dir)
     return reconcile.infer_unlogged_batches(data.read("loaded_rows"), data.read("load_runs"))
@@ -132,6 +136,17 @@ def row_rule_audit(spark: SparkSession, data_dir: str, work_dir: str | None = No
     return row_rules.count_violations(quarantine.read())
 
 
+def verify_random_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw the two random values of every logged row of seeded_rows again; list those that differ.
+
+    A row's batch size is that of its covering run with the lowest run_id, and rows that no run
+    covers are left out. Each listed row has its stored and its expected values.
+    """
+    data = DataFolder(spark, data_dir)
+    runs = data.read("seeded_runs").withColumn("finished_text", F.lit(""))
+    return row_rules.differing_random_values(spread(data.read("seeded_rows"), "id"), runs)
+
+
 def block_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint the target in blocks of 1,000 ids.
 
@@ -141,12 +156,16 @@ def block_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     return checksums.block_checksums(DataFolder(spark, data_dir).read("loaded_rows"))
 
 
-def differing_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find by checksum the id blocks in which the target (ours) differs from the sent rows.
+def differing_blocks(spark: SparkSession, data_dir: str, other_dir: str | None = None) -> DataFrame:
+    """Find by checksum the id blocks in which two copies of the target differ.
 
-    The ``difference`` is 'one_sided', 'id_count', 'row_count' or 'contents'. Only these blocks need
-    a comparison of their rows.
+    Theirs is the one in the data folder ``other_dir``. By default it is a copy in which the stopped
+    runs are rolled back, so the result is the blocks that a replica must fetch after that repair.
+    The ``difference`` is 'one_sided', 'id_count', 'row_count' or 'contents'.
     """
     data = DataFolder(spark, data_dir)
-    stored, sent = (checksums.block_checksums(data.read(t)) for t in ("loaded_rows", "sent_rows"))
-    return checksums.differing_blocks(stored, sent)
+    copy = DataFolder(spark, other_dir or data_dir).working_copy("loaded_rows")
+    if other_dir is None:
+        roll_back_stopped_runs(copy, data.read("load_runs"))
+    ours, theirs = map(checksums.block_checksums, (data.read("loaded_rows"), copy.read()))
+    return checksums.differing_blocks(ours, theirs)

@@ -1,8 +1,11 @@
--- The blocks of 1,000 ids in which some row is stored and sent a different number of times.
+-- The blocks of 1,000 ids in which a rollback changes how often some row is stored.
 WITH both_sides AS (
     SELECT *, 1 AS ours, 0 AS theirs FROM loaded_rows
     UNION ALL
-    SELECT * EXCLUDE (send_id, arrived_at), 0, 1 FROM sent_rows
+    SELECT *, 0, 1 FROM loaded_rows AS stored
+    WHERE (SELECT bool_and(finished_text IS NULL) FROM load_runs AS run
+           WHERE run.op_time = stored.op_time AND id >= start_id AND id < start_id + num_rows
+          ) IS NOT TRUE
 ),
 versions AS (
     SELECT id, sum(ours) AS ours, sum(theirs) AS theirs

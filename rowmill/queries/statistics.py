@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowmill.operators import capacity, profile, randomness
+from rowmill.operators import capacity, profile, randomness, skipping
 from rowmill.sources.inputs import DataFolder
 
 
@@ -91,6 +91,15 @@ def load_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most runs and executors that were busy at once each day, for sizing the cluster.
 
-    Runs that overlap in time are also the ones that can race for ids.
+    A run counts on every day that it reaches. Runs that overlap are also those that can race.
     """
     return capacity.peak_demand(DataFolder(spark, data_dir).read("load_runs"))
+
+
+def block_skipping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the target a lookup by each float column reads if blocks are skipped by range.
+
+    Blocks are of 1,000 ids, and every distinct finite value is one lookup. A ``read_share`` near 0
+    means that minimum and maximum statistics prune well, and one near 1 that they are useless.
+    """
+    return skipping.block_skipping(DataFolder(spark, data_dir).read("loaded_rows"))

@@ -1,12 +1,18 @@
 """Many targets at once: their states, their queue of loads and their growth."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowmill.functions.clock import utc_now
 from rowmill.operators import allocation, capacity, id_checks, state
+from rowmill.plans import narrow_targets
 from rowmill.plans.queue import run_queue
-from rowmill.sources.inputs import DataFolder
+from rowmill.plans.retention import Archive, expire
+from rowmill.sources.inputs import DEFAULT_DATASET, DataFolder
+
+DEFAULT_CUTOFF = datetime(2024, 12, 1, tzinfo=UTC)
 
 
 def target_states(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +92,37 @@ def growth_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     target loaded on fewer than two days gets no forecast.
     """
     return capacity.growth_forecast(DataFolder(spark, data_dir).read("target_rows"))
+
+
+def load_int32_targets(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, mode: str = "errorifexists"
+) -> DataFrame:
+    """Create the targets anew with 32-bit ids, run the loads that fit, and tally each target.
+
+    Rows whose id is null or too wide are rejected. A request that would pass 2147483647 is refused
+    whole and kept in the table overflowing_requests; later ones still run. Each target's row has
+    its counts and a ``preview`` of its 20 lowest ids. ``mode`` says what to do if the table exists.
+    """
+    data = DataFolder(spark, data_dir, work_dir)
+    catalog, requests = data.read("target_tables"), data.read("load_requests")
+    targets, refused = data.output_table("int32_rows"), data.output_table("overflowing_requests")
+    rejected = narrow_targets.create(targets, catalog, data.read("target_rows"), mode)
+    tallies = narrow_targets.run_fitting_loads(catalog, requests, targets, refused)
+    report = tallies.join(rejected, "target_id", "left").fillna({"rows_rejected": 0})
+    return report.select(*tallies.columns[:2], "rows_rejected", *tallies.columns[2:])
+
+
+def expire_old_rows(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    cutoff: datetime = DEFAULT_CUTOFF,
+) -> DataFrame:
+    """Move the rows loaded before a cutoff from all targets to an archive, and tally each target.
+
+    The rows with a target's highest id stay however old they are, so that its next load does not
+    hand out an id twice. A job that was stopped can be run again with the same ``work_dir``.
+    """
+    data = DataFolder(spark, data_dir, work_dir)
+    archive = Archive(spark, data.work_dir, DEFAULT_DATASET, "archived_rows")
+    return expire(data.working_copy("target_rows"), archive, cutoff)

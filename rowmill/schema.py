@@ -34,4 +34,9 @@ TABLE_SCHEMAS = {
     "load_requests": (
         "request_id bigint, target_id bigint, num_rows int, op_type string, requested_at timestamp"
     ),
+    # A second large target, whose random values were drawn by the seeded rule, and its log.
+    "seeded_rows": ROW_SCHEMA,
+    "seeded_runs": (
+        "run_id bigint, start_id bigint, num_rows int, op_type string, op_time timestamp"
+    ),
 }

@@ -59,6 +59,8 @@ def build() -> dict[str, list[tuple]]:
         "target_tables": catalog,
         "target_rows": target_rows,
         "load_requests": requests,
+        "seeded_rows": stored,
+        "seeded_runs": [logged[:5] for logged in runs],
         "orders": [
             (key, chance.choice(["F", None]), datetime(2024, 3, 10, 2, 30))
             for key in (*range(-3, 60), 2**31, 2**32, 2**53 + 1, 2**63 - 1)

@@ -1,5 +1,6 @@
 """Finding and mending rows that break the rules. The corrupted values are made up for the tests."""
 
+from itertools import islice
 from math import nan
 
 from rowmill.operators.row_rules import broken_rows, regenerate
@@ -7,10 +8,12 @@ from rowmill.plans.maintenance import mend_broken_rows
 from rowmill.queries import audits, repairs
 from rowmill.schema import ROW_COLUMNS
 from rowmill.sources.inputs import DataFolder
+from rowmill.sources.records import from_records
 from rowmill.sources.scratch import materialize
 from tests.building import at, row, rows_frame, run, runs_frame
-from tests.comparing import in_order, records
+from tests.comparing import assert_same, in_order, records
 
+RANDOM_COLUMNS = ("randomised", "random_string")
 RUNS = [run(2, 1, 4, at()), run(1, 1, 10, at())]
 EDITED = row(2, clustered=nan, random_string="A" * 50, padding=None)
 UNLOGGED = row(11, clustered=nan, small_vc="11")
@@ -54,3 +57,28 @@ def test_mended_rows_pass_the_audit(spark, odd_dir):
     mended = materialize(repairs.regenerate_broken_rows(spark, odd_dir).select(*ROW_COLUMNS))
     assert mended.count() == broken.where("batch_size IS NOT NULL").count() > 0
     assert broken_rows(mended, data.read("load_runs")).isEmpty()
+
+
+def test_a_row_that_contradicts_only_the_log_is_found(spark, either_size):
+    other_size = row(3, batch_size=5, randomised=0.0)
+    stored = rows_frame(spark, [row(3), other_size, row(20, batch_size=5)])
+    broken = broken_rows(stored, runs_frame(spark, RUNS))
+    assert records(broken) == [(*other_size, 10, ["clustered"])]
+
+
+def test_random_values_are_verified_against_the_generator(spark, either_size, odd, odd_dir):
+    runs = sorted(run for run in odd["seeded_runs"] if None not in run)
+    wanted = []
+    for stored in odd["seeded_rows"]:
+        covering = (r for r in runs if r[4] == stored.op_time and 0 <= stored.id - r[1] < r[2])
+        for run_id, _, size, *_ in islice(covering, 1):
+            made = row(stored.id, batch_size=size)
+            pairs = {name: (getattr(stored, name), getattr(made, name)) for name in RANDOM_COLUMNS}
+            wrong = [name for name, (found, expected) in pairs.items() if found != expected]
+            if wrong:
+                mismatch = "both" if len(wrong) == 2 else wrong[0]
+                values = sum(pairs.values(), ())
+                wanted.append((run_id, stored.id, stored.op_time, mismatch, *values))
+    found = audits.verify_random_values(spark, odd_dir)
+    assert {each[3] for each in wanted} == {*RANDOM_COLUMNS, "both"}
+    assert_same(found, from_records(spark, wanted, found.schema.toDDL()).toArrow())
