@@ -1,7 +1,7 @@
 """SentencePiece segmentation as a best path, which can be worked out chunk by chunk.
 
 The nodes of the lattice are the places where a vocabulary piece matches the text, each worth the
-piece's score. A piece may follow another if the model encodes the two together as exactly these two.
+piece's score. A piece may follow another if the model encodes their joined text as just these two.
 A sequence is the model's BPE encoding if and only if all its neighbours meet that condition
 (Berglund and van der Merwe, 2023), so the best path has the very ids that the model gives.
 
@@ -13,17 +13,11 @@ these matrices are associative, and are the transfer matrices of the joined chun
 import itertools
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
-from sentencepiece import SentencePieceProcessor
 
-from rowmill.errors import SettingsError
-
-# Appended to a model, this message turns off its normaliser: the character map, the added leading
-# space and the removal of extra spaces.
-_NO_NORMALISER = bytes.fromhex("1a06 1200 1800 2000")
+from rowmill.llm.piece_model import PieceModel
 
 Span = tuple[int, int]
 
@@ -37,17 +31,13 @@ class Chunk(NamedTuple):
 
 
 class PieceLattice:
-    """A SentencePiece BPE model with byte fallback."""
-
-    def __init__(self, model_bytes: bytes):
-        self.model = SentencePieceProcessor(model_proto=model_bytes)
-        self._verbatim = SentencePieceProcessor(model_proto=model_bytes + _NO_NORMALISER)
-        self._model_bytes = model_bytes
-        if not self.model.is_byte(self.model.piece_to_id("<0x00>")):
-            raise SettingsError("the SentencePiece model must have byte fallback")
+    """The lattices of a model's texts."""
 
-    def __reduce__(self):
-        return PieceLattice, (self._model_bytes,)
+    def __init__(self, model: PieceModel):
+        self.model = model
+        self._scores = model.scores()
+        self._longest = max(map(len, self._scores))
+        self._inner_pairs = {one[n : n + 2] for one in self._scores for n in range(len(one) - 1)}
 
     def split(self, text: str, chunk_chars: int) -> list[Chunk]:
         """Normalise a text and cut it, without regard to words, into equally long chunks."""
@@ -75,7 +65,7 @@ class PieceLattice:
             middle, stop = path[-1]
             fitting = (n for n in best[middle] if self._may_follow(chunk.text, n, middle, stop))
             path.append((max(fitting, key=best[middle].get), middle))
-        parts = (self._verbatim.encode(chunk.text[start:stop]) for start, stop in path[-2::-1])
+        parts = (self.model.encode_span(chunk.text[start:stop]) for start, stop in path[-2::-1])
         return list(itertools.chain.from_iterable(parts))
 
     def _sweep(self, chunk: Chunk, entries: list[Span]) -> dict[int, dict[int, np.ndarray]]:
@@ -124,27 +114,12 @@ class PieceLattice:
     def _may_follow(self, text: str, start: int, middle: int, stop: int) -> bool:
         if self._is_forced_cut(text, middle):
             return True
-        encode = self._verbatim.encode
+        encode = self.model.encode_span
         return encode(text[start:stop]) == encode(text[start:middle]) + encode(text[middle:stop])
 
     def _is_forced_cut(self, text: str, place: int) -> bool:
         return not place or text[place - 1 : place + 1] not in self._inner_pairs
 
-    @cached_property
-    def _scores(self) -> dict[str, float]:
-        model = self.model
-        special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
-        ordinary = (n for n in range(model.piece_size()) if not any(test(n) for test in special))
-        return {model.id_to_piece(n): model.get_score(n) for n in ordinary}
-
-    @cached_property
-    def _longest(self) -> int:
-        return max(map(len, self._scores))
-
-    @cached_property
-    def _inner_pairs(self) -> set[str]:
-        return {piece[n : n + 2] for piece in self._scores for n in range(len(piece) - 1)}
-
 
 def max_plus(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The matrix product with maxima for sums and sums for products."""

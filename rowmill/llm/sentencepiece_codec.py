@@ -14,11 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowmill.llm.piece_lattice import Chunk, PieceLattice, boundary_states
-from rowmill.llm.texts import decoded, text_udf
+from rowmill.llm.piece_model import PieceModel
+from rowmill.llm.texts import decoded, portions, text_udf
+from rowmill.llm.vocabulary import ENCODER_PORTION_BYTES
 from rowmill.sources.scratch import materialize
 
 CHUNK_CHARS = 2**15
 
+_IDS_PER_PORTION = 2**20
 _IDS = pa.list_(pa.int32())
 _CHUNK = pa.struct({"text": pa.string(), "start": pa.int32(), "stop": pa.int32()})
 
@@ -27,7 +30,8 @@ class PieceCodec:
     """A SentencePiece model for all tasks. Only the submitting machine needs to have the file."""
 
     def __init__(self, spark: SparkSession, model_path: str):
-        self._lattice = spark.sparkContext.broadcast(PieceLattice(Path(model_path).read_bytes()))
+        model = PieceModel(Path(model_path).read_bytes())
+        self._lattice = spark.sparkContext.broadcast(PieceLattice(model))
 
     def encode(self, documents: DataFrame, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
         """``doc_id``, ``text_hash`` (XXH64), ``n_chunks`` and ``ids`` of every row.
@@ -44,14 +48,12 @@ class PieceCodec:
         return giants.union(ordinary).select("document.*", "n_chunks", "ids")
 
     def decode(self, ids: Column | str) -> Column:
-        """The text of an array of ids, or null for null. The model reads ▁ in a text as a space."""
+        """The text of an array of ids, or null for null. A ▁ in a text comes back as a space."""
         lattice = self._lattice
 
         def decode_all(lists: pa.Array) -> pa.Array:
-            decode = lattice.value.model.decode
-            rows = lists.to_numpy(zero_copy_only=False)
-            texts = [None if ids is None else decode(ids.tolist()) for ids in rows]
-            return pa.array(texts, pa.string())
+            parts = portions(lists.value_lengths().fill_null(0).to_numpy(), _IDS_PER_PORTION)
+            return pa.concat_arrays([lattice.value.model.decode(lists[part]) for part in parts])
 
         return F.arrow_udf(decode_all, "string")(ids)
 
@@ -59,9 +61,9 @@ class PieceCodec:
         lattice = self._lattice
 
         def encode_all(portion: pa.Array) -> pa.Array:
-            return pa.array(lattice.value.model.encode(decoded(portion), num_threads=1), _IDS)
+            return lattice.value.model.encode_texts(decoded(portion))
 
-        return text_udf(encode_all, "array<int>")(text)
+        return text_udf(encode_all, "array<int>", ENCODER_PORTION_BYTES)(text)
 
     def _scan(self, giants: DataFrame, chunk_chars: int) -> DataFrame:
         lattice = self._lattice

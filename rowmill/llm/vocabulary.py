@@ -1,7 +1,8 @@
-"""Vocabulary files, and a byte-level BPE encoder that works once per distinct word."""
+"""Vocabulary files, and encoders that work once per distinct word."""
 
 import os
-from functools import cached_property
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
@@ -45,26 +46,23 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 
 def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Broadcast:
     """An encoder for all tasks. Only the submitting machine needs to have the file."""
-    return spark.sparkContext.broadcast(WordEncoder(Path(tokenizer_path).read_text("utf-8")))
+    return spark.sparkContext.broadcast(ByteBpeEncoder(Path(tokenizer_path).read_text("utf-8")))
 
 
-class WordEncoder:
-    """Gives the ids of a byte-level BPE tokenizer, as if it had encoded each text as a whole.
+class WordEncoder(ABC):
+    """Gives the ids of whole texts, for a tokenizer that never joins what ``split_words`` parts.
 
-    Such a tokenizer never joins a character that is not white space with white space after it.
-    Texts are cut there into *words*, and only words that the worker has not met before are encoded.
-    No special token is added; the string of one inside a text gets its id, as in the tokenizer.
+    Only the words that the worker has not met before go through the tokenizer.
     """
 
-    def __init__(self, definition: str):
-        tokenizer = Tokenizer.from_str(definition)
-        splitter = tokenizer.pre_tokenizer
-        byte_level = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
-        if not byte_level or splitter.add_prefix_space or tokenizer.normalizer:
-            raise SettingsError("the tokenizer must be byte-level and must not alter its input")
-        self._definition = definition
+    def __init__(self, remembered_words: int):
+        self.remembered_words = remembered_words
         self._words = self._ids = pa.array([], pa.large_binary())
 
+    @abstractmethod
+    def _tokenize(self, words: list[str]) -> tuple[Sequence[int], Sequence[int]]:
+        """The ids of all the words, and how many each word has."""
+
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, as little-endian unsigned 32-bit numbers in a binary value."""
         words, first_words = split_words(texts)
@@ -81,22 +79,35 @@ class WordEncoder:
         ]
         ids = pa.concat_arrays([self._ids, *new_ids])
         # The words met first are mostly the frequent ones, so a full memory keeps its older half.
-        kept = len(ids) if len(ids) <= REMEMBERED_WORDS else REMEMBERED_WORDS // 2
+        kept = len(ids) if len(ids) <= self.remembered_words else self.remembered_words // 2
         self._words, self._ids = numbered.dictionary[:kept], ids[:kept]
         return ids.take(numbered.indices[known:])
 
     def _encode_new(self, words: pa.Array) -> pa.Array:
         strings = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
-        encoding = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(encoding.word_ids, minlength=len(words))
-        return binary_array(np.array(encoding.ids, ID_TYPE), offsets_of(counts) * ID_BYTES)
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+        ids, counts = self._tokenize(strings)
+        return binary_array(np.array(ids, ID_TYPE), offsets_of(counts) * ID_BYTES)
+
+
+class ByteBpeEncoder(WordEncoder):
+    """A byte-level BPE tokenizer, given as JSON.
+
+    No special token is added; the string of one inside a text gets its id, as in the tokenizer.
+    """
+
+    def __init__(self, definition: str):
+        super().__init__(REMEMBERED_WORDS)
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        splitter = self._tokenizer.pre_tokenizer
+        byte_level = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
+        if not byte_level or splitter.add_prefix_space or self._tokenizer.normalizer:
+            raise SettingsError("the tokenizer must be byte-level and must not alter its input")
+
+    def _tokenize(self, words: list[str]) -> tuple[Sequence[int], Sequence[int]]:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return encoding.ids, np.bincount(encoding.word_ids, minlength=len(words))
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

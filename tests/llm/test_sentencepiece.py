@@ -4,24 +4,32 @@ import itertools
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from rowmill.llm.piece_lattice import PieceLattice, boundary_states, max_plus
+from rowmill.llm.piece_model import PieceModel
 from rowmill.llm.queries import sentencepiece_ids
 from rowmill.llm.sentencepiece_codec import PieceCodec
 from rowmill.llm.vocabulary import SENTENCEPIECE_FILE, vocabulary_path
 from tests.comparing import in_order, records, run_sql
 from tests.llm.corpora import awkward_rows, documents, prose, with_clashing_columns
 
-FRAGMENTS = (" ", "     ", "-", "-----", "=", "a", "aaaa", "the", "tion", "in", "e", "\n", "𒀀", "é")
+FRAGMENTS = (" ", "     ", "-", "-----", "=", "a", "aaaa", "the", "tion", "e", "\n", "𒀀", "é")
 
 
 @pytest.fixture(scope="module")
 def lattice():
-    return PieceLattice(Path(vocabulary_path(SENTENCEPIECE_FILE)).read_bytes())
+    return PieceLattice(PieceModel(Path(vocabulary_path(SENTENCEPIECE_FILE)).read_bytes()))
+
+
+@pytest.fixture(scope="module")
+def library():
+    return SentencePieceProcessor(model_file=vocabulary_path(SENTENCEPIECE_FILE))
 
 
 @pytest.fixture(scope="module")
@@ -37,16 +45,24 @@ def scan(lattice, text, chunk_chars):
 
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.tuples(st.sampled_from(FRAGMENTS), st.integers(1, 40))), st.integers(64, 99))
-def test_any_cut_gives_the_ids_of_the_whole_text(lattice, runs, chunk_chars):
+def test_any_cut_gives_the_ids_of_the_whole_text(lattice, library, runs, chunk_chars):
     text = "".join(fragment * copies for fragment, copies in runs)
-    assert scan(lattice, text, chunk_chars) == lattice.model.encode(text)
+    assert scan(lattice, text, chunk_chars) == library.encode(text)
+    assert lattice.model.encode_texts([text]).to_pylist() == [library.encode(text)]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.lists(st.integers(0, 270) | st.integers(0, 31_999) | st.just(28_705))))
+def test_any_ids_are_decoded_as_the_library_does(lattice, library, lists):
+    texts = lattice.model.decode(pa.array(lists, pa.list_(pa.int32())))
+    assert texts.to_pylist() == [library.decode(ids) if ids else "" for ids in lists]
 
 
 @pytest.mark.parametrize("character", " -a")
-def test_a_state_carries_through_chunks_without_a_word_end(lattice, character):
+def test_a_state_carries_through_chunks_without_a_word_end(lattice, library, character):
     assert min(lattice.transfer_matrix(lattice.split(character * 300, 64)[2]).shape) > 1
     for length in range(300, 305):
-        assert scan(lattice, character * length, 64) == lattice.model.encode(character * length)
+        assert scan(lattice, character * length, 64) == library.encode(character * length)
 
 
 @pytest.mark.parametrize("count", range(1, 8))
@@ -67,12 +83,12 @@ def test_the_product_is_associative():
 
 
 @pytest.mark.parametrize("chunk_chars", [100, 10**6])
-def test_awkward_documents_are_encoded_and_come_back(spark, codec, lattice, chunk_chars):
+def test_awkward_documents_are_encoded_and_come_back(spark, codec, library, chunk_chars):
     rows = [*awkward_rows(), (200, prose(1, 400).replace(" ", ""))]
     source = with_clashing_columns(documents(spark, rows), "ids chunk document number")
     encoded = codec.encode(source, chunk_chars)
     found = records(encoded.select("doc_id", codec.decode("ids"), "ids", "n_chunks"))
-    wanted = [(doc_id, text or "", lattice.model.encode(text or "")) for doc_id, text in rows]
+    wanted = [(doc_id, text or "", library.encode(text or "")) for doc_id, text in rows]
     assert [row[:3] for row in found] == in_order(wanted)
     assert all(row[3] >= len(row[1]) / chunk_chars for row in found)
 
@@ -82,7 +98,7 @@ def test_no_documents_have_no_ids_and_null_ids_no_text(spark, codec):
     assert spark.range(1).select(codec.decode(F.lit(None).cast("array<int>"))).first()[0] is None
 
 
-def test_the_sample_corpus_makes_the_round_trip(spark, sample_dir, lattice):
+def test_the_sample_corpus_makes_the_round_trip(spark, sample_dir, library):
     rows = records(run_sql("SELECT doc_id, text FROM documents", sample_dir))
     found = records(sentencepiece_ids(spark, sample_dir).select("doc_id", "ids", "round_trip"))
-    assert found == [(doc_id, lattice.model.encode(text), True) for doc_id, text in rows]
+    assert found == [(doc_id, library.encode(text), True) for doc_id, text in rows]

@@ -9,8 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rowmill.errors import SettingsError
-from rowmill.llm import vocabulary
-from rowmill.llm.vocabulary import WordEncoder, vocabulary_path
+from rowmill.llm.vocabulary import ByteBpeEncoder, vocabulary_path
 from tests.llm.corpora import prose
 
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
@@ -18,7 +17,7 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 @pytest.fixture(scope="module")
 def encoder(tokenizer_path):
-    return WordEncoder(Path(tokenizer_path).read_text("utf-8"))
+    return ByteBpeEncoder(Path(tokenizer_path).read_text("utf-8"))
 
 
 def encode(encoder, texts):
@@ -39,14 +38,14 @@ def test_every_kind_of_white_space_may_stand_before_a_cut(encoder, token_ids):
 
 
 def test_a_full_memory_changes_no_id(encoder, token_ids, monkeypatch):
-    monkeypatch.setattr(vocabulary, "REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(encoder, "remembered_words", 50)
     for text in map(prose, range(10)):
         assert encode(encoder, [text]) == [token_ids(text)]
 
 
 def test_a_tokenizer_that_may_join_words_is_refused():
     with pytest.raises(SettingsError, match="byte-level"):
-        WordEncoder(Path(vocabulary_path("word_bpe_49k.json")).read_text("utf-8"))
+        ByteBpeEncoder(Path(vocabulary_path("word_bpe_49k.json")).read_text("utf-8"))
 
 
 def test_a_folder_must_be_named(monkeypatch):
