@@ -6,6 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
+def let(value: Column | str, use: Callable[[Column], Column]) -> Column:
     """Compute a value once. Named inside a lambda, it would be computed for every element."""
     return F.transform(F.array(value), use)[0]

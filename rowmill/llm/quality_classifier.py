@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowmill.llm.expressions import let
 from rowmill.llm.learning import Adam, as_matrix, sigmoid, sum_over_tasks
 from rowmill.llm.sampling import bounded_sample
 from rowmill.llm.text_statistics import share, text_statistics
@@ -59,14 +60,18 @@ class QualityModel:
 
     def score(self, features: Column | str) -> Column:
         """From 0 to 1 for a column of ``quality_features``; higher is better. No words give 0."""
+        pieces = len(KNOTS) - 1
+        slopes, lows, widths = map(F.lit, (self.weights, KNOTS, np.diff(KNOTS)))
 
-        def score_all(rows: pa.Array) -> pa.Array:
-            scores = np.zeros(len(rows))
-            has_words = rows.is_valid().to_numpy(zero_copy_only=False)
-            scores[has_words] = sigmoid(_design(rows.drop_null()) @ self.weights)
-            return pa.array(scores)
+        def margin(values: Column) -> Column:
+            def add_ramp(total: Column, n: Column) -> Column:
+                come = (values[F.floor(n / pieces)] - lows[n % pieces]) / widths[n % pieces]
+                return total + slopes[n] * F.least(F.greatest(come, F.lit(0)), F.lit(1))
 
-        return F.arrow_udf(score_all, "double")(features)
+            ramps = F.sequence(F.lit(0), F.lit(FEATURES * pieces - 1))
+            return F.aggregate(ramps, F.lit(float(self.weights[-1])), add_ramp)
+
+        return let(features, lambda f: F.when(f.isNull(), 0).otherwise(1 / (1 + F.exp(-margin(f)))))
 
 
 def quality_features(text: Column | str) -> Column:

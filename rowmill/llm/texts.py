@@ -40,10 +40,13 @@ def text_udf(
 
 
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Runs of rows whose sizes sum to about ``limit``."""
+    """Runs of rows whose sizes sum to about ``limit``. Spare memory is given back after each."""
     ends = np.cumsum(np.maximum(sizes, LEAST_ROW_BYTES), dtype=np.int64) // limit
     cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(sizes)]
-    return map(slice, cuts, cuts[1:])
+    for part in map(slice, cuts, cuts[1:]):
+        yield part
+        # Arrow would keep the most that it ever needed, even in a worker that has become idle.
+        pa.default_memory_pool().release_unused()
 
 
 def decoded(texts: pa.Array) -> list[str]:

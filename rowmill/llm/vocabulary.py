@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
@@ -71,17 +72,22 @@ class WordEncoder(ABC):
 
     def encode_words(self, words: pa.Array) -> pa.Array:
         """The same for words from ``split_words``."""
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new_ids = [
-            self._encode_new(numbered.dictionary[start : start + WORDS_PER_CALL])
-            for start in range(known, len(numbered.dictionary), WORDS_PER_CALL)
-        ]
+        numbered = words.dictionary_encode()
+        distinct = numbered.dictionary
+        # The hash table is built of the few words at hand, and probed with the many remembered.
+        matches = pc.index_in(self._words, distinct)
+        places = np.full(len(distinct), -1)
+        places[matches.drop_null()] = pc.indices_nonzero(matches.is_valid())
+        new_words = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new_words))
+
+        calls = range(0, len(new_words), WORDS_PER_CALL)
+        new_ids = [self._encode_new(new_words[at : at + WORDS_PER_CALL]) for at in calls]
         ids = pa.concat_arrays([self._ids, *new_ids])
         # The words met first are mostly the frequent ones, so a full memory keeps its older half.
         kept = len(ids) if len(ids) <= self.remembered_words else self.remembered_words // 2
-        self._words, self._ids = numbered.dictionary[:kept], ids[:kept]
-        return ids.take(numbered.indices[known:])
+        self._words, self._ids = pa.concat_arrays([self._words, new_words])[:kept], ids[:kept]
+        return ids.take(places).take(numbered.indices)
 
     def _encode_new(self, words: pa.Array) -> pa.Array:
         strings = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
