@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowmill.operators.checksums import value_hash
 from rowmill.operators.coverage import SEGMENT, RunCoverage, claimed_ranges
 from rowmill.operators.row_rules import attested_size
 from rowmill.scale.id_cover import IdCover
@@ -158,5 +159,5 @@ def compare_sent_stored(sent: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _with_contents(rows: DataFrame) -> DataFrame:
-    """Add ``contents``, a struct of all but id and op_time. In it, null equals null."""
-    return rows.withColumn("contents", F.struct(*VALUE_COLUMNS, "op_type"))
+    """Add ``contents``: a 64-bit hash of all but id and op_time, so that no value is shuffled."""
+    return rows.withColumn("contents", value_hash([*VALUE_COLUMNS, "op_type"]))

@@ -37,6 +37,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_current_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> Location:
+    """A new, empty scratch folder, which its user may remove early."""
+    return Location(spark, _current_folder(spark)).temporary_folder(purpose)
+
+
 @contextmanager
 def scratch_step(spark: SparkSession) -> Iterator[None]:
     """Remove what a block puts in scratch space when it ends, so an endless job fills no disk."""
