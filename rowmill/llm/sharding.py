@@ -63,16 +63,16 @@ def shuffle_into_shards(
         seed,
     )
 
-    # Both sides are dealt out alike first, so that the long arrays are made where they are used.
+    # Buckets go to the tasks in turn, on both sides, so a long array is made where it is used.
     tasks = shuffle_partitions(records.sparkSession)
     orders = (
         totals_before(sizes, order=["bucket"], sums={"earlier_rows": "size"})
-        .repartition(tasks, "bucket")
+        .repartitionById(tasks, "bucket")
         .withColumn("places", fisher_yates(swap_targets(F.col("size"), F.col("bucket"), seed)))
     )
     arrival = F.row_number().over(Window.partitionBy("bucket").orderBy("key"))
     return (
-        scattered.repartition(tasks, "bucket")
+        scattered.repartitionById(tasks, "bucket")
         .withColumn("arrival", arrival)
         .join(orders.hint("merge"), "bucket")
         .withColumn("position", F.expr("earlier_rows + element_at(places, arrival)"))
@@ -146,7 +146,7 @@ def _scatter(keyed: DataFrame, buckets: int, limit: int, seed: int) -> tuple[Dat
     """The rows with their ``bucket``, and the ``size`` of each bucket."""
 
     def by_hash(rows: DataFrame, *columns: str) -> DataFrame:
-        bucket = F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(buckets))
+        bucket = F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(buckets)).cast("int")
         return rows.select("key", "record", bucket.alias("bucket"))
 
     def sizes_of(rows: DataFrame) -> DataFrame:
