@@ -6,16 +6,21 @@ document does not depend on what earlier stages removed. Every stage's result is
 to the cluster's shared folder, so a lost executor never costs more than part of one stage.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowmill.llm.packing import pack_documents
+from rowmill.llm.packing import assemble_sequences, pack_documents
 from rowmill.llm.quality_classifier import drop_low_quality, feature_table, fit_quality
-from rowmill.llm.queries import read_documents, training_labels
+from rowmill.llm.queries import SHARDS, read_documents, training_labels
+from rowmill.llm.sharding import write_shards
 from rowmill.llm.simhash import drop_near_duplicates
 from rowmill.llm.toxicity import drop_toxic, fit_toxicity
 from rowmill.llm.vocabulary import BYTE_BPE_FILE, vocabulary_path
-from rowmill.sources.scratch import materialize
+from rowmill.session import build_session
+from rowmill.sources.scratch import materialize, scratch_folder, scratch_step
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +56,31 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, and return a scan of the last one's result."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply the stages to the folder's documents, and return a scan of the last one's result.
+
+    That result lasts until the application ends. Earlier ones go as soon as the next is written.
+    """
+    docs, previous = read_documents(spark, sf_dir), None
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with scratch_step(spark):
+            docs = materialize(stage(spark, docs, sf_dir), folder.path)
+        if previous:
+            previous.remove_if_own()
+        previous = folder
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline, and write its sequences as shuffled shards."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the shards")
+    parser.add_argument("--shards", type=int, default=SHARDS)
+    arguments = parser.parse_args(argv)
+    sequences = assemble_sequences(run(build_session("corpus-pipeline"), arguments.data_dir))
+    write_shards(sequences, arguments.output, arguments.shards, key="sequence_id")
+
+
+if __name__ == "__main__":
+    main()
