@@ -68,6 +68,7 @@ def cut_pieces(
     first_length = F.expr(f"octet_length(pieces[0]) div {ID_BYTES}")
     start = F.greatest(F.col("first") + (F.col("piece").cast("bigint") - 1) * capacity, F.lit(0))
     length = F.expr(f"octet_length(ids) div {ID_BYTES}")
+    # A plain explode would add a filter for empty arrays, and encode each text again for it.
     return (
         documents.select("doc_id", pieces.alias("pieces"))
         .withColumn("first", first_length)

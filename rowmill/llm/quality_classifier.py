@@ -163,8 +163,9 @@ def _corpus_pass(corpus: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np
 
 def _loss_as_bad(design: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The summed sigmoid loss of calling the rows bad, followed by its gradient."""
-    scores = sigmoid(design @ weights)
-    return np.append(scores.sum(), (scores * (1 - scores)) @ design)
+    # These products are too small for the threads of @, which stall on a busy machine.
+    scores = sigmoid(np.einsum("ij,j", design, weights))
+    return np.append(scores.sum(), np.einsum("i,ij", scores * (1 - scores), design))
 
 
 def _histogram(scores: np.ndarray) -> np.ndarray:

@@ -10,7 +10,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rowmill.llm.segment_tree import CHARS, TOKENS, SegmentTree
 from rowmill.llm.texts import decoded, offsets_of, text_udf
@@ -62,9 +61,9 @@ class TokenCounter:
     def apply_edits(self, counted: DataFrame) -> DataFrame:
         """Apply the ``edits`` of each row of ``count``, and bring its columns up to date.
 
-        Edits are structs of ``start``, ``length`` (both in code points) and ``replacement``, and each
-        applies to the text that the one before left. A range is cut to the text. A null length or
-        replacement is empty; a null start, edit or array changes nothing.
+        Edits are structs of ``start``, ``length`` (both in code points) and ``replacement``, and
+        each applies to the text that the one before left. A range is cut to the text. A null length
+        or replacement is empty; a null start, edit or array changes nothing.
         """
         encoder = self._encoder
 

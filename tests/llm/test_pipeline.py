@@ -1,5 +1,7 @@
 """The pipeline on a corpus with planted junk, insults and copies, all made up for the test."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,8 +47,18 @@ def test_each_stage_removes_what_was_planted_for_it(spark, folder):
 
 
 def test_a_run_packs_every_token_of_the_clean_documents(spark, folder, token_ids):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("*/*"))
     totals = corpus_pipeline.run(spark, folder).groupBy("doc_id").agg(F.sum("length"))
     assert records(totals) == [(n, len(token_ids(GOOD[n])) + 1) for n in GOOD if n not in TOXIC]
+    assert len(set(scratch.glob("*/*")) - before) == 1
+
+
+def test_the_command_writes_the_sequences_as_shards(spark, folder, token_ids, tmp_path):
+    corpus_pipeline.main([folder, str(tmp_path / "out"), "--shards", "3"])
+    written = spark.read.parquet(str(tmp_path / "out"))
+    tokens = sum(len(token_ids(GOOD[n])) + 1 for n in GOOD if n not in TOXIC)
+    assert records(written.selectExpr("sum(length(ids)) / 4", "max(shard)")) == [(tokens, 2)]
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
