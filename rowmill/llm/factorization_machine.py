@@ -4,8 +4,6 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 from rowmill.llm.learning import Adam, sigmoid
 
@@ -28,9 +26,15 @@ class Presence(NamedTuple):
     features: np.ndarray
 
     @classmethod
-    def of_lists(cls, lists: pa.Array) -> "Presence":
-        """From a list of distinct feature numbers per row."""
-        return cls(len(lists), pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy())
+    def of_bits(cls, packed: np.ndarray) -> "Presence":
+        """From rows of bytes that hold eight features each."""
+        return cls(len(packed), *np.unpackbits(packed, axis=1).view(bool).nonzero())
+
+    def as_bits(self, width: int) -> np.ndarray:
+        """The reverse, for features below ``width``."""
+        dense = np.zeros((self.height, width), dtype=bool)
+        dense[self.rows, self.features] = True
+        return np.packbits(dense, axis=1)
 
     def row_sums(self, by_feature: np.ndarray) -> np.ndarray:
         """The matrix times a vector."""
@@ -51,16 +55,16 @@ class FactorizationMachine:
 
     @classmethod
     def fit(
-        cls, examples: pa.Array, labels: np.ndarray, width: int, factors: int = FACTORS
+        cls, examples: np.ndarray, labels: np.ndarray, width: int, factors: int = FACTORS
     ) -> "FactorizationMachine":
-        """Minimise the penalised logistic loss on lists of feature numbers below ``width``."""
+        """Minimise the penalised logistic loss on examples from ``Presence.as_bits``."""
         rng = np.random.default_rng(0)
         log_odds = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1))
         model = cls(log_odds, np.zeros(width), rng.normal(0, 0.05, (factors, width)))
         for_bias, for_weights, for_factors = map(Adam, (WEIGHT_RATE, WEIGHT_RATE, FACTOR_RATE))
         for step in range(STEPS if len(labels) else 0):
             drawn = rng.choice(len(labels), min(ROWS_PER_STEP, len(labels)), replace=False)
-            present = Presence.of_lists(examples.take(drawn))
+            present = Presence.of_bits(examples[drawn])
             probabilities, factor_sums = model._forward(present)
             errors = (probabilities - labels[drawn]) / len(drawn)
             of_weights = present.feature_sums(errors, width)

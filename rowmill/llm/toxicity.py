@@ -4,8 +4,8 @@ Terms are the lowered words of a text and their stems, so an unseen form of a kn
 A term is absent, present or recurring, so two insults weigh the same in a line and in a book. The
 machine also learns pairs, such as a harsh word that is toxic only beside the mention of a group.
 
-Spark counts the terms of the labelled texts and picks those most tied to the label. Only their
-presence in each text is collected to fit the machine on.
+Spark counts the terms of the labelled texts and picks those most tied to the label. Only one bit
+per picked term and text is collected to fit the machine on: under 8 MB with the default bounds.
 """
 
 from dataclasses import dataclass
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rowmill.llm import texts
 from rowmill.llm.factorization_machine import FACTORS, FactorizationMachine, Presence
+from rowmill.llm.learning import as_lists, as_matrix
 from rowmill.llm.sampling import labelled_sample
 from rowmill.sources.scratch import materialize
 
@@ -65,13 +66,13 @@ def fit_toxicity(
     terms = _telling_terms(sample, max_terms)
 
     def known_terms(portion: pa.Array) -> pa.Array:
-        present = _presence(portion, terms)
-        return _lists(present.height, present.rows, present.features.astype(np.int32))
+        return as_lists(_presence(portion, terms).as_bits(len(terms)).view(np.int8))
 
-    features = texts.text_udf(known_terms, "array<int>")("text").alias("features")
+    features = texts.text_udf(known_terms, "array<tinyint>")("text").alias("features")
     examples = sample.select(F.xxhash64("text", "label").alias("order"), features, "label")
-    _, lists, label = (part.combine_chunks() for part in examples.toArrow().sort_by("order"))
-    machine = FactorizationMachine.fit(lists, label.to_numpy(), len(terms), factors)
+    examples = examples.toArrow().sort_by("order")
+    bits = as_matrix(examples["features"], -(-len(terms) // 8)).view(np.uint8)
+    machine = FactorizationMachine.fit(bits, examples["label"].to_numpy(), len(terms), factors)
     return ToxicityModel(terms, machine)
 
 
@@ -129,7 +130,8 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
 
 
 def _all_terms(portion: pa.Array) -> pa.Array:
-    return _lists(len(portion), *_distinct(*hashed_terms(portion)))
+    owners, hashes = _distinct(*hashed_terms(portion))
+    return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(portion) + 1)), hashes)
 
 
 def _presence(portion: pa.Array, terms: np.ndarray) -> Presence:
@@ -153,7 +155,3 @@ def _distinct(owners: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.nd
     hashes = np.append(hashes, hashes[counts > 1] ^ 1)
     order = np.argsort(owners, kind="stable")
     return owners[order], hashes[order]
-
-
-def _lists(height: int, rows: np.ndarray, values: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(height + 1)), values)
