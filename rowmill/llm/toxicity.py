@@ -8,6 +8,7 @@ Spark counts the terms of the labelled texts and picks those most tied to the la
 per picked term and text is collected to fit the machine on: under 8 MB with the default bounds.
 """
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +23,7 @@ from rowmill.llm.sampling import labelled_sample
 from rowmill.sources.scratch import materialize
 
 THRESHOLD = 0.5
-# The most labelled texts that are learnt from, half of them toxic, and the most terms in the model.
+# The most labelled texts that are learnt from, up to half of them toxic, and the most terms.
 MAX_EXAMPLES = 30_000
 MAX_TERMS = 2048
 STEM_LENGTHS = (4, 5, 6, 7)
@@ -32,6 +33,8 @@ LEAST_EVIDENCE = 10.83
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _IS_WORD_CLASS = np.isin(texts.CHARACTER_CLASSES, (texts.LOWER, texts.UPPER, texts.DIGIT))
 _SCREEN_BITS = 18
+# Hashing takes some 60 bytes per character, so texts go through it in passages of whole words.
+_PASSAGE = re.compile(r".{1,100000}\S*", re.DOTALL)
 
 
 @dataclass(frozen=True)
@@ -89,7 +92,18 @@ def hashed_terms(portion: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     A word is a run of letters and digits, and its stems are its first four to seven characters.
     """
     lowered = [text.lower() for text in texts.decoded(portion)]
-    codes = texts.code_points(" ".join(["", *lowered, ""]))
+    ends = np.cumsum([len(text) + 1 for text in lowered])
+    found = []
+    for passage in _PASSAGE.finditer(" ".join(lowered) + " "):
+        starts, words, hashes = _terms_of(passage[0])
+        found.append((np.searchsorted(ends, passage.start() + starts, "right")[words], hashes))
+    owners, hashes = np.hstack(found)
+    return owners, hashes
+
+
+def _terms_of(passage: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each word starts, and each term's word and hash."""
+    codes = texts.code_points(f" {passage} ")
     in_word = _IS_WORD_CLASS[texts.character_classes(codes)]
     before, last = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T
 
@@ -103,10 +117,9 @@ def hashed_terms(portion: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = [np.arange(len(before)), *(np.flatnonzero(last - before > n) for n in STEM_LENGTHS)]
     ends = [last, *(before[longer] + n for longer, n in zip(words[1:], STEM_LENGTHS, strict=True))]
     words, ends = np.concatenate(words), np.concatenate(ends)
-    owners = np.searchsorted(np.cumsum([len(text) + 1 for text in lowered]), before, "right")
     hashes = sums[ends] - sums[before][words]
     hashes[len(before) :] *= -1  # A stem is not the word that is spelt like it.
-    return owners[words], hashes
+    return before, words, hashes
 
 
 def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
