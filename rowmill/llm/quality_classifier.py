@@ -93,15 +93,17 @@ def fit_quality(
 ) -> QualityModel:
     """Learn from a ``feature_table`` and the ``doc_id`` of the trusted documents in it.
 
+    Documents with the same features count once, or a mass of copies would look like a kind of junk.
     Without any trusted text there is no evidence against a document, and all with words get 0.5.
     """
     corpus = corpus.select("doc_id", "features").where("features IS NOT NULL")
     chosen = F.broadcast(bounded_sample(trusted.select("doc_id"), max_examples))
-    examples = corpus.join(chosen, "doc_id").groupBy("doc_id").agg(F.min("features").alias("one"))
-    positives = _design(examples.toArrow().sort_by("doc_id")["one"])
+    examples = corpus.join(chosen, "doc_id").groupBy("doc_id").agg(F.expr("min(features) features"))
+    positives = _collect_design(_without_copies(examples))
     if not len(positives):
         return QualityModel(np.zeros(positives.shape[1]), 1.0)
-    sample = _design(bounded_sample(corpus, max_examples).toArrow().sort_by("doc_id")["features"])
+    corpus = materialize(_without_copies(corpus))
+    sample = _collect_design(bounded_sample(corpus, max_examples))
 
     # Any prior over half the true one ranks the documents well enough to estimate the true one.
     model = _descend(QualityModel(np.zeros(sample.shape[1]), 0.6), positives, sample, 0)
@@ -132,6 +134,14 @@ def estimate_prior(positives: np.ndarray, corpus: np.ndarray) -> float:
     return min(1.0, float(above_corpus[best] / above_positives[best]))
 
 
+def _without_copies(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("features").agg(F.min("doc_id").alias("doc_id"))
+
+
+def _collect_design(sample: DataFrame) -> np.ndarray:
+    return _design(sample.toArrow().sort_by("doc_id")["features"])
+
+
 def _descend(
     model: QualityModel, positives: np.ndarray, sample: np.ndarray, correction: np.ndarray | int
 ) -> QualityModel:

@@ -54,9 +54,10 @@ def apply_quality_rules(
         .withColumn("base_failed", (counts["n_words"] < FEWEST_WORDS) | too_repetitive)
         .withColumn("ratios", rule_ratios(counts))
     )
-    passing = measured.where("NOT base_failed").select("doc_id", "ratios")
-    drawn = bounded_sample(passing, trees * rows_per_tree).toArrow().sort_by("doc_id")
-    ratios = as_matrix(drawn["ratios"], len(RULE_RATIOS))
+    drawn = bounded_sample(measured.where("NOT base_failed"), trees * rows_per_tree)
+    # Copies count once, or junk would become ordinary by being copied.
+    distinct = drawn.groupBy("counts", "ratios").agg(F.min("doc_id").alias("doc_id"))
+    ratios = as_matrix(distinct.toArrow().sort_by("doc_id")["ratios"], len(RULE_RATIOS))
     forest = IsolationForest.grow(ratios, trees, rows_per_tree)
 
     scored = materialize(measured.withColumn("anomaly", forest.anomaly("ratios")).drop("ratios"))

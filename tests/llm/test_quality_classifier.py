@@ -51,6 +51,13 @@ def test_the_prior_is_the_share_in_the_whole_corpus(spark, model):
     assert fit(spark, mostly_junk, max_examples=300).prior == pytest.approx(0.2, abs=0.02)
 
 
+def test_a_mass_of_unlabelled_copies_does_not_make_their_kind_look_bad(spark):
+    copies = [(n, prose(-1, 77), 1) for n in range(2000, 5000)]
+    model = fit(spark, CORPUS + copies)
+    good = documents(spark, [row[:2] for row in CORPUS + copies[:1] if row[2]])
+    assert drop_low_quality(good, model).count() == good.count()
+
+
 def test_the_prior_comes_from_scores_that_only_good_documents_reach():
     positives = np.array([0, 0, 1000, 4000, 5000])
     negatives = np.array([6000, 3000, 1000, 0, 0])

@@ -52,6 +52,14 @@ def test_junk_that_passes_the_fixed_rules_is_isolated(spark, either_size):
     assert np.mean([kept == corpus[doc_id][2] for doc_id, kept, _ in unseen]) > 0.99
 
 
+def test_junk_does_not_become_ordinary_by_being_copied(spark):
+    corpus = mixed_corpus(1500)
+    corpus += [(n, corpus[15][1], 0) for n in range(1500, 4500)]
+    known = labels(spark, [(doc_id, good) for doc_id, _, good in corpus[:500]])
+    judged = apply_quality_rules(documents(spark, [row[:2] for row in corpus]), known)
+    assert sum(row.kept != corpus[row.doc_id][2] for row in judged.collect()) < 15
+
+
 def test_the_farther_out_a_row_lies_the_higher_it_scores():
     rows = np.random.default_rng(0).normal(size=(2000, 3))
     forest = IsolationForest.grow(rows, trees=100, rows_per_tree=256)
