@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from rowmill.errors import RowmillError, SettingsError
 from rowmill.operators.audit import audit_summary
+from rowmill.operators.row_rules import differing_random_values
 from rowmill.operators.state import table_state
 from rowmill.plans import maintenance
 from rowmill.plans.ingest import IngestReport, ingest_lines
@@ -117,6 +118,15 @@ def _audit(arguments: Namespace) -> int:
     return EXIT_FINDINGS if any(check.findings for check in checks) else EXIT_OK
 
 
+def _verify(arguments: Namespace) -> int:
+    """Draw the random values of all logged rows again, and count the rows that differ."""
+    job = _Job(arguments)
+    randomness = job.settings.load.randomness
+    differing = differing_random_values(job.target.read(), job.run_log.runs(), randomness).count()
+    print(f"{differing} rows have other random values than their load drew")
+    return EXIT_FINDINGS if differing else EXIT_OK
+
+
 def _resume(arguments: Namespace) -> int:
     """Append the rows that stopped loads still owe."""
     job = _Job(arguments)
@@ -209,6 +219,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("ingest", _ingest, on_target).add_argument("folder", help="where the batch files are")
     command("audit", _audit, on_target)
+    command("verify", _verify, on_target)
     command("resume", _resume, on_target)
     command("rollback", _rollback, on_target)
     command("mend", _mend, on_target)

@@ -17,6 +17,7 @@ LARGEST_BATCH = 2**31 - 1
 BROKEN_ROW_SCHEMA = f"{ROW_SCHEMA}, batch_size int, broken_columns array<string>"
 
 CLAIM = ["id", "op_time"]
+IS_BROKEN = "size(broken_columns) > 0"
 
 
 def judge_rows(rows: DataFrame, coverage: RunCoverage) -> DataFrame:
@@ -72,18 +73,20 @@ class RuleAudit:
             marked.where(~is_clear)
             .join(findings.drop("hidden"), CLAIM, "left")
             .withColumn("broken_columns", F.array_compact(F.array(*broken)))
+            .select(*rows.columns, "batch_size", "broken_columns")
         )
 
     def broken_rows(self) -> DataFrame:
         """The rows that break a rule, with their ``batch_size`` and their ``broken_columns``."""
-        broken = self._suspects.where("size(broken_columns) > 0")
-        return broken.select(*self._columns, "batch_size", "broken_columns")
+        return self._suspects.where(IS_BROKEN)
 
-    def with_mended(self, mended: DataFrame) -> DataFrame:
-        """All rows, with the result of ``regenerate`` in place of those that it was made from."""
-        staying = self._suspects.where("batch_size IS NULL OR size(broken_columns) = 0")
-        clear, staying, mended = (df.select(self._columns) for df in (self._clear, staying, mended))
-        return clear.union(staying).union(mended)
+    def mend(self, randomness: str = "seeded") -> tuple[DataFrame, DataFrame]:
+        """The result of ``regenerate``, and all rows with these in place of their broken forms."""
+        suspects = materialize(self._suspects)
+        mended = materialize(regenerate(suspects.where(IS_BROKEN), randomness))
+        staying = suspects.where(f"batch_size IS NULL OR NOT {IS_BROKEN}")
+        parts = (rows.select(self._columns) for rows in (self._clear, staying, mended))
+        return mended, functools.reduce(DataFrame.union, parts)
 
 
 def broken_rows(rows: DataFrame, runs: DataFrame) -> DataFrame:
@@ -114,7 +117,9 @@ def regenerate(broken: DataFrame, randomness: str = "seeded") -> DataFrame:
     return made_again.withColumns(mended).drop("old")
 
 
-def differing_random_values(rows: DataFrame, runs: DataFrame) -> DataFrame:
+def differing_random_values(
+    rows: DataFrame, runs: DataFrame, randomness: str = "seeded"
+) -> DataFrame:
     """The logged rows whose two random values are not those of their id and batch size.
 
     This finds the edits that keep the form of a value, which no rule can. Null and NaN differ from
@@ -127,7 +132,7 @@ def differing_random_values(rows: DataFrame, runs: DataFrame) -> DataFrame:
                  THEN if(stored.randomised <=> randomised, NULL, 'randomised')
              ELSE if(stored.randomised <=> randomised, 'random_string', 'both') END
     """
-    return with_synthetic_values(covered, F.col("run.num_rows")).selectExpr(
+    return with_synthetic_values(covered, F.col("run.num_rows"), randomness=randomness).selectExpr(
         "run.run_id",
         *CLAIM,
         # A filter would be pushed below the projection, and draw the values a second time there.

@@ -98,9 +98,8 @@ def roll_back_stopped_runs(target: Table, runs: DataFrame) -> Outcome:
 
 def mend_broken_rows(target: Table, runs: DataFrame, randomness: str = "seeded") -> Outcome:
     """Make the broken values of logged rows again. The changes are those rows, as mended."""
-    audit = row_rules.RuleAudit(target.read(), runs)
-    mended = materialize(row_rules.regenerate(audit.broken_rows(), randomness))
-    return _rewrite(target, audit.with_mended(mended), mended)
+    mended, rows = row_rules.RuleAudit(target.read(), runs).mend(randomness)
+    return _rewrite(target, rows, mended)
 
 
 def _rewrite(

@@ -156,8 +156,10 @@ def block_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     return checksums.block_checksums(DataFolder(spark, data_dir).read("loaded_rows"))
 
 
-def differing_blocks(spark: SparkSession, data_dir: str, other_dir: str | None = None) -> DataFrame:
-    """Find by checksum the id blocks in which two copies of the target differ.
+def differing_blocks(
+    spark: SparkSession, data_dir: str, other_dir: str | None = None, ids_per_block: int = 100
+) -> DataFrame:
+    """Find by checksum the blocks of ids in which two copies of the target differ.
 
     Theirs is the one in the data folder ``other_dir``. By default it is a copy in which the stopped
     runs are rolled back, so the result is the blocks that a replica must fetch after that repair.
@@ -167,5 +169,5 @@ def differing_blocks(spark: SparkSession, data_dir: str, other_dir: str | None =
     copy = DataFolder(spark, other_dir or data_dir).working_copy("loaded_rows")
     if other_dir is None:
         roll_back_stopped_runs(copy, data.read("load_runs"))
-    ours, theirs = map(checksums.block_checksums, (data.read("loaded_rows"), copy.read()))
-    return checksums.differing_blocks(ours, theirs)
+    ours = checksums.block_checksums(data.read("loaded_rows"), ids_per_block)
+    return checksums.differing_blocks(ours, checksums.block_checksums(copy.read(), ids_per_block))

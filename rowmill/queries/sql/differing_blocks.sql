@@ -1,4 +1,4 @@
--- The blocks of 1,000 ids in which a rollback changes how often some row is stored.
+-- The blocks of 100 ids in which a rollback changes how often some row is stored.
 WITH both_sides AS (
     SELECT *, 1 AS ours, 0 AS theirs FROM loaded_rows
     UNION ALL
@@ -13,7 +13,7 @@ versions AS (
     GROUP BY id, clustered, scattered, randomised, random_string, small_vc, padding,
              op_type, op_time
 )
-SELECT (id - (id % 1000 + 1000) % 1000) // 1000 AS block_no,
+SELECT (id - (id % 100 + 100) % 100) // 100 AS block_no,
        CASE WHEN sum(ours) = 0 OR sum(theirs) = 0 THEN 'one_sided'
             WHEN count(DISTINCT id) FILTER (ours > 0) <> count(DISTINCT id) FILTER (theirs > 0)
                 THEN 'id_count'

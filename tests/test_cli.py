@@ -126,3 +126,15 @@ def test_faulty_settings_are_explained(tmp_path, text, complaint):
     (tmp_path / "job.toml").write_text(text)
     with pytest.raises(SettingsError, match=complaint):
         Settings.from_file(tmp_path / "job.toml")
+
+
+def test_verifying_the_random_values_of_a_32_bit_target(spark, rowmill, tmp_path):
+    rowmill("create", "--id-type", "int")
+    rowmill("load")
+    assert rowmill("verify")[0] == 0
+
+    target = FileTable(spark, str(tmp_path), "test", "rows")
+    assert target.read().dtypes[0] == ("id", "int")
+    target.replace(target.read().replace(row(2, batch_size=4).random_string, "a" * 50))
+    assert rowmill("audit")[0] == 0
+    assert rowmill("verify") == (3, "1 rows have other random values than their load drew\n")

@@ -89,8 +89,8 @@ def test_only_the_blocks_that_a_rollback_changes_differ(result):
     stored = [row(5), row(1999), row(1999, at(1)), row(2000, at(1)), row(3000)]
     stopped = run(1, 1999, 2, at(1), finished_text=None)
     assert result("differing_blocks", loaded_rows=stored, load_runs=[stopped]) == [
-        (1, "row_count", 2, 1),
-        (2, "one_sided", 1, 0),
+        (19, "row_count", 2, 1),
+        (20, "one_sided", 1, 0),
     ]
 
 
@@ -99,7 +99,7 @@ def test_two_data_folders_differ_in_their_changed_blocks(spark, tmp_path):
     changed = [row(5), row(1000, padding=""), row(2000), row(2001)]
     theirs = odd_tables.write({"loaded_rows": changed}, tmp_path / "theirs")
     blocks = all_queries()["differing_blocks"](spark, ours, theirs)
-    assert records(blocks) == [(1, "contents", 1, 1), (2, "id_count", 1, 2)]
+    assert records(blocks) == [(10, "contents", 1, 1), (20, "id_count", 1, 2)]
 
 
 def test_block_skipping(result):
