@@ -62,18 +62,19 @@ def drop_near_duplicates(
     """
     groups = _groups_of_fingerprints(_fingerprint_table(documents, shingle_words), max_distance)
     leaders = groups.groupBy("group").agg(F.min("first")["key"].alias("key"))
+    # An inner join reuses the grouping's shuffle. A semi join would be moved before it.
     return (
         documents.select(_row_key().alias("key"), F.struct("*").alias("row"))
         .groupBy("key")
         .agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
-        .join(leaders, "key", "left_semi")
+        .join(leaders, "key")
         .select("row.*")
     )
 
 
 def _row_key() -> Column:
-    """Tells apart the different texts that share an id."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    """Tells apart the different texts that share an id. It has the type of a stored key."""
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: bigint, text_hash: bigint>")
 
 
 def _fingerprint_table(documents: DataFrame, shingle_words: int) -> DataFrame:

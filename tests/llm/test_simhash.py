@@ -99,6 +99,12 @@ def test_one_row_of_each_group_stays(spark, either_size):
     assert records(kept.select("doc_id", "text")) == [rows[1], (3, other), (7, " "), (None, third)]
 
 
+def test_dropping_duplicates_shuffles_the_texts_once(spark, as_if_large, sample_dir):
+    kept = drop_near_duplicates(spark.read.parquet(f"{sample_dir}/documents.parquet"))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan[: plan.index("FileScan parquet [doc_id")].count("Exchange") == 1
+
+
 def test_a_single_shingle_is_its_own_hash(spark):
     texts = documents(spark, [(1, " One\ttwo  THREE\n")])
     (row,) = texts.select(simhash("text"), F.xxhash64(F.lit("one two three"))).collect()
