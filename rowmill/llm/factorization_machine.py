@@ -57,12 +57,12 @@ class FactorizationMachine:
     def fit(
         cls, examples: np.ndarray, labels: np.ndarray, width: int, factors: int = FACTORS
     ) -> "FactorizationMachine":
-        """Minimise the penalised logistic loss on examples from ``Presence.as_bits``."""
+        """Minimise the penalised log loss on examples of both labels, from ``Presence.as_bits``."""
         rng = np.random.default_rng(0)
-        log_odds = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1))
+        log_odds = np.log(labels.mean() / (1 - labels.mean()))
         model = cls(log_odds, np.zeros(width), rng.normal(0, 0.05, (factors, width)))
         for_bias, for_weights, for_factors = map(Adam, (WEIGHT_RATE, WEIGHT_RATE, FACTOR_RATE))
-        for step in range(STEPS if len(labels) else 0):
+        for step in range(STEPS):
             drawn = rng.choice(len(labels), min(ROWS_PER_STEP, len(labels)), replace=False)
             present = Presence.of_bits(examples[drawn])
             probabilities, factor_sums = model._forward(present)

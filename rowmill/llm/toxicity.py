@@ -62,11 +62,14 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from ``labels``, which gives some ``doc_id`` a ``label``: 1 for toxic, 0 for not.
 
-    Other labels are ignored. Without a toxic example, every text scores under one half.
+    Other labels, and those without an id, are ignored. If no term tells the two kinds apart, as
+    when one has no example, there is no evidence against any text and all score 0.
     """
-    labels = labels.where("label IN (0, 1)")
+    labels = labels.where("label IN (0, 1) AND doc_id IS NOT NULL")
     sample = materialize(labelled_sample(documents.select("doc_id", "text"), labels, max_examples))
     terms = _telling_terms(sample, max_terms)
+    if not len(terms):
+        return ToxicityModel(terms, FactorizationMachine(-np.inf, np.zeros(0), np.zeros((0, 0))))
 
     def known_terms(portion: pa.Array) -> pa.Array:
         return as_lists(_presence(portion, terms).as_bits(len(terms)).view(np.int8))
@@ -75,7 +78,11 @@ def fit_toxicity(
     examples = sample.select(F.xxhash64("text", "label").alias("order"), features, "label")
     examples = examples.toArrow().sort_by("order")
     bits = as_matrix(examples["features"], -(-len(terms) // 8)).view(np.uint8)
-    machine = FactorizationMachine.fit(bits, examples["label"].to_numpy(), len(terms), factors)
+    sampled = examples["label"].to_numpy()
+    machine = FactorizationMachine.fit(bits, sampled, len(terms), factors)
+    # The sample favours the rarer label, so the odds are moved back to those of all labels.
+    toxic, clean = _label_counts(labels)
+    machine.bias += np.log(toxic / clean * (len(sampled) / sampled.sum() - 1))
     return ToxicityModel(terms, machine)
 
 
@@ -122,9 +129,13 @@ def _terms_of(passage: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return before, words, hashes
 
 
+def _label_counts(rows: DataFrame) -> tuple[int, int]:
+    return rows.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
+
+
 def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
     """The terms whose presence depends most on the label, by the chi-square statistic."""
-    toxic, clean = sample.agg(*(F.count_if(F.col("label") == label) for label in (1, 0))).first()
+    toxic, clean = _label_counts(sample)
     if not toxic or not clean:
         return np.empty(0, dtype=np.int64)
     in_toxic, in_any, total = F.col("in_toxic"), F.col("in_any"), toxic + clean
