@@ -61,20 +61,21 @@ class PieceModel(WordEncoder):
         return pa.ListArray.from_arrays(offsets // ID_BYTES, ids.view(np.int32))
 
     def decode(self, lists: pa.Array) -> pa.Array:
-        """The text of each list of ids, or null for a null list."""
+        """The text of each list of ids, or null for a null list. Null ids are skipped."""
         data, offsets = binary_parts(self._spellings.take(lists.flatten()))
         bounds = lists.offsets.to_numpy()
         spelt = binary_array(data, offsets[bounds - bounds[0]]).to_pylist()
         return pa.array(map(self._finish, lists, spelt), pa.string())
 
-    def _finish(self, ids: pa.ListScalar, spelt: bytes) -> str | None:
+    def _finish(self, listed: pa.ListScalar, spelt: bytes) -> str | None:
         """Undo the added leading space. Odd beginnings and broken bytes are left to the library."""
-        if not ids.is_valid or not len(ids):
-            return "" if ids.is_valid else None
+        if not spelt:
+            return "" if listed.is_valid else None
+        ids = listed.values.drop_null()
         first, text = ids[0].as_py(), spelt.decode(errors="replace")
         opening = self._library.decode([first])
         if not opening or "�" in opening or "�" in text:
-            return self._library.decode(ids.values.to_numpy().tolist())
+            return self._library.decode(ids.to_numpy().tolist())
         return opening + text.removeprefix(self._spellings[first].as_py().decode())
 
     def _tokenize(self, words: list[str]) -> tuple[Sequence[int], Sequence[int]]:

@@ -63,17 +63,17 @@ class TokenCounter:
 
         Edits are structs of ``start``, ``length`` (both in code points) and ``replacement``, and
         each applies to the text that the one before left. A range is cut to the text. A null length
-        or replacement is empty; a null start, edit or array changes nothing.
+        or replacement is empty; a null start, edit or array changes nothing. A row whose tree is
+        null, or has another length than its text, is counted afresh.
         """
         encoder = self._encoder
 
         def edit_all(portion: pa.Array, stored: pa.Array, edits: pa.Array) -> pa.Array:
-            trees = [SegmentTree(np.array(one.values).reshape(2, -1)) for one in stored]
-            edited = list(map(_edit, decoded(portion), trees, edits.to_pylist()))
-            regions = [region for _, dirty in edited for region in dirty.values()]
+            edited = list(map(_edit, decoded(portion), stored, edits.to_pylist()))
+            regions = [region for _, _, dirty in edited for region in dirty.values()]
             recounted = iter(_segments(encoder.value, regions))
             rows = []
-            for tree, (text, dirty) in zip(trees, edited, strict=True):
+            for text, tree, dirty in edited:
                 tree = _update(tree, [(leaf, next(recounted)) for leaf in dirty])
                 rows.append(_counted(text, tree, sum(map(len, dirty.values()))))
             return pa.array(rows, _COUNTED)
@@ -94,9 +94,14 @@ def _segments(encoder: WordEncoder, texts: list[str]) -> list[np.ndarray]:
     ]
 
 
-def _edit(text: str, tree: SegmentTree, edits: list[dict] | None) -> tuple[str, dict[int, str]]:
-    """The edited text and that of each dirty leaf. The tree's characters are updated in place."""
-    dirty = set()
+def _edit(
+    text: str, stored: pa.ListScalar, edits: list[dict] | None
+) -> tuple[str, SegmentTree, dict[int, str]]:
+    """The edited text, its tree with the characters updated, and the text of each dirty leaf."""
+    if stored.is_valid:
+        tree, dirty = SegmentTree(np.array(stored.values).reshape(2, -1)), set()
+    if not stored.is_valid or tree.sums[CHARS, 1] != len(text):
+        tree, dirty = SegmentTree.over(np.array([[len(text)], [0]])), {0}
     for edit in edits or ():
         if edit is None or edit["start"] is None:
             continue
@@ -113,7 +118,7 @@ def _edit(text: str, tree: SegmentTree, edits: list[dict] | None) -> tuple[str,
         tree.assign(CHARS, first, chars + len(replacement) - (stop - start))
         dirty.add(first)
         text = text[:start] + replacement + text[stop:]
-    return text, {leaf: text[tree.extent(leaf)] for leaf in sorted(dirty)}
+    return text, tree, {leaf: text[tree.extent(leaf)] for leaf in sorted(dirty)}
 
 
 def _update(tree: SegmentTree, recounted: list[tuple[int, np.ndarray]]) -> SegmentTree:

@@ -96,6 +96,7 @@ def test_awkward_documents_are_encoded_and_come_back(spark, codec, library, chun
 def test_no_documents_have_no_ids_and_null_ids_no_text(spark, codec):
     assert codec.encode(documents(spark, [])).isEmpty()
     assert spark.range(1).select(codec.decode(F.lit(None).cast("array<int>"))).first()[0] is None
+    assert spark.range(1).select(codec.decode(F.expr("array(NULL, 264, NULL)"))).first()[0] == "a"
 
 
 def test_the_sample_corpus_makes_the_round_trip(spark, sample_dir, library):

@@ -79,6 +79,13 @@ def test_odd_edits_have_a_defined_effect(spark, counter, token_ids):
     assert records(after.select("doc_id", "text", "n_tokens")) == wanted
 
 
+@pytest.mark.parametrize(("lost", "n_tokens"), [("tree", 2), ("text", 0)])
+def test_a_row_without_its_tree_or_text_is_counted_afresh(spark, counter, lost, n_tokens):
+    counted = counter.count(documents(spark, [(1, "one two")]))
+    damaged = counted.withColumn(lost, F.when(F.col("doc_id") != 1, F.col(lost)))
+    assert edited(spark, counter, damaged, {}).first().n_tokens == n_tokens
+
+
 def test_no_documents_have_no_counts(spark, counter):
     counted = counter.count(documents(spark, []))
     assert counter.apply_edits(counted.withColumn("edits", F.lit(None).cast(EDITS))).isEmpty()
