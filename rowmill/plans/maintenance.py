@@ -5,13 +5,14 @@ of the old ones, so a failure leaves the old target readable. One that finds not
 rewrites nothing.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowmill.operators import repair, row_rules
 from rowmill.operators.coverage import RunCoverage
+from rowmill.operators.id_checks import repeated_ids
 from rowmill.operators.state import TableState, table_state
 from rowmill.plans.tally import Tally, append_and_tally, check_ids_fit, conform, rewrite_and_tally
 from rowmill.sources.scratch import materialize, materialize_measured
@@ -22,7 +23,8 @@ from rowmill.sources.table import Table
 class Outcome:
     """A job's tally, and a record of its changes that can be read until the application ends.
 
-    A job that has something to say about every row also gives the new contents as ``annotated``.
+    A job that is asked to annotate also keeps the new contents, with what it has to say about each
+    row, as ``annotated``. That costs a second write, but no second shuffle.
     """
 
     tally: Tally
@@ -42,24 +44,33 @@ def append_new_ids(target: Table, sent: DataFrame) -> Outcome:
     return Outcome(append_and_tally(target, new_rows.drop("send_id")), new_rows)
 
 
-def upsert(target: Table, sent: DataFrame) -> Outcome:
+def upsert(target: Table, sent: DataFrame, annotate: bool = False) -> Outcome:
     """Merge sent rows in by id. The changes are the rows taken; the annotation is ``origin``."""
     stored = target.read()
     changes, growth = materialize_measured(
         repair.merge_changes(sent, stored), F.expr("sum(1 - rows_replaced)")
     )
-    with target.writing():
-        merged = materialize(repair.replace_by_id(stored, changes))
-    return replace(_rewrite(target, merged.drop("origin"), changes, growth), annotated=merged)
+    merged = repair.replace_by_id(stored, changes)
+    if annotate:
+        with target.writing():
+            merged = materialize(merged)
+    tally = _rewrite(target, merged.drop("origin"), changes, growth).tally
+    return Outcome(tally, changes, merged if annotate else None)
 
 
-def deduplicate(target: Table) -> Outcome:
+def deduplicate(target: Table, annotate: bool = False) -> Outcome:
     """Keep the earliest row of each id. The changes and the annotation are its ``rows_removed``."""
-    first_rows = repair.first_row_per_id(target.read())
-    with target.writing():
-        kept, removed = materialize_measured(first_rows, F.sum("rows_removed"))
-    losses = kept.where("rows_removed > 0").select("id", "rows_removed")
-    return replace(_rewrite(target, kept.drop("rows_removed"), losses, -removed), annotated=kept)
+    stored = target.read()
+    kept = repair.first_row_per_id(stored)
+    if annotate:
+        with target.writing():
+            kept, removed = materialize_measured(kept, F.sum("rows_removed"))
+        losses = kept.where("rows_removed > 0").select("id", "rows_removed")
+    else:
+        repeats = repeated_ids(stored).selectExpr("id", "row_count - 1 AS rows_removed")
+        losses, removed = materialize_measured(repeats, F.sum("rows_removed"))
+    tally = _rewrite(target, kept.drop("rows_removed"), losses, -removed).tally
+    return Outcome(tally, losses, kept if annotate else None)
 
 
 def reassign_colliding_ids(target: Table) -> Outcome:

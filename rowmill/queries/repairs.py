@@ -53,7 +53,7 @@ def upsert_sent_rows(spark: SparkSession, data_dir: str, work_dir: str | None =
     """
     data = DataFolder(spark, data_dir, work_dir)
     target = data.working_copy("loaded_rows")
-    return maintenance.upsert(target, data.read("sent_rows")).annotated
+    return maintenance.upsert(target, data.read("sent_rows"), annotate=True).annotated
 
 
 def dedupe_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -63,7 +63,7 @@ def dedupe_table(spark: SparkSession, data_dir: str, work_dir: str | None = None
     is the same every time.
     """
     target = DataFolder(spark, data_dir, work_dir).working_copy("loaded_rows")
-    return maintenance.deduplicate(target).annotated
+    return maintenance.deduplicate(target, annotate=True).annotated
 
 
 def reassign_colliding_ids(
