@@ -8,7 +8,7 @@ from rowmill.operators.allocation import allocate_ranges, allocated_rows
 from rowmill.operators.state import target_states
 from rowmill.plans.tally import conform
 from rowmill.sources.location import Location
-from rowmill.sources.scratch import materialize
+from rowmill.sources.scratch import materialize, scratch_path
 from rowmill.sources.table import Table
 from rowmill.streaming.job import FeedJob
 
@@ -44,11 +44,14 @@ class RequestLoader(FeedJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         # The stream's state moves on only if the whole batch is read, so a repeated one is too.
-        requests = materialize(batch)
+        arrivals = scratch_path(self.spark, "requests")
+        batch.write.parquet(arrivals)
         entry = self._ledger.folder / f"batch_id={batch_id}"
         resumed = entry.exists()
         if not resumed:
             draft = self._drafts.temporary_folder("batch")
+            # The batch's own session, that of a stream with state, has no adaptive execution.
+            requests = self.spark.read.schema(batch.schema).parquet(arrivals)
             allocations = allocate_ranges(requests, self._states)
             materialize(allocations.withColumn("op_time", F.lit(utc_now())), draft.path)
             draft.rename_to(entry)

@@ -7,12 +7,19 @@ from itertools import pairwise
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
+from rowmill import with_audit_columns, with_synthetic_values
+from rowmill.operators.coverage import RunCoverage
+from rowmill.operators.repair import apply_id_moves
+from rowmill.operators.row_rules import judge_rows
 from rowmill.operators.state import TableState, table_state
 from rowmill.queries import audits, repairs
 from rowmill.sources.files import scratch_table
 from rowmill.sources.inputs import DataFolder
+from rowmill.sources.scratch import materialize
+from tests.building import at, run, runs_frame, settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -90,6 +97,28 @@ def test_an_audit_makes_two_passes_and_joins_no_text_with_the_log(spark, odd_dir
     assert not any(re.search("random_string|small_vc|padding", node) for node in by_block)
 
 
+@pytest.mark.parametrize("join", ["rollback", "audit", "reassign"])
+def test_the_copies_of_a_hot_id_are_split_among_tasks(spark, join):
+    ids = spark.range(60_000, numPartitions=12).selectExpr("if(id % 3 = 0, 7, id) id", "id AS seed")
+    rows = materialize(with_audit_columns(with_synthetic_values(ids, 100, "seed"), "insert", at()))
+    log = [run(n, 100 * n, 100, at(), finished_text=None) for n in range(0, 600, 2)]
+    coverage = RunCoverage(runs_frame(spark, log))
+    moves = spark.range(9).selectExpr("id old_id", "-id new_id").withColumn("op_time", F.lit(at()))
+    joined = {
+        "rollback": coverage.not_left_by_stopped_runs(rows),
+        "audit": judge_rows(rows, coverage),
+        "reassign": apply_id_moves(rows, moves),
+    }[join]
+    scaled_down = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.shuffle.partitions": "24",
+    }
+    with settings(spark, scaled_down):
+        joined.toArrow()
+    assert "Join(skew=true)" in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_the_state_of_a_source_without_statistics_comes_from_one_scan(spark):
     scanned = spark.sparkContext.accumulator(0)
     ids = spark.sparkContext.parallelize([(1,), (2,), (3,)]).map(lambda one: scanned.add(1) or one)
