@@ -9,7 +9,6 @@ import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from rowmill.errors import SettingsError
 from rowmill.llm.texts import binary_array, binary_parts
 from rowmill.llm.vocabulary import ID_BYTES, WordEncoder
 
@@ -28,16 +27,13 @@ class PieceModel(WordEncoder):
 
     def __init__(self, model_bytes: bytes):
         super().__init__(REMEMBERED_WORDS)
-        self._model_bytes = model_bytes
         self._library = SentencePieceProcessor(model_proto=model_bytes)
         self._verbatim = SentencePieceProcessor(model_proto=model_bytes + _NO_NORMALISER)
-        if not self._library.is_byte(self._library.piece_to_id("<0x00>")):
-            raise SettingsError("the SentencePiece model must have byte fallback")
-        if any(map(_JOINS_WORDS.search, self.scores())):
-            raise SettingsError("the pieces of the SentencePiece model must not join words")
 
-    def __reduce__(self):
-        return PieceModel, (self._model_bytes,)
+    def is_supported(self) -> bool:
+        """Whether the model has byte fallback, and no piece that joins words."""
+        has_bytes = self._library.is_byte(self._library.piece_to_id("<0x00>"))
+        return has_bytes and not any(map(_JOINS_WORDS.search, self.scores()))
 
     def scores(self) -> dict[str, float]:
         """The score of every piece that can match a text."""

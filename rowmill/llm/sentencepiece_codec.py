@@ -13,10 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowmill.errors import SettingsError
 from rowmill.llm.piece_lattice import Chunk, PieceLattice, boundary_states
 from rowmill.llm.piece_model import PieceModel
 from rowmill.llm.texts import decoded, portions, text_udf
-from rowmill.llm.vocabulary import ENCODER_PORTION_BYTES
+from rowmill.llm.vocabulary import ENCODER_PORTION_BYTES, SharedModel
 from rowmill.sources.scratch import materialize
 
 CHUNK_CHARS = 2**15
@@ -30,8 +31,10 @@ class PieceCodec:
     """A SentencePiece model for all tasks. Only the submitting machine needs to have the file."""
 
     def __init__(self, spark: SparkSession, model_path: str):
-        model = PieceModel(Path(model_path).read_bytes())
-        self._lattice = spark.sparkContext.broadcast(PieceLattice(model))
+        contents = Path(model_path).read_bytes()
+        if not PieceModel(contents).is_supported():
+            raise SettingsError(f"{model_path} lacks byte fallback, or has pieces that join words")
+        self._lattice = SharedModel(spark, contents, lambda data: PieceLattice(PieceModel(data)))
 
     def encode(self, documents: DataFrame, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
         """``doc_id``, ``text_hash`` (XXH64), ``n_chunks`` and ``ids`` of every row.

@@ -2,13 +2,13 @@
 
 import os
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -45,9 +45,34 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return str(Path(folder, name))
 
 
-def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Broadcast:
-    """An encoder for all tasks. Only the submitting machine needs to have the file."""
-    return spark.sparkContext.broadcast(ByteBpeEncoder(Path(tokenizer_path).read_text("utf-8")))
+class SharedModel:
+    """What ``build`` makes of a file's contents, made once in each worker and kept between tasks.
+
+    Only the contents are broadcast, so executors need neither the file nor this package.
+    """
+
+    def __init__(self, spark: SparkSession, contents: bytes, build: Callable[[bytes], Any]):
+        self._build = build
+        self._holder = spark.sparkContext.broadcast({"contents": contents})
+
+    @property
+    def value(self) -> Any:
+        """The model of the calling worker."""
+        holder = self._holder.value
+        if "model" not in holder:
+            holder["model"] = self._build(holder["contents"])
+        return holder["model"]
+
+
+def shared_encoder(spark: SparkSession, tokenizer_path: str) -> SharedModel:
+    """A byte-level BPE encoder for all tasks. Any other kind of tokenizer is refused."""
+    definition = Path(tokenizer_path).read_bytes()
+    tokenizer = Tokenizer.from_buffer(definition)
+    splitter = tokenizer.pre_tokenizer
+    byte_level = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
+    if not byte_level or splitter.add_prefix_space or tokenizer.normalizer:
+        raise SettingsError("the tokenizer must be byte-level and must not alter its input")
+    return SharedModel(spark, definition, ByteBpeEncoder)
 
 
 class WordEncoder(ABC):
@@ -101,15 +126,11 @@ class ByteBpeEncoder(WordEncoder):
     No special token is added; the string of one inside a text gets its id, as in the tokenizer.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: bytes):
         super().__init__(REMEMBERED_WORDS)
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        splitter = self._tokenizer.pre_tokenizer
-        byte_level = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
-        if not byte_level or splitter.add_prefix_space or self._tokenizer.normalizer:
-            raise SettingsError("the tokenizer must be byte-level and must not alter its input")
 
     def _tokenize(self, words: list[str]) -> tuple[Sequence[int], Sequence[int]]:
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)

@@ -1,8 +1,13 @@
-"""Results do not depend on lost tasks, nor on how the documents are partitioned."""
+"""Results do not depend on lost tasks, on the partitioning, or on what executors have installed."""
+
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
 
+import rowmill
 from rowmill.llm import queries
 from rowmill.sources.inputs import DataFolder
 from tests.comparing import records
@@ -35,3 +40,16 @@ def test_tasks_that_die_midway_change_nothing(spark, sample_dir, monkeypatch, qu
     monkeypatch.setattr(DataFolder, "read", read_unreliably)
     for found, wanted in zip(records(query(spark, sample_dir)), undisturbed, strict=True):
         assert found == wanted or found == pytest.approx(wanted, abs=1e-4)
+
+
+def test_workers_need_not_be_able_to_import_the_package(sample_dir, tmp_path):
+    script = f"""
+import sys
+sys.path.insert(0, {str(Path(rowmill.__file__).parents[1])!r})
+from rowmill.llm import queries
+from rowmill.session import build_session
+spark = build_session(conf={{"spark.master": "local[2]", "spark.sql.shuffle.partitions": "2"}})
+for query in (queries.packed_pieces, queries.sentencepiece_ids):
+    assert query(spark, {sample_dir!r}).collect()
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, check=True, timeout=300)

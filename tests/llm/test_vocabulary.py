@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rowmill.errors import SettingsError
-from rowmill.llm.vocabulary import ByteBpeEncoder, vocabulary_path
+from rowmill.llm.vocabulary import ByteBpeEncoder, shared_encoder, vocabulary_path
 from tests.llm.corpora import prose
 
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
@@ -17,7 +17,7 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 @pytest.fixture(scope="module")
 def encoder(tokenizer_path):
-    return ByteBpeEncoder(Path(tokenizer_path).read_text("utf-8"))
+    return ByteBpeEncoder(Path(tokenizer_path).read_bytes())
 
 
 def encode(encoder, texts):
@@ -43,9 +43,9 @@ def test_a_full_memory_changes_no_id(encoder, token_ids, monkeypatch):
         assert encode(encoder, [text]) == [token_ids(text)]
 
 
-def test_a_tokenizer_that_may_join_words_is_refused():
+def test_a_tokenizer_that_may_join_words_is_refused(spark):
     with pytest.raises(SettingsError, match="byte-level"):
-        ByteBpeEncoder(Path(vocabulary_path("word_bpe_49k.json")).read_text("utf-8"))
+        shared_encoder(spark, vocabulary_path("word_bpe_49k.json"))
 
 
 def test_a_folder_must_be_named(monkeypatch):
