@@ -20,7 +20,7 @@ from rowmill.queries import all_queries
 from rowmill.schema import ROW_SCHEMA
 from rowmill.session import build_session
 from rowmill.settings import Settings
-from rowmill.sources.files import WorkingCopy, scratch_table
+from rowmill.sources.files import FileTable, WorkingCopy, scratch_table
 from rowmill.sources.inputs import DataFolder
 from rowmill.sources.run_log import RUN_LOG_SCHEMA, RunLog
 from rowmill.sources.staging import read_staged_lines
@@ -161,6 +161,15 @@ def _reassign(arguments: Namespace) -> int:
     return _report(maintenance.reassign_colliding_ids(_Job(arguments).target).tally)
 
 
+def _outdated(arguments: Namespace) -> int:
+    """List the folders of the target's replaced contents, so that their owner can remove them."""
+    target = _Job(arguments).target
+    folders = target.replaced_folders() if isinstance(target, FileTable) else []
+    for folder in folders[max(arguments.keep, 0) :]:
+        print(folder.path)
+    return EXIT_OK
+
+
 def _list(arguments: Namespace) -> int:
     """List the ready-made queries."""
     for name, query in all_queries().items():
@@ -225,6 +234,8 @@ def _parser() -> argparse.ArgumentParser:
     command("mend", _mend, on_target)
     command("dedupe", _dedupe, on_target)
     command("reassign", _reassign, on_target)
+    outdated = command("outdated", _outdated, on_target)
+    outdated.add_argument("--keep", type=int, default=1, help="how many of the latest to leave out")
     command("list", _list)
 
     query = command("query", _query)

@@ -104,6 +104,11 @@ class FileTable(Table):
             self.free_replaced(self.keep_replaced)
         return written.count
 
+    def replaced_folders(self) -> list[Location]:
+        """All replaced contents that lie beside the table, whoever wrote them, the latest first."""
+        names = reversed(self._dataset_folder.names())
+        return [self._dataset_folder / n for n in names if n.startswith(f"{self.name}.replaced-")]
+
     def free_replaced(self, keep: int = 0) -> None:
         """Remove the replaced contents that this process wrote, except among the latest few."""
         while len(self._replaced) > keep:

@@ -34,6 +34,11 @@ class Location:
         """Whether this is a single file rather than a folder."""
         return self._files.isFile(self._hadoop_path)
 
+    def names(self) -> list[str]:
+        """What this folder holds, in order; nothing if it does not exist."""
+        entries = self._files.listStatus(self._hadoop_path) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def touch(self) -> None:
         """Create an empty file, and the folders above it."""
         self._files.create(self._hadoop_path, False).close()

@@ -138,3 +138,14 @@ def test_verifying_the_random_values_of_a_32_bit_target(spark, rowmill, tmp_path
     target.replace(target.read().replace(row(2, batch_size=4).random_string, "a" * 50))
     assert rowmill("audit")[0] == 0
     assert rowmill("verify") == (3, "1 rows have other random values than their load drew\n")
+
+
+def test_listing_replaced_contents_beyond_the_latest(spark, rowmill, tmp_path):
+    assert rowmill("outdated") == (0, "")
+    rowmill("create")
+    target = FileTable(spark, str(tmp_path), "test", "rows")
+    for _ in range(2):
+        target.replace(target.read())
+    older, latest = sorted(tmp_path.glob("test/rows.replaced-*"))
+    assert rowmill("outdated") == (0, f"{older}\n")
+    assert rowmill("outdated", "--keep", "0") == (0, f"{latest}\n{older}\n")
