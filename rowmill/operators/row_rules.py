@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 from rowmill.functions import synthetic
 from rowmill.operators.coverage import RunCoverage
 from rowmill.operators.generate import with_synthetic_values
+from rowmill.scale.joins import lookup_join
 from rowmill.schema import FLOAT_COLUMNS, ROW_SCHEMA, VALUE_COLUMNS
-from rowmill.sources.scratch import materialize
+from rowmill.sources.scratch import materialize, materialize_measured
 
 RELATIVE_TOLERANCE = 1e-6
 LARGEST_BATCH = 2**31 - 1
 BROKEN_ROW_SCHEMA = f"{ROW_SCHEMA}, batch_size int, broken_columns array<string>"
 
 CLAIM = ["id", "op_time"]
+KEY_BYTES = 16
 IS_BROKEN = "size(broken_columns) > 0"
 
 
@@ -58,13 +60,15 @@ class RuleAudit:
 
     def __init__(self, rows: DataFrame, runs: DataFrame):
         self._columns = rows.columns
-        findings = materialize(
+        findings, hidden_count = materialize_measured(
             judge_rows(rows, RunCoverage(runs))
             .where("is_broken")
             .groupBy(*CLAIM, "batch_size")
-            .agg(F.bool_or("looks_sound").alias("hidden"))
+            .agg(F.bool_or("looks_sound").alias("hidden")),
+            F.count_if("hidden"),
         )
-        marked = rows.join(materialize(findings.where("hidden").drop("batch_size")), CLAIM, "left")
+        hidden, hidden_bytes = findings.where("hidden").drop("batch_size"), hidden_count * KEY_BYTES
+        marked = lookup_join(rows, hidden, CLAIM, lookup_bytes=hidden_bytes, salt=False)
         is_clear = F.isnull("hidden") & attested_size().isNotNull() & _all_hold(_text_rules())
         self._clear = marked.where(is_clear)
         rules = _float_rules(F.col("batch_size")) | _text_rules()
