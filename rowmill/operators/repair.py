@@ -8,6 +8,7 @@ changes if they are few, and otherwise splits the partitions of hot ids.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowmill.operators.checksums import value_hash
 from rowmill.operators.coverage import claimed_ranges
 from rowmill.operators.generate import with_synthetic_values
 from rowmill.operators.id_checks import late_claims
@@ -17,7 +18,7 @@ from rowmill.scale.joins import lookup_join
 from rowmill.scale.ranges import block_of, range_volume
 from rowmill.scale.running import with_rank
 from rowmill.scale.sizing import task_count
-from rowmill.schema import FLOAT_COLUMNS, ROW_COLUMNS, VALUE_COLUMNS
+from rowmill.schema import ROW_COLUMNS, VALUE_COLUMNS
 
 # The order in which rows of equal standing are told apart: ascending, with nulls last.
 ROW_ORDER = ("op_time", *VALUE_COLUMNS, "op_type")
@@ -50,19 +51,20 @@ def rows_with_new_ids(sent: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def unstored_rows(delivered: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each distinct delivered row that no stored row equals in all nine columns."""
-    candidates = delivered.select(*ROW_COLUMNS, F.lit(False).alias("stored"))
-    known = stored.select(*ROW_COLUMNS, F.lit(True).alias("stored"))
-    # Grouping both sides together merges any number of copies before the one shuffle. A key loses
-    # the sign of -0.0, so the floats are taken from a row instead.
-    keys = [F.col(key).alias(f"_{key}") if key in FLOAT_COLUMNS else key for key in ROW_COLUMNS]
-    floats = [F.first(name).alias(name) for name in FLOAT_COLUMNS]
+    """Each distinct delivered row that no stored row equals in all nine columns.
+
+    The versions of an id are told apart by a 64-bit hash, so no stored value is shuffled. Both
+    sides must therefore have the same column types.
+    """
+    version = value_hash(ROW_COLUMNS[1:]).alias("version")
+    candidates = delivered.select("id", version, F.struct(*ROW_COLUMNS).alias("row"))
+    # Grouping both sides together merges any number of copies before the one shuffle.
     return (
-        candidates.unionByName(known)
-        .groupBy(keys)
-        .agg(F.bool_or("stored").alias("stored"), *floats)
+        candidates.unionByName(stored.select("id", version), allowMissingColumns=True)
+        .groupBy("id", "version")
+        .agg(F.bool_or(F.isnull("row")).alias("stored"), F.first("row").alias("row"))
         .where("NOT stored")
-        .select(*ROW_COLUMNS)
+        .select("row.*")
     )
 
 

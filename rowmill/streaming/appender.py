@@ -25,5 +25,5 @@ class OnceAppender(FeedJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         stored, cover = self._target.read(), IdCover(batch)
-        new_rows = unstored_rows(batch, stored.where(cover.holds_id))
+        new_rows = unstored_rows(conform(batch, stored.schema), stored.where(cover.holds_id))
         self._target.write(conform(cover.arrange(new_rows), stored.schema))
