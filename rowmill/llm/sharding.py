@@ -31,7 +31,8 @@ def write_shards(
 ) -> DataFrame:
     """Write ``shuffle_into_shards`` to the new folder ``path``, and return a scan of it.
 
-    Each shard is a subfolder ``shard=N`` of Parquet files, whose rows are in the order of ``slot``.
+    Each shard is a subfolder ``shard=N``. Reading its Parquet files by their part number gives the
+    rows in the order of ``slot``. There are fewer files than shards plus shuffle partitions.
     """
     placed = shuffle_into_shards(records, shards, seed, key, rows_per_bucket)
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
@@ -55,26 +56,22 @@ def shuffle_into_shards(
     if shards < 1:
         raise SettingsError(f"there must be at least one shard, not {shards}")
     total = max(1, records.count())
+    buckets = -(-total // rows_per_bucket)
     own = records.drop("shard", "slot")
-    scattered, sizes = _scatter(
-        own.select(F.col(key).alias("key"), F.struct("*").alias("record")),
-        -(-total // rows_per_bucket),
-        OVERFULL_FACTOR * rows_per_bucket,
-        seed,
-    )
+    keyed = own.select(F.col(key).alias("key"), F.struct("*").alias("record"))
+    scattered, sizes = _scatter(keyed, buckets, OVERFULL_FACTOR * rows_per_bucket, seed)
 
-    # Buckets go to the tasks in turn, on both sides, so a long array is made where it is used.
-    tasks = shuffle_partitions(records.sparkSession)
+    # Both sides are dealt out alike, so a long array is made in the task that uses it.
     orders = (
         totals_before(sizes, order=["bucket"], sums={"earlier_rows": "size"})
-        .repartitionById(tasks, "bucket")
+        .transform(_deal_to_tasks, buckets)
         .withColumn("places", fisher_yates(swap_targets(F.col("size"), F.col("bucket"), seed)))
     )
-    arrival = F.row_number().over(Window.partitionBy("bucket").orderBy("key"))
+    arrival = F.row_number().over(Window.partitionBy("task", "bucket").orderBy("key"))
     return (
-        scattered.repartitionById(tasks, "bucket")
+        scattered.transform(_deal_to_tasks, buckets)
         .withColumn("arrival", arrival)
-        .join(orders.hint("merge"), "bucket")
+        .join(orders.hint("merge"), ["task", "bucket"])
         .withColumn("position", F.expr("earlier_rows + element_at(places, arrival)"))
         .withColumn("shard", F.expr(f"position * {shards} div {total}"))
         .selectExpr(
@@ -142,6 +139,13 @@ def _next_moves(arrivals: Column) -> Column:
     return F.sort_array(F.transform(arrivals, move))
 
 
+def _deal_to_tasks(rows: DataFrame, buckets: int) -> DataFrame:
+    """Give each ``task`` a run of neighbouring buckets, so that it writes to few of the shards."""
+    tasks = min(buckets, shuffle_partitions(rows.sparkSession))
+    task = F.expr(f"int(bigint(bucket) * {tasks} div {buckets})")
+    return rows.withColumn("task", task).repartitionById(tasks, "task")
+
+
 def _scatter(keyed: DataFrame, buckets: int, limit: int, seed: int) -> tuple[DataFrame, DataFrame]:
     """The rows with their ``bucket``, and the ``size`` of each bucket."""
 

@@ -85,14 +85,27 @@ def test_awkward_records_are_written_unchanged(spark, tmp_path, shards):
         assert slots == sorted(slots)
 
 
+def test_shards_are_few_files_that_follow_each_other(spark, tmp_path):
+    path = tmp_path / "shards"
+    write_shards(spark.range(6000).toDF("doc_id"), str(path), 6, rows_per_bucket=20)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(list(path.glob("shard=*/*.parquet"))) < 6 + tasks
+    for shard in range(6):
+        files = sorted(path.glob(f"shard={shard}/*.parquet"))
+        slots = np.concatenate([pq.read_table(file)["slot"] for file in files])
+        assert slots.tolist() == list(range(1000))
+
+
 def test_no_records_make_no_shards_and_nothing_is_overwritten(spark, tmp_path):
     assert write_shards(documents(spark, []), str(tmp_path / "shards"), 3).isEmpty()
     with pytest.raises(AnalysisException, match="already exists"):
         write_shards(documents(spark, [(1, "a")]), str(tmp_path / "shards"), 3)
 
 
-def test_records_are_shuffled_once_and_stay_in_the_jvm(spark, sample_dir):
-    placed = shuffle_into_shards(spark.read.parquet(f"{sample_dir}/documents.parquet"), 24)
+@pytest.mark.parametrize("rows_per_bucket", [10, 2048])
+def test_records_are_shuffled_once_and_stay_in_the_jvm(spark, sample_dir, rows_per_bucket):
+    corpus = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    placed = shuffle_into_shards(corpus, 24, rows_per_bucket=rows_per_bucket)
     plan = placed._jdf.queryExecution().executedPlan().toString()
     assert not any(word in plan for word in ("Python", "Pandas", "Arrow", "Broadcast"))
     assert plan[: plan.index("FileScan parquet [doc_id")].count("Exchange") == 1
