@@ -1,9 +1,12 @@
 """Quality rules: two fixed ones, and an isolation forest over the rule statistics.
 
-The forest needs no labels and finds kinds of junk that nobody wrote a rule for. Labels only say how
-odd a document may be: the threshold is the one that misjudges the fewest labelled documents.
+The forest finds kinds of junk that nobody wrote a rule for. Labels only set its thresholds: good
+documents show up to where each statistic is usual, and the highest anomaly to keep is the one that
+misjudges the fewest labelled documents.
 """
 
+import itertools
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,18 +26,23 @@ ROWS_PER_TREE = 64
 SCORE_STEPS = 2000
 
 REPORTED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-# Ratios of two statistics, and the level up to which each is usual in prose.
+# The forest sees ratios of two statistics, so that length is no anomaly.
 RULE_RATIOS = (
-    ("word_chars", "n_words", 8.0),
-    ("n_words", "word_chars", 0.4),
-    ("n_symbols", "word_chars", 0.01),
-    ("n_symbols", "n_words", 0.05),
-    ("n_punctuation", "word_chars", 0.1),
-    ("n_upper", "word_chars", 0.15),
-    ("n_digits", "word_chars", 0.4),
-    ("n_echo_words", "n_words", 0.1),
-    ("n_dup_lines", "n_lines", 0.3),
+    ("word_chars", "n_words"),
+    ("n_words", "word_chars"),
+    ("n_symbols", "word_chars"),
+    ("n_symbols", "n_words"),
+    ("n_punctuation", "word_chars"),
+    ("n_upper", "word_chars"),
+    ("n_digits", "word_chars"),
+    ("n_echo_words", "n_words"),
+    ("n_dup_lines", "n_lines"),
 )
+# A ratio is usual up to so many times its quantile among good documents.
+USUAL_MARGIN = 2
+USUAL_QUANTILE = 0.99
+# Ratios are counted in steps of this factor, of which there are under 2,000 in any corpus.
+RATIO_STEP = 1.025
 
 
 def apply_quality_rules(
@@ -52,8 +60,15 @@ def apply_quality_rules(
     measured = (
         materialize(documents.select("doc_id", text_statistics("text").alias("counts")))
         .withColumn("base_failed", (counts["n_words"] < FEWEST_WORDS) | too_repetitive)
-        .withColumn("ratios", rule_ratios(counts))
+        .withColumn("ratios", F.array(*(share(counts, *parts) for parts in RULE_RATIOS)))
     )
+    good = _labelled(measured.where("NOT base_failed"), labels).where("label = 1")
+    levels = F.lit(usual_levels(good.select("counts", "ratios").distinct()))
+    # Usual values are made alike, so that no split is spent on them: a kind of junk that is common
+    # would otherwise hide among the ordinary documents.
+    floored = F.zip_with("ratios", levels, lambda ratio, level: F.greatest(ratio, level))
+    measured = measured.withColumn("ratios", floored)
+
     drawn = bounded_sample(measured.where("NOT base_failed"), trees * rows_per_tree)
     # Copies count once, or junk would become ordinary by being copied.
     distinct = drawn.groupBy("counts", "ratios").agg(F.min("doc_id").alias("doc_id"))
@@ -67,20 +82,27 @@ def apply_quality_rules(
     return scored.select("doc_id", *reported, "base_failed", kept.alias("kept"), "anomaly")
 
 
-def rule_ratios(counts: Column) -> Column:
-    """The statistics as the forest sees them.
-
-    They are ratios, so that length is no anomaly. Usual values are all alike, so that no split is
-    spent on them: a kind of junk that is common would otherwise hide among the ordinary documents.
-    """
-    return F.array(*(F.greatest(share(counts, a, b), F.lit(usual)) for a, b, usual in RULE_RATIOS))
+def usual_levels(good: DataFrame) -> list[float]:
+    """Up to where each of the ``ratios`` is usual, from all the rows. Without any, none is."""
+    step = F.pow(F.lit(RATIO_STEP), F.ceil(F.log(RATIO_STEP, "value")))
+    histogram = (
+        good.select(F.posexplode("ratios").alias("rule", "value"))
+        .groupBy("rule", F.zeroifnull(step))
+        .count()
+        .collect()
+    )
+    levels = [0.0] * len(RULE_RATIOS)
+    for rule, rows in itertools.groupby(sorted(histogram), lambda row: row.rule):
+        _, steps, weights = zip(*rows, strict=True)
+        quantile = np.quantile(steps, USUAL_QUANTILE, weights=weights, method="inverted_cdf")
+        levels[rule] = USUAL_MARGIN * float(quantile)
+    return levels
 
 
 def calibrate_threshold(scored: DataFrame, labels: DataFrame) -> float:
-    """The highest ``anomaly`` to keep, from all labelled rows. An id with two labels is bad."""
-    verdicts = labels.groupBy("doc_id").agg(F.min("label").alias("label")).dropna()
+    """The highest ``anomaly`` to keep, from all labelled rows."""
     balances = (
-        lookup_join(scored.select("doc_id", "anomaly"), verdicts, ["doc_id"], "inner")
+        _labelled(scored.select("doc_id", "anomaly"), labels)
         .groupBy(F.ceil(F.col("anomaly") * SCORE_STEPS))
         .agg(F.sum(F.when(F.col("label") == 0, -1).otherwise(1)))
         .collect()
@@ -93,3 +115,9 @@ def calibrate_threshold(scored: DataFrame, labels: DataFrame) -> float:
     if not rejected:
         return 1.0
     return float(steps[rejected - 1] - 1 + steps[rejected]) / 2 / SCORE_STEPS
+
+
+def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows that have a ``label``, with it. An id with both labels is bad."""
+    verdicts = labels.groupBy("doc_id").agg(F.min("label").alias("label")).dropna()
+    return lookup_join(rows, verdicts, ["doc_id"], "inner")

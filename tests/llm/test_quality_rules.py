@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from rowmill.llm.isolation_forest import IsolationForest
-from rowmill.llm.quality_rules import apply_quality_rules, calibrate_threshold
+from rowmill.llm.quality_rules import apply_quality_rules, calibrate_threshold, usual_levels
 from rowmill.llm.queries import rule_verdicts
 from rowmill.sources.records import from_records
 from tests.comparing import in_order, records, run_sql
@@ -60,6 +60,25 @@ def test_junk_does_not_become_ordinary_by_being_copied(spark):
     assert sum(row.kept != corpus[row.doc_id][2] for row in judged.collect()) < 15
 
 
+def test_usual_levels_follow_the_bulk_of_the_good_documents(spark):
+    rows = [([n / 1000, 0.0, 5.0 if n > 995 else 0.1],) for n in range(1, 1001)]
+    good = from_records(spark, rows, "ratios array<double>")
+    assert usual_levels(good)[:3] == pytest.approx([1.98, 0, 0.2], rel=0.025)
+    assert usual_levels(good.repartition(7)) == usual_levels(good)
+    assert set(usual_levels(good.limit(0))) == {0}
+
+
+def test_what_is_usual_is_learnt_from_the_corpus(spark):
+    def as_table(number, text):
+        return text.replace(" ", " | ", number % 20).replace("ka", "KA", number % 30)
+
+    corpus = mixed_corpus(1500)
+    corpus = [(n, as_table(n, text) if good else text, good) for n, text, good in corpus]
+    known = labels(spark, [(doc_id, good) for doc_id, _, good in corpus[:500]])
+    judged = apply_quality_rules(documents(spark, [row[:2] for row in corpus]), known)
+    assert sum(row.kept != corpus[row.doc_id][2] for row in judged.collect()) < 15
+
+
 def test_the_farther_out_a_row_lies_the_higher_it_scores():
     rows = np.random.default_rng(0).normal(size=(2000, 3))
     forest = IsolationForest.grow(rows, trees=100, rows_per_tree=256)
