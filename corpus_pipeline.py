@@ -7,6 +7,7 @@ to the cluster's shared folder, so a lost executor never costs more than part of
 """
 
 import argparse
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,12 @@ from rowmill.llm.simhash import drop_near_duplicates
 from rowmill.llm.toxicity import drop_toxic, fit_toxicity
 from rowmill.llm.vocabulary import BYTE_BPE_FILE, vocabulary_path
 from rowmill.session import build_session
+from rowmill.sources.location import Location
 from rowmill.sources.scratch import materialize, scratch_folder, scratch_step
 
+# The empty file that marks a stage's folder as whole.
+FINISHED = "_FINISHED"
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects, which includes null and empty texts."""
@@ -71,15 +76,39 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumable(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like ``run``, but keep each stage's result in ``work_dir``, and skip those that are there.
+
+    A job that was stopped thus goes on after its last finished stage. What an unfinished stage left
+    is neither read nor removed. Each version of the input needs a work folder of its own.
+    """
+    work, docs = Location(spark, work_dir), read_documents(spark, sf_dir)
+    for name, stage in STAGES:
+        attempts = (work / entry for entry in work.names() if entry.startswith(f"{name}-"))
+        folder = next((attempt for attempt in attempts if (attempt / FINISHED).exists()), None)
+        if folder is None:
+            folder = work / f"{name}-{uuid.uuid4().hex}"
+            with scratch_step(spark):
+                stage(spark, docs, sf_dir).write.parquet(folder.path)
+            (folder / FINISHED).touch()
+        docs = spark.read.parquet(folder.path)
+    return docs
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the pipeline, and write its sequences as shuffled shards."""
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("data_dir", help="a folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the shards")
     parser.add_argument("--shards", type=int, default=SHARDS)
+    parser.add_argument("--work-dir", help="keep each stage's result here, to resume a stopped job")
     arguments = parser.parse_args(argv)
-    sequences = assemble_sequences(run(build_session("corpus-pipeline"), arguments.data_dir))
-    write_shards(sequences, arguments.output, arguments.shards, key="sequence_id")
+    spark = build_session("corpus-pipeline")
+    if arguments.work_dir:
+        pieces = run_resumable(spark, arguments.data_dir, arguments.work_dir)
+    else:
+        pieces = run(spark, arguments.data_dir)
+    write_shards(assemble_sequences(pieces), arguments.output, arguments.shards, key="sequence_id")
 
 
 if __name__ == "__main__":
