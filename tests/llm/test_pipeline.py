@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -54,6 +55,26 @@ def test_a_run_packs_every_token_of_the_clean_documents(spark, folder, token_ids
     assert len(set(scratch.glob("*/*")) - before) == 1
 
 
+def test_a_stopped_job_goes_on_after_its_finished_stages(
+    spark, folder, token_ids, tmp_path, monkeypatch
+):
+    def stop_midway(spark, docs, sf_dir):
+        return docs.withColumn("text", F.expr("if(doc_id > 800, raise_error('stopped'), text)"))
+
+    working = corpus_pipeline.STAGES
+    stopping = [(name, stop_midway) for name, _ in working]
+    command = [folder, str(tmp_path / "out"), "--work-dir", str(tmp_path / "work")]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", working[:2] + stopping[2:])
+    with pytest.raises(PySparkException, match="stopped"):
+        corpus_pipeline.main(command)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopping[:2] + working[2:])
+    corpus_pipeline.main(command)
+    written = spark.read.parquet(str(tmp_path / "out"))
+    tokens = sum(len(token_ids(GOOD[n])) + 1 for n in GOOD if n not in TOXIC)
+    assert records(written.selectExpr("sum(length(ids)) / 4")) == [(tokens,)]
+
+
 def test_the_command_writes_the_sequences_as_shards(spark, folder, token_ids, tmp_path):
     corpus_pipeline.main([folder, str(tmp_path / "out"), "--shards", "3"])
     written = spark.read.parquet(str(tmp_path / "out"))
