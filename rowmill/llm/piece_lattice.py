@@ -3,7 +3,8 @@
 The nodes of the lattice are the places where a vocabulary piece matches the text, each worth the
 piece's score. A piece may follow another if the model encodes their joined text as just these two.
 A sequence is the model's BPE encoding if and only if all its neighbours meet that condition
-(Berglund and van der Merwe, 2023), so the best path has the very ids that the model gives.
+(Berglund and van der Merwe, 2023), so the best path has the very ids that the model gives. Under a
+unigram model many sequences meet it, the best among them, and the scores decide.
 
 The state at a chunk boundary is the piece that covers the character before it. A chunk's transfer
 matrix holds the best score from each state at its start to each at its end. Max-plus products of

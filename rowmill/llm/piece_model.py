@@ -23,7 +23,7 @@ _JOINS_WORDS = re.compile(f"[^{SPACE_MARK}\n][{SPACE_MARK}\n]")
 
 
 class PieceModel(WordEncoder):
-    """A BPE model with byte fallback, none of whose pieces reaches from one word into the next."""
+    """A BPE or unigram model with byte fallback, none of whose pieces joins two words."""
 
     def __init__(self, model_bytes: bytes):
         super().__init__(REMEMBERED_WORDS)

@@ -40,7 +40,8 @@ class PieceCodec:
         """``doc_id``, ``text_hash`` (XXH64), ``n_chunks`` and ``ids`` of every row.
 
         The ids are those that the model gives the whole text, whatever the chunk size, and have no
-        marks of beginning or end. A null or empty text has none.
+        marks of beginning or end. A null or empty text has none. Where a unigram model has several
+        best paths, the one taken may be another than the model's.
         """
         text = F.coalesce("text", F.lit(""))
         key = F.struct("doc_id", F.xxhash64(text).alias("text_hash"))

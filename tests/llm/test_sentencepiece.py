@@ -20,6 +20,8 @@ from tests.comparing import in_order, records, run_sql
 from tests.llm.corpora import awkward_rows, documents, prose, with_clashing_columns
 
 FRAGMENTS = (" ", "     ", "-", "-----", "=", "a", "aaaa", "the", "tion", "e", "\n", "𒀀", "é")
+# Appended to a model, this message makes it a unigram model with the same pieces and scores.
+AS_UNIGRAM = bytes.fromhex("1202 1801")
 
 
 @pytest.fixture(scope="module")
@@ -93,6 +95,23 @@ def test_awkward_documents_are_encoded_and_come_back(spark, codec, library, chun
     assert all(row[3] >= len(row[1]) / chunk_chars for row in found)
 
 
+def test_a_unigram_model_gets_its_best_scoring_path(spark, library, tmp_path):
+    model = Path(vocabulary_path(SENTENCEPIECE_FILE)).read_bytes() + AS_UNIGRAM
+    (tmp_path / "unigram.model").write_bytes(model)
+    unigram = SentencePieceProcessor(model_proto=model)
+    codec = PieceCodec(spark, str(tmp_path / "unigram.model"))
+    in_words = [prose(n, 100).replace(" ", " " * (n % 2)) for n in range(20)]
+    with_ties = ["".join(fragment * n for fragment in FRAGMENTS[2:]) for n in range(5, 25)]
+    texts = in_words + with_ties
+    encoded = codec.encode(documents(spark, enumerate(texts)), chunk_chars=64)
+    found = records(encoded.select("doc_id", "ids", codec.decode("ids")))
+    for text, (_, ids, decoded) in zip(texts, found, strict=True):
+        wanted = unigram.encode(text)
+        assert decoded == text
+        assert sum(map(unigram.get_score, ids)) == sum(map(unigram.get_score, wanted))
+        assert text in with_ties or ids == wanted != library.encode(text)
+
+
 def test_no_documents_have_no_ids_and_null_ids_no_text(spark, codec):
     assert codec.encode(documents(spark, [])).isEmpty()
     assert spark.range(1).select(codec.decode(F.lit(None).cast("array<int>"))).first()[0] is None
