@@ -3,6 +3,7 @@
 import re
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rowmill.errors import SettingsError
@@ -64,6 +65,15 @@ class WarehouseTable(Table):
     def _save(self, rows: DataFrame, mode: str) -> None:
         rows.write.save(format=self.connector, mode=mode, **self.options)
 
+    def _create(self, rows: DataFrame) -> None:
+        try:
+            self._save(rows, "errorifexists")
+        except AnalysisException as error:
+            # Some connectors can only append and overwrite.
+            if error.getCondition() != "UNSUPPORTED_DATA_SOURCE_SAVE_MODE":
+                raise
+            super()._create(rows)
+
 
 class CatalogTable(Table):
     """A table of the session's current catalog, such as a Hive metastore."""
