@@ -12,7 +12,7 @@ import numpy as np
 
 # The optimisation ends once it is proven this close to the best, or after so many steps.
 RELATIVE_GAP = 1e-4
-PIVOTS_PER_SIZE = 30
+PRICINGS_PER_SIZE = 10
 
 
 class Pattern(NamedTuple):
@@ -53,6 +53,11 @@ def choose_patterns(
     return _best_fit(patterns, sum(members.values(), rest), capacity)
 
 
+def sequence_count(patterns: list[Pattern]) -> int:
+    """How many sequences a packing takes."""
+    return sum(pattern.sequences for pattern in patterns)
+
+
 def optimal_configurations(
     sizes: np.ndarray, demands: np.ndarray, capacity: int
 ) -> Iterator[tuple[dict[int, int], float]]:
@@ -66,37 +71,56 @@ def optimal_configurations(
     inverse = np.diag(1 / basis.diagonal())
     # Equal demands make the simplex method stall; slightly unequal ones do not.
     nudged = demands * (1 + 1e-7 * np.random.default_rng(0).random(len(sizes)))
-    for _ in range(PIVOTS_PER_SIZE * len(sizes)):
+    for _ in range(PRICINGS_PER_SIZE * len(sizes)):
         prices = inverse.sum(axis=0)
-        entering = _dearest_configuration(sizes, prices, capacity)
-        if prices @ entering <= 1 + RELATIVE_GAP:
+        offers = _dearest_configurations(sizes, prices, capacity)
+        offers = offers[:, prices @ offers > 1 + RELATIVE_GAP]
+        if not offers.size:
             break
-        direction = inverse @ entering
-        shrinking = np.flatnonzero(direction > 1e-7)
-        leaving = shrinking[np.argmin(inverse[shrinking] @ nudged / direction[shrinking])]
-        pivot_row = inverse[leaving] / direction[leaving]
-        inverse -= np.outer(direction, pivot_row)
-        inverse[leaving], basis[:, leaving] = pivot_row, entering
+        basis, inverse = _take_offers(basis, inverse, offers, nudged)
     for copies, sequences in zip(basis.T, inverse @ demands, strict=True):
         used = np.flatnonzero(copies)
         yield dict(zip(sizes[used].tolist(), copies[used].tolist(), strict=True)), sequences
 
 
-def _dearest_configuration(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
-    """The unbounded knapsack. Rooms less than the smallest size apart are solved together."""
+def _dearest_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
+    """One column per size: the dearest configuration that holds it.
+
+    One unbounded knapsack gives them all. Rooms less than the smallest size apart are solved
+    together, and the tables begin with negative rooms, in which nothing fits.
+    """
     value = np.concatenate([np.full(capacity, -np.inf), np.zeros(capacity + 1)])
-    last_added = np.full(len(value), -1)
-    for start in range(capacity + sizes[0], len(value), sizes[0]):
-        rooms = np.arange(start, min(start + sizes[0], len(value)))
+    copies = np.zeros((len(value), len(sizes)), dtype=np.int32)
+    one_of = np.eye(len(sizes), dtype=np.int32)
+    for start in range(capacity + sizes[0], len(value) - sizes[0], sizes[0]):
+        rooms = np.arange(start, start + sizes[0])
         options = value[rooms[:, None] - sizes] + prices
         value[rooms] = options.max(axis=1, initial=0)
-        last_added[rooms] = np.where(value[rooms] > 0, options.argmax(axis=1), -1)
-
-    copies, room = np.zeros_like(sizes), len(value) - 1
-    while last_added[room] >= 0:
-        copies[last_added[room]] += 1
-        room -= sizes[last_added[room]]
-    return copies
+        worthwhile = value[rooms] > 0
+        rooms, added = rooms[worthwhile], options.argmax(axis=1)[worthwhile]
+        copies[rooms] = copies[rooms - sizes[added]] + one_of[added]
+    return (copies[-1 - sizes] + one_of).T
+
+
+def _take_offers(
+    basis: np.ndarray, inverse: np.ndarray, offers: np.ndarray, demands: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The basis and its inverse after pivots on the offers that pay, steepest edge first."""
+    basis = basis.copy()
+    tableau = np.column_stack([inverse @ demands, inverse, inverse @ offers])
+    sequences, inverse, directions = np.split(tableau, [1, 1 + len(basis)], axis=1)
+    for _ in range(offers.shape[1]):
+        savings = directions.sum(axis=0) - 1 - RELATIVE_GAP
+        entering = np.argmax(savings / np.sqrt(1 + (directions**2).sum(axis=0)))
+        if savings[entering] <= 0:
+            break
+        direction = directions[:, entering]
+        shrinking = np.flatnonzero(direction > 1e-7)
+        leaving = shrinking[np.argmin(sequences[shrinking, 0] / direction[shrinking])]
+        pivot_row = tableau[leaving] / direction[leaving]
+        tableau -= np.outer(direction, pivot_row)
+        tableau[leaving], basis[:, leaving] = pivot_row, offers[:, entering]
+    return basis, inverse
 
 
 def _equal_groups(counts: Counter, groups: int) -> dict[int, Counter]:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowmill.errors import SettingsError
-from rowmill.llm.linear_grouping import Pattern, choose_patterns
+from rowmill.llm.linear_grouping import Pattern, choose_patterns, sequence_count
 from rowmill.llm.texts import binary_array, binary_parts, offsets_of, text_udf
 from rowmill.llm.vocabulary import ENCODER_PORTION_BYTES, ID_BYTES, ID_TYPE, shared_encoder
 from rowmill.scale.running import with_rank
@@ -26,8 +26,9 @@ END_ID = 2
 
 # Rounding costs at most one group's worth of sequences.
 SIZE_GROUPS = 256
-# A piece of up to this share of a sequence is small.
-SMALL_SHARE = 1 / 8
+# A piece of up to such a share of a sequence is small. With a higher share the groups are finer,
+# but more is left to best fit. Which pays depends on the corpus, so each is tried.
+SMALL_SHARES = (1 / 8, 1 / 4)
 
 _SLOT_SCHEMA = (
     "length bigint, first_rank bigint, end_rank bigint, "
@@ -89,8 +90,10 @@ def pack_pieces(
     stored = materialize(wrapped.withColumn("row", F.monotonically_increasing_id()))
     keys = stored.selectExpr("row", "own.doc_id", "own.piece", "bigint(own.length) AS length")
 
-    patterns = choose_patterns(
-        _length_counts(keys, capacity), capacity, groups, int(capacity * SMALL_SHARE)
+    counts = _length_counts(keys, capacity)
+    patterns = min(
+        (choose_patterns(counts, capacity, groups, int(capacity * part)) for part in SMALL_SHARES),
+        key=sequence_count,
     )
     # The number of slots is bounded by the capacity and the groups, whatever the corpus.
     slots = from_records(pieces.sparkSession, _slots(patterns), _SLOT_SCHEMA)
