@@ -1,7 +1,9 @@
 """The counts by which the quality of a text is judged, from one pass over it."""
 
+import itertools
 import operator
 from collections import Counter
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +16,9 @@ from rowmill.llm import texts
 SYMBOLS = b"#*$%&|<>"
 WINDOW_WORDS = 5
 
+_WHITE_SPACE = b" \t\n\x0b\x0c\r"
+_CHARS_PER_BLOCK = 2**16
+
 
 class Statistics(NamedTuple):
     """ASCII white space parts words, and line feeds part lines. Characters are code points."""
@@ -50,11 +55,10 @@ def share(statistics: Column, part: str, whole: str, floor: int = 1) -> Column:
 def _count(text: bytes) -> Statistics:
     words = text.split()
     lines = list(filter(bytes.strip, text.split(b"\n")))
-    codes = texts.code_points(b"".join(words).decode(errors="replace"))
-    classes = np.bincount(texts.character_classes(codes), minlength=len(texts.CHARACTER_CLASSES))
+    classes = _class_counts(text.translate(None, _WHITE_SPACE).decode(errors="replace"))
     return Statistics(
         n_words=len(words),
-        word_chars=len(codes),
+        word_chars=classes.sum(),
         n_symbols=len(text) - len(text.translate(None, SYMBOLS)),
         n_dup_lines=len(lines) - len(set(lines)),
         n_repeat_words=_words_in_repeated_windows(words),
@@ -67,10 +71,26 @@ def _count(text: bytes) -> Statistics:
     )
 
 
+def _class_counts(text: str) -> np.ndarray:
+    counts = np.zeros(len(texts.CHARACTER_CLASSES), dtype=np.int64)
+    for start in range(0, len(text), _CHARS_PER_BLOCK):
+        codes = texts.code_points(text[start : start + _CHARS_PER_BLOCK])
+        counts += np.bincount(texts.character_classes(codes), minlength=len(counts))
+    return counts
+
+
 def _words_in_repeated_windows(words: list[bytes]) -> int:
-    windows = list(zip(*(words[skipped:] for skipped in range(WINDOW_WORDS)), strict=False))
-    counts = Counter(windows)
-    if len(counts) == len(windows):
+    """Only the windows whose hash recurs are held in memory, and compared word by word."""
+    hashes = np.fromiter(map(hash, texts.word_windows(words, WINDOW_WORDS)), np.int64)
+    ordered = np.sort(hashes)
+    recurring = ordered[1:][ordered[1:] == ordered[:-1]]
+    if not len(recurring):
         return 0
-    starts = np.flatnonzero(np.fromiter(map(counts.get, windows), np.int64) > 1)
-    return WINDOW_WORDS + int(np.minimum(np.diff(starts), WINDOW_WORDS).sum())
+    is_suspect = recurring[np.searchsorted(recurring[:-1], hashes)] == hashes
+
+    def suspects() -> Iterator[tuple[bytes, ...]]:
+        return itertools.compress(texts.word_windows(words, WINDOW_WORDS), is_suspect.tobytes())
+
+    counts = np.fromiter(map(Counter(suspects()).get, suspects()), np.int64)
+    starts = np.flatnonzero(is_suspect)[counts > 1]
+    return int(np.minimum(np.diff(starts, prepend=-WINDOW_WORDS), WINDOW_WORDS).sum())

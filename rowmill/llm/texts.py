@@ -1,5 +1,6 @@
 """Handing texts to Python in portions of bounded size, and classifying their characters."""
 
+import itertools
 import unicodedata
 from collections.abc import Callable, Iterator
 
@@ -54,6 +55,11 @@ def decoded(texts: pa.Array) -> list[str]:
     return [text.decode(errors="replace") for text in texts.to_pylist()]
 
 
+def word_windows(words: list[bytes], width: int) -> Iterator[tuple[bytes, ...]]:
+    """Every run of so many words, one at a time and without copying the list."""
+    return zip(*(itertools.islice(words, skipped, None) for skipped in range(width)), strict=False)
+
+
 def code_points(text: str) -> np.ndarray:
     """The characters of a text as unsigned 32-bit numbers."""
     return np.frombuffer(text.encode("utf-32-le"), dtype="<u4")

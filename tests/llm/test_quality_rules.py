@@ -5,6 +5,7 @@ import re
 import numpy as np
 import pytest
 
+from rowmill.llm import text_statistics
 from rowmill.llm.isolation_forest import IsolationForest
 from rowmill.llm.quality_rules import apply_quality_rules, calibrate_threshold, usual_levels
 from rowmill.llm.queries import rule_verdicts
@@ -43,6 +44,14 @@ def test_awkward_texts_are_measured_exactly(spark):
     assert all(row.kept != row.base_failed for row in judged.collect())
 
 
+def test_windows_with_one_hash_are_still_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(text_statistics, "hash", len, raising=False)
+    rows = awkward_rows()
+    counts = text_statistics.text_statistics("text")
+    found = documents(spark, rows).select("doc_id", counts["n_repeat_words"])
+    assert records(found) == in_order(plain_statistics(*row)[::5] for row in rows)
+
+
 def test_junk_that_passes_the_fixed_rules_is_isolated(spark, either_size):
     corpus = mixed_corpus(1500)
     known = labels(spark, [(doc_id, good) for doc_id, _, good in corpus[:500]])
