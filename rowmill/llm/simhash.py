@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowmill.llm.hamming_join import BITS, hamming_links
-from rowmill.llm.texts import text_udf
+from rowmill.llm.texts import text_udf, word_windows
 from rowmill.scale.components import connected_components
 from rowmill.scale.joins import lookup_join
 from rowmill.sources.scratch import materialize
@@ -22,6 +22,9 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 HASH_SEED = 42
 
+# The bits of so many hashes take 2 MB, and their sums fit into 16 bits.
+_HASHES_PER_BLOCK = 2**15
+
 
 def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The fingerprint of a text, as a bigint: the bits that over half its shingles' hashes have.
@@ -96,8 +99,10 @@ def _groups_of_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
-    windows = zip(*(words[skipped:] for skipped in range(min(shingle_words, len(words)))))
-    hashes = map(xxhash.xxh64_digest, map(b" ".join, windows), itertools.repeat(HASH_SEED))
-    bits = np.unpackbits(np.frombuffer(b"".join(hashes), dtype=np.uint8)).reshape(-1, BITS)
-    majority = bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2
-    return int.from_bytes(np.packbits(majority).tobytes(), signed=True)
+    shingles = map(b" ".join, word_windows(words, min(shingle_words, len(words))))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, itertools.repeat(HASH_SEED)), "u8")
+    votes = np.zeros(BITS, dtype=np.int64)
+    for start in range(0, len(hashes), _HASHES_PER_BLOCK):
+        block = hashes[start : start + _HASHES_PER_BLOCK].astype(">u8")
+        votes += np.unpackbits(block.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
+    return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), signed=True)
