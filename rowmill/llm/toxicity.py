@@ -93,16 +93,22 @@ def drop_toxic(
     return documents.where(model.score("text") < threshold)
 
 
-def hashed_terms(portion: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def hashed_terms(
+    portion: pa.Array, screen: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """The text's number and the 64-bit hash of every term in a portion, repeats included.
 
     A word is a run of letters and digits, and its stems are its first four to seven characters.
+    A ``screen`` says, by their top bits, which hashes are wanted. The others are never gathered.
     """
     lowered = [text.lower() for text in texts.decoded(portion)]
     ends = np.cumsum([len(text) + 1 for text in lowered])
     found = []
     for passage in _PASSAGE.finditer(" ".join(lowered) + " "):
         starts, words, hashes = _terms_of(passage[0])
+        if screen is not None:
+            wanted = screen[hashes >> (64 - _SCREEN_BITS)]
+            words, hashes = words[wanted], hashes[wanted]
         found.append((np.searchsorted(ends, passage.start() + starts, "right")[words], hashes))
     owners, hashes = np.hstack(found)
     return owners, hashes
@@ -160,11 +166,9 @@ def _all_terms(portion: pa.Array) -> pa.Array:
 
 def _presence(portion: pa.Array, terms: np.ndarray) -> Presence:
     """Which of the terms each text has. A table of their top bits rules out most hashes at once."""
-    owners, hashes = hashed_terms(portion)
     screen = np.zeros(2**_SCREEN_BITS, dtype=bool)
     screen[terms >> (64 - _SCREEN_BITS)] = True
-    likely = screen[hashes >> (64 - _SCREEN_BITS)]
-    owners, hashes = _distinct(owners[likely], hashes[likely])
+    owners, hashes = _distinct(*hashed_terms(portion, screen))
     places = np.searchsorted(terms[:-1], hashes)
     found = terms[places] == hashes
     return Presence(len(portion), owners[found], places[found])
